@@ -1,14 +1,11 @@
 """Comparing query results with the SQL that states them."""
 
-import importlib
 import inspect
 import math
-import pkgutil
 from pathlib import Path
 
 import duckdb
 
-from tillroll import plans
 from tillroll.sources.tables import TABLE_TYPES
 
 SPARK_TYPES = {
@@ -22,17 +19,9 @@ SPARK_TYPES = {
 }
 
 
-def named_queries():
-    """Every named query by name, with the SQL beside it or None."""
-    found = {}
-    for entry in pkgutil.iter_modules(plans.__path__):
-        if entry.name == "inputs":
-            continue
-        module = importlib.import_module(f"{plans.__name__}.{entry.name}")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = (query, getattr(module, f"{name.upper()}_SQL", None))
-    return found
+def sql_of(query):
+    """The SQL that stands beside a named query, or None."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
 
 
 def run_sql(data_dir, sql):

@@ -21,7 +21,7 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     """
     divisor = F.nullif(denominator.cast(REVENUE) * 2, F.lit(0))
     shifted = F.abs(numerator.cast(REVENUE)) * (2 * 10**places) + denominator.cast(REVENUE)
-    steps = ((shifted - shifted % divisor) / divisor).cast("decimal(30,0)")
+    steps = ((shifted - shifted % divisor) / divisor).cast("decimal(32,0)")
     return F.when(numerator < 0, -steps).otherwise(steps) * F.lit(Decimal(10) ** -places)
 
 

@@ -20,9 +20,9 @@ def control_totals(clean: DataFrame) -> DataFrame:
 def merge_delivery(lines: DataFrame, store_path: str) -> DataFrame:
     """Clean a later delivery into a store by month, and report per month what that added."""
     spark = lines.sparkSession
-    before = materialize(store.read_clean_parquet(spark, store_path).groupBy(*MONTH).agg(F.count("*").alias("n_before")))
+    before = materialize(store.current_lines(spark, store_path).groupBy(*MONTH).agg(F.count("*").alias("n_before")))
     store.merge(clean_sales(lines), store_path)
-    after = control_totals(store.read_clean_parquet(spark, store_path))
+    after = control_totals(store.current_lines(spark, store_path))
     return join_on(after, before, MONTH, "left").selectExpr(
         *MONTH, "zeroifnull(n_before) AS n_before", "n_lines - zeroifnull(n_before) AS n_added", "revenue"
     )
@@ -30,7 +30,7 @@ def merge_delivery(lines: DataFrame, store_path: str) -> DataFrame:
 
 def quarantine(raw: DataFrame, path: str) -> DataFrame:
     """Replace the quarantine folder with the rows that cleaning rejects, and return its content."""
-    return _replace(quality.rejected_lines(raw), path)
+    return replace_table(quality.rejected_lines(raw), path)
 
 
 def publish_sample(lines: DataFrame, path: str, fraction: float = 0.1) -> DataFrame:
@@ -41,9 +41,10 @@ def publish_sample(lines: DataFrame, path: str, fraction: float = 0.1) -> DataFr
 
 def publish_buyer_sketches(sales: DataFrame, path: str) -> DataFrame:
     """Store a summary of each code's buyers per month, and return the stored summaries."""
-    return _replace(estimates.monthly_buyer_sketches(sales), path)
+    return replace_table(estimates.monthly_buyer_sketches(sales), path)
 
 
-def _replace(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` over a Parquet table and return that as read back."""
     df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)

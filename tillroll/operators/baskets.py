@@ -62,6 +62,17 @@ def co_purchases(baskets: Baskets, min_baskets: int, tile_size: int = TILE_SIZE)
     )
 
 
+def product_links(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """The pairs that share enough baskets, once from each side: ``stock_code`` and ``partner``.
+
+    ``n_baskets`` hold the code, ``shared`` hold both, and ``overlap`` is the shared part of the
+    baskets that hold either.
+    """
+    pairs = _with_both_products(co_purchases(baskets, min_baskets), baskets)
+    sides = pairs.selectExpr("stack(2, about_a, about_b, about_b, about_a) AS (own, other)", "shared", "overlap")
+    return sides.selectExpr("own.stock_code", "other.stock_code AS partner", "own.n_baskets", "shared", "overlap")
+
+
 def product_pair_rules(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Support, confidence both ways and lift of the pairs of codes that share enough baskets."""
     baskets = Baskets.of(sales)
@@ -83,8 +94,7 @@ def product_groups(sales: DataFrame, min_baskets: int = 3, min_overlap: float =
     of the baskets that hold either. A code without links is a family of one.
     """
     baskets = Baskets.of(sales)
-    overlap = F.expr("shared / (about_a.n_baskets + about_b.n_baskets - shared)")
-    links = _with_both_products(co_purchases(baskets, min_baskets), baskets).where(overlap >= min_overlap)
+    links = _with_both_products(co_purchases(baskets, min_baskets), baskets).where(F.col("overlap") >= min_overlap)
     components = graph.connected_components(links.select("a", "b")).withColumnRenamed("node", "product")
     codes = baskets.products.join(components, "product", "left").selectExpr(
         "stock_code", "coalesce(component, product) AS component"
@@ -118,8 +128,8 @@ def _meetings_set_aside(candidates: DataFrame, set_aside: DataFrame, in_oversize
 
 
 def _with_both_products(pairs: DataFrame, baskets: Baskets) -> DataFrame:
-    """Add ``about_a`` and ``about_b``, each a struct of the stock code and its number of baskets."""
+    """Add ``about_a`` and ``about_b``, structs of a code and its number of baskets, and their ``overlap``."""
     for side in ("a", "b"):
         about = baskets.products.selectExpr(f"product AS {side}", f"struct(stock_code, n_baskets) AS about_{side}")
         pairs = join_on(pairs, about, [side])
-    return pairs
+    return pairs.withColumn("overlap", F.expr("shared / (about_a.n_baskets + about_b.n_baskets - shared)"))

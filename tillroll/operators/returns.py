@@ -23,11 +23,9 @@ from tillroll.operators.cleaning import (
     with_line_total,
 )
 from tillroll.operators.joins import join_on
-from tillroll.schema import LINE_COLUMNS, MONTH
+from tillroll.schema import HOLDING, LINE_COLUMNS, MONTH
 from tillroll.workspace import materialize
 
-HOLDING = ("customer_id", "stock_code")
-
 
 def gross_to_net_revenue(lines: DataFrame) -> DataFrame:
     """Per month, the steps from reported revenue to net: returns and anonymous trade."""

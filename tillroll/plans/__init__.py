@@ -4,3 +4,34 @@ Amounts are computed as exact decimals and handed out as doubles. Where plain SQ
 result, the constant ``<NAME>_SQL`` beside the query does so for DuckDB, and the tests compare
 the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.plans import (
+    baskets,
+    cleaning,
+    customers,
+    estimates,
+    files,
+    predictions,
+    products,
+    returns,
+    sales,
+    stores,
+    streams,
+)
+
+_MODULES = (files, stores, cleaning, sales, customers, products, returns, baskets, estimates, predictions, streams)
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every named query by its name."""
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

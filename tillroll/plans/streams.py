@@ -120,6 +120,13 @@ def stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_feed(spark, data_dir, reports.monthly_kpis)
 
 
+EXACT_MONTHLY_KPIS_SQL = f"""{_FEED}
+SELECT year, month, sum(line_total)::DOUBLE AS revenue, sum(quantity)::BIGINT AS units,
+       count(DISTINCT [invoice_no]) AS n_orders, count(DISTINCT customer_id) AS n_customers,
+       count(DISTINCT [stock_code]) AS n_products
+FROM timely GROUP BY ALL"""
+
+
 def _replay_feed(spark: SparkSession, data_dir: str, make_job: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
     return _replay_rows(spark, data_dir, "invoice_feed", sources.read_feed_stream, make_job)
 

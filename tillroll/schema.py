@@ -60,6 +60,8 @@ CLEAN_COLUMNS = tuple(CLEAN_TYPES)
 MONTH = ("year", "month")
 # Rankings tell products apart by label too, so a relabelled code is ranked once per label.
 PRODUCT = ("stock_code", "description")
+# What one customer has of one code.
+HOLDING = ("customer_id", "stock_code")
 
 
 def ddl(types: dict[str, str]) -> str:

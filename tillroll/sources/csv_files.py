@@ -14,6 +14,7 @@ from tillroll.functions.parsing import INTEGER, NUMERAL
 from tillroll.operators.cleaning import conform, typed_values
 from tillroll.operators.joins import join_on
 from tillroll.schema import HEADER, RAW_COLUMNS, RAW_TYPES, ddl
+from tillroll.sources import filesystem
 from tillroll.sources.files import read_files, source_file_name
 from tillroll.workspace import materialize
 
@@ -65,10 +66,10 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     A column gets the first of int, bigint, double and string that fits every value. Dates and
     columns without values are strings. This costs one more pass over the files.
     """
+    if not filesystem.size_in_bytes(spark, path):
+        return spark.range(0).select()
     untyped = spark.read.options(**_READ_OPTIONS, multiLine=True).csv(path)
     positions = untyped.columns
-    if not positions:
-        return untyped
     header = untyped.select(*_without_final_cr(positions)).first()
     records = _load_fields(spark.read, path, positions, multiLine=True).select(*_without_final_cr(positions))
     widths = records.agg(*(F.max(_type_width(F.col(position))) for position in positions)).first()

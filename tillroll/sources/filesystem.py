@@ -14,9 +14,16 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    system, path = locate(spark, location)
-    return system.getContentSummary(path).getLength()
+def matches_any(spark: SparkSession, glob: str) -> bool:
+    system, pattern = locate(spark, glob)
+    return bool(system.globStatus(pattern))
+
+
+def size_in_bytes(spark: SparkSession, glob: str) -> int:
+    system, pattern = locate(spark, glob)
+    if not (matches := system.globStatus(pattern)):
+        raise FileNotFoundError(glob)
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def full_uri(spark: SparkSession, location: str) -> str:

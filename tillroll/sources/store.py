@@ -10,6 +10,7 @@ from tillroll.functions.calendar import month_number
 from tillroll.operators.joins import missing_from
 from tillroll.schema import CLEAN_COLUMNS, CLEAN_TYPES, LINE_COLUMNS, MONTH, ddl
 from tillroll.sources import filesystem
+from tillroll.sources.tables import read_if_present
 from tillroll.workspace import materialize_measured
 
 YearMonth = tuple[int, int]
@@ -27,7 +28,8 @@ def write_clean_parquet(clean: DataFrame, path: str, mode: str = "overwrite", pa
         lines = lines.hint("rebalance", *map(F.col, partition_by))
     written = Observation()
     counted = lines.observe(written, F.count("*").alias("n_lines"))
-    counted.write.parquet(path, mode=mode, partitionBy=list(partition_by), compression="snappy")
+    writer = counted.write.options(compression="snappy", partitionOverwriteMode="static")
+    writer.parquet(path, mode=mode, partitionBy=list(partition_by))
     return written.get["n_lines"]
 
 
@@ -38,9 +40,14 @@ def read_clean_parquet(spark: SparkSession, path: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return _read_declared(spark, path)
+        return current_lines(spark, path)
     # Folder names do not reveal the type of the year if every line is undated.
-    return _read_declared(spark, path) if ("year", "void") in stored.dtypes else stored.select(*CLEAN_COLUMNS)
+    return current_lines(spark, path) if ("year", "void") in stored.dtypes else stored.select(*CLEAN_COLUMNS)
+
+
+def current_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a store under the declared schema; one that does not exist yet is empty."""
+    return read_if_present(spark, path, ddl(CLEAN_TYPES)).select(*CLEAN_COLUMNS)
 
 
 def publish(clean: DataFrame, path: str, partition_by: Sequence[str] = ()) -> tuple[DataFrame, int]:
@@ -55,7 +62,8 @@ def publish(clean: DataFrame, path: str, partition_by: Sequence[str] = ()) -> tu
 def read_period(spark: SparkSession, path: str, first: YearMonth, last: YearMonth) -> DataFrame:
     """The lines of the months ``first`` to ``last``. A store by month opens only their folders."""
     start, end = (year * 12 + month for year, month in (first, last))
-    return _read_declared(spark, path).where(month_number().between(start, end))
+    stored = spark.read.schema(ddl(CLEAN_TYPES)).parquet(path)
+    return stored.where(month_number().between(start, end)).select(*CLEAN_COLUMNS)
 
 
 def merge(clean: DataFrame, path: str) -> DataFrame:
@@ -65,16 +73,13 @@ def merge(clean: DataFrame, path: str) -> DataFrame:
     after a failure half-way, adds just what is still missing.
     """
     spark = clean.sparkSession
+    if filesystem.matches_any(spark, f"{path}/*.parquet"):
+        raise ValueError(f"{path} is a flat store; merging needs one in folders by year and month.")
     arrivals, found = materialize_measured(clean, months=F.collect_set(_month_key()))
     in_their_months = _month_key().isin(found["months"])
-    if filesystem.exists(spark, path):
-        arrivals = missing_from(arrivals, _read_declared(spark, path).where(in_their_months), LINE_COLUMNS)
-    write_clean_parquet(arrivals, path, mode="append", partition_by=MONTH)
-    return _read_declared(spark, path).where(in_their_months)
-
-
-def _read_declared(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ddl(CLEAN_TYPES)).parquet(path).select(*CLEAN_COLUMNS)
+    new = missing_from(arrivals, current_lines(spark, path).where(in_their_months), LINE_COLUMNS)
+    write_clean_parquet(new, path, mode="append", partition_by=MONTH)
+    return current_lines(spark, path).where(in_their_months)
 
 
 def _month_key() -> Column:

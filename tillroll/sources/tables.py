@@ -1,6 +1,7 @@
-"""The Parquet tables of a data folder, each stored as ``<name>.parquet``."""
+"""Parquet tables. A data folder holds each of its tables as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll.schema import FEED_TYPES, MESSAGE_TYPES, RAW_TYPES, ddl
 from tillroll.sources import filesystem
@@ -31,3 +32,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: tuple[s
     if spread_by and filesystem.size_in_bytes(spark, path) <= ROW_GROUP_BYTES:
         return table.repartition(spark.sparkContext.defaultParallelism, *spread_by)
     return table
+
+
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a table that counts as empty until something has been written to it."""
+    paths = [path] if filesystem.exists(spark, path) else []
+    return spark.read.schema(schema).parquet(*paths)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_sales, coded, has_customer, has_positive_price
-from tillroll.schema import CLEAN_COLUMNS, CLEAN_TYPES, MONTH, ddl
+from tillroll.schema import CLEAN_COLUMNS, MONTH
 from tillroll.sources import store
 from tillroll.sources.messages import decode_sales_messages
+from tillroll.sources.tables import read_if_present
 from tillroll.streaming.lines import LATENESS, clean_sales_stream, is_timely, timely_distinct
 from tillroll.streaming.running import StreamJob
-from tillroll.streaming.tables import read_if_present
 
 
 def message_ingest(messages: DataFrame, folder: str, lateness: timedelta = LATENESS) -> StreamJob:
@@ -42,7 +42,7 @@ def csv_ingest(lines: DataFrame, folder: str) -> StreamJob:
         store.merge(clean_sales(batch), path)
 
     def result() -> DataFrame:
-        return read_if_present(lines.sparkSession, path, ddl(CLEAN_TYPES)).select(*CLEAN_COLUMNS)
+        return store.current_lines(lines.sparkSession, path)
 
     return StreamJob(lines.writeStream.foreachBatch(merge), f"{folder}/checkpoint", result)
 

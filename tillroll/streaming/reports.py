@@ -17,9 +17,10 @@ from tillroll.operators.cleaning import valid_sales, with_calendar, with_line_to
 from tillroll.operators.ordering import top_k_per_group
 from tillroll.schema import LINE_COLUMNS, MONTH, PRODUCT, REVENUE
 from tillroll.sources.messages import decode_sales_messages
+from tillroll.sources.tables import read_if_present
 from tillroll.streaming.lines import LATENESS, clean_sales_stream, delay_seconds
 from tillroll.streaming.running import StreamJob
-from tillroll.streaming.tables import Combine, KeyedTable, Ledger, accumulating, read_if_present, replacing
+from tillroll.streaming.tables import Combine, KeyedTable, Ledger, accumulating, replacing
 
 # Tables by order or customer have at most this many parts. Numbers that differ only in their
 # last digits share a part, so a batch of recent invoices rewrites few of them.

@@ -11,10 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import join_on, missing_from
 from tillroll.sources import filesystem
+from tillroll.sources.tables import read_if_present
 
 # Makes the new content of some parts from their stored rows and a batch of changes.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -35,13 +35,6 @@ def accumulating(keys: Sequence[str], **aggregates: Callable[[str], Column]) ->
     return combine
 
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table that is empty until its first batch has been written."""
-    if filesystem.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.read.schema(schema).parquet()
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, whose parts are rewritten as their rows change."""
