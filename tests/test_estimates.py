@@ -7,7 +7,7 @@ from tests import brute_force
 from tests.comparing import assert_same_rows, rows
 from tillroll.operators.estimates import sample_orders
 from tillroll.plans import estimates
-from tillroll.plans.inputs import typed_lines
+from tillroll.plans.inputs import typed_history
 
 NULL = "<null>"
 
@@ -65,7 +65,7 @@ def test_a_sample_holds_a_tenth_of_the_orders_in_full(spark, data_dir, clean):
 
 
 def test_an_order_is_chosen_whatever_else_is_in_the_table(spark, small_data):
-    lines = typed_lines(spark, small_data)
+    lines = typed_history(spark, small_data)
 
     def chosen(source, fraction):
         return set(rows(sample_orders(source, fraction).select("invoice_no")))

@@ -10,7 +10,7 @@ from tests.builders import line
 from tests.comparing import assert_same_rows, rows
 from tillroll.operators import customers, kpis, quality, rankings, trends
 from tillroll.operators.cleaning import clean_sales
-from tillroll.plans.inputs import typed_lines
+from tillroll.plans.inputs import typed_history
 from tillroll.schema import CLEAN_TYPES
 from tillroll.sources.csv_files import read_sales_csv
 
@@ -103,7 +103,7 @@ def test_sales_worth_nothing_have_no_shares(spark):
 
 
 def test_every_breakdown_adds_up_to_the_total(spark, odd_data):
-    clean = clean_sales(typed_lines(spark, odd_data))
+    clean = clean_sales(typed_history(spark, odd_data))
     breakdowns = [
         rankings.revenue_by_country(clean, k=None),
         rankings.top_customers(clean, k=None),
@@ -115,5 +115,5 @@ def test_every_breakdown_adds_up_to_the_total(spark, odd_data):
 
 
 def test_repeating_and_reshuffling_the_input_changes_nothing(spark, odd_data):
-    lines = typed_lines(spark, odd_data)
+    lines = typed_history(spark, odd_data)
     assert_same_rows(rows(clean_sales(lines.union(lines).repartition(5))), rows(clean_sales(lines)))

@@ -5,11 +5,11 @@ from tests import builders
 from tests.builders import line
 from tests.comparing import assert_same_rows, rows
 from tillroll.operators import returns
-from tillroll.plans.inputs import typed_lines
+from tillroll.plans.inputs import typed_history
 
 
 def test_netting_equals_walking_through_every_holding(spark, odd_data):
-    lines = typed_lines(spark, odd_data)
+    lines = typed_history(spark, odd_data)
     movements = defaultdict(list)
     for _, code, _, quantity, time, price, customer, _ in set(rows(lines)):
         if None not in (code, time, customer) and quantity and (price or 0) > 0:

@@ -79,7 +79,7 @@ def test_uneven_batches_and_a_repeated_batch_change_nothing(spark, configure, od
     forget_last_commit(folder)
     deliver(inbox, "invoice_feed", feed[1000:])
     assert not job.catch_up()["behind_watermark"]
-    assert_matches_sql(as_doubles(job.result()), odd_data, sql)
+    assert_matches_sql(as_doubles(job.read(spark)), odd_data, sql)
 
 
 def test_a_table_that_was_left_half_updated_is_repaired(spark, inbox, tmp_path, monkeypatch):
@@ -99,7 +99,7 @@ def test_a_table_that_was_left_half_updated_is_repaired(spark, inbox, tmp_path,
         patch.setattr(tables, "_overwrite", lose_rows_and_fail)
         job.catch_up()
     job.catch_up()
-    assert_same_rows(rows(job.result()), [("1", NOON - SECOND, 2, 5, 5), ("2", NOON, 1, 1, 1)])
+    assert_same_rows(rows(job.read(spark)), [("1", NOON - SECOND, 2, 5, 5), ("2", NOON, 1, 1, 1)])
 
 
 def test_lateness_is_judged_per_delivery_and_reported(spark, inbox, tmp_path):
@@ -114,7 +114,7 @@ def test_lateness_is_judged_per_delivery_and_reported(spark, inbox, tmp_path):
 
     send([behind, message(NOON + 2 * (DAY - SECOND), NOON + DAY - SECOND, invoice_no="ahead")])
     job.catch_up()
-    assert sorted(rows(job.result().select("invoice_no"))) == [("ahead",), ("behind",)]
+    assert sorted(rows(job.read(spark).select("invoice_no"))) == [("ahead",), ("behind",)]
 
 
 @pytest.mark.parametrize("make_job", [reports.hourly_sales, reports.top_products, ingest.quick_cancellations])
@@ -125,7 +125,7 @@ def test_state_is_evicted_as_time_moves_on(spark, inbox, tmp_path, make_job):
     query = job.start(availableNow=True)
     query.awaitTermination()
     assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) <= 4
-    assert job.result().count() == 40
+    assert job.read(spark).count() == 40
 
 
 def test_store_built_from_the_generated_messages(spark, small_data):
@@ -156,7 +156,7 @@ def test_an_export_that_comes_again_or_is_retried_adds_nothing(spark, inbox, tmp
     forget_last_commit(tmp_path / "job")
     (inbox / "second.csv").write_text(builders.SMALL_EXPORT + "1011,MUG,,1,,1,11,\n")
     job.catch_up()
-    assert job.result().count() == 10
+    assert job.read(spark).count() == 10
 
 
 def test_live_kpis_are_exact_or_close(spark, odd_data):

@@ -90,7 +90,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         job.start(processingTime=arguments.every).awaitTermination()
     else:
         job.catch_up()
-    return job.result()
+    return job.read(spark)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -12,7 +12,7 @@ from tillroll.operators.cleaning import coded
 from tillroll.operators.joins import join_on
 from tillroll.operators.ordering import best_first, running_totals, top_k_per_group
 from tillroll.schema import HOLDING
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, spread
 
 # Evidence is added up in whole millionths, so that the order of the additions cannot break a tie.
 SCORE_UNIT = 10**6
@@ -39,7 +39,7 @@ def product_recommendations(
         .where(F.col("confidence") >= min_confidence)
     )
     votes = (
-        join_on(owned, materialize(rules), ["stock_code"])
+        join_on(spread(owned, *HOLDING), materialize(rules), ["stock_code"])
         .groupBy("customer_id", F.col("partner").alias("stock_code"))
         .agg(F.expr(f"sum(ceil(log1p(n_lines) * confidence * {SCORE_UNIT})) / {SCORE_UNIT} AS score"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_on
+from tillroll.workspace import spread
 
 # The number of members that a task pairs with as many others in one go.
 TILE_SIZE = 512
@@ -22,14 +23,15 @@ def shared_group_counts(members: DataFrame, oversized: DataFrame, tile_size: int
     the cluster. Meetings are counted in the stage that finds them; only the counts are shuffled.
     Callers prune first, so that the groups left are those that can add to their result.
     """
-    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cell = ["group", "low", "high"]
-    cells = (
+    placed = (
         join_on(members, oversized, ["group"], "left")
-        .selectExpr("group", "member", f"ceil(coalesce(group_size, 1) / {tile_size}) AS n_tiles")
-        .selectExpr("group", "member", "pmod(xxhash64(member), n_tiles) AS tile", "explode(sequence(0, n_tiles - 1)) AS other")
+        .withColumn("n_tiles", F.expr(f"ceil(coalesce(group_size, 1) / {tile_size})"))
+        .selectExpr("*", "pmod(xxhash64(member), n_tiles) AS tile", "explode(sequence(0, n_tiles - 1)) AS other")
         .selectExpr("group", "member", "tile", "least(tile, other) AS low", "greatest(tile, other) AS high")
-        .repartition(n_tasks, *cell)
+    )
+    cells = (
+        spread(placed, *cell)
         .groupBy(*cell)
         .agg(
             F.expr("collect_list(member) FILTER (WHERE tile = low) AS lows"),

@@ -1,5 +1,6 @@
 """Customers who buy largely the same products. A customer's range is the set of codes they bought."""
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.cleaning import coded
 from tillroll.operators.joins import join_on
 from tillroll.operators.pairs import oversized_groups, shared_group_counts
-from tillroll.workspace import materialize, materialize_measured
+from tillroll.workspace import materialize, materialize_measured, spread
 
 # The chance of missing a pair right at the threshold; more similar pairs are missed less often.
 MISS_RATE = 0.005
@@ -21,24 +22,25 @@ SHARD_SIZE = 20_000
 def similar_customers(sales: DataFrame, threshold: float = 0.4, min_codes: int = 5, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Pairs of customers whose ranges have a Jaccard similarity of at least ``threshold``.
 
-    MinHash bands propose candidates, and each is checked against the full ranges, so every
-    reported value is exact. Customers with identical ranges are searched for as one.
+    Ranges that agree in two MinHash bands are candidates. Each candidate is checked against the
+    full ranges, so every reported value is exact. Identical ranges are searched for as one.
     """
-    items = materialize(coded(sales).select("customer_id", "stock_code").distinct())
+    items = materialize(coded(sales).selectExpr("customer_id", "xxhash64(stock_code) AS code").distinct())
     owners, found = materialize_measured(
         _range_owners(items, min_codes), n_ranges=F.expr("count_if(customer_id = range_id)"), largest=F.max("n_codes")
     )
     ranges = owners.where("customer_id = range_id").select("range_id", "n_codes")
-    codes = join_on(items.withColumnRenamed("customer_id", "range_id"), ranges, ["range_id"], "left_semi")
+    n_shards = math.ceil((found["largest"] or 1) / shard_size)
+    codes = items.selectExpr("customer_id AS range_id", f"pmod(code, {n_shards}) AS shard", "code")
+    codes = spread(join_on(codes, ranges, ["range_id"], "left_semi"), "range_id", "shard")
 
     buckets = materialize(_buckets(codes, *banding(found["n_ranges"], threshold)))
-    candidates = shared_group_counts(buckets, oversized_groups(buckets)).select("a", "b")
+    candidates = shared_group_counts(buckets, materialize(oversized_groups(buckets))).where("shared > 1")
     for side in ("a", "b"):
         candidates = join_on(candidates, ranges.toDF(side, f"size_{side}"), [side])
     candidates = candidates.where(F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold)
 
-    n_shards = math.ceil((found["largest"] or 1) / shard_size)
-    alike = _compare(candidates, codes, n_shards).where(F.col("similarity") >= threshold)
+    alike = _compare(spread(candidates, "a", "b"), codes).where(F.col("similarity") >= threshold)
     identical = ranges.selectExpr("range_id AS a", "range_id AS b", "n_codes AS n_shared", "1D AS similarity")
     return _owner_pairs(alike.unionByName(identical), owners)
 
@@ -49,8 +51,9 @@ def banding(n_ranges: int, threshold: float) -> tuple[int, int]:
     Bands grow longer with the number of ranges, so that chance meetings stay rare.
     """
     band_length = max(3, math.ceil(math.log10(max(n_ranges, 1))) - 1)
-    band_miss = 1 - threshold**band_length
-    return (math.ceil(math.log(MISS_RATE, band_miss)) if band_miss else 1), band_length
+    hit = threshold**band_length
+    n_bands = next(n for n in itertools.count(2) if (1 - hit) ** n + n * hit * (1 - hit) ** (n - 1) <= MISS_RATE)
+    return n_bands, band_length
 
 
 def _range_owners(items: DataFrame, min_codes: int) -> DataFrame:
@@ -58,7 +61,7 @@ def _range_owners(items: DataFrame, min_codes: int) -> DataFrame:
     fingerprint = ["n_codes", "first_hash", "second_hash"]
     customers = (
         items.groupBy("customer_id")
-        .agg(F.count("*"), F.expr("bit_xor(xxhash64(1, stock_code))"), F.expr("bit_xor(xxhash64(2, stock_code))"))
+        .agg(F.count("*"), F.expr("bit_xor(code)"), F.expr("bit_xor(xxhash64(code))"))
         .toDF("customer_id", *fingerprint)
         .where(F.col("n_codes") >= min_codes)
     )
@@ -75,18 +78,17 @@ def _buckets(codes: DataFrame, n_bands: int, band_length: int) -> DataFrame:
         for band in range(bands_per_row)
     ]
     return (
-        codes.selectExpr("range_id", "stock_code", f"explode(sequence(1, {n_rows})) AS seed")
-        .selectExpr("range_id", "seed", "xxhash64(seed, stock_code) AS token")
+        codes.selectExpr("range_id", "code", f"explode(sequence(1, {n_rows})) AS seed")
+        .selectExpr("range_id", "seed", "xxhash64(seed, code) AS token")
         .groupBy("range_id", "seed")
         .agg(F.expr(f"array({', '.join(bands)}) AS bands"))
         .selectExpr("explode_outer(bands) AS group", "range_id AS member")
     )
 
 
-def _compare(candidates: DataFrame, codes: DataFrame, n_shards: int) -> DataFrame:
+def _compare(candidates: DataFrame, codes: DataFrame) -> DataFrame:
     """Count the codes that each candidate pair shares, one hash shard of their ranges at a time."""
-    shard = F.pmod(F.xxhash64("stock_code"), F.lit(n_shards)).alias("shard")
-    shards = codes.groupBy("range_id", shard).agg(F.collect_list("stock_code"))
+    shards = codes.groupBy("range_id", "shard").agg(F.collect_list("code"))
     halves = join_on(candidates, shards.toDF("a", "shard", "codes_a"), ["a"])
     return (
         join_on(halves, shards.toDF("b", "shard", "codes_b"), ["b", "shard"])

@@ -12,8 +12,9 @@ from tillroll.plans.inputs import (
     LINE_AS_DOUBLES,
     as_doubles,
     clean_history,
+    lines_to_clean,
     raw_history,
-    typed_lines,
+    typed_history,
 )
 from tillroll.schema import RAW_COLUMNS
 from tillroll.workspace import scratch_folder
@@ -44,7 +45,7 @@ TABLE_SHAPE_SQL = f"{HISTORY} SELECT count(*) AS n_rows, 11 AS n_columns FROM cl
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in each column after typing, so including the values that did not fit."""
-    return quality.null_counts(_typed(spark, data_dir))
+    return quality.null_counts(typed_history(spark, data_dir))
 
 
 NULL_COUNTS_SQL = f"""{HISTORY}
@@ -61,7 +62,7 @@ CLEAN_SALES_SQL = f"{HISTORY} SELECT {CLEAN_AS_DOUBLES} FROM clean"
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each cleaning rule drops, and how many remain."""
-    return quality.cleaning_funnel(typed_lines(spark, data_dir))
+    return quality.cleaning_funnel(typed_history(spark, data_dir))
 
 
 CLEANING_FUNNEL_SQL = f"""{HISTORY}
@@ -84,7 +85,7 @@ REJECTED_LINES_SQL = f"{HISTORY} SELECT unnest(raw), {_REASON} AS reason FROM ty
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that were loaded more than once."""
-    return as_doubles(quality.duplicate_lines(typed_lines(spark, data_dir)))
+    return as_doubles(quality.duplicate_lines(lines_to_clean(spark, data_dir)))
 
 
 DUPLICATE_LINES_SQL = f"""{HISTORY}
@@ -106,7 +107,7 @@ GROUP BY invoice_no HAVING n_customers > 1 OR n_countries > 1 OR n_times > 1"""
 
 def filter_known_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines that have a customer."""
-    return as_doubles(_typed(spark, data_dir).where(cleaning.has_customer()))
+    return as_doubles(typed_history(spark, data_dir).where(cleaning.has_customer()))
 
 
 FILTER_KNOWN_CUSTOMER_SQL = f"{HISTORY} SELECT {LINE_AS_DOUBLES} FROM typed WHERE customer_id IS NOT NULL"
@@ -114,7 +115,7 @@ FILTER_KNOWN_CUSTOMER_SQL = f"{HISTORY} SELECT {LINE_AS_DOUBLES} FROM typed WHER
 
 def filter_positive_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines that are sales rather than returns or corrections."""
-    return as_doubles(_typed(spark, data_dir).where(cleaning.has_positive_quantity()))
+    return as_doubles(typed_history(spark, data_dir).where(cleaning.has_positive_quantity()))
 
 
 FILTER_POSITIVE_QUANTITY_SQL = f"{HISTORY} SELECT {LINE_AS_DOUBLES} FROM typed WHERE quantity > 0"
@@ -122,7 +123,7 @@ FILTER_POSITIVE_QUANTITY_SQL = f"{HISTORY} SELECT {LINE_AS_DOUBLES} FROM typed W
 
 def filter_positive_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines that have a price above zero."""
-    return as_doubles(_typed(spark, data_dir).where(cleaning.has_positive_price()))
+    return as_doubles(typed_history(spark, data_dir).where(cleaning.has_positive_price()))
 
 
 FILTER_POSITIVE_PRICE_SQL = f"{HISTORY} SELECT {LINE_AS_DOUBLES} FROM typed WHERE unit_price > 0"
@@ -130,7 +131,7 @@ FILTER_POSITIVE_PRICE_SQL = f"{HISTORY} SELECT {LINE_AS_DOUBLES} FROM typed WHER
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One copy of every typed line, valid or not."""
-    return as_doubles(cleaning.drop_duplicate_lines(typed_lines(spark, data_dir)))
+    return as_doubles(cleaning.drop_duplicate_lines(lines_to_clean(spark, data_dir)))
 
 
 DEDUP_LINES_SQL = f"{HISTORY} SELECT DISTINCT {LINE_AS_DOUBLES} FROM typed"
@@ -138,7 +139,7 @@ DEDUP_LINES_SQL = f"{HISTORY} SELECT DISTINCT {LINE_AS_DOUBLES} FROM typed"
 
 def line_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed line with its amount, which is negative for a return."""
-    return as_doubles(cleaning.with_line_total(_typed(spark, data_dir)))
+    return as_doubles(cleaning.with_line_total(typed_history(spark, data_dir)))
 
 
 LINE_TOTAL_SQL = f"{HISTORY} SELECT {LINE_AS_DOUBLES}, {AMOUNT}::DOUBLE AS line_total FROM typed"
@@ -146,7 +147,7 @@ LINE_TOTAL_SQL = f"{HISTORY} SELECT {LINE_AS_DOUBLES}, {AMOUNT}::DOUBLE AS line_
 
 def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed line with its month and year."""
-    return as_doubles(cleaning.with_calendar(_typed(spark, data_dir)))
+    return as_doubles(cleaning.with_calendar(typed_history(spark, data_dir)))
 
 
 CALENDAR_COLUMNS_SQL = f"""{HISTORY}
@@ -169,7 +170,3 @@ def parse_invoice_ts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PARSE_INVOICE_TS_SQL = f"""{HISTORY}
 SELECT raw.invoice_date AS loaded, invoice_ts, count(*) AS n_rows FROM typed GROUP BY ALL"""
-
-
-def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.conform(raw_history(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import publishing
 from tillroll.operators import estimates
-from tillroll.plans.inputs import HISTORY, as_doubles, clean_history, typed_lines, valid_history
+from tillroll.plans.inputs import HISTORY, as_doubles, clean_history, typed_history, valid_history
 from tillroll.workspace import scratch_folder
 
 
@@ -36,4 +36,4 @@ GROUP BY stock_code QUALIFY 500 * sum(quantity) >= sum(sum(quantity)) OVER ()"""
 
 def invoice_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of a repeatable tenth of the orders, whose lines are stored for exploring."""
-    return as_doubles(publishing.publish_sample(typed_lines(spark, data_dir), scratch_folder(spark, "sample")))
+    return as_doubles(publishing.publish_sample(typed_history(spark, data_dir), scratch_folder(spark, "sample")))

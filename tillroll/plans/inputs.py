@@ -12,17 +12,22 @@ def raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
 
 
-def typed_lines(spark: SparkSession, data_dir: str, table: str = "invoice_lines") -> DataFrame:
-    return conform(read_table(spark, data_dir, table, spread_by=("invoice_no", "stock_code")))
+def typed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conform(raw_history(spark, data_dir))
+
+
+def lines_to_clean(spark: SparkSession, data_dir: str, table: str = "invoice_lines") -> DataFrame:
+    """Typed lines for a step that groups whole lines. A small table is dealt out to suit that step."""
+    return conform(read_table(spark, data_dir, table, spread_by=("invoice_no", "stock_code", "description", "quantity")))
 
 
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_sales(typed_lines(spark, data_dir))
+    return clean_sales(lines_to_clean(spark, data_dir))
 
 
 def valid_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid sales with their repeats, for analyses that repeats cannot change."""
-    return with_calendar(valid_sales(typed_lines(spark, data_dir)))
+    return with_calendar(valid_sales(typed_history(spark, data_dir)))
 
 
 def export_folder(spark: SparkSession, data_dir: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import returns
-from tillroll.plans.inputs import AMOUNT, HISTORY, LINE, LINE_AS_DOUBLES, as_doubles, typed_lines
+from tillroll.plans.inputs import AMOUNT, HISTORY, LINE, LINE_AS_DOUBLES, as_doubles, lines_to_clean, typed_history
 
 _MOVEMENTS = f"""{HISTORY},
 movements AS (SELECT DISTINCT {LINE} FROM typed WHERE unit_price > 0 AND quantity <> 0)"""
@@ -11,7 +11,7 @@ movements AS (SELECT DISTINCT {LINE} FROM typed WHERE unit_price > 0 AND quantit
 
 def gross_to_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's way from reported revenue to net revenue."""
-    return as_doubles(returns.gross_to_net_revenue(typed_lines(spark, data_dir)))
+    return as_doubles(returns.gross_to_net_revenue(lines_to_clean(spark, data_dir)))
 
 
 GROSS_TO_NET_REVENUE_SQL = f"""{_MOVEMENTS}
@@ -26,7 +26,7 @@ FROM (SELECT *, {AMOUNT} AS amount, customer_id IS NOT NULL AS known FROM moveme
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each product comes back."""
-    return returns.product_return_rates(typed_lines(spark, data_dir))
+    return returns.product_return_rates(lines_to_clean(spark, data_dir))
 
 
 PRODUCT_RETURN_RATES_SQL = f"""{_MOVEMENTS}
@@ -37,7 +37,7 @@ FROM movements WHERE customer_id IS NOT NULL GROUP BY stock_code"""
 
 def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every return with the purchase that it most likely undoes."""
-    return as_doubles(returns.return_matching(typed_lines(spark, data_dir)))
+    return as_doubles(returns.return_matching(typed_history(spark, data_dir)))
 
 
 RETURN_MATCHING_SQL = f"""{_MOVEMENTS},
@@ -54,7 +54,7 @@ QUALIFY row_number() OVER (
 
 def return_netting(spark: SparkSession, data_dir: str) -> DataFrame:
     """What customers kept of the products they returned, and returned units that they never bought."""
-    return returns.return_netting(typed_lines(spark, data_dir))
+    return returns.return_netting(typed_history(spark, data_dir))
 
 
 RETURN_NETTING_SQL = f"""{_MOVEMENTS},

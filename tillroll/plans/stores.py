@@ -12,10 +12,10 @@ from tillroll.plans.inputs import (
     as_doubles,
     clean_history,
     clean_sql,
-    typed_lines,
+    lines_to_clean,
     typed_sql,
 )
-from tillroll.schema import MONTH
+from tillroll.schema import MONTH, RAW_COLUMNS
 from tillroll.sources import csv_files, store
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize, scratch_folder
@@ -33,7 +33,7 @@ merged AS (
 def raw_csv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncleaned history after a trip through its CSV archive."""
     folder = scratch_folder(spark, "archive")
-    csv_files.write_raw_csv(read_table(spark, data_dir, "invoice_lines", spread_by=("invoice_no", "stock_code")), folder)
+    csv_files.write_raw_csv(read_table(spark, data_dir, "invoice_lines", spread_by=RAW_COLUMNS), folder)
     return csv_files.read_raw_csv(spark, folder)
 
 
@@ -74,7 +74,7 @@ def clean_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the feed adds to each month of the stored history."""
     folder = scratch_folder(spark, "store")
     store.write_clean_parquet(clean_history(spark, data_dir), folder, partition_by=MONTH)
-    return as_doubles(publishing.merge_delivery(typed_lines(spark, data_dir, "invoice_feed"), folder))
+    return as_doubles(publishing.merge_delivery(lines_to_clean(spark, data_dir, "invoice_feed"), folder))
 
 
 CLEAN_STORE_MERGE_SQL = f"""{_HISTORY_AND_FEED}
@@ -87,9 +87,9 @@ def monthly_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report by month and country after the feed has come in, and what it restated."""
     folder = scratch_folder(spark, "report")
     store_path, report_path = f"{folder}/store", f"{folder}/report"
-    monthly_report.create_report(typed_lines(spark, data_dir), store_path, report_path)
+    monthly_report.create_report(lines_to_clean(spark, data_dir), store_path, report_path)
     previous = materialize(monthly_report.read_report(spark, report_path))
-    monthly_report.update_report(typed_lines(spark, data_dir, "invoice_feed"), store_path, report_path)
+    monthly_report.update_report(lines_to_clean(spark, data_dir, "invoice_feed"), store_path, report_path)
     return as_doubles(monthly_report.restatements(monthly_report.read_report(spark, report_path), previous))
 
 

@@ -1,6 +1,7 @@
 """Named queries that replay a stored table through a streaming job and return its final result."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +10,8 @@ from tillroll.plans.inputs import LINE, TOTALS, as_doubles, clean_sql, typed_sql
 from tillroll.sources.files import unpack_files
 from tillroll.sources.tables import read_table
 from tillroll.streaming import ingest, reports, sources
-from tillroll.streaming.running import StreamJob, replay
-from tillroll.workspace import scratch_folder
+from tillroll.streaming.replay import deliver_rows, replay
+from tillroll.streaming.running import StreamJob
 
 _IS_TIMELY = "abs(epoch_us(received_at) - epoch_us(invoice_ts)) < 86400000000"
 
@@ -22,20 +23,19 @@ timely AS ({clean_sql("feed", _IS_TIMELY)})"""
 
 def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean store that the broker messages build, allowing a day of lateness."""
-    return _replay_rows(spark, data_dir, "invoice_messages", sources.read_message_stream, ingest.message_ingest)
+    return _replay_messages(spark, data_dir, ingest.message_ingest)
 
 
 def stream_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per country as kept current from the broker messages."""
-    return _replay_rows(spark, data_dir, "invoice_messages", sources.read_message_stream, reports.country_revenue)
+    return _replay_messages(spark, data_dir, reports.country_revenue)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly control totals of a store that takes in the exports as they arrive."""
-    inbox = scratch_folder(spark, "inbox")
-    job = ingest.csv_ingest(sources.read_sales_stream(spark, inbox), scratch_folder(spark, "stream"))
     exports = read_table(spark, data_dir, "csv_exports")
-    stored = replay(exports, "modified_at", lambda files: unpack_files(files, inbox, ".csv"), job)
+    deliver = partial(unpack_files, suffix=".csv")
+    stored = replay(exports, "modified_at", deliver, sources.read_sales_stream, ingest.csv_ingest)
     return as_doubles(control_totals(stored))
 
 
@@ -128,17 +128,10 @@ FROM timely GROUP BY ALL"""
 
 
 def _replay_feed(spark: SparkSession, data_dir: str, make_job: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
-    return _replay_rows(spark, data_dir, "invoice_feed", sources.read_feed_stream, make_job)
-
-
-def _replay_rows(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    read_stream: Callable[[SparkSession, str], DataFrame],
-    make_job: Callable[[DataFrame, str], StreamJob],
-) -> DataFrame:
-    inbox = scratch_folder(spark, "inbox")
-    job = make_job(read_stream(spark, inbox), scratch_folder(spark, "stream"))
-    rows = read_table(spark, data_dir, table)
-    return as_doubles(replay(rows, "received_at", lambda period: period.write.parquet(inbox, mode="append"), job))
+    feed = read_table(spark, data_dir, "invoice_feed")
+    return as_doubles(replay(feed, "received_at", deliver_rows, sources.read_feed_stream, make_job))
+
+
+def _replay_messages(spark: SparkSession, data_dir: str, make_job: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
+    log = read_table(spark, data_dir, "invoice_messages", spread_by=("msg_partition", "msg_offset"))
+    return as_doubles(replay(log, "received_at", deliver_rows, sources.read_message_stream, make_job))

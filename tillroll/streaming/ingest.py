@@ -5,7 +5,7 @@ Each takes a stream and a ``folder`` of its own, in which it keeps ``table`` and
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_sales, coded, has_customer, has_positive_price
@@ -41,10 +41,8 @@ def csv_ingest(lines: DataFrame, folder: str) -> StreamJob:
     def merge(batch: DataFrame, _batch_id: int) -> None:
         store.merge(clean_sales(batch), path)
 
-    def result() -> DataFrame:
-        return store.current_lines(lines.sparkSession, path)
-
-    return StreamJob(lines.writeStream.foreachBatch(merge), f"{folder}/checkpoint", result)
+    writer = lines.writeStream.foreachBatch(merge)
+    return StreamJob(writer, f"{folder}/checkpoint", lambda spark: store.current_lines(spark, path))
 
 
 def quick_cancellations(
@@ -90,7 +88,7 @@ def _appending(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ())
     path = f"{folder}/table"
     writer = rows.writeStream.format("parquet").options(path=path, compression="snappy").partitionBy(*partition_by)
 
-    def result() -> DataFrame:
-        return read_if_present(rows.sparkSession, path, rows.schema).select(*rows.columns)
+    def read(spark: SparkSession) -> DataFrame:
+        return read_if_present(spark, path, rows.schema).select(*rows.columns)
 
-    return StreamJob(writer, f"{folder}/checkpoint", result)
+    return StreamJob(writer, f"{folder}/checkpoint", read)

@@ -148,7 +148,7 @@ def _table(folder: str, schema: str, part: Column, combine: Combine) -> KeyedTab
 def _updating(changes: DataFrame, folder: str, table: KeyedTable, apply=None) -> StreamJob:
     """Hand the rows that each batch changes to ``apply``, or straight to the table."""
     writer = changes.writeStream.outputMode("update").foreachBatch(apply or table.apply)
-    return StreamJob(writer, f"{folder}/checkpoint", lambda: table.read(changes.sparkSession))
+    return StreamJob(writer, f"{folder}/checkpoint", table.read)
 
 
 def _rewriting(report: DataFrame, folder: str) -> StreamJob:
@@ -159,7 +159,7 @@ def _rewriting(report: DataFrame, folder: str) -> StreamJob:
         rows.write.parquet(path, mode="overwrite")
 
     writer = report.writeStream.outputMode("complete").foreachBatch(rewrite)
-    return StreamJob(writer, f"{folder}/checkpoint", lambda: read_if_present(report.sparkSession, path, report.schema))
+    return StreamJob(writer, f"{folder}/checkpoint", lambda spark: read_if_present(spark, path, report.schema))
 
 
 def _month_part(time: str) -> Column:

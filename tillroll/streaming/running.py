@@ -1,12 +1,11 @@
-"""Starting a streaming job, letting it catch up, and feeding it from a stored table."""
+"""Starting a streaming job, or letting it catch up and stop."""
 
 import logging
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 log = logging.getLogger(__name__)
@@ -18,7 +17,7 @@ class StreamJob:
 
     writer: DataStreamWriter
     checkpoint_path: str
-    result: Callable[[], DataFrame]
+    read: Callable[[SparkSession], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume, for example with ``processingTime="1 minute"``."""
@@ -40,22 +39,3 @@ class StreamJob:
         if +counts:
             log.warning("Deliveries left out: %s", dict(+counts))
         return counts
-
-
-def replay(table: DataFrame, clock: str, deliver: Callable[[DataFrame], None], job: StreamJob, periods: int = 3) -> DataFrame:
-    """Backfill a job from a stored table in the order of its ``clock``, and return the job's result.
-
-    The table's time span is cut into equal ``periods``. Each is handed to ``deliver`` in full
-    before the job resumes from its checkpoint, so the order holds on any file system.
-    """
-    first, last = table.agg(F.min(clock), F.max(clock)).first()
-    if first is None:
-        return job.result()
-    borders = [F.lit(str(first + (last - first) * step / periods)).cast("timestamp_ntz") for step in range(1, periods)]
-    for border in borders:
-        deliver(table.where(F.col(clock) < border))
-        job.catch_up()
-        table = table.where(F.col(clock) >= border)
-    deliver(table)
-    job.catch_up()
-    return job.result()

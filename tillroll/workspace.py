@@ -1,4 +1,4 @@
-"""Scratch space on the cluster's shared file system."""
+"""Intermediate results: where they are kept, and how they are dealt out to tasks."""
 
 import tempfile
 import uuid
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tillroll.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -38,6 +39,14 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return materialize(df.observe(observation, *named)), observation.get
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions, ahead of a step that does much work per row.
+
+    Spark sizes tasks by their input bytes, and would leave such a step to very few of them.
+    """
+    return df.repartition(int(df.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
