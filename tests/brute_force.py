@@ -62,7 +62,7 @@ def typed(fields):
 
 def cleaned(lines):
     kept = {line for line in lines if line[6] is not None and (line[3] or 0) > 0 and (line[5] or 0) > 0}
-    return [(*line, _rounded(line[3] * line[5], 2), line[4] and line[4].month, line[4] and line[4].year) for line in kept]
+    return [(*row, _rounded(row[3] * row[5], 2), row[4] and row[4].month, row[4] and row[4].year) for row in kept]
 
 
 def as_floats(rows):
@@ -101,7 +101,8 @@ def sheet_rows(content):
     def text(element, tag):
         return "".join(node.data for child in element.getElementsByTagName(tag) for node in child.childNodes)
 
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    links = elements("xl/_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     strings = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
     from_1904 = elements("xl/workbook.xml", "workbookPr")[0].getAttribute("date1904") in ("1", "true")
     epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)

@@ -96,12 +96,13 @@ def file_records(contents):
 def odd_tables():
     """A history and a feed with few distinct keys, so many ties, and an odd value in most rows."""
     chance = random.Random(5)
+    clock_changes = ["2024-03-10 02:30:00", "2024-11-03 01:30:00"]
     odd_values = {
-        "invoice_no": [None, "", " 3", "C3"],
+        "invoice_no": [None, "", " 3", "C3", "\r3", "#3"],
         "stock_code": [None, "", "p1", "P1 ", "Ａ", "\U0001f600"],
         "description": [None, "", " ", 'A "B", C\\', "TWO\nLINES", "CR\r\nLF", "\rX", "CRÈME", "CRÈME"],
         "quantity": [None, 0, -1, -2, -3, 900, 2**31 - 1, -(2**31)],
-        "invoice_date": [None, "", "pending", "2023-02-29 10:00:00", "2024-01-05", "2024-03-10 02:30:00", "2024-11-03 01:30:00"],
+        "invoice_date": [None, "", "pending", "2023-02-29 10:00:00", "2024-01-05", *clock_changes],
         "unit_price": [None, 0.0, -1.0, float("nan"), float("inf"), 0.001, 0.145, 0.00004, 1.00005, 1e10],
         "customer_id": [None, float("nan"), 3.7, -2.5, 2.0**40, 1e19],
         "country": [None, "", "NORVALIA", " Norvalia", "Tarn, Isle of", "Şirvale\r"],
@@ -118,7 +119,7 @@ def odd_tables():
             customer_id=float(min(chance.randrange(23), chance.randrange(23))),
             country=chance.choice(["Norvalia", "Norvalia", "Drovenia", "Vostrana"]),
         )
-        return {key: chance.choice(odd_values[key]) if chance.random() < 0.1 else value for key, value in record.items()}
+        return {key: chance.choice(odd_values[key]) if chance.random() < 0.1 else record[key] for key in record}
 
     months = [datetime(year, month, 1) for year in (2023, 2024) for month in (1, 2, 3, 5, 8, 9, 10, 12)]
     history = [some_line(chance.choice(months) + timedelta(hours=chance.randrange(0, 200, 25))) for _ in range(1500)]
@@ -144,18 +145,22 @@ def workbook(rows, shared_strings=(), properties="", sheet_end="</sheetData></wo
             f'<Relationship Id="r{number}" Type="{kinds}/{kind}" Target="{target}"/>'
             for number, (kind, target) in enumerate(targets)
         )
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+        package = "http://schemas.openxmlformats.org/package/2006/relationships"
+        return f'<Relationships xmlns="{package}">{items}</Relationships>'
 
     def sheet(content, end):
         body = "".join(f'<row r="{number}">{cells}</row>' for number, cells in content.items())
         return f"<worksheet {main}><sheetData>{body}{end}"
 
     tabs = '<sheet name="Ledger" sheetId="2" r:id="r1"/><sheet name="Drafts" sheetId="1" r:id="r0"/>'
+    book = f"<workbookPr {properties}/><sheets>{tabs}</sheets>"
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}"><workbookPr {properties}/><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}">{book}</workbook>',
         "xl/_rels/workbook.xml.rels": links(
-            ("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml"), ("sharedStrings", "strings.xml")
+            ("worksheet", "worksheets/sheet1.xml"),
+            ("worksheet", "/xl/worksheets/sheet2.xml"),
+            ("sharedStrings", "strings.xml"),
         ),
         "xl/strings.xml": f"<sst {main}>{''.join(f'<si>{item}</si>' for item in shared_strings)}</sst>",
         "xl/worksheets/sheet1.xml": sheet({1: cells(*HEADER), 2: cells("DRAFT")}, "</sheetData></worksheet>"),

@@ -46,7 +46,8 @@ def pagerank_by_solving(weights):
     matrix = np.zeros((len(nodes), len(nodes)))
     for (a, b), weight in weights.items():
         matrix[nodes.index(a), nodes.index(b)] = matrix[nodes.index(b), nodes.index(a)] = weight
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * matrix / matrix.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    system = np.eye(len(nodes)) - 0.85 * matrix / matrix.sum(axis=0)
+    scores = np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))
     return list(zip(nodes, (matrix > 0).sum(axis=0).tolist(), scores.tolist()))
 
 
@@ -127,4 +128,5 @@ def test_identical_and_sharded_ranges(spark):
 @pytest.mark.parametrize("n_ranges", [0, 500, 10**6, 10**9])
 def test_banding_keeps_its_miss_rate_at_any_size(n_ranges):
     n_bands, band_length = banding(n_ranges, 0.4)
-    assert (1 - 0.4**band_length) ** n_bands <= MISS_RATE
+    meetings = np.random.default_rng(0).binomial(n_bands, 0.4**band_length, size=1_000_000)
+    assert (meetings < 2).mean() == pytest.approx(MISS_RATE, rel=0.1)

@@ -1,3 +1,7 @@
+import csv
+import io
+import random
+
 import pytest
 
 from tests import brute_force, builders
@@ -5,6 +9,7 @@ from tests.builders import HEADER_LINE
 from tests.comparing import assert_same_rows, rows
 from tillroll.plans import files
 from tillroll.schema import HEADER
+from tillroll.sources import csv_ranges
 from tillroll.sources.csv_files import read_csv_inferred, read_sales_csv
 
 RECORD = "1,MUG,RED MUG,6,2024-01-15 10:00:00,2.55,11.0,Norvalia"
@@ -13,7 +18,9 @@ RECORD = "1,MUG,RED MUG,6,2024-01-15 10:00:00,2.55,11.0,Norvalia"
 ODD_EXPORTS = {
     "plain.csv": builders.SMALL_EXPORT,
     "a copy+%41.csv": builders.SMALL_EXPORT,
-    "_windows.csv": f'\r\n{HEADER_LINE}\r\n{RECORD}\r\n\r\n2,A,"CR\r\nLF",1,,1,2,"Tarn, Isle of"\r\n3,B\r\n4,C,,1,,1,2,\r\n',
+    "_windows.csv": "\r\n".join(
+        ["", HEADER_LINE, RECORD, "", '2,A,"CR\r\nLF",1,,1,2,"Tarn, Isle of"', "3,B", "4,C,,1,,1,2,", ""]
+    ),
     ".mixed.gz": f'{HEADER_LINE}\n{RECORD}\r\n#5, pad ,"back\\",six,pending,NaN,"1,5",É\n{RECORD},extra\n \n,,,,,,,',
     "../up/[1]:*.csv": f"{HEADER_LINE.lower()}\n{RECORD}\n{HEADER_LINE}\n\n",
     "quoted.csv": ",".join(f'"{name}"' for name in HEADER) + f'\n6,L,"{"long " * 3000}",1,,1e2,1e2,""\n',
@@ -70,3 +77,27 @@ def test_a_file_without_line_breaks_in_fields_is_split_over_tasks(spark, configu
     split = read_sales_csv(spark, str(tmp_path), multiline=False)
     assert split.rdd.getNumPartitions() > 4
     assert_same_rows(rows(split), rows(read_sales_csv(spark, str(tmp_path))))
+
+
+@pytest.mark.parametrize(("line_end", "ending"), [("\n", ""), ("\r\n", "\r\n\r\n")])
+def test_an_outsized_file_is_cut_between_records_only(spark, tmp_path, monkeypatch, line_end, ending):
+    chance = random.Random(6)
+    texts = ["", "plain", "É", '"', '""', "a,b", "\n", '"\n"', "x\r\ny", f"\n{RECORD}\n", "long\n" * 60]
+    records = [chance.choices(texts, weights=[9] * 10 + [1], k=chance.choice([3, 8, 8, 9])) for _ in range(40)]
+    content = io.StringIO()
+    csv.writer(content, lineterminator=line_end).writerows([[], HEADER, *records])
+    (tmp_path / "big file.csv").write_text(content.getvalue().removesuffix(line_end) + ending, newline="")
+    (tmp_path / "small.csv").write_text(f"{HEADER_LINE}\n{RECORD}")
+    monkeypatch.setattr(csv_ranges, "RANGE_BYTES", 150)
+
+    found = read_sales_csv(spark, str(tmp_path), typed=False)
+    assert found.rdd.getNumPartitions() > 20
+    expected = [("big file.csv", *brute_force.eight_fields(record)) for record in records]
+    assert_same_rows(rows(found), [*expected, ("small.csv", *RECORD.split(","))])
+
+
+def test_an_outsized_file_with_stray_quotes_is_read_whole(spark, tmp_path, monkeypatch):
+    record = RECORD.replace("RED MUG", '7" FRAME')
+    (tmp_path / "big.csv").write_text("\n".join([HEADER_LINE, *[record] * 10]))
+    monkeypatch.setattr(csv_ranges, "RANGE_BYTES", 150)
+    assert rows(read_sales_csv(spark, str(tmp_path)).select("description")) == [('7" FRAME',)] * 10

@@ -32,7 +32,8 @@ def close_to(count):
 
 def test_distinct_counts(spark, data_dir, clean):
     groups = {("all", NULL): clean, **{("country", country): lines for country, lines in clean.groupby("country")}}
-    found = {(level, named(country)): counts for level, country, *counts in rows(estimates.approx_distinct_counts(spark, data_dir))}
+    estimated = rows(estimates.approx_distinct_counts(spark, data_dir))
+    found = {(level, named(country)): counts for level, country, *counts in estimated}
     assert found == {
         key: close_to(lines[["invoice_no", "customer_id", "stock_code"]].nunique(dropna=False).tolist())
         for key, lines in groups.items()
@@ -41,7 +42,8 @@ def test_distinct_counts(spark, data_dir, clean):
 
 def test_customer_reach(spark, data_dir, clean):
     exact = clean.groupby(["stock_code", "year"])[["month", "customer_id"]].nunique()
-    found = {(code, year): (months, buyers) for code, year, months, buyers in rows(estimates.approx_customer_reach(spark, data_dir))}
+    estimated = rows(estimates.approx_customer_reach(spark, data_dir))
+    found = {(code, year): (months, buyers) for code, year, months, buyers in estimated}
     assert found == {key: (months, close_to(buyers)) for key, months, buyers in exact.itertuples()}
 
 
@@ -58,7 +60,7 @@ def test_basket_quantiles(spark, data_dir, clean):
 
 
 def test_a_sample_holds_a_tenth_of_the_orders_in_full(spark, data_dir, clean):
-    orders = clean.groupby("invoice_no").agg(n=("quantity", "size"), units=("quantity", "sum"), value=("line_total", "sum"))
+    orders = clean.groupby("invoice_no").agg({"customer_id": "size", "quantity": "sum", "line_total": "sum"})
     found = [(named(invoice), *totals) for invoice, *totals in rows(estimates.invoice_sample(spark, data_dir))]
     assert abs(len(found) - len(orders) / 10) <= 1.5 * math.sqrt(len(orders))
     assert_same_rows(found, orders.loc[pd.Index(row[0] for row in found)].itertuples(), tolerance=1e-9)

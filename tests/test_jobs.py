@@ -43,9 +43,10 @@ def test_analysis_reports_archives_and_stores(spark, tmp_path, capsys):
     assert first["top_customers"] == [("14", 42), ("12", 30), ("13", 30), ("11", 25.61)]
     assert capsys.readouterr().out.count("invoice_ts: timestamp_ntz") == 3
 
-    archived, original = (read_sales_csv(spark, str(path), typed=False).drop("file_name") for path in (target / "raw", source))
-    assert_same_rows(rows(archived), rows(original))
-    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in data_files(target / "clean")} == {"SNAPPY"}
+    archived, original = (read_sales_csv(spark, str(path), typed=False) for path in (target / "raw", source))
+    assert_same_rows(rows(archived.drop("file_name")), rows(original.drop("file_name")))
+    footers = map(pq.read_metadata, data_files(target / "clean"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"SNAPPY"}
     assert sections(run_sales_analysis(spark, str(source), str(target), preview=False)) == first
 
 

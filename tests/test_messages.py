@@ -34,9 +34,8 @@ def test_decoding_agrees_with_the_python_json_reader(spark, medium_data, tmp_pat
 
 
 def test_kafka_records_are_put_on_the_invoices_clock(spark):
-    records = spark.sql(
-        "SELECT 5L AS offset, 2 AS partition, TIMESTAMP '2024-07-01 12:00:00.25Z' AS timestamp, X'31' AS key, X'7B7D' AS value"
-    )
+    timestamp = "TIMESTAMP '2024-07-01 12:00:00.25Z' AS timestamp"
+    records = spark.sql(f"SELECT 5L AS offset, 2 AS partition, {timestamp}, X'31' AS key, X'7B7D' AS value")
     messages = from_kafka(records, "Europe/London")
     assert messages.dtypes == list(MESSAGE_TYPES.items())
     assert rows(messages) == [(5, 2, datetime(2024, 7, 1, 13, 0, 0, 250000), b"1", b"{}")]

@@ -61,7 +61,7 @@ def test_repeat_purchases_are_ranked_and_calibrated(result, dated):
     customers = result("repeat_purchase_model")
     assert sorted(customers.customer_id) == sorted(set(dated[dated.invoice_ts < CUTOFF].customer_id))
     assert customers.bought_again.equals(customers.customer_id.isin(between(dated, CUTOFF, 90).customer_id))
-    came_back, stayed_away = (customers.probability[customers.bought_again == fact].to_numpy() for fact in (True, False))
+    stayed_away, came_back = (group.probability.to_numpy() for _, group in customers.groupby("bought_again"))
     assert (came_back[:, None] > stayed_away).mean() >= 0.75
     assert customers.probability.mean() == pytest.approx(customers.bought_again.mean(), abs=0.1)
 
@@ -79,18 +79,20 @@ def test_revenue_forecast_beats_the_recent_mean(result, dated):
     known = dated[dated.country.isin(dated[dated.invoice_ts < monday].country)]
     weeks = forecast.groupby("week_start")[["forecast_revenue", "actual_revenue"]].sum()
     assert len(forecast) == 13 * known.country.nunique(dropna=False)
-    assert np.allclose(weeks.actual_revenue, [between(known, pd.Timestamp(week), 7).line_total.sum() for week in weeks.index])
+    actual = np.array([between(known, pd.Timestamp(week), 7).line_total.sum() for week in weeks.index])
+    assert np.allclose(weeks.actual_revenue, actual)
     recent_mean = between(dated, monday - pd.Timedelta(weeks=13), 91).line_total.sum() / 13
-    assert (weeks.forecast_revenue - weeks.actual_revenue).abs().sum() < 0.7 * (recent_mean - weeks.actual_revenue).abs().sum()
+    assert np.abs(weeks.forecast_revenue - actual).sum() < 0.7 * np.abs(recent_mean - actual).sum()
 
 
 def test_demand_forecast_beats_repeating_last_month(result, dated):
     forecast = result("product_demand_forecast")
     sold = dated[dated.year == 2024].groupby(["stock_code", "month"]).quantity.sum()
     assert len(forecast) == 3 * dated[dated.invoice_ts < CUTOFF].stock_code.nunique()
-    assert forecast.actual_units.tolist() == [sold.get((row.stock_code, row.month_start.month), 0) for row in forecast.itertuples()]
+    actual = np.array([sold.get((row.stock_code, row.month_start.month), 0) for row in forecast.itertuples()])
+    assert (forecast.actual_units == actual).all()
     august = [sold.get((code, 8), 0) for code in forecast.stock_code]
-    assert (forecast.forecast_units - forecast.actual_units).abs().sum() < 0.9 * (august - forecast.actual_units).abs().sum()
+    assert np.abs(forecast.forecast_units - actual).sum() < 0.9 * np.abs(august - actual).sum()
 
 
 def test_recommendations_beat_popularity(result, dated):
@@ -106,7 +108,8 @@ def test_recommendations_beat_popularity(result, dated):
         assert offer["rank"].tolist() == list(range(1, 11)) and offer.score.is_monotonic_decreasing
         assert len(set(offer.stock_code) & set(buyers) - owned[customer]) == 10
         hits += len(set(offer.stock_code) & later.get(customer, set()))
-        popular_hits += len(set([code for code in popular if code not in owned[customer]][:10]) & later.get(customer, set()))
+        popular_offer = [code for code in popular if code not in owned[customer]][:10]
+        popular_hits += len(set(popular_offer) & later.get(customer, set()))
     assert hits > 1.2 * popular_hits
 
 
@@ -121,16 +124,19 @@ def test_recommendations_end_only_when_candidates_run_out(spark, odd_data):
 @pytest.mark.parametrize("name", PREDICTING)
 def test_later_lines_change_no_prediction(spark, result, medium_data, tmp_path, name):
     cutoff = str(predictions.CUTOFF_MONDAY if name == "revenue_forecast" else predictions.CUTOFF)
-    past = [record for record in brute_force.table(medium_data, "invoice_lines") if (record["invoice_date"] or "") < cutoff]
+    history = brute_force.table(medium_data, "invoice_lines")
+    past = [record for record in history if (record["invoice_date"] or "") < cutoff]
     other_future = [{**record, "invoice_date": f"{cutoff} 00:00:00", "quantity": 500} for record in past[:300]]
-    changed = named_queries()[name](spark, builders.write_tables(tmp_path, invoice_lines=past + other_future)).toPandas()
+    data_dir = builders.write_tables(tmp_path, invoice_lines=past + other_future)
+    changed = named_queries()[name](spark, data_dir).toPandas()
     assert_same_rows(*(frame.iloc[:, : PREDICTING[name]].itertuples(index=False) for frame in (changed, result(name))))
 
 
 @pytest.mark.parametrize("history", ["odd", "one line", "all alike"])
 @pytest.mark.parametrize("name", MODELS)
 def test_thin_or_odd_history_gives_finite_numbers(spark, odd_data, tmp_path, name, history):
-    alike = [line(customer_id=float(number), invoice_no=str(number)) for number in range(1 if history == "one line" else 40)]
+    numbers = range(1 if history == "one line" else 40)
+    alike = [line(customer_id=float(number), invoice_no=str(number)) for number in numbers]
     data_dir = odd_data if history == "odd" else builders.write_tables(tmp_path, invoice_lines=alike)
     frame = named_queries()[name](spark, data_dir).toPandas()
     assert np.isfinite(frame.select_dtypes("number")).all().all()
@@ -152,8 +158,9 @@ def test_an_order_is_judged_against_its_own_customer(spark):
         for order in range(20)
     ]
     # The same quantity is a slip for a household and everyday business for a wholesaler.
-    lines += [line(customer_id=0.0, invoice_no="slip", quantity=500), line(customer_id=11.0, invoice_no="fine", quantity=500)]
-    ranked = anomalies.invoice_anomalies(builders.clean(spark, lines)).toPandas().set_index("invoice_no").sort_values("rank")
+    lines.append(line(customer_id=0.0, invoice_no="slip", quantity=500))
+    lines.append(line(customer_id=11.0, invoice_no="fine", quantity=500))
+    ranked = anomalies.invoice_anomalies(builders.clean(spark, lines)).sort("rank").toPandas().set_index("invoice_no")
     assert ranked["rank"].tolist() == list(range(1, len(lines) + 1)) and ranked.score.is_monotonic_decreasing
     assert ranked.index[0] == "slip" and ranked.reason["slip"] in ("high_quantity", "high_value")
     assert ranked.score["fine"] < 1 and ranked.usual_revenue["slip"] < 5
@@ -168,7 +175,8 @@ def test_categories_follow_what_sells_together_and_ignore_colours(spark):
         for order in range(150)
         for name in [*chance.sample(shelves[order % 3], 4), chance.choice(chance.choice(shelves))]
     ]
-    lines += [line(invoice_no="new", stock_code="NEW", description="Moss whisk"), line(stock_code=None, invoice_no=None)]
+    lines.append(line(invoice_no="new", stock_code="NEW", description="Moss whisk"))
+    lines.append(line(invoice_no=None, stock_code=None))
     products = categories.categorise_products(builders.clean(spark, lines))
 
     category = dict(rows(products.select("stock_code", "category")))

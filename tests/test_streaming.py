@@ -64,8 +64,9 @@ def forget_last_commit(job):
 
 
 def timely_message_lines(data_dir):
-    deliveries = [(row["received_at"], brute_force.message_line(row["msg_value"])) for row in brute_force.table(data_dir, "invoice_messages")]
-    return brute_force.cleaned(found for received, found in deliveries if found and found[4] and abs(received - found[4]) < DAY)
+    log = brute_force.table(data_dir, "invoice_messages")
+    deliveries = [(entry["received_at"], brute_force.message_line(entry["msg_value"])) for entry in log]
+    return brute_force.cleaned(row for received, row in deliveries if row and row[4] and abs(received - row[4]) < DAY)
 
 
 @pytest.mark.parametrize(("make_job", "sql"), FEED_JOBS, ids=[job.__name__ for job, _ in FEED_JOBS])
@@ -105,11 +106,13 @@ def test_a_table_that_was_left_half_updated_is_repaired(spark, inbox, tmp_path,
 def test_lateness_is_judged_per_delivery_and_reported(spark, inbox, tmp_path):
     job = ingest.message_ingest(sources.read_message_stream(spark, str(inbox)), str(tmp_path / "job"))
     send = partial(deliver, inbox, "invoice_messages")
-    send([message(NOON, NOON + 400 * DAY, invoice_no="far ahead"), message(NOON, NOON + DAY - SECOND, invoice_no="ahead")])
+    far_ahead = message(NOON, NOON + 400 * DAY, invoice_no="far ahead")
+    send([far_ahead, message(NOON, NOON + DAY - SECOND, invoice_no="ahead")])
     assert +job.catch_up() == {"untimely": 1}
 
     behind = message(NOON, NOON - DAY + SECOND, invoice_no="behind")
-    send([behind, behind, message(NOON, NOON - DAY, invoice_no="late"), message(NOON, "pending"), {"received_at": NOON}])
+    late, undated = message(NOON, NOON - DAY, invoice_no="late"), message(NOON, "pending")
+    send([behind, behind, late, undated, {"received_at": NOON}])
     assert +job.catch_up() == {"untimely": 2, "malformed": 1}
 
     send([behind, message(NOON + 2 * (DAY - SECOND), NOON + DAY - SECOND, invoice_no="ahead")])

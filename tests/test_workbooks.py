@@ -70,6 +70,11 @@ def test_cells_become_the_text_of_an_export(spark, folder):
     assert_same_rows(rows(workbooks.read_sales_workbooks(spark, folder, typed=False)), RECORDS)
 
 
+def test_another_tab_can_be_chosen(spark, folder):
+    drafts = workbooks.read_sales_workbooks(spark, f"{folder}/ledger.xlsx", sheet=1)
+    assert rows(drafts.select("row_no", "invoice_no")) == [(2, "DRAFT")]
+
+
 def test_shapes_name_every_workbook(spark, folder):
     expected = [
         ("ledger.xlsx", True, "Ledger", 9, 4, True),

@@ -83,7 +83,7 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Run a streaming job on the files that arrive in a folder."""
+    """Let a streaming job catch up on the files that have arrived in a folder."""
     read_stream, make_job = STREAMS[arguments.name]
     job = make_job(read_stream(spark, arguments.inbox), arguments.folder)
     if arguments.every:
@@ -118,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, "data_dir", choices=named_queries())
     query.add_argument("--output", help="folder to replace with the whole result as Parquet")
     stream = add("stream", _stream, "inbox", "folder", choices=STREAMS)
-    stream.add_argument("--every", help="keep running with a batch this often, such as '1 minute'; else catch up and stop")
+    stream.add_argument("--every", help="keep running with a batch this often, such as '1 minute'")
     return parser
 
 

@@ -93,7 +93,9 @@ def _ranking_section(section: str, ranking: DataFrame, measure: str, keys: Seque
     return _list_section(section, ranking, best_first(measure, keys), F.col(keys[0]), measure)
 
 
-def _list_section(section: str, rows: DataFrame, order: Sequence[Column | str], label: Column, figure: str) -> DataFrame:
+def _list_section(
+    section: str, rows: DataFrame, order: Sequence[Column | str], label: Column, figure: str
+) -> DataFrame:
     """One figure for each row of a top list or a list of months."""
     return _figures(rows, section, F.row_number().over(Window.orderBy(*order)), label, figure)
 

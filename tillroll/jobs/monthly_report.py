@@ -60,4 +60,4 @@ def _write_months(clean: DataFrame, report_path: str, overwrite: str) -> None:
         distinct_values("invoice_no").alias("n_orders"),
         F.count_distinct("customer_id").alias("n_customers"),
     )
-    rows.write.option("partitionOverwriteMode", overwrite).parquet(report_path, mode="overwrite", partitionBy=list(MONTH))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(*MONTH).parquet(report_path)

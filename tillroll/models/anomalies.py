@@ -1,11 +1,11 @@
 """Orders that do not look like their customer's other orders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import n_lines, revenue, units
 from tillroll.operators.joins import join_on
-from tillroll.operators.ordering import best_first, running_totals
+from tillroll.operators.ordering import best_first, rank_all
 from tillroll.workspace import materialize
 
 # What an order is judged by. All are logarithms, since orders vary by factors, not by sums.
@@ -21,6 +21,8 @@ PRIOR_SPREAD_ORDERS = 8
 # Even a customer who always orders the same may vary by a tenth.
 MIN_VARIANCE = 0.01
 
+_ORDER = ("invoice_no", "customer_id")
+
 
 def invoice_anomalies(clean: DataFrame) -> DataFrame:
     """Every order of every customer, ranked from the most unusual down.
@@ -29,48 +31,56 @@ def invoice_anomalies(clean: DataFrame) -> DataFrame:
     that of all orders, so newcomers are judged too. ``score`` is the largest departure in standard
     deviations and ``reason`` names it. ``usual_revenue`` is what the order was expected to be worth.
     """
-    orders = materialize(
-        clean.groupBy("invoice_no", "customer_id")
-        .agg(
-            F.min("invoice_ts").alias("order_ts"),
-            n_lines(),
-            units(),
-            revenue(),
-            F.max("quantity").alias("largest_quantity"),
-            F.max("unit_price").alias("highest_price"),
-        )
-        .selectExpr("*", *(f"{formula} AS {trait}" for trait, formula in TRAITS.items()))
-    )
+    orders = materialize(_orders_with_traits(clean))
     customers = orders.groupBy("customer_id").agg(
-        F.expr("count(*) - 1 AS n_others"),
-        *(F.expr(f"struct(sum({trait}) AS total, sum({trait} * {trait}) AS squares) AS own_{trait}") for trait in TRAITS),
-    )
-    everyone = orders.agg(
-        F.struct(*(F.expr(f"struct(avg({trait}) AS mean, var_pop({trait}) AS variance) AS {trait}") for trait in TRAITS))
+        (F.count("*") - 1).alias("n_others"), _per_trait("sum({0}) AS total, sum({0} * {0}) AS squares").alias("own")
     )
+    everyone = orders.agg(_per_trait("avg({0}) AS mean, var_pop({0}) AS variance"))
     judged = (
         join_on(orders, customers, ["customer_id"])
         .withColumn("everyone", everyone.scalar())
-        .withColumn("worst", F.expr(f"greatest({', '.join(map(_departure, TRAITS))})"))
-        .selectExpr(
-            *("invoice_no", "customer_id", "order_ts", "n_lines", "units", "revenue"),
-            f"round(expm1({_norm('value')}), 2) AS usual_revenue",
-            "round(worst.size, 4) AS score",
-            "worst.reason",
-        )
+        .withColumn("usual_revenue", F.round(F.expm1(_norm("value")), 2))
+        .withColumn("worst", F.greatest(*map(_departure, TRAITS)))
+        .select(*_ORDER, "order_ts", "n_lines", "units", "revenue", "usual_revenue", "worst.score", "worst.reason")
+    )
+    return rank_all(judged, best_first("score", _ORDER)).select("rank", *judged.columns)
+
+
+def _orders_with_traits(clean: DataFrame) -> DataFrame:
+    orders = clean.groupBy(*_ORDER).agg(
+        F.min("invoice_ts").alias("order_ts"),
+        n_lines(),
+        units(),
+        revenue(),
+        F.max("quantity").alias("largest_quantity"),
+        F.max("unit_price").alias("highest_price"),
     )
-    ranked = running_totals(judged.withColumn("orders", F.lit(1)), best_first("score", ["invoice_no", "customer_id"]), ["orders"])
-    return ranked.selectExpr("running_orders AS rank", *judged.columns)
+    return orders.withColumns({trait: F.expr(formula) for trait, formula in TRAITS.items()})
 
 
-def _norm(trait: str) -> str:
+def _per_trait(aggregates: str) -> Column:
+    """A struct with the same ``aggregates`` of every trait, whose name stands in for ``{0}``."""
+    return F.struct(*(F.expr(f"struct({aggregates.format(trait)}) AS {trait}") for trait in TRAITS))
+
+
+def _norm(trait: str) -> Column:
     """The expected value of a trait, given the customer's other orders."""
-    return f"(own_{trait}.total - {trait} + {PRIOR_ORDERS} * everyone.{trait}.mean) / (n_others + {PRIOR_ORDERS})"
+    others = F.col(f"own.{trait}.total") - F.col(trait)
+    return (others + PRIOR_ORDERS * F.col(f"everyone.{trait}.mean")) / (F.col("n_others") + PRIOR_ORDERS)
+
 
+def _deviation(trait: str) -> Column:
+    """The expected spread of a trait, given the customer's other orders."""
+    total, squares = f"own.{trait}.total - {trait}", f"own.{trait}.squares - {trait} * {trait}"
+    scatter = F.expr(f"{squares} - pow({total}, 2) / greatest(n_others, 1)")
+    pooled = scatter + PRIOR_SPREAD_ORDERS * F.col(f"everyone.{trait}.variance")
+    freedom = F.expr("greatest(n_others - 1, 0)") + PRIOR_SPREAD_ORDERS
+    return F.sqrt(F.greatest(pooled / freedom, F.lit(MIN_VARIANCE)))
 
-def _departure(trait: str) -> str:
-    """A struct of how many standard deviations a trait lies from its norm, and a name for that."""
-    scatter = f"own_{trait}.squares - {trait} * {trait} - pow(own_{trait}.total - {trait}, 2) / greatest(n_others, 1)"
-    variance = f"({scatter} + {PRIOR_SPREAD_ORDERS} * everyone.{trait}.variance) / (greatest(n_others - 1, 0) + {PRIOR_SPREAD_ORDERS})"
-    gap = f"({trait} - {_norm(trait)})"
-    return f"struct(abs({gap}) / sqrt(greatest({variance}, {MIN_VARIANCE})) AS size, IF({gap} < 0, 'low_', 'high_') || '{trait}' AS reason)"
+
+def _departure(trait: str) -> Column:
+    gap = F.col(trait) - _norm(trait)
+    return F.struct(
+        F.round(F.abs(gap) / _deviation(trait), 4).alias("score"),
+        F.when(gap < 0, f"low_{trait}").otherwise(f"high_{trait}").alias("reason"),
+    )

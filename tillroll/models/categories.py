@@ -19,6 +19,7 @@ from tillroll.operators.ordering import top_k
 from tillroll.operators.products import product_labels
 from tillroll.workspace import materialize
 
+WORD = r"[\p{L}\p{M}]{3,}"
 VOCABULARY_SIZE = 1000
 MAX_CATEGORIES = 40
 LABEL_WORDS = 4
@@ -77,18 +78,16 @@ def revenue_by_category(products: DataFrame) -> DataFrame:
 
 def _common_words(labels: DataFrame) -> DataFrame:
     """The words of each code's main description that are in the vocabulary."""
-    words = labels.selectExpr(
-        "stock_code", r"explode(array_distinct(regexp_extract_all(lower(main_description), r'[\p{L}\p{M}]{3,}', 0))) AS word"
-    )
+    found = F.regexp_extract_all(F.lower("main_description"), F.lit(WORD), 0)
+    words = labels.select("stock_code", F.explode(F.array_distinct(found)).alias("word"))
     vocabulary = top_k(words.groupBy("word").count().where("count > 1"), "count", ["word"], VOCABULARY_SIZE)
     return words.join(F.broadcast(vocabulary), "word", "left_semi")
 
 
 def _companions_words(lines: DataFrame, words: DataFrame) -> DataFrame:
     """For each code and word, the part of the code's companions, by overlap, that has the word."""
-    companions = materialize(
-        product_links(Baskets.of(lines), MIN_BASKETS).where(F.col("overlap") >= MIN_OVERLAP).select("stock_code", "partner", "overlap")
-    )
+    links = product_links(Baskets.of(lines), MIN_BASKETS)
+    companions = materialize(links.where(links.overlap >= MIN_OVERLAP).select("stock_code", "partner", "overlap"))
     totals = companions.groupBy("stock_code").agg(F.sum("overlap").alias("total"))
     return (
         join_on(companions, words.withColumnRenamed("stock_code", "partner"), ["partner"])
@@ -111,9 +110,9 @@ def _cluster_words(meetings: list[tuple[str, str, float]], n_categories: int | N
 
     loadings = _align_with_axes(_embed(affinity + affinity.T, n_categories))
     strengths, axes = loadings.max(axis=1).round(9), loadings.argmax(axis=1)
-    meanings = []
+    strongest_first, meanings = np.argsort(-strengths, kind="stable"), []
     for axis in range(loadings.shape[1]):
-        members = [index for index in np.argsort(-strengths, kind="stable") if axes[index] == axis and strengths[index] > 0]
+        members = [index for index in strongest_first if axes[index] == axis and strengths[index] > 0]
         name = " / ".join(vocabulary[index] for index in members[:LABEL_WORDS])
         meanings += [(vocabulary[index], name, float(strengths[index])) for index in members]
     return meanings

@@ -86,7 +86,8 @@ def _forecast(lines: DataFrame, key: str, period: Column, measure: str, horizon:
         .select("*", F.posexplode(F.lit(outlook)).alias("period", "volume"))
         .withColumn("expected_lines", F.expr("volume * share * lean"))
     )
-    return join_on(forecasts, series.where("period >= 0"), [key, "period"], "left").withColumn("actual", F.zeroifnull("amount"))
+    compared = join_on(forecasts, series.where("period >= 0"), [key, "period"], "left")
+    return compared.withColumn("actual", F.zeroifnull("amount"))
 
 
 def _fit_series(past: DataFrame, key: str, volume: Mapping[int, int], horizon: int, rhythm: Rhythm) -> DataFrame:
@@ -106,7 +107,8 @@ def _fit_series(past: DataFrame, key: str, volume: Mapping[int, int], horizon: i
         )
     )
     business = past.sparkSession.createDataFrame(
-        _volume_since(volume, horizon, rhythm), "first_period int, whole bigint, whole_recent double, whole_in_season bigint"
+        _volume_since(volume, horizon, rhythm),
+        "first_period int, whole bigint, whole_recent double, whole_in_season bigint",
     )
     return totals.join(F.broadcast(business), "first_period").selectExpr(
         key,

@@ -10,7 +10,7 @@ from tillroll.functions.calendar import sale_date
 from tillroll.operators.baskets import Baskets, product_links
 from tillroll.operators.cleaning import coded
 from tillroll.operators.joins import join_on
-from tillroll.operators.ordering import best_first, running_totals, top_k_per_group
+from tillroll.operators.ordering import best_first, rank_all, top_k_per_group
 from tillroll.schema import HOLDING
 from tillroll.workspace import materialize, spread
 
@@ -58,8 +58,8 @@ def _popular_stand_ins(owned: DataFrame, by_rules: DataFrame, k: int) -> DataFra
 
     Someone who owns n codes lacks at least ``k`` of the n + ``k`` most popular ones.
     """
-    buyers = owned.groupBy("stock_code").agg(F.count("*").alias("buyers"), F.lit(1).alias("codes"))
-    charts = running_totals(buyers, best_first("buyers", ["stock_code"]), ["codes"])
+    buyers = owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))
+    charts = rank_all(buyers, best_first("buyers", ["stock_code"]))
     served = by_rules.where(F.col("rank") == k).select("customer_id")
     places = (
         owned.groupBy("customer_id")
@@ -69,5 +69,5 @@ def _popular_stand_ins(owned: DataFrame, by_rules: DataFrame, k: int) -> DataFra
         .repartition("customer_id", "top")
         .selectExpr("customer_id", f"explode(sequence(top, least(top + {PAGE_LENGTH - 1}, depth))) AS place")
     )
-    offers = join_on(places, charts.selectExpr("running_codes AS place", "stock_code"), ["place"])
+    offers = join_on(places, charts.selectExpr("rank AS place", "stock_code"), ["place"])
     return join_on(offers, owned, HOLDING, "left_anti").selectExpr(*HOLDING, "-log1p(place) AS score")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import graph
 from tillroll.operators.joins import join_on
 from tillroll.operators.ordering import top_k_per_group
-from tillroll.operators.pairs import TILE_SIZE, oversized_groups, shared_group_counts
+from tillroll.operators.pairs import TILE_SIZE, groups_larger_than, shared_group_counts
 from tillroll.workspace import materialize, materialize_measured
 
 
@@ -45,7 +45,7 @@ def co_purchases(baskets: Baskets, min_baskets: int, tile_size: int = TILE_SIZE)
     for the pairs found. This is prefix filtering, with baskets ordered by size.
     """
     members = baskets.members(min_baskets)
-    oversized, found = materialize_measured(oversized_groups(members, tile_size), n_groups=F.count("*"))
+    oversized, found = materialize_measured(groups_larger_than(members, tile_size), n_groups=F.count("*"))
     if not found["n_groups"] or min_baskets == 1:
         return shared_group_counts(members, oversized, tile_size).where(F.col("shared") >= min_baskets)
 
@@ -53,7 +53,7 @@ def co_purchases(baskets: Baskets, min_baskets: int, tile_size: int = TILE_SIZE)
     largest = top_k_per_group(in_oversized, ["member"], "group_size", ["group"], min_baskets - 1)
     set_aside = materialize(largest.select("group", "member"))
     rest = join_on(members, set_aside, ["group", "member"], "left_anti")
-    candidates = materialize(shared_group_counts(rest, materialize(oversized_groups(rest, tile_size)), tile_size))
+    candidates = materialize(shared_group_counts(rest, materialize(groups_larger_than(rest, tile_size)), tile_size))
     return (
         candidates.unionByName(_meetings_set_aside(candidates, set_aside, in_oversized, min_baskets))
         .groupBy("a", "b")
@@ -110,7 +110,9 @@ def product_centrality(sales: DataFrame, min_baskets: int = 5, damping: float =
     return ranks.join(baskets.products, F.col("node") == F.col("product")).select("stock_code", "n_links", "score")
 
 
-def _meetings_set_aside(candidates: DataFrame, set_aside: DataFrame, in_oversized: DataFrame, min_baskets: int) -> DataFrame:
+def _meetings_set_aside(
+    candidates: DataFrame, set_aside: DataFrame, in_oversized: DataFrame, min_baskets: int
+) -> DataFrame:
     """One row for each basket that holds both products of a candidate but that one had set aside."""
     # At most min_baskets - 1 baskets per product.
     lists = materialize(set_aside.groupBy("member").agg(F.collect_list("group").alias("aside")))

@@ -13,7 +13,7 @@ from tillroll.functions.aggregates import distinct_values, revenue, sum_where
 from tillroll.functions.calendar import month_number, month_start, sale_date
 from tillroll.functions.money import fraction, percentage
 from tillroll.operators.cleaning import dated
-from tillroll.operators.ordering import best_first, exact_quantiles, running_totals, top_k
+from tillroll.operators.ordering import best_first, exact_quantiles, rank_all, top_k
 from tillroll.schema import MONTH
 from tillroll.workspace import materialize
 
@@ -32,10 +32,10 @@ def customer_concentration(clean: DataFrame, k: int = 10) -> DataFrame:
 
 def customer_revenue_deciles(clean: DataFrame) -> DataFrame:
     """The revenue that each tenth of the customers brings, best tenth first."""
-    customers = clean.groupBy("customer_id").agg(revenue(), F.lit(1).alias("customers"))
+    customers = clean.groupBy("customer_id").agg(revenue())
     deciles = (
-        running_totals(customers, best_first("revenue", ["customer_id"]), ["customers"])
-        .groupBy(F.expr("CAST(1 + 10 * (running_customers - 1) div total_customers AS int)").alias("decile"))
+        rank_all(customers, best_first("revenue", ["customer_id"]))
+        .groupBy(F.expr("CAST(1 + 10 * (rank - 1) div n_rows AS int)").alias("decile"))
         .agg(F.count("*").alias("n_customers"), F.sum("revenue").alias("revenue"))
     )
     so_far = Window.orderBy("decile")

@@ -105,8 +105,8 @@ def _contract_batches(edges: DataFrame) -> DataFrame:
             for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
                 low, high = sorted((root(a), root(b)))
                 parents[high] = low
-            highs = [node for node in parents if root(node) != node]
-            yield pa.record_batch([pa.array(highs, pa.int64()), pa.array(map(root, highs), pa.int64())], ["high", "low"])
+            links = [{"high": node, "low": root(node)} for node in parents if root(node) != node]
+            yield pa.RecordBatch.from_pylist(links, pa.schema({"high": pa.int64(), "low": pa.int64()}))
 
     return edges.select("a", "b").mapInArrow(contract, "high bigint, low bigint")
 
@@ -120,7 +120,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
-    return join_on(links, smallest, ["high"]).selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low").distinct()
+    joined = join_on(links, smallest, ["high"])
+    return joined.selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -32,7 +32,9 @@ def frequent_itemsets(sales: DataFrame, min_share: float = 0.005, min_baskets: i
 
     levels, previous, occurrences = [], None, _extend(whole_baskets).persist()
     while True:
-        extensions, found = materialize_measured(_frequent_extensions(occurrences, threshold), n_open=F.expr("count_if(size(next) > 1)"))
+        extensions, found = materialize_measured(
+            _frequent_extensions(occurrences, threshold), n_open=F.count_if(F.size("next") > 1)
+        )
         levels.append(extensions)
         if previous is not None:
             previous.unpersist()
@@ -50,9 +52,8 @@ def frequent_itemsets(sales: DataFrame, min_share: float = 0.005, min_baskets: i
 
 def _extend(occurrences: DataFrame) -> DataFrame:
     """Move each later code but the last into the set, leaving the codes after it."""
-    return occurrences.selectExpr("codes", "later", "posexplode(slice(later, 1, size(later) - 1)) AS (place, code)").selectExpr(
-        "array_append(codes, code) AS codes", "slice(later, place + 2, size(later)) AS later"
-    )
+    moves = occurrences.selectExpr("*", "posexplode(slice(later, 1, size(later) - 1)) AS (place, code)")
+    return moves.selectExpr("array_append(codes, code) AS codes", "slice(later, place + 2, size(later)) AS later")
 
 
 def _frequent_extensions(occurrences: DataFrame, threshold: int) -> DataFrame:

@@ -29,23 +29,24 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], measure: str, keys: Seq
     return df.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
 
 
-def running_totals(df: DataFrame, order: Sequence[Column | str], measures: Sequence[str]) -> DataFrame:
-    """Add ``running_<measure>``, summed along the total ``order``, and ``total_<measure>``.
+def rank_all(df: DataFrame, order: Sequence[Column | str], measures: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``rank`` out of ``n_rows`` in a total ``order``, and running sums along it.
 
-    The rows are cut into sorted ranges that are summed in parallel, each starting from the sum
-    of the ranges before it. Those offsets are one row per shuffle partition, which is all that
-    is ever gathered or broadcast.
+    Each of the ``measures`` gets a ``running_<measure>`` and a ``total_<measure>``. The rows are
+    cut into sorted ranges that are summed in parallel, each starting from the sum of the ranges
+    before it. Those offsets, one row per shuffle partition, are all that is gathered or broadcast.
     """
+    sums = [(F.lit(1), "rank", "n_rows"), *((F.col(name), f"running_{name}", f"total_{name}") for name in measures)]
     ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     every = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = ranges.groupBy("_range").agg(
-        *(F.zeroifnull(F.sum(F.sum(name)).over(earlier)).alias(f"running_{name}") for name in measures),
-        *(F.sum(F.sum(name)).over(every).alias(f"total_{name}") for name in measures),
+        *(F.zeroifnull(F.sum(F.sum(value)).over(earlier)).alias(running) for value, running, _ in sums),
+        *(F.sum(F.sum(value)).over(every).alias(total) for value, _, total in sums),
     )
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in measures}
-    return ranges.join(F.broadcast(offsets), "_range").withColumns(running).drop("_range")
+    continued = {running: F.col(running) + F.sum(value).over(so_far) for value, running, _ in sums}
+    return ranges.join(F.broadcast(offsets), "_range").withColumns(continued).drop("_range")
 
 
 def exact_quantiles(df: DataFrame, measures: Mapping[str, Column], steps: int) -> DataFrame:
@@ -58,7 +59,7 @@ def exact_quantiles(df: DataFrame, measures: Mapping[str, Column], steps: int) -
     histogram = values.unpivot([], list(measures), "measure", "value").groupBy("measure", "value").count()
     # Every measure has n values, so a running count over all of them wraps around at n.
     placed = (
-        running_totals(histogram, ["measure", "value"], ["count"])
+        rank_all(histogram, ["measure", "value"], ["count"])
         .withColumn("n", F.expr(f"total_count div {len(measures)}"))
         .withColumn("below", F.expr("(running_count - count) % n"))
         .withColumn("first_step", F.expr(f"below * {steps} div n + 1"))

@@ -10,9 +10,9 @@ from tillroll.workspace import spread
 TILE_SIZE = 512
 
 
-def oversized_groups(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """The ``group`` and ``group_size`` of the groups that do not fit one tile."""
-    return members.groupBy("group").agg(F.count("*").alias("group_size")).where(F.col("group_size") > tile_size)
+def groups_larger_than(members: DataFrame, size: int) -> DataFrame:
+    """The ``group`` and ``group_size`` of the groups with more than ``size`` members."""
+    return members.groupBy("group").agg(F.count("*").alias("group_size")).where(F.col("group_size") > size)
 
 
 def shared_group_counts(members: DataFrame, oversized: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -35,12 +35,12 @@ def shared_group_counts(members: DataFrame, oversized: DataFrame, tile_size: int
         .groupBy(*cell)
         .agg(
             F.expr("collect_list(member) FILTER (WHERE tile = low) AS lows"),
-            F.expr("collect_list(member) FILTER (WHERE tile = high) AS highs"),
+            F.expr("collect_list(member) FILTER (WHERE tile > low) AS highs"),
         )
     )
     return (
-        cells.selectExpr("low < high AS apart", "explode(lows) AS x", "highs")
-        .selectExpr("apart", "x", "explode(highs) AS y")
+        cells.selectExpr("low < high AS apart", "IF(low < high, highs, lows) AS partners", "explode(lows) AS x")
+        .selectExpr("apart", "x", "explode(partners) AS y")
         .where("apart OR x < y")
         .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .agg(F.count("*").alias("shared"))

@@ -10,7 +10,7 @@ from tillroll.functions.calendar import sale_date
 from tillroll.functions.money import fraction
 from tillroll.operators.cleaning import coded, dated
 from tillroll.operators.joins import join_on
-from tillroll.operators.ordering import best_first, running_totals
+from tillroll.operators.ordering import best_first, rank_all
 from tillroll.schema import LINE_COLUMNS
 
 RUN_UP_TO_CHRISTMAS = (9, 10, 11, 12)
@@ -24,7 +24,11 @@ def product_labels(clean: DataFrame) -> DataFrame:
         F.min(claim).alias("main"), F.count("description").alias("n_labels"), F.sum("n_lines").alias("n_lines")
     )
     return codes.selectExpr(
-        "stock_code", "main.description AS main_description", "zeroifnull(-main.shortfall) AS n_main", "n_labels", "n_lines"
+        "stock_code",
+        "main.description AS main_description",
+        "zeroifnull(-main.shortfall) AS n_main",
+        "n_labels",
+        "n_lines",
     )
 
 
@@ -42,14 +46,14 @@ def product_seasonality(clean: DataFrame, season: Collection[int] = RUN_UP_TO_CH
 
 def product_abc(clean: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
     """Rank all codes by revenue; those needed to reach ``a_pct`` are A, and to reach ``b_pct`` B."""
-    codes = clean.groupBy("stock_code").agg(revenue(), F.lit(1).alias("codes"))
-    ranked = running_totals(codes, best_first("revenue", ["stock_code"]), ["revenue", "codes"])
+    codes = clean.groupBy("stock_code").agg(revenue())
+    ranked = rank_all(codes, best_first("revenue", ["stock_code"]), ["revenue"])
     ahead, total = ranked.running_revenue - ranked.revenue, ranked.total_revenue
     abc_class = F.when(ahead * 100 < total * a_pct, "A").when(ahead * 100 < total * b_pct, "B").otherwise("C")
     return ranked.select(
         "stock_code",
         "revenue",
-        ranked.running_codes.alias("rank"),
+        "rank",
         fraction(ranked.running_revenue, total).alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )

@@ -38,7 +38,8 @@ def describe_schema(df: DataFrame) -> DataFrame:
 def conversions(raw: DataFrame, column: str) -> DataFrame:
     """Audit the typing of one ``column``: each ``loaded`` value, its typed value and its rows."""
     loaded = raw[RAW_COLUMNS[LINE_COLUMNS.index(column)]]
-    return raw.groupBy(loaded.alias("loaded"), typed_values(raw)[column].alias(column)).agg(F.count("*").alias("n_rows"))
+    typed = typed_values(raw)[column]
+    return raw.groupBy(loaded.alias("loaded"), typed.alias(column)).agg(F.count("*").alias("n_rows"))
 
 
 def cleaning_funnel(lines: DataFrame) -> DataFrame:

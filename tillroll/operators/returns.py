@@ -68,7 +68,10 @@ def return_matching(lines: DataFrame) -> DataFrame:
     )
     latest = _accumulate(timeline, "sale", F.max).select(*moment, F.greatest("earlier_days", "same_day").alias("sale"))
     return join_on(returns, latest, moment, "left").selectExpr(
-        *LINE_COLUMNS, "sale.invoice_no AS sale_invoice_no", "sale.invoice_ts AS sale_ts", "sale.quantity AS sale_quantity"
+        *LINE_COLUMNS,
+        "sale.invoice_no AS sale_invoice_no",
+        "sale.invoice_ts AS sale_ts",
+        "sale.quantity AS sale_quantity",
     )
 
 

@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import coded
 from tillroll.operators.joins import join_on
-from tillroll.operators.pairs import oversized_groups, shared_group_counts
+from tillroll.operators.pairs import TILE_SIZE, groups_larger_than, shared_group_counts
 from tillroll.workspace import materialize, materialize_measured, spread
 
 # The chance of missing a pair right at the threshold; more similar pairs are missed less often.
 MISS_RATE = 0.005
+# A pair with at most this many codes is cheap to check after one meeting; others have to meet twice.
+SHORT_PAIR = 64
 # Few enough for one aggregate to stay within Spark's generated code.
 HASHES_PER_ROW = 48
 # About the most codes of one customer that are held in one array.
 SHARD_SIZE = 20_000
 
 
-def similar_customers(sales: DataFrame, threshold: float = 0.4, min_codes: int = 5, shard_size: int = SHARD_SIZE) -> DataFrame:
+def similar_customers(
+    sales: DataFrame, threshold: float = 0.4, min_codes: int = 5, shard_size: int = SHARD_SIZE
+) -> DataFrame:
     """Pairs of customers whose ranges have a Jaccard similarity of at least ``threshold``.
 
-    Ranges that agree in two MinHash bands are candidates. Each candidate is checked against the
+    Ranges that agree in some MinHash bands are candidates. Each candidate is checked against the
     full ranges, so every reported value is exact. Identical ranges are searched for as one.
     """
     items = materialize(coded(sales).selectExpr("customer_id", "xxhash64(stock_code) AS code").distinct())
@@ -35,11 +39,7 @@ def similar_customers(sales: DataFrame, threshold: float = 0.4, min_codes: int =
     codes = spread(join_on(codes, ranges, ["range_id"], "left_semi"), "range_id", "shard")
 
     buckets = materialize(_buckets(codes, *banding(found["n_ranges"], threshold)))
-    candidates = shared_group_counts(buckets, materialize(oversized_groups(buckets))).where("shared > 1")
-    for side in ("a", "b"):
-        candidates = join_on(candidates, ranges.toDF(side, f"size_{side}"), [side])
-    candidates = candidates.where(F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold)
-
+    candidates = _candidates(buckets, ranges, threshold)
     alike = _compare(spread(candidates, "a", "b"), codes).where(F.col("similarity") >= threshold)
     identical = ranges.selectExpr("range_id AS a", "range_id AS b", "n_codes AS n_shared", "1D AS similarity")
     return _owner_pairs(alike.unionByName(identical), owners)
@@ -86,6 +86,17 @@ def _buckets(codes: DataFrame, n_bands: int, band_length: int) -> DataFrame:
     )
 
 
+def _candidates(buckets: DataFrame, ranges: DataFrame, threshold: float) -> DataFrame:
+    """The pairs worth checking, with their sizes. Most buckets hold one range and are dropped first."""
+    crowded = materialize(groups_larger_than(buckets, 1))
+    members = join_on(buckets, crowded, ["group"], "left_semi")
+    pairs = shared_group_counts(members, crowded.where(F.col("group_size") > TILE_SIZE))
+    for side in ("a", "b"):
+        pairs = join_on(pairs, ranges.toDF(side, f"size_{side}"), [side])
+    sizes_allow = F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold
+    return pairs.where(sizes_allow).where(f"shared > 1 OR size_a + size_b <= {SHORT_PAIR}")
+
+
 def _compare(candidates: DataFrame, codes: DataFrame) -> DataFrame:
     """Count the codes that each candidate pair shares, one hash shard of their ranges at a time."""
     shards = codes.groupBy("range_id", "shard").agg(F.collect_list("code"))

@@ -79,7 +79,8 @@ active AS (
            m = min(m) OVER (PARTITION BY customer_id) AS is_new
     FROM dated GROUP BY customer_id, m),
 moves AS (
-    SELECT * FROM active FULL JOIN (SELECT customer_id, m + 1 AS m, spent AS earlier FROM active) USING (customer_id, m))
+    SELECT * FROM active
+    FULL JOIN (SELECT customer_id, m + 1 AS m, spent AS earlier FROM active) USING (customer_id, m))
 SELECT (m // 12)::INT AS year, (m % 12 + 1)::INT AS month, sum(spent)::DOUBLE AS revenue,
        coalesce(sum(spent) FILTER (is_new), 0)::DOUBLE AS new_revenue,
        coalesce(sum(spent) FILTER (NOT is_new AND earlier IS NULL), 0)::DOUBLE AS won_back_revenue,

@@ -18,7 +18,8 @@ def typed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_to_clean(spark: SparkSession, data_dir: str, table: str = "invoice_lines") -> DataFrame:
     """Typed lines for a step that groups whole lines. A small table is dealt out to suit that step."""
-    return conform(read_table(spark, data_dir, table, spread_by=("invoice_no", "stock_code", "description", "quantity")))
+    unchanged_by_typing = ("invoice_no", "stock_code", "description", "quantity")
+    return conform(read_table(spark, data_dir, table, spread_by=unchanged_by_typing))
 
 
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -253,4 +253,5 @@ COUNTRY_YEAR_OVER_YEAR_SQL = f"""{HISTORY},
 months AS (SELECT country, year, month, sum(line_total)::DOUBLE AS revenue FROM dated GROUP BY ALL)
 SELECT this.*, earlier.revenue AS prior_revenue, this.revenue / nullif(earlier.revenue, 0) AS growth_ratio
 FROM months AS this LEFT JOIN months AS earlier
-  ON earlier.country IS NOT DISTINCT FROM this.country AND earlier.year + 1 = this.year AND earlier.month = this.month"""
+  ON earlier.year + 1 = this.year AND earlier.month = this.month
+ AND earlier.country IS NOT DISTINCT FROM this.country"""

@@ -14,7 +14,7 @@ from tillroll.functions.parsing import INTEGER, NUMERAL
 from tillroll.operators.cleaning import conform, typed_values
 from tillroll.operators.joins import join_on
 from tillroll.schema import HEADER, RAW_COLUMNS, RAW_TYPES, ddl
-from tillroll.sources import filesystem
+from tillroll.sources import csv_ranges, filesystem
 from tillroll.sources.files import read_files, source_file_name
 from tillroll.workspace import materialize
 
@@ -47,15 +47,15 @@ _CHECKED_FIELDS = {
 def read_sales_csv(spark: SparkSession, path: str, multiline: bool = True, typed: bool = True) -> DataFrame:
     """Read exports as typed lines, or as text records if not ``typed``, each with its ``file_name``.
 
-    A file that may have line breaks inside fields is read by one task. Pass ``multiline=False``
-    for exports that have none, and Spark splits large files as well.
+    A file that is too large for one task costs an extra pass to find where its records start.
+    Pass ``multiline=False`` to save that pass if no field has a line break.
     """
-    records = load_records(spark.read, path, multiline)
+    records = _read_records(spark, path, RAW_COLUMNS) if multiline else load_records(spark.read, path, multiline)
     return conform(records) if typed else records
 
 
 def load_records(reader: DataFrameReader | DataStreamReader, path: str, multiline: bool = True) -> DataFrame:
-    """Load text records under the declared schema, through a batch or a stream reader."""
+    """Load text records under the declared schema with Spark's own batch or stream reader."""
     fields = _load_fields(reader, path, RAW_COLUMNS, multiLine=multiline)
     return fields.select(source_file_name(), *_without_final_cr(RAW_COLUMNS))
 
@@ -66,12 +66,12 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     A column gets the first of int, bigint, double and string that fits every value. Dates and
     columns without values are strings. This costs one more pass over the files.
     """
-    if not filesystem.size_in_bytes(spark, path):
+    if not filesystem.bytes_to_scan(spark.read.text(path)):
         return spark.range(0).select()
     untyped = spark.read.options(**_READ_OPTIONS, multiLine=True).csv(path)
     positions = untyped.columns
     header = untyped.select(*_without_final_cr(positions)).first()
-    records = _load_fields(spark.read, path, positions, multiLine=True).select(*_without_final_cr(positions))
+    records = _read_records(spark, path, positions)
     widths = records.agg(*(F.max(_type_width(F.col(position))) for position in positions)).first()
     kinds = ["string" if width is None else _NARROWEST_FIRST[width] for width in widths]
     return records.select(
@@ -84,9 +84,8 @@ def validate_exports(spark: SparkSession, path: str) -> DataFrame:
 
     Files with the same ``digest`` have the same content; see :func:`mark_copies`.
     """
-    fields = _load_fields(
-        spark.read, path, [*RAW_COLUMNS, "ragged"], multiLine=True, columnNameOfCorruptRecord="ragged", columnPruning=False
-    )
+    flag_ragged = {"columnNameOfCorruptRecord": "ragged", "columnPruning": False}
+    fields = _load_fields(spark.read, path, [*RAW_COLUMNS, "ragged"], multiLine=True, **flag_ragged)
     records = fields.select(source_file_name(), "ragged", *_without_final_cr(RAW_COLUMNS))
     typed = typed_values(records)
     counts = records.groupBy("file_name").agg(
@@ -125,6 +124,18 @@ def read_raw_csv(spark: SparkSession, path: str, as_text: bool = False) -> DataF
     return fields.select(*(F.col(name).try_cast(kind).alias(name) for name, kind in RAW_TYPES.items()))
 
 
+def _read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Read ordinary files whole, and outsized ones range by range."""
+    fields = _load_fields(spark.read, path, names, multiLine=True)
+    outsized, ranges = csv_ranges.find_ranges(spark, path, filesystem.bytes_to_scan(fields))
+    ordinary = fields.where(~F.col("_metadata.file_path").isin(outsized))
+    records = ordinary.select(source_file_name(), *_without_final_cr(names))
+    if not outsized:
+        return records
+    parsed = F.from_csv("record", ddl(dict.fromkeys(names, "string")), {"escape": '"'})
+    return records.unionByName(csv_ranges.read_records(ranges).select("file_name", F.inline(F.array(parsed))))
+
+
 def _load_fields(reader: DataFrameReader | DataStreamReader, path: str, names: Sequence[str], **options) -> DataFrame:
     schema = ddl(dict.fromkeys(names, "string"))
     return reader.schema(schema).options(**_READ_OPTIONS, header=True, **options).csv(path)

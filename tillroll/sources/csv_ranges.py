@@ -1,0 +1,113 @@
+"""Reading one very large CSV file in parallel although its fields may hold line breaks.
+
+Spark gives such a file to a single task, since a task that starts in the middle cannot tell if it
+is inside quotes. Here a first pass counts the quotes of every byte range, and a running count
+then tells each range how it starts. That holds only if quotes do nothing but enclose fields, which
+the same pass checks. A file that fails the check is left to Spark's own reader.
+"""
+
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillroll.schema import ddl
+from tillroll.sources import filesystem
+from tillroll.sources.files import source_file_name
+from tillroll.workspace import materialize_measured
+
+# These helpers travel with their tasks, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Smaller files are not worth a second pass, and no range is longer.
+RANGE_BYTES = 32 * 1024 * 1024
+
+_QUOTE, _LINE_FEED = b'"\n'
+_BEFORE_OPENING_QUOTE, _AFTER_CLOSING_QUOTE = list(b',\n"'), list(b',\r\n"')
+
+
+def find_ranges(spark: SparkSession, path: str, total_bytes: int) -> tuple[list[str], DataFrame | None]:
+    """Cut up the files that hold more than one core's share of the input, so fewer than there are cores.
+
+    Returns the URIs of the files that were cut, and their ranges for :func:`read_records`.
+    """
+    if total_bytes <= RANGE_BYTES:
+        return [], None
+    share = math.ceil(total_bytes / spark.sparkContext.defaultParallelism)
+    size = min(share, RANGE_BYTES)
+    large = spark.read.format("binaryFile").load(path).where(F.col("length") > max(share, RANGE_BYTES))
+    ranges = large.select(
+        source_file_name(),
+        F.col("_metadata.file_path").alias("uri"),
+        F.lit(size).cast("bigint").alias("size"),
+        F.expr(f"explode(sequence(0, length - 1, {size})) AS start"),
+    )
+    if not (n_ranges := ranges.count()):
+        return [], None
+
+    file = Window.partitionBy("uri")
+    placed = (
+        ranges.repartition(n_ranges)
+        .mapInArrow(_count_quotes, f"{ddl(dict(ranges.dtypes))}, n_quotes bigint, fits array<boolean>")
+        .withColumn("in_quotes", (F.sum("n_quotes").over(file.orderBy("start")) - F.col("n_quotes")) % 2)
+        .withColumn("is_sound", F.bool_and(F.expr("fits[int(in_quotes)]")).over(file))
+    )
+    sound, found = materialize_measured(placed.where("is_sound"), uris=F.collect_set("uri"))
+    return list(found["uris"]), sound.repartition(n_ranges)
+
+
+def read_records(ranges: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``record`` text of the records that start in the ranges, headers aside."""
+    return (
+        ranges.mapInArrow(_cut_records, "file_name string, record binary")
+        .withColumn("record", F.rtrim(F.col("record").cast("string"), F.lit("\r\n")))
+        .where("record != ''")
+    )
+
+
+def _count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``n_quotes``, and whether they all stand right if the range starts outside or inside quotes."""
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        before = _read(piece["uri"], piece["start"] - 1, 1) if piece["start"] else b"\n"
+        data = np.frombuffer(before + _read(piece["uri"], piece["start"], piece["size"] + 1) + b"\n", np.uint8)
+        quotes = np.flatnonzero(data[1 : piece["size"] + 1] == _QUOTE) + 1
+        can_open = np.isin(data[quotes - 1], _BEFORE_OPENING_QUOTE)
+        can_close = np.isin(data[quotes + 1], _AFTER_CLOSING_QUOTE)
+        fits = [bool(can_open[inside::2].all() and can_close[1 - inside :: 2].all()) for inside in (0, 1)]
+        yield pa.RecordBatch.from_pylist([{**piece, "n_quotes": len(quotes), "fits": fits}])
+
+
+def _cut_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        data, starts = _read_to_record_end(piece)
+        n_records = int(np.searchsorted(starts, piece["size"], side="right"))
+        borders = np.append(starts, len(data))[: n_records + 1].astype(np.int32)
+        records = pa.Array.from_buffers(pa.binary(), n_records, [None, pa.py_buffer(borders), pa.py_buffer(data)])
+        yield pa.record_batch([pa.repeat(piece["file_name"], n_records), records], ["file_name", "record"])
+
+
+def _read_to_record_end(piece: dict) -> tuple[bytes, np.ndarray]:
+    """A range's bytes and enough more to finish its last record, with the places where records start."""
+    wanted = piece["size"] + piece["size"] // 64 + 1
+    while True:
+        data = _read(piece["uri"], piece["start"], wanted)
+        codes = np.frombuffer(data, np.uint8)
+        breaks = np.flatnonzero(codes == _LINE_FEED)
+        quotes_before = np.searchsorted(np.flatnonzero(codes == _QUOTE), breaks)
+        starts = breaks[quotes_before % 2 == piece["in_quotes"]] + 1
+        if not piece["start"]:
+            starts = starts[starts > len(data) - len(data.lstrip(b"\r\n"))]
+        if len(data) < wanted or starts.max(initial=0) > piece["size"]:
+            return data, starts
+        wanted *= 2
+
+
+def _read(uri: str, start: int, size: int) -> bytes:
+    system, path = filesystem.open_in_task(uri)
+    with system.open_input_file(path) as file:
+        return file.read_at(size, start)

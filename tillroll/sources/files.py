@@ -3,12 +3,11 @@
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources import filesystem
+from tillroll.sources.filesystem import full_uri, open_in_task
 
 
 def source_file_name() -> Column:
@@ -33,10 +32,10 @@ def unpack_files(files: DataFrame, folder: str, suffix: str) -> None:
     ``suffix``; :func:`with_packed_names` undoes both. A file appears only once it is complete,
     so a retried task or a stream that watches the folder never meets half of one.
     """
-    uri = filesystem.full_uri(files.sparkSession, folder).replace("s3a://", "s3://", 1)
+    uri = full_uri(files.sparkSession, folder)
 
     def write(batches):
-        system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        system, root = open_in_task(uri)
         system.create_dir(root)
         draft = f"{root}/.draft-{TaskContext.get().taskAttemptId()}"
         for batch in batches:

@@ -1,6 +1,13 @@
 """Questions about paths, answered by whichever file system Spark itself would use for them."""
 
-from pyspark.sql import SparkSession
+import sys
+
+import pyarrow.fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+
+# open_in_task travels with its tasks, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def locate(spark: SparkSession, location: str):
@@ -19,11 +26,14 @@ def matches_any(spark: SparkSession, glob: str) -> bool:
     return bool(system.globStatus(pattern))
 
 
-def size_in_bytes(spark: SparkSession, glob: str) -> int:
-    system, pattern = locate(spark, glob)
-    if not (matches := system.globStatus(pattern)):
-        raise FileNotFoundError(glob)
-    return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
+def bytes_to_scan(files: DataFrame) -> int:
+    """The size of the files behind a freshly loaded DataFrame, which Spark has listed already."""
+    return int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
+def open_in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path behind a full URI, for Python code on an executor."""
+    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def full_uri(spark: SparkSession, location: str) -> str:

@@ -25,7 +25,8 @@ def decode_sales_messages(messages: DataFrame, value_column: str = "msg_value")
     others = [name for name in messages.columns if name != value_column]
     # A generator keeps later filters from being pushed down, where each would parse the JSON anew.
     parsed = messages.select(*others, F.inline(F.array(_parse(F.col(value_column)))))
-    bodies = parsed.selectExpr(*others, "IF(closed AND broken IS NULL AND size(bodies) = 1, get(bodies, 0), NULL) AS body")
+    is_whole = F.expr("closed AND broken IS NULL AND size(bodies) = 1")
+    bodies = parsed.withColumn("body", F.when(is_whole, F.get("bodies", 0)))
     return conform(bodies.selectExpr(*others, "body IS NULL AS malformed", "body.*"), dict(zip(HEADER, RAW_COLUMNS)))
 
 

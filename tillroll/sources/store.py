@@ -11,7 +11,7 @@ from tillroll.operators.joins import missing_from
 from tillroll.schema import CLEAN_COLUMNS, CLEAN_TYPES, LINE_COLUMNS, MONTH, ddl
 from tillroll.sources import filesystem
 from tillroll.sources.tables import read_if_present
-from tillroll.workspace import materialize_measured
+from tillroll.workspace import cached_with_parts
 
 YearMonth = tuple[int, int]
 
@@ -75,10 +75,10 @@ def merge(clean: DataFrame, path: str) -> DataFrame:
     spark = clean.sparkSession
     if filesystem.matches_any(spark, f"{path}/*.parquet"):
         raise ValueError(f"{path} is a flat store; merging needs one in folders by year and month.")
-    arrivals, found = materialize_measured(clean, months=F.collect_set(_month_key()))
-    in_their_months = _month_key().isin(found["months"])
-    new = missing_from(arrivals, current_lines(spark, path).where(in_their_months), LINE_COLUMNS)
-    write_clean_parquet(new, path, mode="append", partition_by=MONTH)
+    with cached_with_parts(clean, _month_key()) as months:
+        in_their_months = _month_key().isin(months)
+        new = missing_from(clean, current_lines(spark, path).where(in_their_months), LINE_COLUMNS)
+        write_clean_parquet(new, path, mode="append", partition_by=MONTH)
     return current_lines(spark, path).where(in_their_months)
 
 

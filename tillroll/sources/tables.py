@@ -27,9 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: tuple[s
     larger one, is dealt out to all cores by the columns in ``spread_by``. A later grouping that
     includes those columns then needs no shuffle of its own.
     """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(ddl(TABLE_TYPES[name])).parquet(path)
-    if spread_by and filesystem.size_in_bytes(spark, path) <= ROW_GROUP_BYTES:
+    table = spark.read.schema(ddl(TABLE_TYPES[name])).parquet(f"{data_dir}/{name}.parquet")
+    if spread_by and filesystem.bytes_to_scan(table) <= ROW_GROUP_BYTES:
         return table.repartition(spark.sparkContext.defaultParallelism, *spread_by)
     return table
 

@@ -10,6 +10,7 @@ import math
 import sys
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,26 +43,27 @@ _SECONDS_PER_DAY = 86_400
 _PHANTOM_LEAP_DAY = 60
 
 
-def read_sales_workbooks(spark: SparkSession, path: str, typed: bool = True) -> DataFrame:
+def read_sales_workbooks(spark: SparkSession, path: str, sheet: int = 0, typed: bool = True) -> DataFrame:
     """Read workbooks as typed lines, or as text records, each with its ``file_name`` and ``row_no``.
 
-    An unreadable workbook gives no rows and is named in the log of the task that met it.
+    ``sheet`` counts tabs from 0. An unreadable workbook gives no rows and is named in the log of
+    the task that met it.
     """
-    records = sheet_records(read_sheet_rows(spark, path))
+    records = sheet_records(read_sheet_rows(spark, path, sheet))
     return conform(records) if typed else records
 
 
-def read_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
+def read_sheet_rows(spark: SparkSession, path: str, sheet: int = 0) -> DataFrame:
     """Decode the workbooks in a folder; see :func:`sheet_rows`."""
-    return sheet_rows(read_files(spark, path, "*.[xX][lL][sS][xX]"))
+    return sheet_rows(read_files(spark, path, "*.[xX][lL][sS][xX]"), sheet)
 
 
-def sheet_rows(files: DataFrame) -> DataFrame:
+def sheet_rows(files: DataFrame, sheet: int = 0) -> DataFrame:
     """Decode a table of workbooks into their header rows and all rows with a value in columns A to H.
 
     Every workbook has a header row here. That of an unreadable one has a null ``sheet_name``.
     """
-    return files.select("file_name", "content").mapInArrow(_decode, from_arrow_schema(_SHEET_ROW))
+    return files.select("file_name", "content").mapInArrow(partial(_decode, sheet), from_arrow_schema(_SHEET_ROW))
 
 
 def sheet_records(rows: DataFrame) -> DataFrame:
@@ -85,20 +87,19 @@ def workbook_shapes(rows: DataFrame) -> DataFrame:
     return shapes.select("file_name", readable.alias("readable"), "sheet_name", *measures)
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(sheet: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
             try:
-                rows = _workbook_rows(name, content.as_py())
+                rows = _workbook_rows(name, xlsx.open_sheet(content.as_py(), sheet))
             except xlsx.UNREADABLE as error:
                 log.warning("Skipping unreadable workbook %s: %r", name, error)
                 rows = [{"file_name": name, "row_no": HEADER_ROW}]
             yield pa.RecordBatch.from_pylist(rows, _SHEET_ROW)
 
 
-def _workbook_rows(file_name: str, content: bytes) -> list[dict]:
+def _workbook_rows(file_name: str, sheet: xlsx.Sheet) -> list[dict]:
     """Read a sheet to its end before giving out any row, since it may break off half-way."""
-    sheet = xlsx.first_sheet(content)
     origin = {"file_name": file_name, "sheet_name": sheet.name}
     header, rows = {**origin, "row_no": HEADER_ROW, "n_cells": 0}, []
     for number, cells in sheet.rows:

@@ -1,4 +1,4 @@
-"""The cell values of a workbook's first sheet. Runs inside tasks, one workbook at a time."""
+"""The cell values of one sheet of a workbook. Runs inside tasks, one workbook at a time."""
 
 import io
 import posixpath
@@ -23,13 +23,14 @@ class Sheet(NamedTuple):
     rows: Iterator[tuple[int, dict[int, str | float]]]
 
 
-def first_sheet(content: bytes) -> Sheet:
-    """Open the first sheet in tab order, whatever its part inside the file is called."""
+def open_sheet(content: bytes, position: int) -> Sheet:
+    """Open a sheet by its position in tab order, whatever its part inside the file is called."""
     archive = zipfile.ZipFile(io.BytesIO(content))
     book_part = _related_parts(archive, "")["officeDocument"]
     book, parts = fromstring(archive.read(book_part)), _related_parts(archive, book_part)
-    tab = {_local_name(key): value for key, value in book.findall("{*}sheets/{*}sheet")[0].items()}
-    strings = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")] if "sharedStrings" in parts else []
+    tab = {_local_name(key): value for key, value in book.findall("{*}sheets/{*}sheet")[position].items()}
+    shared = _elements(archive, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+    strings = [_text(item) for item in shared]
     dates_from_1904 = any(item.get("date1904") in ("1", "true") for item in book.findall("{*}workbookPr"))
     return Sheet(tab["name"], dates_from_1904, _rows(_elements(archive, parts[tab["id"]], "row"), strings))
 

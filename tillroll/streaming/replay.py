@@ -49,6 +49,7 @@ def _session_for(spark: SparkSession, n_rows: int) -> SparkSession:
 
     Spark never merges small state partitions, and each costs several files per batch, so a short
     replay gets fewer. No job waits for the watermark to emit, so batches without data are skipped.
+    The files of a batch are looked up by one task per core rather than one per file.
     """
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
@@ -57,4 +58,5 @@ def _session_for(spark: SparkSession, n_rows: int) -> SparkSession:
     needed = max(1, math.ceil(n_rows / ROWS_PER_STATE_PARTITION))
     session.conf.set(SHUFFLE_PARTITIONS, min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS))))
     session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
     return session

@@ -76,9 +76,8 @@ def top_products(feed: DataFrame, folder: str, k: int = 10, lateness: timedelta
 
 def order_totals(feed: DataFrame, folder: str, lateness: timedelta = LATENESS) -> StreamJob:
     """The first time, lines, units and revenue of each numbered order, over its timely lines."""
-    lines = (
-        clean_sales_stream(feed.where("invoice_no IS NOT NULL"), lateness)
-        .selectExpr("invoice_no", "invoice_ts AS order_ts", "1 AS n_lines", "quantity AS units", "line_total AS revenue")
+    lines = clean_sales_stream(feed.where("invoice_no IS NOT NULL"), lateness).selectExpr(
+        "invoice_no", "invoice_ts AS order_ts", "1 AS n_lines", "quantity AS units", "line_total AS revenue"
     )
     schema = f"invoice_no string, order_ts timestamp_ntz, n_lines bigint, units bigint, revenue {REVENUE}"
     combine = accumulating(["invoice_no"], order_ts=F.min, n_lines=F.sum, units=F.sum, revenue=F.sum)
@@ -111,8 +110,11 @@ def customer_totals(feed: DataFrame, folder: str) -> StreamJob:
     def apply(batch: DataFrame, batch_id: int) -> None:
         lines = with_line_total(seen_lines.first_seen(batch, batch_id))
         orders = seen_orders.first_seen(lines.select("customer_id", "invoice_no"), batch_id)
-        spending = lines.selectExpr("customer_id", "line_total AS revenue", "invoice_ts AS first_ts", "invoice_ts AS last_ts")
-        table.apply(spending.unionByName(orders.selectExpr("customer_id", "1 AS n_orders"), allowMissingColumns=True), batch_id)
+        spending = lines.selectExpr(
+            "customer_id", "line_total AS revenue", "invoice_ts AS first_ts", "invoice_ts AS last_ts"
+        )
+        changes = spending.unionByName(orders.selectExpr("customer_id", "1 AS n_orders"), allowMissingColumns=True)
+        table.apply(changes, batch_id)
 
     return _updating(valid_sales(feed).select(*LINE_COLUMNS), folder, table, apply)
 

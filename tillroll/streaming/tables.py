@@ -5,16 +5,17 @@ end up the same whether a batch is applied once or twice. Each is laid out in fo
 ``part`` expression with a modest number of values, and a batch touches only its own parts.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_on, missing_from
+from tillroll.schema import ddl
 from tillroll.sources import filesystem
 from tillroll.sources.tables import read_if_present
+from tillroll.workspace import cached_with_parts
 
 # Makes the new content of some parts from their stored rows and a batch of changes.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -56,7 +57,8 @@ class KeyedTable:
         """
         spark = changes.sparkSession
         staged = f"{self.staging_path}/batch={batch_id}"
-        with _cached_with_parts(changes, self.part) as parts:
+        # Even a repeated batch has to be computed, because that is what commits Spark's state.
+        with cached_with_parts(changes, self.part) as parts:
             if not parts:
                 return
             if not (filesystem.exists(spark, staged) and filesystem.exists(spark, f"{self.staging_path}/_SUCCESS")):
@@ -85,24 +87,21 @@ class Ledger:
 
     def first_seen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Record and return the distinct ``rows`` that no earlier batch had."""
-        spark, columns = rows.sparkSession, rows.columns
-        schema = f"{rows.schema.toNullable().toDDL()}, part bigint, batch bigint"
         arrivals = rows.distinct()
-        with _cached_with_parts(arrivals, self.part) as parts:
-            earlier = read_if_present(spark, self.path, schema).where(F.col("part").isin(parts) & (F.col("batch") < batch_id))
-            new = missing_from(arrivals, earlier, columns).withColumns({"part": self.part, "batch": F.lit(batch_id)})
-            _overwrite(new.hint("rebalance", F.col("part")), self.path, "dynamic", "part", "batch")
-        return read_if_present(spark, self.path, schema).where(F.col("batch") == batch_id).select(*columns)
-
-
-@contextmanager
-def _cached_with_parts(batch: DataFrame, part: Column) -> Iterator[list[int]]:
-    """Compute a batch once, which also commits any state behind it, and tell the parts it touches."""
-    batch.persist()
-    try:
-        yield batch.agg(F.collect_set(part)).first()[0]
-    finally:
-        batch.unpersist()
+        with cached_with_parts(arrivals, self.part) as parts:
+            earlier = self._read_parts(rows, parts).where(F.col("batch") < batch_id)
+            new = missing_from(arrivals, earlier, rows.columns)
+            filed = new.withColumns({"part": self.part, "batch": F.lit(batch_id)})
+            _overwrite(filed.hint("rebalance", F.col("part")), self.path, "dynamic", "part", "batch")
+        return self._read_parts(rows, parts).where(F.col("batch") == batch_id).select(*rows.columns)
+
+    def _read_parts(self, like: DataFrame, parts: Sequence[int]) -> DataFrame:
+        """Name the folders outright, so that the rest of a growing ledger is not even listed."""
+        spark = like.sparkSession
+        folders = [folder for part in parts if filesystem.exists(spark, folder := f"{self.path}/part={part}")]
+        schema = ddl({**dict(like.dtypes), "part": "bigint", "batch": "bigint"})
+        options = {"basePath": self.path} if folders else {}
+        return spark.read.schema(schema).options(**options).parquet(*folders)
 
 
 def _overwrite(rows: DataFrame, path: str, scope: str, *folders: str) -> None:

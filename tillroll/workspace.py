@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources import filesystem
 
@@ -39,6 +42,19 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return materialize(df.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def cached_with_parts(batch: DataFrame, part: Column) -> Iterator[list[int]]:
+    """Keep a batch cached for the length of a block, and tell which folders of a table it touches.
+
+    ``part`` numbers those folders. The lineage stays, so lost blocks are computed again.
+    """
+    batch.persist()
+    try:
+        yield batch.agg(F.collect_set(part)).first()[0]
+    finally:
+        batch.unpersist()
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all shuffle partitions, ahead of a step that does much work per row.
 
