@@ -13,6 +13,7 @@ from tillroll.sources import csv_ranges
 from tillroll.sources.csv_files import read_csv_inferred, read_sales_csv
 
 RECORD = "1,MUG,RED MUG,6,2024-01-15 10:00:00,2.55,11.0,Norvalia"
+LONG_EXPORT = "\r\n".join([HEADER_LINE, *[RECORD, '2,A,"X\nY",six', f"{RECORD},extra", ""] * 120, RECORD])
 
 # Made up for the test, with awkward names and deliberately bad records.
 ODD_EXPORTS = {
@@ -24,6 +25,9 @@ ODD_EXPORTS = {
     ".mixed.gz": f'{HEADER_LINE}\n{RECORD}\r\n#5, pad ,"back\\",six,pending,NaN,"1,5",É\n{RECORD},extra\n \n,,,,,,,',
     "../up/[1]:*.csv": f"{HEADER_LINE.lower()}\n{RECORD}\n{HEADER_LINE}\n\n",
     "quoted.csv": ",".join(f'"{name}"' for name in HEADER) + f'\n6,L,"{"long " * 3000}",1,,1e2,1e2,""\n',
+    "long.csv": LONG_EXPORT,
+    "long again.csv": LONG_EXPORT,
+    "long but for the end.csv": LONG_EXPORT[:-1] + "!",
     "wide.csv": f"{HEADER_LINE},Note\n{RECORD},x\n",
     "header.csv": HEADER_LINE,
     "empty.csv": "",
@@ -42,7 +46,10 @@ def test_scan_agrees_with_the_python_csv_reader(spark, exports):
     assert_same_rows(rows(files.csv_scan(spark, exports)), brute_force.as_floats(brute_force.export_lines(exports)))
 
 
-def test_validation_agrees_with_counting_by_hand(spark, exports):
+@pytest.mark.parametrize("cut_large_files", [False, True])
+def test_validation_agrees_with_counting_by_hand(spark, exports, monkeypatch, cut_large_files):
+    if cut_large_files:
+        monkeypatch.setattr(csv_ranges, "RANGE_BYTES", 4000)
     table, expected = brute_force.table(exports, "csv_exports"), []
     for file in table:
         header, *records = brute_force.csv_records(file["content"]) or [None]
@@ -65,6 +72,13 @@ def test_one_odd_value_in_any_file_widens_a_type(spark, tmp_path):
     assert sorted(rows(inferred.select("small"))) == [(-3,), (1,), (2,)]
 
 
+def test_awkward_header_names_are_kept_or_told_apart(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('file_name,"unit `price`, net.",,qty,QTY\n1,2,3,4,5\n')
+    inferred = read_csv_inferred(spark, str(tmp_path))
+    assert inferred.columns == ["file_name", "unit `price`, net.", "_c2", "qty", "QTY4"]
+    assert rows(inferred) == [(1, 2, 3, 4, 5)]
+
+
 def test_schema_of_the_generated_exports(spark, medium_data):
     kinds = ["string"] * 5 + ["double", "double", "string"]
     expected = [(position, name, kind, True) for position, (name, kind) in enumerate(zip(HEADER, kinds), start=1)]

@@ -150,6 +150,14 @@ def test_a_steady_trade_is_forecast_to_stay_steady(spark):
     assert rows(forecast.select("forecast_revenue", "actual_revenue")) == [(50.0, 0)] * 3
 
 
+def test_one_giant_order_is_not_expected_back(spark):
+    monday = date(2024, 9, 2)
+    daily = [line(invoice_date=f"{monday - timedelta(days=back)} 09:00:00") for back in range(1, 701)]
+    giant = [line(invoice_date="2024-05-05 10:00:00", stock_code=str(number)) for number in range(350)]
+    forecast = forecasts.revenue_forecast(builders.clean(spark, daily + giant), monday)
+    assert [row.forecast_revenue for row in forecast.collect()] == pytest.approx([7] * 13, rel=0.1)
+
+
 def test_an_order_is_judged_against_its_own_customer(spark):
     chance = random.Random(3)
     lines = [

@@ -42,6 +42,15 @@ def test_any_mix_of_number_characters_is_typed_like_python(spark, texts):
     assert_typed_like_python(spark, texts)
 
 
+def test_a_time_with_any_two_characters_changed_is_typed_like_python(spark):
+    time, others = "2024-01-15 10:20:30", "0 -:.+TZ\t"
+
+    def changed(text, start):
+        return [(text[:place] + other + text[place + 1 :], place) for place in range(start, 19) for other in others]
+
+    assert_typed_like_python(spark, [text for once, place in changed(time, 0) for text, _ in changed(once, place)])
+
+
 def test_a_float_price_is_rounded_from_its_shortest_spelling(spark):
     prices = [float(f"{whole}.{places:04d}5") for whole in (0, 1, 17, 123456789) for places in range(0, 10000, 37)]
     lines = builders.typed(spark, [builders.line(unit_price=price) for price in prices])

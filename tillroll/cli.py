@@ -4,12 +4,12 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import analysis, conversion, publishing
 from tillroll.plans import named_queries
-from tillroll.sources import csv_files, filesystem, store, workbooks
+from tillroll.session import get_session
+from tillroll.sources import csv_files, store, workbooks
 from tillroll.streaming import ingest, reports, sources
 
 # Each streaming job with the reader of the stream that it takes.
@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
-    result = arguments.run(_session(), arguments)
+    result = arguments.run(get_session(), arguments)
     result.show(arguments.rows, truncate=60)
 
 
@@ -76,10 +76,11 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a named query over a folder of tables."""
-    if arguments.output:
-        filesystem.require_apart(spark, arguments.data_dir, arguments.output)
     result = named_queries()[arguments.name](spark, arguments.data_dir)
-    return publishing.replace_table(result, arguments.output) if arguments.output else result
+    if not arguments.output:
+        return result
+    result.write.parquet(arguments.output)
+    return spark.read.parquet(arguments.output)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -116,13 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     add("merge", _merge, "exports", "store")
     add("report", _report, "store")
     query = add("query", _query, "data_dir", choices=named_queries())
-    query.add_argument("--output", help="folder to replace with the whole result as Parquet")
+    query.add_argument("--output", help="new folder for the whole result as Parquet")
     stream = add("stream", _stream, "inbox", "folder", choices=STREAMS)
     stream.add_argument("--every", help="keep running with a batch this often, such as '1 minute'")
     return parser
-
-
-def _session() -> SparkSession:
-    """Settings come from spark-submit. The web page stays off unless they ask for it."""
-    conf = SparkConf().setIfMissing("spark.ui.enabled", "false").setIfMissing("spark.app.name", "tillroll")
-    return SparkSession.getActiveSession() or SparkSession.builder.config(conf=conf).getOrCreate()

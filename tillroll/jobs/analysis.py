@@ -13,6 +13,8 @@ from tillroll.schema import MONTH, PRODUCT
 from tillroll.sources import csv_files, filesystem, store
 
 PREVIEW_ROWS = 5
+# Enough to leave a full preview once repeats are gone, without cleaning everything again.
+PREVIEW_SOURCE_ROWS = 100
 
 
 def run_sales_analysis(
@@ -29,13 +31,13 @@ def run_sales_analysis(
     for path in (raw_path, store_path, report_path):
         filesystem.require_apart(spark, source, path)
 
-    records = csv_files.read_sales_csv(spark, source, multiline, typed=False).drop("file_name")
-    lines = conform(records)
+    records = csv_files.read_sales_csv(spark, source, multiline, typed=False)
     n_raw, nulls = _archive_and_profile(records, raw_path)
-    stored, n_clean = store.publish(clean_sales(lines), store_path)
+    stored, n_clean = store.publish(clean_sales(conform(records)), store_path)
     if preview:
+        lines = conform(csv_files.read_raw_csv(spark, raw_path, as_text=True))
         _show("Raw lines", lines)
-        _show("Clean lines", clean_sales(valid_sales(lines).limit(PREVIEW_ROWS)))
+        _show("Clean lines", clean_sales(valid_sales(lines).limit(PREVIEW_SOURCE_ROWS)))
         _show("Stored lines", stored)
 
     sections = [

@@ -30,7 +30,7 @@ def merge_delivery(lines: DataFrame, store_path: str) -> DataFrame:
 
 def quarantine(raw: DataFrame, path: str) -> DataFrame:
     """Replace the quarantine folder with the rows that cleaning rejects, and return its content."""
-    return replace_table(quality.rejected_lines(raw), path)
+    return _replace_table(quality.rejected_lines(raw), path)
 
 
 def publish_sample(lines: DataFrame, path: str, fraction: float = 0.1) -> DataFrame:
@@ -41,10 +41,10 @@ def publish_sample(lines: DataFrame, path: str, fraction: float = 0.1) -> DataFr
 
 def publish_buyer_sketches(sales: DataFrame, path: str) -> DataFrame:
     """Store a summary of each code's buyers per month, and return the stored summaries."""
-    return replace_table(estimates.monthly_buyer_sketches(sales), path)
+    return _replace_table(estimates.monthly_buyer_sketches(sales), path)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def _replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` over a Parquet table and return that as read back."""
     df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -43,6 +43,7 @@ def categorise_products(clean: DataFrame, n_categories: int | None = None) -> Da
     words = materialize(_common_words(labels))
     context = materialize(_companions_words(lines, words))
 
+    # At most one row for each two words of the vocabulary.
     meetings = (
         join_on(words, context.withColumnRenamed("word", "companion_word"), ["stock_code"])
         .groupBy("word", "companion_word")
@@ -110,9 +111,9 @@ def _cluster_words(meetings: list[tuple[str, str, float]], n_categories: int | N
 
     loadings = _align_with_axes(_embed(affinity + affinity.T, n_categories))
     strengths, axes = loadings.max(axis=1).round(9), loadings.argmax(axis=1)
-    strongest_first, meanings = np.argsort(-strengths, kind="stable"), []
+    most_telling, meanings = np.argsort(-(strengths * affinity.sum(axis=1)).round(6), kind="stable"), []
     for axis in range(loadings.shape[1]):
-        members = [index for index in strongest_first if axes[index] == axis and strengths[index] > 0]
+        members = [index for index in most_telling if axes[index] == axis and strengths[index] > 0]
         name = " / ".join(vocabulary[index] for index in members[:LABEL_WORDS])
         meanings += [(vocabulary[index], name, float(strengths[index])) for index in members]
     return meanings

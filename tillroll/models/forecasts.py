@@ -10,6 +10,8 @@ and -1 the last to learn from. Each series is one aggregate over at most a calen
 """
 
 import math
+import statistics
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -27,6 +29,8 @@ from tillroll.workspace import materialize
 PRIOR_LINES = 10
 # A period's mean line size counts as at most this multiple of the series' median.
 SIZE_LIMIT = 4
+# A day with more than this multiple of the median day's lines is not expected to recur in full.
+DAY_LIMIT = 10
 
 
 @dataclass(frozen=True)
@@ -74,15 +78,16 @@ def product_demand_forecast(clean: DataFrame, cutoff: date, months: int = 3) ->
 
 def _forecast(lines: DataFrame, key: str, period: Column, measure: str, horizon: int, rhythm: Rhythm) -> DataFrame:
     """One row per series and coming period, with ``expected_lines``, ``line_size`` and ``actual``."""
-    series = materialize(
-        lines.groupBy(key, period.cast("int").alias("period")).agg(n_lines(), F.sum(measure).alias("amount"))
+    days = materialize(
+        lines.withColumn("period", period.cast("int"))
+        .groupBy(key, "period", sale_date())
+        .agg(n_lines(), F.sum(measure).alias("amount"))
     )
-    past = series.where("period < 0")
-    # One number per week or month of the calendar.
-    volume = dict(past.groupBy("period").agg(F.sum("n_lines")).orderBy("period").collect())
-    outlook = [_expected_volume(volume, coming, rhythm) for coming in range(horizon)]
+    series = days.groupBy(key, "period").agg(F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount"))
+    volume, recurring = _business_volume(days.where("period < 0"))
+    outlook = [_expected_volume(recurring, coming, rhythm) for coming in range(horizon)]
     forecasts = (
-        _fit_series(past, key, volume, horizon, rhythm)
+        _fit_series(series.where("period < 0"), key, volume, horizon, rhythm)
         .select("*", F.posexplode(F.lit(outlook)).alias("period", "volume"))
         .withColumn("expected_lines", F.expr("volume * share * lean"))
     )
@@ -90,6 +95,17 @@ def _forecast(lines: DataFrame, key: str, period: Column, measure: str, horizon:
     return compared.withColumn("actual", F.zeroifnull("amount"))
 
 
+def _business_volume(days: DataFrame) -> tuple[Counter, Counter]:
+    """All lines per period: as they were, and with freak days cut down. Fetches one row per calendar day."""
+    calendar = days.groupBy("period", "sale_date").agg(F.sum("n_lines")).collect()
+    limit = DAY_LIMIT * statistics.median_high([count for _, _, count in calendar] or [0])
+    volume, recurring = Counter(), Counter()
+    for period, _, count in calendar:
+        volume[period] += count
+        recurring[period] += min(count, limit)
+    return volume, recurring
+
+
 def _fit_series(past: DataFrame, key: str, volume: Mapping[int, int], horizon: int, rhythm: Rhythm) -> DataFrame:
     """Each series' ``share``, ``lean`` and ``line_size``, measured from its first sale on."""
     period, lines = F.col("period"), F.col("n_lines")

@@ -10,7 +10,9 @@ from tillroll.operators.cleaning import coded, dated
 from tillroll.schema import MONTH
 
 # The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2000
+# The sketches of one country are merged by this many tasks before they meet in one.
+MERGE_LANES = 64
 
 
 def approx_distinct_counts(sales: DataFrame) -> DataFrame:
@@ -18,7 +20,9 @@ def approx_distinct_counts(sales: DataFrame) -> DataFrame:
 
     Only sketches are shuffled, and the overall row merges those of the countries.
     """
-    countries = sales.groupBy("country").agg(*(distinct_sketch(column).alias(name) for name, column in COUNTED.items()))
+    sketches = [distinct_sketch(column).alias(name) for name, column in COUNTED.items()]
+    lanes = sales.select("country", *COUNTED.values()).withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+    countries = lanes.groupBy("country", "lane").agg(*sketches)
     level = F.when(F.grouping("country") == 1, "all").otherwise("country").alias("level")
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in COUNTED]
     return countries.rollup("country").agg(level, *estimates).select("level", "country", *COUNTED)

@@ -65,8 +65,8 @@ def _range_owners(items: DataFrame, min_codes: int) -> DataFrame:
         .toDF("customer_id", *fingerprint)
         .where(F.col("n_codes") >= min_codes)
     )
-    firsts = customers.groupBy(*fingerprint).agg(F.min("customer_id").alias("range_id"))
-    return join_on(customers, firsts, fingerprint).select("range_id", "customer_id", "n_codes")
+    firsts = customers.groupBy(*fingerprint).agg(F.min("customer_id").alias("range_id"), F.count("*").alias("n_owners"))
+    return join_on(customers, firsts, fingerprint).select("range_id", "customer_id", "n_codes", "n_owners")
 
 
 def _buckets(codes: DataFrame, n_bands: int, band_length: int) -> DataFrame:
@@ -110,9 +110,14 @@ def _compare(candidates: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def _owner_pairs(matches: DataFrame, owners: DataFrame) -> DataFrame:
-    """Spell matches between ranges out for the customers who have those ranges."""
+    """Spell matches between ranges out for their customers, a tile of them at a time if there are many."""
+    tile = F.expr(f"pmod(xxhash64(customer_id), ceil(n_owners / {TILE_SIZE}))")
+    tiles = owners.groupBy("range_id", tile).agg(F.collect_list("customer_id"))
     for side in ("a", "b"):
-        matches = join_on(matches, owners.selectExpr(f"range_id AS {side}", f"customer_id AS owner_{side}"), [side])
+        matches = join_on(matches, tiles.toDF(side, f"tile_{side}", f"owners_{side}"), [side])
+    matches = spread(matches, "a", "b", "tile_a", "tile_b")
+    for side in ("a", "b"):
+        matches = matches.withColumn(f"owner_{side}", F.explode(f"owners_{side}"))
     return matches.where("a != b OR owner_a < owner_b").selectExpr(
         "least(owner_a, owner_b) AS customer_a", "greatest(owner_a, owner_b) AS customer_b", "n_shared", "similarity"
     )

@@ -56,6 +56,8 @@ MESSAGE_TYPES = {
 RAW_COLUMNS = tuple(RAW_TYPES)
 LINE_COLUMNS = tuple(LINE_TYPES)
 CLEAN_COLUMNS = tuple(CLEAN_TYPES)
+# The raw column that each field of the header fills.
+RAW_NAMES = dict(zip(HEADER, RAW_COLUMNS))
 
 MONTH = ("year", "month")
 # Rankings tell products apart by label too, so a relabelled code is ranked once per label.

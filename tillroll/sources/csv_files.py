@@ -13,9 +13,10 @@ from pyspark.sql.streaming import DataStreamReader
 from tillroll.functions.parsing import INTEGER, NUMERAL
 from tillroll.operators.cleaning import conform, typed_values
 from tillroll.operators.joins import join_on
-from tillroll.schema import HEADER, RAW_COLUMNS, RAW_TYPES, ddl
-from tillroll.sources import csv_ranges, filesystem
-from tillroll.sources.files import read_files, source_file_name
+from tillroll.schema import HEADER, RAW_COLUMNS, RAW_NAMES, RAW_TYPES, ddl
+from tillroll.sources import filesystem
+from tillroll.sources.csv_ranges import OutsizedFiles, find_outsized
+from tillroll.sources.files import read_files, skipping, source_file_name
 from tillroll.workspace import materialize
 
 # Left to itself, Spark picks one line ending per file and rewrites it inside quotes too. Records
@@ -50,14 +51,18 @@ def read_sales_csv(spark: SparkSession, path: str, multiline: bool = True, typed
     A file that is too large for one task costs an extra pass to find where its records start.
     Pass ``multiline=False`` to save that pass if no field has a line break.
     """
-    records = _read_records(spark, path, RAW_COLUMNS) if multiline else load_records(spark.read, path, multiline)
+    if multiline:
+        fields, _ = _read_fields(spark, path, HEADER)
+        records = fields.withColumnsRenamed(RAW_NAMES)
+    else:
+        records = load_records(spark.read, path, multiline=False)
     return conform(records) if typed else records
 
 
 def load_records(reader: DataFrameReader | DataStreamReader, path: str, multiline: bool = True) -> DataFrame:
     """Load text records under the declared schema with Spark's own batch or stream reader."""
-    fields = _load_fields(reader, path, RAW_COLUMNS, multiLine=multiline)
-    return fields.select(source_file_name(), *_without_final_cr(RAW_COLUMNS))
+    fields = _load_fields(reader, path, HEADER, multiLine=multiline)
+    return fields.select(source_file_name(), *_without_final_cr(HEADER)).withColumnsRenamed(RAW_NAMES)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -70,13 +75,12 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
         return spark.range(0).select()
     untyped = spark.read.options(**_READ_OPTIONS, multiLine=True).csv(path)
     positions = untyped.columns
-    header = untyped.select(*_without_final_cr(positions)).first()
-    records = _read_records(spark, path, positions)
+    names = _distinct_names(untyped.select(*_without_final_cr(positions)).first())
+    fields, _ = _read_fields(spark, path, names)
+    records = fields.toDF("file_name", *positions)
     widths = records.agg(*(F.max(_type_width(F.col(position))) for position in positions)).first()
     kinds = ["string" if width is None else _NARROWEST_FIRST[width] for width in widths]
-    return records.select(
-        *(F.col(position).try_cast(kind).alias(name or "") for position, kind, name in zip(positions, kinds, header))
-    )
+    return records.select(*(F.col(position).try_cast(kind) for position, kind in zip(positions, kinds))).toDF(*names)
 
 
 def validate_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -84,9 +88,8 @@ def validate_exports(spark: SparkSession, path: str) -> DataFrame:
 
     Files with the same ``digest`` have the same content; see :func:`mark_copies`.
     """
-    flag_ragged = {"columnNameOfCorruptRecord": "ragged", "columnPruning": False}
-    fields = _load_fields(spark.read, path, [*RAW_COLUMNS, "ragged"], multiLine=True, **flag_ragged)
-    records = fields.select(source_file_name(), "ragged", *_without_final_cr(RAW_COLUMNS))
+    fields, outsized = _read_fields(spark, path, HEADER, flag_ragged=True)
+    records = fields.withColumnsRenamed(RAW_NAMES)
     typed = typed_values(records)
     counts = records.groupBy("file_name").agg(
         F.count("*").alias("n_records"),
@@ -96,12 +99,12 @@ def validate_exports(spark: SparkSession, path: str) -> DataFrame:
             for name, (text, value) in _CHECKED_FIELDS.items()
         ),
     )
-    files = read_files(spark, path).select(
-        "file_name",
-        F.col("content").cast("string").rlike(_HEADER_RECORD).alias("header_ok"),
-        F.sha2("content", 256).alias("digest"),
-    )
-    return files.join(counts, "file_name", "left").fillna(0)
+    whole = read_files(spark, path, skip=outsized.uris if outsized else ())
+    files = whole.selectExpr("file_name", "content AS opening", "sha2(content, 256) AS digest")
+    if outsized:
+        files = files.unionByName(outsized.fingerprints())
+    header_ok = F.col("opening").cast("string").rlike(_HEADER_RECORD).alias("header_ok")
+    return files.select("file_name", header_ok, "digest").join(counts, "file_name", "left").fillna(0)
 
 
 def mark_copies(files: DataFrame) -> DataFrame:
@@ -118,38 +121,61 @@ def write_raw_csv(raw: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_raw_csv(spark: SparkSession, path: str, as_text: bool = False) -> DataFrame:
     """Read an archive back as raw rows, or as text records. Empty text comes back as null."""
-    fields = _load_fields(spark.read, path, RAW_COLUMNS, multiLine=True)
+    records = _load_fields(spark.read, path, HEADER, multiLine=True).withColumnsRenamed(RAW_NAMES)
     if as_text:
-        return fields
-    return fields.select(*(F.col(name).try_cast(kind).alias(name) for name, kind in RAW_TYPES.items()))
+        return records
+    return records.select(*(F.col(name).try_cast(kind).alias(name) for name, kind in RAW_TYPES.items()))
 
 
-def _read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Read ordinary files whole, and outsized ones range by range."""
-    fields = _load_fields(spark.read, path, names, multiLine=True)
-    outsized, ranges = csv_ranges.find_ranges(spark, path, filesystem.bytes_to_scan(fields))
-    ordinary = fields.where(~F.col("_metadata.file_path").isin(outsized))
-    records = ordinary.select(source_file_name(), *_without_final_cr(names))
-    if not outsized:
-        return records
-    parsed = F.from_csv("record", ddl(dict.fromkeys(names, "string")), {"escape": '"'})
-    return records.unionByName(csv_ranges.read_records(ranges).select("file_name", F.inline(F.array(parsed))))
+def _read_fields(
+    spark: SparkSession, path: str, names: Sequence[str], flag_ragged: bool = False
+) -> tuple[DataFrame, OutsizedFiles | None]:
+    """Read ordinary files whole and outsized ones range by range, and tell which the latter were.
+
+    With ``flag_ragged``, a column ``ragged`` is set on records with too few or too many fields.
+    """
+    flags = ["ragged"] if flag_ragged else []
+    options = {"columnNameOfCorruptRecord": "ragged", "columnPruning": "false"} if flag_ragged else {}
+    scan = _load_fields(spark.read, path, [*names, *flags], multiLine=True, **options)
+    columns = [source_file_name(), *_without_final_cr(names), *flags]
+    if not (outsized := find_outsized(spark, path, filesystem.bytes_to_scan(scan))):
+        return scan.select(*columns), None
+    parsed = F.from_csv("record", _all_text([*names, *flags]), {"escape": '"', **options})
+    cut = outsized.records().select("file_name", F.inline(F.array(parsed)))
+    return skipping(scan, outsized.uris).select(*columns).union(cut), outsized
 
 
 def _load_fields(reader: DataFrameReader | DataStreamReader, path: str, names: Sequence[str], **options) -> DataFrame:
-    schema = ddl(dict.fromkeys(names, "string"))
-    return reader.schema(schema).options(**_READ_OPTIONS, header=True, **options).csv(path)
+    return reader.schema(_all_text(names)).options(**_READ_OPTIONS, header=True, **options).csv(path)
+
+
+def _all_text(names: Sequence[str]) -> str:
+    return ddl(dict.fromkeys(map(_quoted, names), "string"))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _without_final_cr(names: Sequence[str]) -> list[Column]:
-    fields = []
-    for position, name in enumerate(names):
-        is_last = " AND ".join(f"{later} IS NULL" for later in names[position + 1 :]) or "true"
+    """The fields, with the CR taken off whichever is the last one present."""
+    quoted, fields = list(map(_quoted, names)), []
+    for position, name in enumerate(quoted):
+        is_last = " AND ".join(f"{later} IS NULL" for later in quoted[position + 1 :]) or "true"
         stripped = f"nullif(left({name}, length({name}) - 1), '')"
         fields.append(F.expr(f"IF(endswith({name}, chr(13)) AND {is_last}, {stripped}, {name}) AS {name}"))
     return fields
 
 
+def _distinct_names(header: Sequence[str | None]) -> list[str]:
+    """The header's own spellings. An empty or repeated one gets its position, as with Spark's reader."""
+    names = []
+    for position, name in enumerate(header):
+        is_usable = name and name.lower() not in map(str.lower, names)
+        names.append(name if is_usable else f"{name or '_c'}{position}")
+    return names
+
+
 def _type_width(text: Column) -> Column:
     """The position in ``_NARROWEST_FIRST`` of the first type that holds ``text``."""
     integer = text.rlike(INTEGER)

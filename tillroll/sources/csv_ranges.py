@@ -6,9 +6,11 @@ then tells each range how it starts. That holds only if quotes do nothing but en
 the same pass checks. A file that fails the check is left to Spark's own reader.
 """
 
+import hashlib
 import math
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +28,41 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Smaller files are not worth a second pass, and no range is longer.
 RANGE_BYTES = 32 * 1024 * 1024
+# Ample for a header.
+OPENING_BYTES = 1024
 
 _QUOTE, _LINE_FEED = b'"\n'
 _BEFORE_OPENING_QUOTE, _AFTER_CLOSING_QUOTE = list(b',\n"'), list(b',\r\n"')
 
 
-def find_ranges(spark: SparkSession, path: str, total_bytes: int) -> tuple[list[str], DataFrame | None]:
-    """Cut up the files that hold more than one core's share of the input, so fewer than there are cores.
+@dataclass(frozen=True)
+class OutsizedFiles:
+    """The files that are read range by range, and one row for each of their ranges."""
 
-    Returns the URIs of the files that were cut, and their ranges for :func:`read_records`.
-    """
+    uris: list[str]
+    ranges: DataFrame
+
+    def records(self) -> DataFrame:
+        """The ``file_name`` and text of each ``record`` after the header."""
+        return (
+            self.ranges.mapInArrow(_cut_records, "file_name string, record binary")
+            .withColumn("record", F.rtrim(F.col("record").cast("string"), F.lit("\r\n")))
+            .where("record != ''")
+        )
+
+    def fingerprints(self) -> DataFrame:
+        """Each ``file_name`` with its ``opening`` bytes and a ``digest`` of its whole content."""
+        hashed = self.ranges.mapInArrow(_hash, "file_name string, start bigint, opening binary, digest string")
+        return hashed.groupBy("file_name").agg(
+            F.min_by("opening", "start").alias("opening"),
+            F.expr("sha2(array_join(sort_array(collect_list(struct(start, digest))).digest, ''), 256) AS digest"),
+        )
+
+
+def find_outsized(spark: SparkSession, path: str, total_bytes: int) -> OutsizedFiles | None:
+    """Cut up the files that hold more than one core's share of the input, so fewer than there are cores."""
     if total_bytes <= RANGE_BYTES:
-        return [], None
+        return None
     share = math.ceil(total_bytes / spark.sparkContext.defaultParallelism)
     size = min(share, RANGE_BYTES)
     large = spark.read.format("binaryFile").load(path).where(F.col("length") > max(share, RANGE_BYTES))
@@ -48,7 +73,7 @@ def find_ranges(spark: SparkSession, path: str, total_bytes: int) -> tuple[list[
         F.expr(f"explode(sequence(0, length - 1, {size})) AS start"),
     )
     if not (n_ranges := ranges.count()):
-        return [], None
+        return None
 
     file = Window.partitionBy("uri")
     placed = (
@@ -58,21 +83,17 @@ def find_ranges(spark: SparkSession, path: str, total_bytes: int) -> tuple[list[
         .withColumn("is_sound", F.bool_and(F.expr("fits[int(in_quotes)]")).over(file))
     )
     sound, found = materialize_measured(placed.where("is_sound"), uris=F.collect_set("uri"))
-    return list(found["uris"]), sound.repartition(n_ranges)
+    return OutsizedFiles(list(found["uris"]), sound.repartition(n_ranges)) if found["uris"] else None
 
 
-def read_records(ranges: DataFrame) -> DataFrame:
-    """The ``file_name`` and ``record`` text of the records that start in the ranges, headers aside."""
-    return (
-        ranges.mapInArrow(_cut_records, "file_name string, record binary")
-        .withColumn("record", F.rtrim(F.col("record").cast("string"), F.lit("\r\n")))
-        .where("record != ''")
-    )
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
 
 
 def _count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add ``n_quotes``, and whether they all stand right if the range starts outside or inside quotes."""
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+    for piece in _pieces(batches):
         before = _read(piece["uri"], piece["start"] - 1, 1) if piece["start"] else b"\n"
         data = np.frombuffer(before + _read(piece["uri"], piece["start"], piece["size"] + 1) + b"\n", np.uint8)
         quotes = np.flatnonzero(data[1 : piece["size"] + 1] == _QUOTE) + 1
@@ -82,8 +103,15 @@ def _count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist([{**piece, "n_quotes": len(quotes), "fits": fits}])
 
 
+def _hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in _pieces(batches):
+        data = _read(piece["uri"], piece["start"], piece["size"])
+        hashed = {"opening": data[:OPENING_BYTES], "digest": hashlib.sha256(data).hexdigest()}
+        yield pa.RecordBatch.from_pylist([{"file_name": piece["file_name"], "start": piece["start"], **hashed}])
+
+
 def _cut_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+    for piece in _pieces(batches):
         data, starts = _read_to_record_end(piece)
         n_records = int(np.searchsorted(starts, piece["size"], side="right"))
         borders = np.append(starts, len(data))[: n_records + 1].astype(np.int32)

@@ -1,5 +1,6 @@
 """Whole files, as a folder or as a table with the columns ``file_name`` and ``content``."""
 
+from collections.abc import Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,14 +16,19 @@ def source_file_name() -> Column:
     return _unescape(F.col("_metadata.file_name")).alias("file_name")
 
 
-def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """One row per file under ``path`` whose name matches the glob ``pattern``."""
+def read_files(spark: SparkSession, path: str, pattern: str = "*", skip: Sequence[str] = ()) -> DataFrame:
+    """One row per file under ``path`` whose name matches the glob ``pattern``, but for the URIs in ``skip``."""
     found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
     # Spark lists empty files but reads no row from them, and a delivery check has to name them.
     listing = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
     names = listing.select(_unescape(F.substring_index("uri", "/", -1)).alias("file_name"))
-    empty = names.join(found.select(source_file_name()), "file_name", "left_anti")
-    return found.select(source_file_name(), "content").unionByName(empty.withColumn("content", F.lit(b"")))
+    empty = names.join(found.select(source_file_name()), "file_name", "left_anti").withColumn("content", F.lit(b""))
+    return skipping(found, skip).select(source_file_name(), "content").unionByName(empty)
+
+
+def skipping(scan: DataFrame, uris: Sequence[str]) -> DataFrame:
+    """Keep one of Spark's file readers from opening some files."""
+    return scan.where(~F.col("_metadata.file_path").isin(*uris)) if uris else scan
 
 
 def unpack_files(files: DataFrame, folder: str, suffix: str) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import conform
-from tillroll.schema import HEADER, RAW_COLUMNS, ddl
+from tillroll.schema import HEADER, RAW_NAMES, ddl
 
 # Spark stops reading at the end of the first JSON value. Inside this envelope, whatever follows
 # that value either breaks the parse or shows up as a second element.
@@ -27,7 +27,7 @@ def decode_sales_messages(messages: DataFrame, value_column: str = "msg_value")
     parsed = messages.select(*others, F.inline(F.array(_parse(F.col(value_column)))))
     is_whole = F.expr("closed AND broken IS NULL AND size(bodies) = 1")
     bodies = parsed.withColumn("body", F.when(is_whole, F.get("bodies", 0)))
-    return conform(bodies.selectExpr(*others, "body IS NULL AS malformed", "body.*"), dict(zip(HEADER, RAW_COLUMNS)))
+    return conform(bodies.selectExpr(*others, "body IS NULL AS malformed", "body.*"), RAW_NAMES)
 
 
 def _parse(value: Column) -> Column:

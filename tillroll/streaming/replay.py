@@ -1,7 +1,8 @@
 """Running a stored table through a streaming job, to backfill it or to try it on past data."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from tillroll.streaming.running import StreamJob
 from tillroll.workspace import SHUFFLE_PARTITIONS, scratch_folder
 
-ROWS_PER_STATE_PARTITION = 50_000
+# A state partition is worth its files from this many rows on, and takes up to this many per batch.
+MIN_PARTITION_ROWS = 25_000
+MAX_PARTITION_ROWS = 250_000
 
 
 def replay(
@@ -18,24 +21,22 @@ def replay(
     deliver: Callable[[DataFrame, str], None],
     read_stream: Callable[[SparkSession, str], DataFrame],
     make_job: Callable[[DataFrame, str], StreamJob],
-    periods: int = 3,
+    min_periods: int = 2,
 ) -> DataFrame:
     """Feed ``table`` to a job in the order of its ``clock`` column, and return the job's final table.
 
-    The table's time span is cut into equal ``periods``. ``deliver`` puts the rows of each into an
-    inbox in full before the job resumes from its checkpoint, so the order holds on any file system.
+    The table is cut into periods of similar size, as many as it takes to keep the job's state
+    small. ``deliver`` puts the rows of each into an inbox in full before the job resumes from its
+    checkpoint, so the order holds on any file system.
     """
-    spark = table.sparkSession
-    n_rows, first, last = table.agg(F.count("*"), F.min(clock), F.max(clock)).first()
+    spark, n_rows = table.sparkSession, table.count()
+    n_partitions = min(n_rows // MIN_PARTITION_ROWS + 1, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    n_periods = max(min_periods, math.ceil(n_rows / n_partitions / MAX_PARTITION_ROWS))
+
     inbox = scratch_folder(spark, "inbox")
-    job = make_job(read_stream(_session_for(spark, n_rows), inbox), scratch_folder(spark, "stream"))
-    if n_rows:
-        for step in range(1, periods):
-            is_due = F.col(clock) < F.lit(str(first + (last - first) * step / periods)).cast("timestamp_ntz")
-            deliver(table.where(is_due), inbox)
-            job.catch_up()
-            table = table.where(~is_due)
-        deliver(table, inbox)
+    job = make_job(read_stream(_stream_session(spark, n_partitions), inbox), scratch_folder(spark, "stream"))
+    for period in _periods(table, clock, n_periods):
+        deliver(period, inbox)
         job.catch_up()
     return job.read(spark)
 
@@ -44,19 +45,29 @@ def deliver_rows(rows: DataFrame, inbox: str) -> None:
     rows.write.parquet(inbox, mode="append")
 
 
-def _session_for(spark: SparkSession, n_rows: int) -> SparkSession:
-    """A session of the stream's own, so that the caller's settings stay as they are.
+def _periods(table: DataFrame, clock: str, n_periods: int) -> Iterator[DataFrame]:
+    shares = [step / n_periods for step in range(1, n_periods + 1)]
+    quantiles, last = table.agg(F.percentile_approx(clock, shares), F.max(clock)).first()
+    if last is None:
+        return
+    ends = [F.lit(str(end)).cast("timestamp_ntz") for end in sorted({*quantiles[:-1], last})]
+    yield table.where(F.col(clock) <= ends[0])
+    for start, end in pairwise(ends):
+        yield table.where((F.col(clock) > start) & (F.col(clock) <= end))
 
-    Spark never merges small state partitions, and each costs several files per batch, so a short
-    replay gets fewer. No job waits for the watermark to emit, so batches without data are skipped.
-    The files of a batch are looked up by one task per core rather than one per file.
-    """
+
+def _stream_session(spark: SparkSession, n_partitions: int) -> SparkSession:
+    """A copy of the session for the stream to run in, so that the caller's settings stay as they are."""
     session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    needed = max(1, math.ceil(n_rows / ROWS_PER_STATE_PARTITION))
-    session.conf.set(SHUFFLE_PARTITIONS, min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS))))
-    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
-    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    settings = {key: value for key, value in inherited if session.conf.isModifiable(key)} | {
+        # Spark never merges small state partitions by itself.
+        SHUFFLE_PARTITIONS: n_partitions,
+        # No job waits for the watermark before it emits.
+        "spark.sql.streaming.noDataMicroBatches.enabled": False,
+        # Otherwise each file of a batch is looked up by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    for key, value in settings.items():
+        session.conf.set(key, value)
     return session
