@@ -8,9 +8,9 @@ from tests import brute_force, builders
 from tests.builders import HEADER_LINE
 from tests.comparing import assert_same_rows, rows
 from tillroll.plans import files
-from tillroll.schema import HEADER
+from tillroll.schema import HEADER, RAW_TYPES
 from tillroll.sources import csv_ranges
-from tillroll.sources.csv_files import read_csv_inferred, read_sales_csv
+from tillroll.sources.csv_files import read_csv_inferred, read_raw_csv, read_sales_csv, write_raw_csv
 
 RECORD = "1,MUG,RED MUG,6,2024-01-15 10:00:00,2.55,11.0,Norvalia"
 LONG_EXPORT = "\r\n".join([HEADER_LINE, *[RECORD, '2,A,"X\nY",six', f"{RECORD},extra", ""] * 120, RECORD])
@@ -62,6 +62,19 @@ def test_validation_agrees_with_counting_by_hand(spark, exports, monkeypatch, cu
     assert_same_rows(rows(files.csv_validation(spark, exports)), expected)
 
 
+def test_any_text_and_any_float_survive_the_archive(spark, tmp_path):
+    chance, alphabet = random.Random(7), '"",\n\r \t\\a#\0É\ufeff\U0001f600'
+    text_columns = [name for name, kind in RAW_TYPES.items() if kind == "string"]
+
+    def some_line():
+        texts = {name: "".join(chance.choices(alphabet, k=chance.randint(1, 4))) for name in text_columns}
+        return builders.line(**texts, unit_price=chance.random() * 10.0 ** chance.randrange(-300, 300))
+
+    records = [some_line() for _ in range(3000)]
+    write_raw_csv(builders.raw(spark, records), str(tmp_path))
+    assert_same_rows(rows(read_raw_csv(spark, str(tmp_path))), [record.values() for record in records], tolerance=0)
+
+
 def test_one_odd_value_in_any_file_widens_a_type(spark, tmp_path):
     header = "small,large,huge,id,nan,word,date,blank"
     (tmp_path / "a.csv").write_text(f"{header}\r\n1,1,1,1,1,1,2024-01-15 10:00:00,\r\n", newline="")

@@ -118,6 +118,40 @@ def test_merging_adds_only_new_lines_and_rewrites_nothing(spark, tmp_path):
     assert data_files(tmp_path) == after
 
 
+@pytest.fixture
+def fragmented_store(spark, tmp_path):
+    """A store with two files each for February and the undated lines, and the lines that it holds."""
+    deliveries = [[JANUARY, FEBRUARY, UNDATED], [{**FEBRUARY, "quantity": 2}, {**UNDATED, "quantity": 2}]]
+    for delivery in deliveries:
+        store.merge(builders.clean(spark, delivery), str(tmp_path))
+    return str(tmp_path), rows(builders.clean(spark, deliveries[0] + deliveries[1]))
+
+
+def test_compaction_rewrites_only_fragmented_months(spark, fragmented_store):
+    path, lines = fragmented_store
+    january = data_files(Path(path, "year=2024", "month=1"))
+    assert [store.compact(spark, path) for _ in range(2)] == [2, 0]
+    assert len(data_files(path)) == 3 and january.items() <= data_files(path).items()
+    assert_same_rows(rows(store.read_clean_parquet(spark, path)), lines)
+
+
+def test_compaction_restores_what_an_interrupted_one_lost(spark, fragmented_store, monkeypatch):
+    (path, lines), write = fragmented_store, store._write
+
+    def lose_lines_and_fail(clean, *arguments, scope):
+        if scope == "static":
+            return write(clean, *arguments, scope)
+        write(clean.limit(1), *arguments, scope)
+        raise OSError("simulated outage")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated outage"):
+        patch.setattr(store, "_write", lose_lines_and_fail)
+        store.compact(spark, path)
+    assert store.read_clean_parquet(spark, path).count() < len(lines)
+    store.compact(spark, path)
+    assert_same_rows(rows(store.read_clean_parquet(spark, path)), lines)
+
+
 def test_merging_refuses_a_flat_store(spark, tmp_path):
     store.write_clean_parquet(builders.clean(spark, [JANUARY]), str(tmp_path))
     with pytest.raises(ValueError, match="flat store"):

@@ -70,6 +70,12 @@ def test_a_message_is_parsed_once_however_it_is_filtered(spark, small_data, plan
     assert plan_of(decoded).count("regexp_replace") == 1
 
 
+def test_filters_do_not_make_spark_parse_a_value_again(spark, small_data, plan_of):
+    assert plan_of(QUERIES["monthly_trend"](spark, small_data)).count("RLIKE") == 1
+    exported = QUERIES["csv_scan"](spark, small_data)
+    assert plan_of(exported.where("quantity > 0 AND unit_price > 0")).count("RLIKE") == plan_of(exported).count("RLIKE")
+
+
 def test_a_hot_join_key_is_split_even_between_aggregates_on_that_key(spark, configure, plan_of):
     configure(
         {

@@ -69,6 +69,12 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return publishing.merge_delivery(lines, arguments.store).orderBy("year", "month")
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Rewrite the months of a store that merges have left in many small files."""
+    store.compact(spark, arguments.store)
+    return publishing.control_totals(store.read_clean_parquet(spark, arguments.store)).orderBy("year", "month")
+
+
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Report the KPIs, rankings and months of a clean store."""
     return analysis.sales_report(store.read_clean_parquet(spark, arguments.store)).orderBy("section", "position")
@@ -115,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     add("check-exports", _check_exports, "exports")
     add("check-workbooks", _check_workbooks, "workbooks")
     add("merge", _merge, "exports", "store")
+    add("compact", _compact, "store")
     add("report", _report, "store")
     query = add("query", _query, "data_dir", choices=named_queries())
     query.add_argument("--output", help="new folder for the whole result as Parquet")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import parsing
 from tillroll.functions.money import line_total
+from tillroll.functions.once import fields_once, value_once
 from tillroll.schema import LINE_COLUMNS, LINE_TYPES, RAW_COLUMNS
 
 # Conversions that need more than a cast, by target column and source type.
@@ -45,7 +46,11 @@ def conform(raw: DataFrame, column_map: Mapping[str, str] | None = None) -> Data
     if column_map:
         raw = raw.withColumnsRenamed(dict(column_map))
     others = [name for name in raw.columns if name not in RAW_COLUMNS]
-    return raw.select(*others, *(value.alias(name) for name, value in typed_values(raw).items()))
+    values = [value.alias(name) for name, value in typed_values(raw).items()]
+    # Rules on numbers are cheap and should reach the scan; on text they would parse it again.
+    if ("unit_price", "string") in raw.dtypes:
+        values = [fields_once(F.struct(*values))]
+    return raw.select(*others, *values)
 
 
 def has_customer(customer_id: Column | None = None) -> Column:
@@ -107,8 +112,8 @@ def customer_returns(lines: DataFrame) -> DataFrame:
 
 
 def dated(lines: DataFrame) -> DataFrame:
-    """Leave out lines without a valid time."""
-    return lines.where("invoice_ts IS NOT NULL")
+    """Leave out lines without a valid time. They are too few to be worth dropping any earlier."""
+    return lines.withColumn("invoice_ts", value_once("invoice_ts")).where("invoice_ts IS NOT NULL")
 
 
 def coded(lines: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which flatten even a
     long chain in a logarithmic number of passes.
     """
-    links = materialize(_contract_batches(edges))
+    links = materialize(_merge_within_batches(edges))
     for _ in range(MAX_PASSES):
         if _are_stars(links):
             return links.toDF("node", "component")
@@ -86,13 +86,13 @@ def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
     )
 
 
-def _contract_batches(edges: DataFrame) -> DataFrame:
+def _merge_within_batches(edges: DataFrame) -> DataFrame:
     """Link each node to the smallest one that it reaches within its Arrow batch of edges.
 
     Like a partial aggregate, this does on the spot what can be done without a shuffle.
     """
 
-    def contract(batches):
+    def merge(batches):
         for batch in batches:
             parents = {}
 
@@ -108,7 +108,7 @@ def _contract_batches(edges: DataFrame) -> DataFrame:
             links = [{"high": node, "low": root(node)} for node in parents if root(node) != node]
             yield pa.RecordBatch.from_pylist(links, pa.schema({"high": pa.int64(), "low": pa.int64()}))
 
-    return edges.select("a", "b").mapInArrow(contract, "high bigint, low bigint")
+    return edges.select("a", "b").mapInArrow(merge, "high bigint, low bigint")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

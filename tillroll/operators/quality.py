@@ -1,10 +1,13 @@
 """What is wrong with the loaded data, and what cleaning does about it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import n_lines, sum_where
+from tillroll.functions.aggregates import n_lines, revenue, sum_where
 from tillroll.operators.cleaning import RULES, rejection_reason, typed_values
+from tillroll.operators.joins import join_on
 from tillroll.schema import LINE_COLUMNS, RAW_COLUMNS
 
 
@@ -83,3 +86,21 @@ def invoice_conflicts(clean: DataFrame) -> DataFrame:
         F.max("invoice_ts").alias("last_ts"),
     )
     return invoices.where("greatest(n_customers, n_countries, n_times) > 1")
+
+
+def spelling_variants(clean: DataFrame, columns: Sequence[str] = ("country", "stock_code")) -> DataFrame:
+    """Values that differ from a more ``usual`` one only in case or padding, and the sales under them.
+
+    Reports compare text exactly, so this is the revenue that they file under a key of its own.
+    """
+    family = ["column_name", "folded"]
+    spellings = (
+        clean.unpivot("line_total", list(columns), "column_name", "spelling")
+        .where("spelling IS NOT NULL")
+        .groupBy("column_name", "spelling")
+        .agg(n_lines(), revenue())
+        .withColumn("folded", F.upper(F.trim("spelling")))
+    )
+    usual = spellings.groupBy(*family).agg(F.expr("min_by(spelling, struct(-n_lines, spelling)) AS usual"))
+    variants = join_on(spellings, usual, family).where("spelling != usual")
+    return variants.select("column_name", "spelling", "usual", "n_lines", "revenue")

@@ -115,7 +115,7 @@ def _flows(outward_name: str) -> list[Column]:
 
 def _purchases_behind(returns: DataFrame, lines: DataFrame) -> DataFrame:
     """The dated purchases of the few holdings that ever see a return."""
-    return join_on(coded(dated(valid_sales(lines))), returns.select(*HOLDING).distinct(), HOLDING, "left_semi")
+    return dated(join_on(coded(valid_sales(lines)), returns.select(*HOLDING).distinct(), HOLDING, "left_semi"))
 
 
 def _accumulate(timeline: DataFrame, column: str, aggregate: Callable[[Column | str], Column]) -> DataFrame:

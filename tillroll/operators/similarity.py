@@ -28,12 +28,13 @@ def similar_customers(
 
     Ranges that agree in some MinHash bands are candidates. Each candidate is checked against the
     full ranges, so every reported value is exact. Identical ranges are searched for as one.
+    Codes are handled by their 64-bit hashes throughout.
     """
     items = materialize(coded(sales).selectExpr("customer_id", "xxhash64(stock_code) AS code").distinct())
     owners, found = materialize_measured(
         _range_owners(items, min_codes), n_ranges=F.expr("count_if(customer_id = range_id)"), largest=F.max("n_codes")
     )
-    ranges = owners.where("customer_id = range_id").select("range_id", "n_codes")
+    ranges = owners.where("customer_id = range_id").drop("customer_id")
     n_shards = math.ceil((found["largest"] or 1) / shard_size)
     codes = items.selectExpr("customer_id AS range_id", f"pmod(code, {n_shards}) AS shard", "code")
     codes = spread(join_on(codes, ranges, ["range_id"], "left_semi"), "range_id", "shard")
@@ -41,7 +42,9 @@ def similar_customers(
     buckets = materialize(_buckets(codes, *banding(found["n_ranges"], threshold)))
     candidates = _candidates(buckets, ranges, threshold)
     alike = _compare(spread(candidates, "a", "b"), codes).where(F.col("similarity") >= threshold)
-    identical = ranges.selectExpr("range_id AS a", "range_id AS b", "n_codes AS n_shared", "1D AS similarity")
+    identical = ranges.where("n_owners > 1").selectExpr(
+        "range_id AS a", "range_id AS b", "n_codes AS n_shared", "1D AS similarity"
+    )
     return _owner_pairs(alike.unionByName(identical), owners)
 
 
@@ -92,7 +95,7 @@ def _candidates(buckets: DataFrame, ranges: DataFrame, threshold: float) -> Data
     members = join_on(buckets, crowded, ["group"], "left_semi")
     pairs = shared_group_counts(members, crowded.where(F.col("group_size") > TILE_SIZE))
     for side in ("a", "b"):
-        pairs = join_on(pairs, ranges.toDF(side, f"size_{side}"), [side])
+        pairs = join_on(pairs, ranges.selectExpr(f"range_id AS {side}", f"n_codes AS size_{side}"), [side])
     sizes_allow = F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold
     return pairs.where(sizes_allow).where(f"shared > 1 OR size_a + size_b <= {SHORT_PAIR}")
 

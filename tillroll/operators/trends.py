@@ -7,7 +7,7 @@ however many lines there are.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import distinct_values, revenue
+from tillroll.functions.aggregates import distinct_values, revenue, sum_where, units
 from tillroll.functions.calendar import month_number, sale_date
 from tillroll.functions.money import fraction, percentage, rounded_ratio
 from tillroll.operators.cleaning import dated
@@ -72,3 +72,31 @@ def country_year_over_year(clean: DataFrame) -> DataFrame:
         .withColumn("prior_revenue", F.max("revenue").over(year_before))
         .withColumn("growth_ratio", fraction(F.col("revenue"), F.col("prior_revenue")))
     )
+
+
+def price_volume_bridge(clean: DataFrame) -> DataFrame:
+    """Split each month's change on the same month a year earlier into volume, price and range.
+
+    For a code sold in both, ``volume_effect`` values the change in units at the earlier mean price
+    and ``price_effect`` is the rest. Other codes make up ``new_products`` and ``dropped_products``.
+    The four add up exactly to the change. Months with nothing to compare with are left out.
+    """
+    year_before = Window.orderBy("year").rangeBetween(-1, -1)
+    earlier = {
+        f"earlier_{name}": F.max(name).over(year_before.partitionBy("stock_code", "month"))
+        for name in ("revenue", "units")
+    }
+    codes = dated(clean).groupBy("stock_code", *MONTH).agg(revenue(), units()).withColumns(earlier)
+    continued = codes.earlier_units.isNotNull()
+    at_earlier_price = rounded_ratio(codes.earlier_revenue * codes.units, codes.earlier_units, 2)
+    months = codes.groupBy(*MONTH).agg(
+        F.max(F.sum("revenue")).over(year_before.partitionBy("month")).alias("prior_revenue"),
+        sum_where(continued, at_earlier_price - codes.earlier_revenue).alias("volume_effect"),
+        sum_where(continued, codes.revenue - at_earlier_price).alias("price_effect"),
+        sum_where(~continued, codes.revenue).alias("new_products"),
+        sum_where(continued, codes.earlier_revenue).alias("continued"),
+        F.sum("revenue").alias("revenue"),
+    )
+    dropped = (months.continued - months.prior_revenue).alias("dropped_products")
+    effects = ["volume_effect", "price_effect", "new_products", dropped]
+    return months.where("prior_revenue IS NOT NULL").select(*MONTH, "prior_revenue", *effects, "revenue")

@@ -105,6 +105,22 @@ FROM clean WHERE invoice_no IS NOT NULL
 GROUP BY invoice_no HAVING n_customers > 1 OR n_countries > 1 OR n_times > 1"""
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The case and padding variants of countries and stock codes that split report rows."""
+    return as_doubles(quality.spelling_variants(clean_history(spark, data_dir)))
+
+
+SPELLING_VARIANTS_SQL = f"""{HISTORY},
+spelled AS (
+    SELECT 'country' AS column_name, country AS spelling, line_total FROM clean
+    UNION ALL
+    SELECT 'stock_code', stock_code, line_total FROM clean)
+SELECT column_name, spelling,
+       first(spelling) OVER (PARTITION BY column_name, upper(trim(spelling)) ORDER BY count(*) DESC, spelling) AS usual,
+       count(*) AS n_lines, sum(line_total)::DOUBLE AS revenue
+FROM spelled GROUP BY column_name, spelling QUALIFY spelling <> usual"""
+
+
 def filter_known_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines that have a customer."""
     return as_doubles(typed_history(spark, data_dir).where(cleaning.has_customer()))

@@ -255,3 +255,24 @@ SELECT this.*, earlier.revenue AS prior_revenue, this.revenue / nullif(earlier.r
 FROM months AS this LEFT JOIN months AS earlier
   ON earlier.year + 1 = this.year AND earlier.month = this.month
  AND earlier.country IS NOT DISTINCT FROM this.country"""
+
+
+def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each month's growth on the year before came from volume, prices or a changed range."""
+    return as_doubles(trends.price_volume_bridge(clean_history(spark, data_dir)))
+
+
+PRICE_VOLUME_BRIDGE_SQL = f"""{HISTORY},
+codes AS (
+    SELECT [stock_code] AS code, year, month, sum(line_total) AS paid, sum(quantity) AS sold FROM dated GROUP BY ALL),
+earlier AS (SELECT code, year + 1 AS year, month, paid AS paid_then, sold AS sold_then FROM codes),
+compared AS (
+    SELECT *, ({rounded_ratio_sql("paid_then * sold::BIGINT", "sold_then", 2)})::DECIMAL(32, 2) AS at_old_price
+    FROM codes FULL JOIN earlier USING (code, year, month))
+SELECT year, month, sum(paid_then)::DOUBLE AS prior_revenue,
+       coalesce(sum(at_old_price - paid_then), 0)::DOUBLE AS volume_effect,
+       coalesce(sum(paid - at_old_price), 0)::DOUBLE AS price_effect,
+       coalesce(sum(paid) FILTER (paid_then IS NULL), 0)::DOUBLE AS new_products,
+       coalesce(-sum(paid_then) FILTER (paid IS NULL), 0)::DOUBLE AS dropped_products,
+       sum(paid)::DOUBLE AS revenue
+FROM compared GROUP BY year, month HAVING count(paid) > 0 AND count(paid_then) > 0"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import monthly_report, publishing
 from tillroll.operators import kpis
+from tillroll.operators.cleaning import clean_sales
 from tillroll.plans.inputs import (
     CLEAN_AS_DOUBLES,
     HISTORY,
@@ -83,6 +84,18 @@ SELECT year, month, count(*) FILTER (is_old) AS n_before, count(*) FILTER (NOT i
 FROM merged GROUP BY ALL"""
 
 
+def clean_store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly control totals of the store once the small files that the feed added are compacted."""
+    folder = scratch_folder(spark, "store")
+    store.write_clean_parquet(clean_history(spark, data_dir), folder, partition_by=MONTH)
+    store.merge(clean_sales(lines_to_clean(spark, data_dir, "invoice_feed")), folder)
+    store.compact(spark, folder)
+    return as_doubles(publishing.control_totals(store.read_clean_parquet(spark, folder)))
+
+
+CLEAN_STORE_COMPACT_SQL = f"{_HISTORY_AND_FEED} SELECT year, month, {TOTALS} FROM merged GROUP BY ALL"
+
+
 def monthly_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report by month and country after the feed has come in, and what it restated."""
     folder = scratch_folder(spark, "report")

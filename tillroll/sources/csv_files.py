@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillroll.functions.once import fields_once
 from tillroll.functions.parsing import INTEGER, NUMERAL
 from tillroll.operators.cleaning import conform, typed_values
 from tillroll.operators.joins import join_on
@@ -19,10 +20,13 @@ from tillroll.sources.csv_ranges import OutsizedFiles, find_outsized
 from tillroll.sources.files import read_files, skipping, source_file_name
 from tillroll.workspace import materialize
 
+# A quote is escaped by another. Without the second option, NUL characters next to one are lost.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Left to itself, Spark picks one line ending per file and rewrites it inside quotes too. Records
 # are split at LF instead. A line of just CR is skipped as a comment, and the CR that is left at
-# the end of a record is removed afterwards.
-_READ_OPTIONS = {"escape": '"', "lineSep": "\n", "comment": "\r", "mode": "PERMISSIVE"}
+# the end of a record is removed afterwards, even if it stood inside the last field's quotes.
+_READ_OPTIONS = {**_QUOTING, "lineSep": "\n", "comment": "\r", "mode": "PERMISSIVE"}
 
 _WRITE_OPTIONS = {
     "header": True,
@@ -140,8 +144,8 @@ def _read_fields(
     columns = [source_file_name(), *_without_final_cr(names), *flags]
     if not (outsized := find_outsized(spark, path, filesystem.bytes_to_scan(scan))):
         return scan.select(*columns), None
-    parsed = F.from_csv("record", _all_text([*names, *flags]), {"escape": '"', **options})
-    cut = outsized.records().select("file_name", F.inline(F.array(parsed)))
+    parsed = F.from_csv("record", _all_text([*names, *flags]), _QUOTING | options)
+    cut = outsized.records().select("file_name", fields_once(parsed))
     return skipping(scan, outsized.uris).select(*columns).union(cut), outsized
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.schema import ddl
 from tillroll.sources import filesystem
 from tillroll.sources.files import source_file_name
-from tillroll.workspace import materialize_measured
+from tillroll.workspace import SHUFFLE_PARTITIONS, materialize_measured
 
 # These helpers travel with their tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -60,11 +60,12 @@ class OutsizedFiles:
 
 
 def find_outsized(spark: SparkSession, path: str, total_bytes: int) -> OutsizedFiles | None:
-    """Cut up the files that hold more than one core's share of the input, so fewer than there are cores."""
+    """Cut up the files that hold more than one task's share of the input, so fewer than there are tasks."""
     if total_bytes <= RANGE_BYTES:
         return None
-    share = math.ceil(total_bytes / spark.sparkContext.defaultParallelism)
-    size = min(share, RANGE_BYTES)
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    share = math.ceil(total_bytes / n_tasks)
+    size = min(max(share, RANGE_BYTES // 8), RANGE_BYTES)
     large = spark.read.format("binaryFile").load(path).where(F.col("length") > max(share, RANGE_BYTES))
     ranges = large.select(
         source_file_name(),

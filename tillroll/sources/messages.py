@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.once import fields_once
 from tillroll.operators.cleaning import conform
 from tillroll.schema import HEADER, RAW_NAMES, ddl
 
@@ -23,8 +24,7 @@ def decode_sales_messages(messages: DataFrame, value_column: str = "msg_value")
     their text, so ``6`` and ``"6"`` agree. Works on a table and on a stream alike.
     """
     others = [name for name in messages.columns if name != value_column]
-    # A generator keeps later filters from being pushed down, where each would parse the JSON anew.
-    parsed = messages.select(*others, F.inline(F.array(_parse(F.col(value_column)))))
+    parsed = messages.select(*others, fields_once(_parse(F.col(value_column))))
     is_whole = F.expr("closed AND broken IS NULL AND size(bodies) = 1")
     bodies = parsed.withColumn("body", F.when(is_whole, F.get("bodies", 0)))
     return conform(bodies.selectExpr(*others, "body IS NULL AS malformed", "body.*"), RAW_NAMES)

@@ -15,6 +15,9 @@ from tillroll.workspace import cached_with_parts
 
 YearMonth = tuple[int, int]
 
+# A month is compacted if it has several files and their mean size is below this.
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+
 
 class StoreCheckError(RuntimeError):
     """The store does not hold what was written to it."""
@@ -22,15 +25,7 @@ class StoreCheckError(RuntimeError):
 
 def write_clean_parquet(clean: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> int:
     """Write clean lines and return their number, counted in the same pass."""
-    lines = clean.select(*CLEAN_COLUMNS)
-    if partition_by:
-        # Gathers a folder's lines into few files, but still splits a very large folder over tasks.
-        lines = lines.hint("rebalance", *map(F.col, partition_by))
-    written = Observation()
-    counted = lines.observe(written, F.count("*").alias("n_lines"))
-    writer = counted.write.options(compression="snappy", partitionOverwriteMode="static")
-    writer.parquet(path, mode=mode, partitionBy=list(partition_by))
-    return written.get["n_lines"]
+    return _write(clean, path, mode, partition_by, scope="static")
 
 
 def read_clean_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -82,6 +77,43 @@ def merge(clean: DataFrame, path: str) -> DataFrame:
     return current_lines(spark, path).where(in_their_months)
 
 
+def compact(spark: SparkSession, path: str) -> int:
+    """Rewrite the months that merges have left in many small files, and return their number.
+
+    Their lines are first copied to a hidden folder of the store. Should a run stop while months
+    are being replaced, the next one begins by merging that copy back in.
+    """
+    copy = f"{path}/_compacting"
+    if filesystem.matches_any(spark, f"{copy}/year=*"):
+        merge(current_lines(spark, copy), path)
+    if not (months := _fragmented_months(spark, path)):
+        return 0
+    write_clean_parquet(current_lines(spark, path).where(_month_key().isin(months)), copy, partition_by=MONTH)
+    copied = current_lines(spark, copy)
+    _write(copied, path, "overwrite", MONTH, scope="dynamic")
+    write_clean_parquet(current_lines(spark, path).limit(0), copy, partition_by=MONTH)
+    return len(months)
+
+
+def _fragmented_months(spark: SparkSession, path: str) -> list[int]:
+    if not filesystem.matches_any(spark, f"{path}/year=*"):
+        return []
+    files = spark.read.format("binaryFile").load(path)
+    months = files.groupBy(_month_key().alias("key")).agg(F.count("*").alias("n_files"), F.avg("length").alias("size"))
+    return months.where(f"n_files > 1 AND size < {SMALL_FILE_BYTES}").agg(F.collect_list("key")).first()[0]
+
+
+def _write(clean: DataFrame, path: str, mode: str, partition_by: Sequence[str], scope: str) -> int:
+    lines = clean.select(*CLEAN_COLUMNS)
+    if partition_by:
+        # Gathers a folder's lines into few files, but still splits a very large folder over tasks.
+        lines = lines.hint("rebalance", *map(F.col, partition_by))
+    written = Observation()
+    writer = lines.observe(written, F.count("*").alias("n_lines")).write.mode(mode).partitionBy(*partition_by)
+    writer.options(compression="snappy", partitionOverwriteMode=scope).parquet(path)
+    return written.get["n_lines"]
+
+
 def _month_key() -> Column:
     """The month's number, or 0 for undated lines."""
     return F.zeroifnull(month_number())
