@@ -13,10 +13,12 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows, run_sql
 from tillroll.plans import streams
 from tillroll.plans.inputs import as_doubles
 from tillroll.schema import HEADER, RAW_COLUMNS
-from tillroll.streaming import ingest, reports, sources, tables
+from tillroll.sources.tables import read_table
+from tillroll.streaming import ingest, replay, reports, sources, tables
 
 NOON = datetime(2025, 3, 8, 12)
 DAY, SECOND = timedelta(days=1), timedelta(seconds=1)
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 FEED_JOBS = [
     (reports.monthly_revenue, streams.STREAM_MONTHLY_REVENUE_SQL),
@@ -42,7 +44,8 @@ def inbox(tmp_path):
 
 
 def deliver(inbox, table, records):
-    pq.write_table(builders.arrow_table(table, records), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    pq.write_table(builders.arrow_table(table, records), inbox / ".draft")
+    (inbox / ".draft").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
 def feed_line(received, dated, **values):
@@ -120,17 +123,52 @@ def test_lateness_is_judged_per_delivery_and_reported(spark, inbox, tmp_path):
     assert sorted(rows(job.read(spark).select("invoice_no"))) == [("ahead",), ("behind",)]
 
 
-@pytest.mark.parametrize("make_job", [reports.hourly_sales, reports.top_products, ingest.quick_cancellations])
-def test_state_is_evicted_as_time_moves_on(spark, inbox, tmp_path, make_job):
+@pytest.mark.parametrize(
+    ("make_job", "state_rows"),
+    [
+        (reports.hourly_sales, [1, 1]),
+        (reports.top_products, [1, 1]),
+        (ingest.quick_cancellations, [1, 1, 1 + 2 * ingest.SALTS]),
+    ],
+)
+def test_state_holds_only_the_last_of_forty_weeks(spark, inbox, tmp_path, make_job, state_rows):
     job = make_job(sources.read_feed_stream(spark, str(inbox)), str(tmp_path / "job"))
     times = [NOON + week * 7 * DAY for week in range(40)]
     deliver(inbox, "invoice_feed", [feed_line(time, time, quantity=quantity) for time in times for quantity in (1, -1)])
     query = job.start(availableNow=True)
     query.awaitTermination()
-    assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) <= 4
+    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == state_rows
     assert job.read(spark).count() == 40
 
 
+def test_a_long_replay_is_cut_into_more_periods(spark, odd_data, configure, monkeypatch):
+    configure({"spark.sql.streaming.stateStore.providerClass": ROCKSDB})
+    monkeypatch.setattr(replay, "MAX_PARTITION_ROWS", 300)
+    feed, spans = read_table(spark, odd_data, "invoice_feed"), []
+
+    def deliver_and_note(period, folder):
+        spans.extend(period.selectExpr("min(received_at)", "max(received_at)").first())
+        replay.deliver_rows(period, folder)
+
+    result = replay.replay(feed, "received_at", deliver_and_note, sources.read_feed_stream, reports.hourly_sales)
+    assert len(spans) == 2 * 6 and spans == sorted(set(spans))
+    assert_matches_sql(as_doubles(result), odd_data, streams.STREAM_HOURLY_SALES_SQL)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_a_running_job_is_readable_after_each_batch(spark, inbox, tmp_path):
+    job = reports.country_revenue(sources.read_message_stream(spark, str(inbox)), str(tmp_path / "job"))
+    assert rows(job.read(spark)) == []
+    query = job.start()
+    try:
+        for count in (1, 2):
+            deliver(inbox, "invoice_messages", [message(NOON, NOON, invoice_no=str(count), country=None)])
+            query.processAllAvailable()
+            assert rows(job.read(spark)) == [(None, count, count)]
+    finally:
+        query.stop()
+
+
 def test_store_built_from_the_generated_messages(spark, small_data):
     expected = brute_force.as_floats(timely_message_lines(small_data))
     assert_same_rows(rows(streams.stream_clean_sales(spark, small_data)), expected)

@@ -26,6 +26,7 @@ ODD_WORKBOOKS = {
             5: '<c r="AA5"><v>1</v></c>',
             9: '<c r="A9" t="str"><f>A2</f><v>C1</v></c>' + cells(1e21, None, 2.5, 45306.999999, "1,5", 11.7),
             10: cells(None, None, None, None, 1e12),
+            11: '<c r="D11" t="e"><v>#N/A</v></c><c t="d"><v>2024-01-15T10:00:00.000Z</v></c>',
         },
         STRINGS,
     ),
@@ -42,6 +43,7 @@ RECORDS = [
     ("ledger.xlsx", 3, None, None, "RED MUG ", None, None, "0.00001", None, "CR\r\nLF _x0041_"),
     ("ledger.xlsx", 9, "C1", "1" + "0" * 21, None, "2.5", "2024-01-16 00:00:00", "1,5", "11.7", None),
     ("ledger.xlsx", 10, None, None, None, None, "1000000000000", None, None, None),
+    ("ledger.xlsx", 11, None, None, None, "#N/A", "2024-01-15 10:00:00", None, None, None),
     ("mac.XLSX", 2, "2", None, None, None, "2024-01-15 12:00:00", None, None, None),
 ]
 
@@ -77,7 +79,7 @@ def test_another_tab_can_be_chosen(spark, folder):
 
 def test_shapes_name_every_workbook(spark, folder):
     expected = [
-        ("ledger.xlsx", True, "Ledger", 9, 4, True),
+        ("ledger.xlsx", True, "Ledger", 9, 5, True),
         ("mac.XLSX", True, "Ledger", 0, 1, False),
         ("header.xlsx", True, "Ledger", 8, 0, False),
         *((name, False, None, None, None, None) for name in UNREADABLE),
@@ -88,7 +90,7 @@ def test_shapes_name_every_workbook(spark, folder):
 def test_conversion_replaces_its_output_and_names_what_it_skips(spark, folder, tmp_path, caplog):
     for _ in range(2):
         conversion = workbooks_to_csv(spark, folder, str(tmp_path))
-    assert (conversion.n_rows, conversion.n_columns) == (5, 8)
+    assert (conversion.n_rows, conversion.n_columns) == (6, 8)
     assert sorted(name for (name,) in rows(conversion.unreadable)) == UNREADABLE
     assert all(name in caplog.text for name in UNREADABLE)
 

@@ -11,12 +11,14 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import revenue, units
+from tillroll.functions.aggregates import n_lines, revenue, units
 from tillroll.functions.money import percentage
 from tillroll.operators.baskets import Baskets, product_links
+from tillroll.operators.cleaning import coded
 from tillroll.operators.joins import join_on
 from tillroll.operators.ordering import top_k
-from tillroll.operators.products import product_labels
+from tillroll.operators.products import main_labels
+from tillroll.schema import PRODUCT
 from tillroll.workspace import materialize
 
 WORD = r"[\p{L}\p{M}]{3,}"
@@ -38,10 +40,10 @@ def categorise_products(clean: DataFrame, n_categories: int | None = None) -> Da
     A category is named after its most telling words. Their number is learned too, unless given.
     The category is null for a code with neither telling words nor companions that have some.
     """
-    lines = materialize(clean.select("invoice_no", "stock_code", "description", "quantity", "line_total"))
-    labels = materialize(product_labels(lines).select("stock_code", "main_description"))
+    sold = materialize(clean.groupBy(*PRODUCT).agg(n_lines(), units(), revenue()))
+    labels = main_labels(coded(sold)).select("stock_code", "main_description")
     words = materialize(_common_words(labels))
-    context = materialize(_companions_words(lines, words))
+    context = materialize(_companions_words(clean, words))
 
     # At most one row for each two words of the vocabulary.
     meetings = (
@@ -60,7 +62,7 @@ def categorise_products(clean: DataFrame, n_categories: int | None = None) -> Da
         .groupBy("stock_code")
         .agg(F.expr("max(struct(votes, category)).category AS category"))
     )
-    sales = lines.groupBy("stock_code").agg(units(), revenue())
+    sales = sold.groupBy("stock_code").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     described = sales.join(labels, "stock_code", "left").join(choices, "stock_code", "left")
     return described.select("stock_code", "main_description", "category", "units", "revenue")
 
@@ -85,9 +87,9 @@ def _common_words(labels: DataFrame) -> DataFrame:
     return words.join(F.broadcast(vocabulary), "word", "left_semi")
 
 
-def _companions_words(lines: DataFrame, words: DataFrame) -> DataFrame:
+def _companions_words(clean: DataFrame, words: DataFrame) -> DataFrame:
     """For each code and word, the part of the code's companions, by overlap, that has the word."""
-    links = product_links(Baskets.of(lines), MIN_BASKETS)
+    links = product_links(Baskets.of(clean), MIN_BASKETS)
     companions = materialize(links.where(links.overlap >= MIN_OVERLAP).select("stock_code", "partner", "overlap"))
     totals = companions.groupBy("stock_code").agg(F.sum("overlap").alias("total"))
     return (

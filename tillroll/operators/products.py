@@ -11,14 +11,18 @@ from tillroll.functions.money import fraction
 from tillroll.operators.cleaning import coded, dated
 from tillroll.operators.joins import join_on
 from tillroll.operators.ordering import best_first, rank_all
-from tillroll.schema import LINE_COLUMNS
+from tillroll.schema import LINE_COLUMNS, PRODUCT
 
 RUN_UP_TO_CHRISTMAS = (9, 10, 11, 12)
 
 
 def product_labels(clean: DataFrame) -> DataFrame:
     """One row per code with the description on most of its lines, the smallest on ties."""
-    labels = coded(clean).groupBy("stock_code", "description").agg(n_lines())
+    return main_labels(coded(clean).groupBy(*PRODUCT).agg(n_lines()))
+
+
+def main_labels(labels: DataFrame) -> DataFrame:
+    """Like :func:`product_labels`, from the ``n_lines`` of each code and description."""
     claim = F.when(F.isnotnull("description"), F.struct((-labels.n_lines).alias("shortfall"), "description"))
     codes = labels.groupBy("stock_code").agg(
         F.min(claim).alias("main"), F.count("description").alias("n_labels"), F.sum("n_lines").alias("n_lines")

@@ -75,6 +75,8 @@ def _value(cell: Element, strings: list[str]) -> str | float:
                 return strings[int(child.text)]
             if kind == "b":
                 return str(child.text == "1")
+            if kind == "d":
+                return child.text.replace("T", " ").removesuffix("Z").removesuffix(".000")
             return float(child.text) if kind == "n" else child.text
     return ""
 

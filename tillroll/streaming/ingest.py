@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_sales, coded, has_customer, has_positive_price
-from tillroll.schema import CLEAN_COLUMNS, MONTH
+from tillroll.schema import CLEAN_COLUMNS, HOLDING, LINE_COLUMNS, MONTH
 from tillroll.sources import store
 from tillroll.sources.messages import decode_sales_messages
 from tillroll.sources.tables import read_if_present
 from tillroll.streaming.lines import LATENESS, clean_sales_stream, is_timely, timely_distinct
 from tillroll.streaming.running import StreamJob
 
+# Sales with the same customer, code, quantity and day are dealt out over this many state keys.
+SALTS = 16
+
 
 def message_ingest(messages: DataFrame, folder: str, lateness: timedelta = LATENESS) -> StreamJob:
     """Append each timely clean line among the messages to a store by month, once.
@@ -50,35 +53,30 @@ def quick_cancellations(
 ) -> StreamJob:
     """Append each sale together with each return of just its quantity that follows ``within`` a time.
 
-    Either line may arrive first. Time is cut into slots of that length, and a sale is offered to
-    its own slot and the next, so even a busy customer's lines meet only those near them in time.
+    Either line may arrive first. Time is cut into slots of that length, so that a busy customer's
+    lines meet only those near them in time. A sale waits under its slot and one salt. Returns are
+    far fewer, so it is they that are offered to every salt of their slot and the one before.
     """
     seconds = int(within.total_seconds())
     lines = coded(feed).where(has_customer() & has_positive_price())
-    slot = F.floor(F.unix_seconds("event_ts") / seconds)
-    sales = timely_distinct(lines.where("quantity > 0"), lateness).select(
-        "customer_id",
-        "stock_code",
-        F.col("quantity").cast("bigint").alias("units"),
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
-        F.col("invoice_no").alias("sale_invoice_no"),
-        F.col("invoice_ts").alias("sale_ts"),
-        F.col("event_ts").alias("sold"),
+    slot, units = F.floor(F.unix_seconds("event_ts") / seconds), F.abs(F.col("quantity").cast("bigint"))
+    keys = [*HOLDING, "units", "slot", "salt"]
+    sales = (
+        timely_distinct(lines.where("quantity > 0"), lateness)
+        .withColumns({"units": units, "slot": slot, "salt": F.pmod(F.hash(*LINE_COLUMNS), F.lit(SALTS))})
+        .selectExpr(*keys, "quantity", "invoice_no AS sale_invoice_no", "invoice_ts AS sale_ts", "event_ts AS sold")
     )
-    returns = timely_distinct(lines.where("quantity < 0"), lateness).select(
-        "customer_id",
-        "stock_code",
-        (-F.col("quantity").cast("bigint")).alias("units"),
-        slot.alias("slot"),
-        F.col("invoice_no").alias("return_invoice_no"),
-        F.col("invoice_ts").alias("return_ts"),
-        F.col("event_ts").alias("returned"),
+    returns = (
+        timely_distinct(lines.where("quantity < 0"), lateness)
+        .withColumn("units", units)
+        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        .selectExpr(*keys, "invoice_no AS return_invoice_no", "invoice_ts AS return_ts", "event_ts AS returned")
     )
     pairs = (
-        sales.join(returns, ["customer_id", "stock_code", "units", "slot"])
+        sales.join(returns, keys)
         .where(f"returned >= sold AND returned <= sold + INTERVAL {seconds} SECONDS")
-        .withColumn("quantity", F.col("units").cast("int"))
-        .select("customer_id", "stock_code", "quantity", "sale_invoice_no", "sale_ts", "return_invoice_no", "return_ts")
+        .select(*HOLDING, "quantity", "sale_invoice_no", "sale_ts", "return_invoice_no", "return_ts")
     )
     return _appending(pairs, folder)
 

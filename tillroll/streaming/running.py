@@ -21,7 +21,7 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume, for example with ``processingTime="1 minute"``."""
-        writer = self.writer.trigger(**trigger) if trigger else self.writer
+        writer = self.writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
         return writer.option("checkpointLocation", self.checkpoint_path).start()
 
     def catch_up(self) -> Counter:

@@ -65,7 +65,7 @@ class KeyedTable:
                 stored = self._read_parts(spark).where(F.col("part").isin(parts)).drop("part")
                 self._stage(self.combine(stored, changes), stored.dtypes, batch_id)
         rows = spark.read.schema(self.schema).parquet(staged).withColumn("part", self.part)
-        _overwrite(rows, self.path, "dynamic", "part")
+        _overwrite(rows.repartition("part"), self.path, "dynamic", "part")
 
     def _read_parts(self, spark: SparkSession) -> DataFrame:
         return read_if_present(spark, self.path, f"{self.schema}, part bigint")
