@@ -63,9 +63,9 @@ def similar_by_comparing(ranges):
 def test_pair_counts_stay_exact_when_baskets_are_set_aside_and_tiled(spark, min_baskets):
     chance, codes = random.Random(1), [f"P{number:02}" for number in range(40)]
     sets = [chance.sample(codes, size) for size in [40, 40, 30, 25, 25, 20, 9, 9, 7] + [2, 3, 4, 6] * 15]
-    baskets = Baskets.of(sales_of(spark, sets))
+    baskets = Baskets.of(sales_of(spark, sets), tile_size=6)
     names = dict(rows(baskets.products.select("product", "stock_code")))
-    found = [(*sorted((names[a], names[b])), n) for a, b, n in rows(co_purchases(baskets, min_baskets, tile_size=6))]
+    found = [(*sorted((names[a], names[b])), n) for a, b, n in rows(co_purchases(baskets, min_baskets))]
     assert_same_rows(found, [(*pair, n) for pair, n in pair_counts(sets).items() if n >= min_baskets])
 
 

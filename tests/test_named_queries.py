@@ -1,12 +1,17 @@
-"""Every named query that has SQL agrees with it, on generated tables and on very odd ones."""
+"""Every named query that has SQL agrees with it, on generated, very odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import assert_matches_sql, assert_same_rows, rows, run_sql, sql_of
+from tests.comparing import assert_same_rows, rows, run_sql, sql_of
 from tillroll.plans import named_queries
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+TABLES = ["generated", "odd", "empty"]
+# A full analysis reports its counts even when they are zero.
+EMPTY_WITHOUT_INPUT = [name for name in QUERIES if name not in [*WITH_SQL, "sales_analysis_run"]]
 ORDERED = [
     "top_products_by_quantity",
     "top_products_by_revenue",
@@ -17,20 +22,39 @@ ORDERED = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["small_data", "odd_data"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir, query = request.getfixturevalue(tables), QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
+@pytest.fixture(scope="module")
+def folders(small_data, odd_data, empty_data):
+    return dict(zip(TABLES, (small_data, odd_data, empty_data)))
+
 
+@pytest.fixture(scope="module")
+def outcome(spark, folders):
+    """The columns and rows of a query. Small queries mostly wait, so several run ahead of the tests."""
 
-@pytest.mark.parametrize("name", ORDERED)
-def test_rankings_come_in_order(spark, odd_data, name):
-    _, expected = run_sql(odd_data, sql_of(QUERIES[name]))
-    assert [row[:-1] for row in rows(QUERIES[name](spark, odd_data))] == [row[:-1] for row in expected]
+    def run(name, tables):
+        result = QUERIES[name](spark, folders[tables])
+        return result.dtypes, rows(result)
 
+    cases = [(name, tables) for name in WITH_SQL for tables in TABLES]
+    cases += [(name, "empty") for name in EMPTY_WITHOUT_INPUT]
+    pool = ThreadPoolExecutor(3)
+    ahead = {case: pool.submit(run, *case) for case in reversed(cases)}
+    yield lambda *case: run(*case) if ahead[case].cancel() else ahead[case].result()
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - {"sales_analysis_run"}))
-def test_empty_tables_give_empty_reports(spark, empty_data, name):
-    sql = sql_of(QUERIES[name])
-    assert_same_rows(rows(QUERIES[name](spark, empty_data)), run_sql(empty_data, sql)[1] if sql else [])
+
+@pytest.mark.parametrize("tables", TABLES)
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(outcome, folders, name, tables):
+    columns, found = outcome(name, tables)
+    expected_columns, expected = run_sql(folders[tables], sql_of(QUERIES[name]))
+    assert columns == expected_columns
+    assert_same_rows(found, expected)
+    if name in ORDERED:
+        assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+
+
+@pytest.mark.parametrize("name", EMPTY_WITHOUT_INPUT)
+def test_empty_tables_give_no_rows(outcome, name):
+    _, found = outcome(name, "empty")
+    assert found == []

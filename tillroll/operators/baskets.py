@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.operators import graph
 from tillroll.operators.joins import join_on
 from tillroll.operators.ordering import top_k_per_group
 from tillroll.operators.pairs import TILE_SIZE, groups_larger_than, shared_group_counts
-from tillroll.workspace import materialize, materialize_measured
+from tillroll.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -20,15 +20,21 @@ class Baskets:
     items: DataFrame
     # One row per stock_code, with a compact ``product`` number and its ``n_baskets``.
     products: DataFrame
+    # The ``group`` and ``group_size`` of the baskets with more than ``tile_size`` codes.
+    oversized: DataFrame
+    tile_size: int
+    n_baskets: int
+    n_oversized: int
 
     @classmethod
-    def of(cls, sales: DataFrame) -> "Baskets":
+    def of(cls, sales: DataFrame, tile_size: int = TILE_SIZE) -> "Baskets":
         items = materialize(sales.select("invoice_no", "stock_code").dropna().distinct())
-        counts = items.groupBy("stock_code").agg(F.count("*").alias("n_baskets"))
-        return cls(items, materialize(counts.withColumn("product", F.monotonically_increasing_id())))
-
-    def count(self) -> int:
-        return self.items.select("invoice_no").distinct().count()
+        products = items.groupBy("stock_code").agg(F.count("*").alias("n_baskets"))
+        numbered = materialize(products.withColumn("product", F.monotonically_increasing_id()))
+        sizes = items.groupBy(F.col("invoice_no").alias("group")).agg(F.count("*").alias("group_size"))
+        seen, is_oversized = Observation(), F.col("group_size") > tile_size
+        counted = sizes.observe(seen, F.count("*").alias("n_baskets"), F.count_if(is_oversized).alias("n_oversized"))
+        return cls(items, numbered, materialize(counted.where(is_oversized)), tile_size, **seen.get)
 
     def members(self, min_baskets: int) -> DataFrame:
         """Baskets as ``group`` and product numbers as ``member``, for products that common."""
@@ -36,7 +42,7 @@ class Baskets:
         return join_on(self.items, common, ["stock_code"]).selectExpr("invoice_no AS group", "product AS member")
 
 
-def co_purchases(baskets: Baskets, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def co_purchases(baskets: Baskets, min_baskets: int) -> DataFrame:
     """The exact number of baskets ``shared`` by products ``a < b``, where it is at least ``min_baskets``.
 
     A giant basket is not expanded into its pairs. Each product sets aside up to ``min_baskets - 1``
@@ -44,9 +50,8 @@ def co_purchases(baskets: Baskets, min_baskets: int, tile_size: int = TILE_SIZE)
     that neither has set aside, so it is found there, and the baskets set aside are then looked up
     for the pairs found. This is prefix filtering, with baskets ordered by size.
     """
-    members = baskets.members(min_baskets)
-    oversized, found = materialize_measured(groups_larger_than(members, tile_size), n_groups=F.count("*"))
-    if not found["n_groups"] or min_baskets == 1:
+    members, oversized, tile_size = baskets.members(min_baskets), baskets.oversized, baskets.tile_size
+    if not baskets.n_oversized or min_baskets == 1:
         return shared_group_counts(members, oversized, tile_size).where(F.col("shared") >= min_baskets)
 
     in_oversized = materialize(join_on(members, oversized, ["group"]))
@@ -83,7 +88,7 @@ def product_pair_rules(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
         "shared AS n_baskets",
         "shared / x.n_baskets AS confidence_ab",
         "shared / y.n_baskets AS confidence_ba",
-        f"(shared / x.n_baskets) / (y.n_baskets / {baskets.count()}) AS lift",
+        f"(shared / x.n_baskets) / (y.n_baskets / {baskets.n_baskets}) AS lift",
     )
 
 

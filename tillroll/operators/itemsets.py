@@ -20,7 +20,7 @@ def frequent_itemsets(sales: DataFrame, min_share: float = 0.005, min_baskets: i
     aggregation, so unlike a pattern tree it needs no task to hold all baskets of a popular code.
     """
     baskets = Baskets.of(sales)
-    threshold = max(min_baskets, math.ceil(Fraction(str(min_share)) * baskets.count()))
+    threshold = max(min_baskets, math.ceil(Fraction(str(min_share)) * baskets.n_baskets))
     common = baskets.products.where(F.col("n_baskets") >= threshold).select("stock_code")
     # There are at most (mean basket size / min_share) common codes, which bounds even a giant basket.
     whole_baskets = (
