@@ -11,6 +11,9 @@ from tillroll.operators.ordering import top_k_per_group
 from tillroll.operators.pairs import TILE_SIZE, groups_larger_than, shared_group_counts
 from tillroll.workspace import materialize
 
+# While oversized baskets cause no more than this part of the work, looking them up saves nothing.
+MAX_OVERSIZED_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -24,7 +27,8 @@ class Baskets:
     oversized: DataFrame
     tile_size: int
     n_baskets: int
-    n_oversized: int
+    # The part of all meetings of two codes that takes place in oversized baskets.
+    oversized_share: float
 
     @classmethod
     def of(cls, sales: DataFrame, tile_size: int = TILE_SIZE) -> "Baskets":
@@ -33,7 +37,9 @@ class Baskets:
         numbered = materialize(products.withColumn("product", F.monotonically_increasing_id()))
         sizes = items.groupBy(F.col("invoice_no").alias("group")).agg(F.count("*").alias("group_size"))
         seen, is_oversized = Observation(), F.col("group_size") > tile_size
-        counted = sizes.observe(seen, F.count("*").alias("n_baskets"), F.count_if(is_oversized).alias("n_oversized"))
+        meetings = F.pow("group_size", 2)
+        oversized_share = F.zeroifnull(F.sum(F.when(is_oversized, meetings)) / F.sum(meetings))
+        counted = sizes.observe(seen, F.count("*").alias("n_baskets"), oversized_share.alias("oversized_share"))
         return cls(items, numbered, materialize(counted.where(is_oversized)), tile_size, **seen.get)
 
     def members(self, min_baskets: int) -> DataFrame:
@@ -51,7 +57,7 @@ def co_purchases(baskets: Baskets, min_baskets: int) -> DataFrame:
     for the pairs found. This is prefix filtering, with baskets ordered by size.
     """
     members, oversized, tile_size = baskets.members(min_baskets), baskets.oversized, baskets.tile_size
-    if not baskets.n_oversized or min_baskets == 1:
+    if baskets.oversized_share <= MAX_OVERSIZED_SHARE or min_baskets == 1:
         return shared_group_counts(members, oversized, tile_size).where(F.col("shared") >= min_baskets)
 
     in_oversized = materialize(join_on(members, oversized, ["group"]))

@@ -89,8 +89,8 @@ def compact(spark: SparkSession, path: str) -> int:
     if not (months := _fragmented_months(spark, path)):
         return 0
     write_clean_parquet(current_lines(spark, path).where(_month_key().isin(months)), copy, partition_by=MONTH)
-    copied = current_lines(spark, copy)
-    _write(copied, path, "overwrite", MONTH, scope="dynamic")
+    _write(current_lines(spark, copy), path, "overwrite", MONTH, scope="dynamic")
+    # An empty copy marks the run as complete.
     write_clean_parquet(current_lines(spark, path).limit(0), copy, partition_by=MONTH)
     return len(months)
 
