@@ -28,6 +28,8 @@ def test_checking_merging_and_reporting(run, exports, tmp_path):
     assert run("check-exports", exports).count("first.csv") == 2
     assert "54.60" in run("merge", exports, tmp_path / "store")
     assert "127.61" in run("report", tmp_path / "store")
+    assert "73.01" in run("report", tmp_path / "store", "--name", "kpi_summary", "--months", "2011-01", "2011-12")
+    assert "54.60" in run("compact", tmp_path / "store")
 
 
 def test_analysis_refuses_to_overwrite_its_input(run, tmp_path):

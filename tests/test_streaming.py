@@ -1,4 +1,5 @@
 import json
+import os
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from functools import partial
@@ -200,6 +201,16 @@ def test_an_export_that_comes_again_or_is_retried_adds_nothing(spark, inbox, tmp
     assert job.read(spark).count() == 10
 
 
+def test_an_export_that_arrives_with_an_old_date_is_still_loaded(spark, inbox, tmp_path):
+    job = ingest.csv_ingest(sources.read_sales_stream(spark, str(inbox)), str(tmp_path / "job"))
+    for number, year in enumerate([2025, 2020], start=1):
+        export = inbox / f"{year}.csv"
+        export.write_text(f"{builders.HEADER_LINE}\n{number},MUG,,1,,1,11,\n")
+        os.utime(export, (0, datetime(year, 1, 1).timestamp()))
+        job.catch_up()
+        assert job.read(spark).count() == number
+
+
 def test_live_kpis_are_exact_or_close(spark, odd_data):
     _, exact = run_sql(odd_data, streams.EXACT_MONTHLY_KPIS_SQL)
     found = {row[:4]: row[4:] for row in rows(streams.stream_kpis(spark, odd_data))}

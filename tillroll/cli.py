@@ -3,15 +3,61 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import analysis, conversion, publishing
+from tillroll.models import anomalies, categories, segments
+from tillroll.operators import baskets, customers, itemsets, kpis, products, quality, rankings, similarity, trends
 from tillroll.plans import named_queries
 from tillroll.session import get_session
 from tillroll.sources import csv_files, store, workbooks
 from tillroll.streaming import ingest, reports, sources
 
+# The analyses that need nothing but the lines of a clean store.
+REPORTS = {
+    report.__name__: report
+    for report in (
+        analysis.sales_report,
+        anomalies.invoice_anomalies,
+        baskets.product_centrality,
+        baskets.product_groups,
+        baskets.product_pair_rules,
+        categories.categorise_products,
+        customers.cohort_retention,
+        customers.customer_concentration,
+        customers.customer_revenue_bridge,
+        customers.customer_revenue_deciles,
+        customers.customer_rfm,
+        customers.repurchase_intervals,
+        customers.rolling_active_customers,
+        itemsets.frequent_itemsets,
+        kpis.basket_percentiles,
+        kpis.kpi_cube,
+        kpis.kpi_summary,
+        kpis.order_totals,
+        products.price_elasticity,
+        products.product_abc,
+        products.product_labels,
+        products.product_price_history,
+        products.product_seasonality,
+        products.quantity_outliers,
+        quality.invoice_conflicts,
+        quality.spelling_variants,
+        rankings.country_share,
+        rankings.monthly_product_ranks,
+        rankings.top_products_per_country,
+        segments.customer_segments,
+        similarity.similar_customers,
+        trends.country_year_over_year,
+        trends.daily_revenue_rolling,
+        trends.monthly_trend,
+        trends.price_volume_bridge,
+        trends.weekday_hour_sales,
+    )
+}
+
 # Each streaming job with the reader of the stream that it takes.
 STREAMS = {
     "clean-sales": (sources.read_message_stream, ingest.message_ingest),
@@ -76,17 +122,17 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Report the KPIs, rankings and months of a clean store."""
-    return analysis.sales_report(store.read_clean_parquet(spark, arguments.store)).orderBy("section", "position")
+    """Run a report on a clean store: by default the KPIs, rankings and months."""
+    if arguments.months:
+        clean = store.read_period(spark, arguments.store, *arguments.months)
+    else:
+        clean = store.read_clean_parquet(spark, arguments.store)
+    return _saved(REPORTS[arguments.name](clean), arguments.output)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a named query over a folder of tables."""
-    result = named_queries()[arguments.name](spark, arguments.data_dir)
-    if not arguments.output:
-        return result
-    result.write.parquet(arguments.output)
-    return spark.read.parquet(arguments.output)
+    return _saved(named_queries()[arguments.name](spark, arguments.data_dir), arguments.output)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -100,6 +146,18 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return job.read(spark)
 
 
+def _saved(result: DataFrame, output: str | None) -> DataFrame:
+    if not output:
+        return result
+    result.write.parquet(output)
+    return result.sparkSession.read.parquet(output)
+
+
+def _year_month(text: str) -> store.YearMonth:
+    first_day = datetime.strptime(text, "%Y-%m")
+    return first_day.year, first_day.month
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Sales analytics over invoice lines.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -122,9 +180,12 @@ def _parser() -> argparse.ArgumentParser:
     add("check-workbooks", _check_workbooks, "workbooks")
     add("merge", _merge, "exports", "store")
     add("compact", _compact, "store")
-    add("report", _report, "store")
+    report = add("report", _report, "store")
+    report.add_argument("--name", choices=sorted(REPORTS), default="sales_report", metavar="NAME", help="%(choices)s")
+    report.add_argument("--months", nargs=2, type=_year_month, metavar="YYYY-MM", help="first and last month to read")
     query = add("query", _query, "data_dir", choices=named_queries())
-    query.add_argument("--output", help="new folder for the whole result as Parquet")
+    for command in (report, query):
+        command.add_argument("--output", help="new folder for the whole result as Parquet")
     stream = add("stream", _stream, "inbox", "folder", choices=STREAMS)
     stream.add_argument("--every", help="keep running with a batch this often, such as '1 minute'")
     return parser

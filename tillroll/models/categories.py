@@ -111,16 +111,24 @@ def _cluster_words(meetings: list[tuple[str, str, float]], n_categories: int | N
     for word, other, weight in meetings:
         affinity[position[word], position[other]] = weight
 
-    loadings = _align_with_axes(_embed(affinity + affinity.T, n_categories))
+    affinity = affinity + affinity.T
+    loadings = _align_with_axes(_embed(affinity, n_categories))
     strengths, axes = loadings.max(axis=1).round(9), loadings.argmax(axis=1)
-    most_telling, meanings = np.argsort(-(strengths * affinity.sum(axis=1)).round(6), kind="stable"), []
+    meanings = []
     for axis in range(loadings.shape[1]):
-        members = [index for index in most_telling if axes[index] == axis and strengths[index] > 0]
-        name = " / ".join(vocabulary[index] for index in members[:LABEL_WORDS])
+        members = np.flatnonzero((axes == axis) & (strengths > 0))
+        name = " / ".join(vocabulary[index] for index in _most_telling(members, affinity))
         meanings += [(vocabulary[index], name, float(strengths[index])) for index in members]
     return meanings
 
 
+def _most_telling(members: np.ndarray, affinity: np.ndarray) -> np.ndarray:
+    """The words of a cluster that are common in it and, above all, rare outside it."""
+    inside, overall = affinity[np.ix_(members, members)].sum(axis=1), affinity[members].sum(axis=1)
+    merit = inside * (inside / overall) ** 2
+    return members[np.argsort(-merit.round(6), kind="stable")[:LABEL_WORDS]]
+
+
 def _embed(affinity: np.ndarray, n_categories: int | None) -> np.ndarray:
     """The leading eigenvectors of the affinity beyond chance; by default, those before the widest gap."""
     totals = affinity.sum(axis=1)

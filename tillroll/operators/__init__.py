@@ -1 +1,12 @@
-"""Analyses of invoice lines, as functions from DataFrame to DataFrame."""
+"""Analyses of invoice lines, as functions from DataFrame to DataFrame.
+
+The name of the first argument says what a function expects:
+
+- ``raw``: rows as loaded, before typing.
+- ``lines``: typed lines, with returns, anonymous sales and repeats still among them.
+- ``sales``: valid lines. Repeats make no difference, so clean lines will do too.
+- ``clean``: the result of ``clean_sales``, or a clean store.
+
+Most are lazy. Those that read an intermediate result several times write it to the shared scratch
+folder first, and so run Spark jobs when they are called.
+"""

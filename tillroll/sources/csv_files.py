@@ -34,6 +34,8 @@ _WRITE_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # About 100 MB, since each file will be read back by one task.
+    "maxRecordsPerFile": 1_000_000,
 }
 
 _HEADER_RECORD = r"\A\uFEFF?(\r?\n)*+" + ",".join(f'({name}|"{name}")' for name in HEADER) + r"(\r?\n|\z)"

@@ -2,25 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.operators.cleaning import conform
 from tillroll.schema import FEED_TYPES, MESSAGE_TYPES, ddl
 from tillroll.sources import csv_files
 
+# By default Spark silently skips a file that arrives with a date a week behind the newest one.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_sales_stream(spark: SparkSession, path: str, **options) -> DataFrame:
     """Typed lines from the CSV exports that arrive in a folder."""
-    return conform(csv_files.load_records(spark.readStream.options(**options), path))
+    return conform(csv_files.load_records(_reader(spark, options), path))
 
 
 def read_feed_stream(spark: SparkSession, path: str, **options) -> DataFrame:
     """Typed lines with their ``received_at``, from the Parquet files that arrive in a folder."""
-    return conform(spark.readStream.schema(ddl(FEED_TYPES)).options(**options).parquet(path))
+    return conform(_reader(spark, options).schema(ddl(FEED_TYPES)).parquet(path))
 
 
 def read_message_stream(spark: SparkSession, path: str, **options) -> DataFrame:
     """Undecoded messages from a broker log that arrives in a folder as Parquet files."""
-    return spark.readStream.schema(ddl(MESSAGE_TYPES)).options(**options).parquet(path)
+    return _reader(spark, options).schema(ddl(MESSAGE_TYPES)).parquet(path)
 
 
 def from_kafka(records: DataFrame, clock_zone: str = "UTC") -> DataFrame:
@@ -37,3 +41,7 @@ def from_kafka(records: DataFrame, clock_zone: str = "UTC") -> DataFrame:
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )
+
+
+def _reader(spark: SparkSession, options: dict) -> DataStreamReader:
+    return spark.readStream.options(**_ANY_FILE_AGE | options)
