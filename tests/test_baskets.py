@@ -13,7 +13,7 @@ from tests.comparing import assert_same_rows, rows
 from tillroll.operators import graph
 from tillroll.operators.baskets import Baskets, co_purchases
 from tillroll.operators.itemsets import frequent_itemsets
-from tillroll.operators.similarity import MISS_RATE, banding, similar_customers
+from tillroll.operators.similarity import MISS_RATE, bands_needed, choose_band_length, similar_customers
 from tillroll.plans import baskets as basket_queries
 from tillroll.plans import customers as customer_queries
 
@@ -125,8 +125,14 @@ def test_identical_and_sharded_ranges(spark):
     assert_same_rows(rows(found), similar_by_comparing(dict(enumerate(sets))))
 
 
-@pytest.mark.parametrize("n_ranges", [0, 500, 10**6, 10**9])
-def test_banding_keeps_its_miss_rate_at_any_size(n_ranges):
-    n_bands, band_length = banding(n_ranges, 0.4)
+@pytest.mark.parametrize(("catalogue", "lengths"), [(100_000, {3}), (100, {4, 5})])
+def test_bands_grow_longer_where_strangers_share_products(spark, catalogue, lengths):
+    codes = spark.range(20_000 * 15).selectExpr("id div 15 AS range_id", f"pmod(xxhash64(id), {catalogue}) AS code")
+    assert choose_band_length(codes, 20_000, 0.4) in lengths
+
+
+@pytest.mark.parametrize("band_length", [3, 5, 8])
+def test_the_miss_rate_holds_at_any_band_length(band_length):
+    n_bands = bands_needed(band_length, 0.4)
     meetings = np.random.default_rng(0).binomial(n_bands, 0.4**band_length, size=1_000_000)
     assert (meetings < 2).mean() == pytest.approx(MISS_RATE, rel=0.1)

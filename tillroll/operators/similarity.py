@@ -13,6 +13,7 @@ from tillroll.workspace import materialize, materialize_measured, spread
 
 # The chance of missing a pair right at the threshold; more similar pairs are missed less often.
 MISS_RATE = 0.005
+MIN_BAND_LENGTH = 3
 # A pair with at most this many codes is cheap to check after one meeting; others have to meet twice.
 SHORT_PAIR = 64
 # Few enough for one aggregate to stay within Spark's generated code.
@@ -39,7 +40,8 @@ def similar_customers(
     codes = items.selectExpr("customer_id AS range_id", f"pmod(code, {n_shards}) AS shard", "code")
     codes = spread(join_on(codes, ranges, ["range_id"], "left_semi"), "range_id", "shard")
 
-    buckets = materialize(_buckets(codes, *banding(found["n_ranges"], threshold)))
+    band_length = choose_band_length(codes, found["n_ranges"], threshold)
+    buckets = materialize(_buckets(codes, bands_needed(band_length, threshold), band_length))
     candidates = _candidates(buckets, ranges, threshold)
     alike = _compare(spread(candidates, "a", "b"), codes).where(F.col("similarity") >= threshold)
     identical = ranges.where("n_owners > 1").selectExpr(
@@ -48,15 +50,31 @@ def similar_customers(
     return _owner_pairs(alike.unionByName(identical), owners)
 
 
-def banding(n_ranges: int, threshold: float) -> tuple[int, int]:
-    """The number of bands and of hashes per band that keep misses below ``MISS_RATE``.
+def bands_needed(band_length: int, threshold: float) -> int:
+    """How many bands it takes for a pair at the threshold to meet twice, but for ``MISS_RATE``."""
+    hit = threshold**band_length
+    return next(n for n in itertools.count(2) if (1 - hit) ** n + n * hit * (1 - hit) ** (n - 1) <= MISS_RATE)
+
 
-    Bands grow longer with the number of ranges, so that chance meetings stay rare.
+def choose_band_length(codes: DataFrame, n_ranges: int, threshold: float) -> int:
+    """The number of hashes per band that makes the least work on this data.
+
+    Short bands put strangers in one bucket whenever they share best sellers; long ones need more
+    bands. The bucket sizes of a few trial bands tell how many meetings a length would cause,
+    without forming a single pair.
     """
-    band_length = max(3, math.ceil(math.log10(max(n_ranges, 1))) - 1)
-    hit = threshold**band_length
-    n_bands = next(n for n in itertools.count(2) if (1 - hit) ** n + n * hit * (1 - hit) ** (n - 1) <= MISS_RATE)
-    return n_bands, band_length
+    least_work = math.inf
+    for length in itertools.count(MIN_BAND_LENGTH):
+        n_bands = bands_needed(length, threshold)
+        if n_bands * n_ranges >= least_work:
+            break
+        n_trials = max(HASHES_PER_ROW // length, 1)
+        sizes = _buckets(codes, n_trials, length).groupBy("group").count()
+        meetings = sizes.agg(F.expr("zeroifnull(sum(count * ((count - 1) / 2)))")).first()[0]
+        if (work := n_bands * (n_ranges + meetings / n_trials)) >= least_work:
+            break
+        least_work = work
+    return length - 1
 
 
 def _range_owners(items: DataFrame, min_codes: int) -> DataFrame:
@@ -74,7 +92,7 @@ def _range_owners(items: DataFrame, min_codes: int) -> DataFrame:
 
 def _buckets(codes: DataFrame, n_bands: int, band_length: int) -> DataFrame:
     """One bucket per range and band. Minima are partial aggregates, so no range is ever gathered."""
-    bands_per_row = min(n_bands, HASHES_PER_ROW // band_length)
+    bands_per_row = min(n_bands, max(HASHES_PER_ROW // band_length, 1))
     n_rows = math.ceil(n_bands / bands_per_row)
     bands = [
         "xxhash64(" + ", ".join(f"min(xxhash64({band}, {place}, token))" for place in range(band_length)) + ")"
