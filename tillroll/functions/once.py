@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 
 def value_once(value: Column | str) -> Column:
+    """The same value, out of reach of filter pushdown."""
     return F.explode(F.array(value))
 
 

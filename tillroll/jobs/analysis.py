@@ -41,6 +41,7 @@ def run_sales_analysis(
         _show("Stored lines", stored)
 
     sections = [
+        # Publishing has checked that as many lines were read back as were cleaned.
         _row_section("rows", _constants(spark, {"raw": n_raw, "clean": n_clean, "stored": n_clean})),
         _row_section("nulls", _constants(spark, nulls)),
         sales_report(stored),

@@ -38,6 +38,7 @@ def update_report(lines: DataFrame, store_path: str, report_path: str) -> None:
 
 
 def read_report(spark: SparkSession, report_path: str) -> DataFrame:
+    """The stored report, one row per year, month and country."""
     return spark.read.schema(ddl(_TYPES)).parquet(report_path).select(*_TYPES)
 
 

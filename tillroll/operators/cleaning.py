@@ -54,14 +54,17 @@ def conform(raw: DataFrame, column_map: Mapping[str, str] | None = None) -> Data
 
 
 def has_customer(customer_id: Column | None = None) -> Column:
+    """False for anonymous sales. Like the other rules, it tests the column of its name unless given a value."""
     return F.isnotnull("customer_id" if customer_id is None else customer_id)
 
 
 def has_positive_quantity(quantity: Column | None = None) -> Column:
+    """Not true for returns, stock corrections and missing quantities."""
     return (F.col("quantity") if quantity is None else quantity) > 0
 
 
 def has_positive_price(unit_price: Column | None = None) -> Column:
+    """Not true for free, negative and missing prices."""
     return (F.col("unit_price") if unit_price is None else unit_price) > 0
 
 
@@ -94,10 +97,12 @@ def drop_duplicate_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_line_total(lines: DataFrame) -> DataFrame:
+    """Add the amount of each line, rounded to pence."""
     return lines.withColumn("line_total", line_total())
 
 
 def with_calendar(lines: DataFrame) -> DataFrame:
+    """Add ``month`` and ``year``, which are null for an undated line."""
     return lines.withColumns({"month": F.month("invoice_ts"), "year": F.year("invoice_ts")})
 
 

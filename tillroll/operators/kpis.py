@@ -28,17 +28,19 @@ def order_totals(clean: DataFrame) -> DataFrame:
     return clean.groupBy("invoice_no").agg(revenue(), units())
 
 
-def distinct_orders(clean: DataFrame) -> DataFrame:
-    return clean.agg(distinct_values("invoice_no").alias("n_orders"))
+def distinct_orders(sales: DataFrame) -> DataFrame:
+    """The number of invoice numbers."""
+    return sales.agg(distinct_values("invoice_no").alias("n_orders"))
 
 
-def distinct_customers(clean: DataFrame) -> DataFrame:
-    return clean.agg(distinct_values("customer_id").alias("n_customers"))
+def distinct_customers(sales: DataFrame) -> DataFrame:
+    """The number of customers who bought anything."""
+    return sales.agg(distinct_values("customer_id").alias("n_customers"))
 
 
-def distinct_products(clean: DataFrame) -> DataFrame:
+def distinct_products(sales: DataFrame) -> DataFrame:
     """The number of stock codes sold, whatever their labels."""
-    return clean.agg(distinct_values("stock_code").alias("n_products"))
+    return sales.agg(distinct_values("stock_code").alias("n_products"))
 
 
 def avg_basket_value(clean: DataFrame) -> DataFrame:

@@ -32,10 +32,12 @@ def valid_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_folder(spark: SparkSession, data_dir: str) -> str:
+    """Lay the table of CSV exports out as files in scratch space, and return the folder."""
     return _unpacked(spark, data_dir, "csv_exports", ".csv")
 
 
 def workbook_folder(spark: SparkSession, data_dir: str) -> str:
+    """Lay the table of workbooks out as files in scratch space, and return the folder."""
     return _unpacked(spark, data_dir, "workbooks", ".xlsx")
 
 
@@ -72,6 +74,7 @@ def typed_sql(table: str) -> str:
 
 
 def clean_sql(typed: str, condition: str = "true") -> str:
+    """The clean lines among the rows of ``typed`` that meet ``condition``."""
     return f"""
     SELECT *, {AMOUNT} AS line_total, month(invoice_ts)::INT AS month, year(invoice_ts)::INT AS year
     FROM (SELECT DISTINCT {LINE} FROM {typed} WHERE {IS_VALID} AND {condition})"""

@@ -72,6 +72,7 @@ def sheet_records(rows: DataFrame) -> DataFrame:
 
 
 def unreadable_workbooks(rows: DataFrame) -> DataFrame:
+    """The ``file_name`` of each workbook that gave no sheet."""
     return rows.where("sheet_name IS NULL").select("file_name")
 
 

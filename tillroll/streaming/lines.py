@@ -24,6 +24,7 @@ def delay_seconds() -> Column:
 
 
 def is_timely(lateness: timedelta = LATENESS) -> Column:
+    """Whether a delivery came within the lateness of its own time; never true if it has none."""
     return F.coalesce(F.abs(delay_seconds()) < int(lateness.total_seconds()), F.lit(False))
 
 

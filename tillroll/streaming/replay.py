@@ -42,6 +42,7 @@ def replay(
 
 
 def deliver_rows(rows: DataFrame, inbox: str) -> None:
+    """Put rows into an inbox as Parquet files."""
     rows.write.parquet(inbox, mode="append")
 
 
