@@ -18,10 +18,25 @@ def groups_larger_than(members: DataFrame, size: int) -> DataFrame:
 def shared_group_counts(members: DataFrame, oversized: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """For members ``a < b`` that meet in some group, the number of groups that they share.
 
-    ``members`` has distinct rows of ``group`` and ``member``. The ``oversized`` groups are hashed
-    into tiles, and each pair of tiles is a unit of work of its own, so a hot group is spread over
-    the cluster. Meetings are counted in the stage that finds them; only the counts are shuffled.
-    Callers prune first, so that the groups left are those that can add to their result.
+    ``members`` has distinct rows of ``group`` and ``member``. A group is not shuffled as its pairs:
+    each member takes one list of partners away from it. A member's lists are brought together and
+    counted on the spot, in several tasks if the member is hot. Callers prune first, so that the
+    groups left are those that can add to their result.
+    """
+    return (
+        _partner_lists(_cells(members, oversized, tile_size))
+        .hint("rebalance", F.col("member"))
+        .selectExpr("member", "explode(partners) AS partner")
+        .groupBy(F.least("member", "partner").alias("a"), F.greatest("member", "partner").alias("b"))
+        .agg(F.count("*").alias("shared"))
+    )
+
+
+def _cells(members: DataFrame, oversized: DataFrame, tile_size: int) -> DataFrame:
+    """Units of work of bounded size, with the members of a ``low`` and a ``high`` tile of a group.
+
+    An ordinary group is one tile and one cell. The ``oversized`` ones are hashed into tiles and
+    get a cell for every two of them, so a hot group is spread over the cluster.
     """
     cell = ["group", "low", "high"]
     placed = (
@@ -30,18 +45,18 @@ def shared_group_counts(members: DataFrame, oversized: DataFrame, tile_size: int
         .selectExpr("*", "pmod(xxhash64(member), n_tiles) AS tile", "explode(sequence(0, n_tiles - 1)) AS other")
         .selectExpr("group", "member", "tile", "least(tile, other) AS low", "greatest(tile, other) AS high")
     )
-    cells = (
+    return (
         spread(placed, *cell)
         .groupBy(*cell)
         .agg(
-            F.expr("collect_list(member) FILTER (WHERE tile = low) AS lows"),
+            F.expr("sort_array(collect_list(member) FILTER (WHERE tile = low)) AS lows"),
             F.expr("collect_list(member) FILTER (WHERE tile > low) AS highs"),
         )
     )
-    return (
-        cells.selectExpr("low < high AS apart", "IF(low < high, highs, lows) AS partners", "explode(lows) AS x")
-        .selectExpr("apart", "x", "explode(partners) AS y")
-        .where("apart OR x < y")
-        .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .agg(F.count("*").alias("shared"))
+
+
+def _partner_lists(cells: DataFrame) -> DataFrame:
+    """Each ``member`` of a low tile with its ``partners``: the high tile, or those after it in its own."""
+    return cells.selectExpr("*", "posexplode(lows) AS (place, member)").selectExpr(
+        "member", "IF(low < high, highs, slice(lows, place + 2, size(lows))) AS partners"
     )
