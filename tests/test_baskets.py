@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force, builders
 from tests.builders import line
 from tests.comparing import assert_same_rows, rows
+from tillroll import workspace
 from tillroll.operators import graph
 from tillroll.operators.baskets import Baskets, co_purchases
 from tillroll.operators.itemsets import frequent_itemsets
@@ -28,6 +30,10 @@ def sales_of(spark, sets):
     return builders.typed(spark, records)
 
 
+def scratch_tables(spark):
+    return set(Path(workspace.scratch_root(spark)).iterdir())
+
+
 def pair_counts(baskets):
     return Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
 
@@ -95,19 +101,26 @@ def test_centrality_solves_the_pagerank_equations(spark, small_data):
     assert_same_rows(rows(basket_queries.product_centrality(spark, small_data)), expected, tolerance=1e-8)
 
 
-def test_pagerank_of_a_star_a_path_and_a_lone_pair(spark):
+@pytest.mark.parametrize("arcs_per_lane", [2, graph.ARCS_PER_LANE])
+def test_pagerank_of_a_star_a_path_and_a_lone_pair(spark, arcs_per_lane):
     weights = {**{(0, leaf): leaf for leaf in range(1, 9)}, (10, 11): 5, (11, 12): 500, (12, 13): 7, (20, 21): 1}
     edges = spark.createDataFrame([(*pair, weight) for pair, weight in weights.items()], "a long, b long, weight long")
-    assert_same_rows(rows(graph.pagerank(edges)), pagerank_by_solving(weights), tolerance=1e-8)
+    before = scratch_tables(spark)
+    scores = graph.pagerank(edges, arcs_per_lane=arcs_per_lane)
+    assert_same_rows(rows(scores), pagerank_by_solving(weights), tolerance=1e-8)
+    assert len(scratch_tables(spark) - before) == 1
 
 
-def test_components_of_long_chains_and_a_hub_scattered_over_tasks(spark):
+@pytest.mark.parametrize("edges_per_chunk", [50, graph.EDGES_PER_CHUNK])
+def test_components_of_long_chains_and_a_hub_scattered_over_tasks(spark, edges_per_chunk):
     nodes = random.Random(2).sample(range(10_000), 500)
     chain, ring, star = nodes[:300], nodes[300:400], nodes[400:]
     edges = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring[:1]), *((star[0], leaf) for leaf in star)]
     scattered = spark.createDataFrame(edges, "a long, b long").repartition(8, F.xxhash64("a", "b"))
     expected = [(node, min(group)) for group in (chain, ring, star) for node in group if node != min(group)]
-    assert_same_rows(rows(graph.connected_components(scattered)), expected)
+    before = scratch_tables(spark)
+    assert_same_rows(rows(graph.connected_components(scattered, edges_per_chunk)), expected)
+    assert len(scratch_tables(spark) - before) == 1
 
 
 @pytest.mark.parametrize("tables", ["medium_data", "odd_data"])

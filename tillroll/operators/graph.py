@@ -1,75 +1,138 @@
 """Iterative algorithms on an undirected graph, given as edges between numbered nodes ``a`` and ``b``.
 
 Every pass is an aggregate and a join, never a list of a node's neighbours, so hubs do no harm.
-Each pass is written to the shared scratch folder, from where it survives the loss of executors.
+Each pass is written to the shared scratch folder, from where it survives the loss of executors,
+and is removed as soon as the next one stands.
 """
 
+import math
+import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_on
-from tillroll.workspace import materialize, materialize_measured
+from tillroll.workspace import materialize, materialize_measured, release, spread
+
+# star_links travels with its tasks, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_PASSES = 200
+# The number of edges that a task holds in memory and merges on the spot.
+EDGES_PER_CHUNK = 500_000
+# A node's arcs are dealt over as many lanes as it takes to keep each lane at about this size.
+ARCS_PER_LANE = 50_000
 
 
 class NotConvergedError(RuntimeError):
     """An iteration did not settle, so there is no result to trust."""
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """The ``component`` of every ``node``, named after its smallest node, which itself has no row.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014), which flatten even a
-    long chain in a logarithmic number of passes.
+    Edges are first merged within chunks of bounded size, like a partial aggregate. The large-star
+    and small-star steps of Kiveris et al. (2014) then join the chunks, and flatten even a long
+    chain in a logarithmic number of passes.
     """
-    links = materialize(_merge_within_batches(edges))
+    given, size = materialize_measured(edges.select("a", "b"), n_edges=F.count("*"))
+    n_chunks = max(1, math.ceil(size["n_edges"] / edges_per_chunk))
+    links = materialize(_merge_within_chunks(given.coalesce(n_chunks), edges_per_chunk))
+    release(given)
     for _ in range(MAX_PASSES):
         if _are_stars(links):
             return links.toDF("node", "component")
-        links = materialize(_small_star(materialize(_large_star(links))))
+        earlier, halfway = links, materialize(_large_star(links))
+        links = materialize(_small_star(halfway))
+        release(earlier, halfway)
     raise NotConvergedError(f"Components were still merging after {MAX_PASSES} passes.")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def star_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace edges held in memory by one from each node to the smallest other node that it reaches."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = np.split(ends, 2)
+    parents = np.arange(len(nodes))
+    while len(left):
+        np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(parents, grandparents := parents[parents]):
+            parents = grandparents
+        apart = parents[left] != parents[right]
+        left, right = parents[left[apart]], parents[right[apart]]
+    moved = parents != np.arange(len(nodes))
+    return nodes[moved], nodes[parents[moved]]
+
+
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, arcs_per_lane: int = ARCS_PER_LANE
+) -> DataFrame:
     """The weighted PageRank ``score`` and ``n_links`` of every ``node`` that has an edge.
 
     With weights W and their sums D, the scores are D x where (D - damping W) x = (1 - damping) / n.
     That system is symmetric, so conjugate gradients solve it in a fraction of the passes of power
-    iteration; the form of Chronopoulos and Gear (1989) takes one Spark job per pass. The stopping
+    iteration; the form of Chronopoulos and Gear (1989) takes one query per pass. The stopping
     rule bounds the relative error of every single score by ``tolerance``.
+
+    The arcs are partitioned once, and a pass shuffles only values of nodes.
     """
     arcs = materialize(edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight"))
-    # Solved for a right-hand side of 1 and scaled at the end.
-    state = materialize(
+    nodes = materialize(
         arcs.groupBy("node")
         .agg(F.count("*").alias("n_links"), F.sum("weight").alias("strength"))
-        .selectExpr("*", "0D AS solution", "1D AS residual", "0D AS direction", "0D AS effect")
+        .withColumn("n_lanes", F.ceil(F.col("n_links") / arcs_per_lane))
     )
-    step, previous_size = 1.0, float("inf")
-    for _ in range(MAX_PASSES):
-        state, sums = materialize_measured(
-            _with_response(state, arcs, damping),
-            n_nodes=F.count("*"),
-            worst=F.expr("zeroifnull(max(abs(residual)))"),
-            size=F.expr("sum(residual * residual / strength)"),
-            curvature=F.expr("sum(response * residual / strength)"),
-        )
-        if sums["worst"] <= tolerance:
-            scale = (1 - damping) / max(sums["n_nodes"], 1)
-            return state.select("node", "n_links", (F.expr("solution * strength") * scale).alias("score"))
-        momentum, previous_size = sums["size"] / previous_size, sums["size"]
-        step = sums["size"] / (sums["curvature"] - momentum * sums["size"] / step)
-        state = _advance(state, step, momentum)
+    # Solved for a right-hand side of 1 and scaled at the end.
+    state = nodes.selectExpr("*", "0D AS solution", "1D AS residual", "0D AS direction", "0D AS effect")
+    step, previous_size, spent = 1.0, float("inf"), []
+    with _kept_in_lanes(arcs, nodes) as lanes:
+        for _ in range(MAX_PASSES):
+            stored, sums = materialize_measured(
+                _with_response(state, lanes, damping),
+                n_nodes=F.count("*"),
+                worst=F.expr("zeroifnull(max(abs(residual)))"),
+                size=F.expr("sum(residual * residual / strength)"),
+                curvature=F.expr("sum(response * residual / strength)"),
+            )
+            release(*spent)
+            if sums["worst"] <= tolerance:
+                release(arcs, nodes)
+                scale = (1 - damping) / max(sums["n_nodes"], 1)
+                return stored.select("node", "n_links", (F.expr("solution * strength") * scale).alias("score"))
+            momentum, previous_size = sums["size"] / previous_size, sums["size"]
+            step = sums["size"] / (sums["curvature"] - momentum * sums["size"] / step)
+            state, spent = _advance(stored, step, momentum), [stored]
     raise NotConvergedError(f"Scores were still moving after {MAX_PASSES} passes.")
 
 
-def _with_response(state: DataFrame, arcs: DataFrame, damping: float) -> DataFrame:
+@contextmanager
+def _kept_in_lanes(arcs: DataFrame, nodes: DataFrame) -> Iterator[DataFrame]:
+    """The arcs, cached in order of ``neighbour`` and ``lane``. Lost blocks are rebuilt from the tables."""
+    lanes = join_on(arcs, nodes.selectExpr("node AS neighbour", "n_lanes"), ["neighbour"]).selectExpr(
+        "node", "neighbour", "weight", "pmod(xxhash64(node), n_lanes) AS lane"
+    )
+    lanes = spread(lanes, "neighbour", "lane").sortWithinPartitions("neighbour", "lane")
+    lanes.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield lanes
+    finally:
+        lanes.unpersist()
+
+
+def _with_response(state: DataFrame, lanes: DataFrame, damping: float) -> DataFrame:
     """Add ``response``: the system's matrix applied to the residual divided by strength."""
-    pushed = join_on(arcs, state.selectExpr("node AS neighbour", "residual / strength AS push"), ["neighbour"])
-    inflow = pushed.groupBy("node").agg(F.expr("sum(weight * push) AS inflow"))
-    return state.join(inflow, "node").withColumn("response", F.expr(f"residual - {damping}D * inflow")).drop("inflow")
+    pushes = state.selectExpr(
+        "node AS neighbour", "residual / strength AS push", "explode(sequence(0L, n_lanes - 1)) AS lane"
+    )
+    inflows = lanes.join(pushes.hint("merge"), ["neighbour", "lane"]).selectExpr("node", "weight * push AS inflow")
+    # A node's own row rides along with its inflows, which saves a join.
+    own = [F.max(column).alias(column) for column in state.columns if column != "node"]
+    response = F.expr(f"max(residual) - {damping}D * sum(inflow) AS response")
+    return state.unionByName(inflows, allowMissingColumns=True).groupBy("node").agg(*own, response)
 
 
 def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
@@ -79,6 +142,7 @@ def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
         "node",
         "n_links",
         "strength",
+        "n_lanes",
         f"solution + {step}D * {direction} AS solution",
         f"residual - {step}D * {effect} AS residual",
         f"{direction} AS direction",
@@ -86,29 +150,24 @@ def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
     )
 
 
-def _merge_within_batches(edges: DataFrame) -> DataFrame:
-    """Link each node to the smallest one that it reaches within its Arrow batch of edges.
+def _merge_within_chunks(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
+    """Link each node, as ``high``, to the smallest one that it reaches within its chunk of edges."""
 
-    Like a partial aggregate, this does on the spot what can be done without a shuffle.
-    """
+    def stars(chunk):
+        a, b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+        return pa.record_batch(list(star_links(a, b)), ["high", "low"])
 
     def merge(batches):
+        chunk = []
         for batch in batches:
-            parents = {}
-
-            def root(node):
-                while (parent := parents.setdefault(node, node)) != node:
-                    parents[node] = parents[parent]
-                    node = parents[parent]
-                return node
-
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parents[high] = low
-            links = [{"high": node, "low": root(node)} for node in parents if root(node) != node]
-            yield pa.RecordBatch.from_pylist(links, pa.schema({"high": pa.int64(), "low": pa.int64()}))
-
-    return edges.select("a", "b").mapInArrow(merge, "high bigint, low bigint")
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= edges_per_chunk:
+                yield stars(chunk)
+                chunk = []
+        if chunk:
+            yield stars(chunk)
+
+    return edges.selectExpr("bigint(a)", "bigint(b)").mapInArrow(merge, "high bigint, low bigint")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

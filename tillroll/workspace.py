@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,35 @@ from tillroll.sources import filesystem
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# The folder that each application has made for itself, and the one behind each scratch table.
+_ROOTS: dict[tuple[str, str | None], str] = {}
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The application's own folder under ``spark.checkpoint.dir``, which goes away when it ends.
+
+    Only a session on a single machine may leave that setting out; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not shared and context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
+    owner = (context.applicationId, shared)
+    if owner not in _ROOTS:
+        root = f"{(shared or tempfile.gettempdir()).rstrip('/')}/tillroll-{uuid.uuid4().hex}"
+        system, path = filesystem.locate(spark, root)
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        _ROOTS.setdefault(owner, root)
+    return _ROOTS[owner]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder that all executors can reach and that goes away with the application."""
-    folder = f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
     system, path = filesystem.locate(spark, folder)
     system.mkdirs(path)
-    system.deleteOnExit(path)
     return folder
 
 
@@ -32,7 +55,16 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = scratch_folder(spark, "table")
     df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _TABLE_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the disk space of tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        system, path = filesystem.locate(table.sparkSession, _TABLE_FOLDERS.pop(table))
+        system.delete(path, True)
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -55,20 +87,13 @@ def cached_with_parts(batch: DataFrame, part: Column) -> Iterator[list[int]]:
         batch.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all shuffle partitions, ahead of a step that does much work per row.
 
     Spark sizes tasks by their input bytes, and would leave such a step to very few of them.
     """
-    return df.repartition(int(df.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-    return context.getCheckpointDir()
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
