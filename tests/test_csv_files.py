@@ -1,4 +1,5 @@
 import csv
+import gzip
 import io
 import random
 
@@ -9,8 +10,9 @@ from tests.builders import HEADER_LINE
 from tests.comparing import assert_same_rows, rows
 from tillroll.plans import files
 from tillroll.schema import HEADER, RAW_TYPES
-from tillroll.sources import csv_ranges
-from tillroll.sources.csv_files import read_csv_inferred, read_raw_csv, read_sales_csv, write_raw_csv
+from tillroll.sources import csv_records
+from tillroll.sources.csv_files import read_csv_inferred, read_raw_csv, read_sales_csv, validate_exports, write_raw_csv
+from tillroll.streaming.sources import read_sales_stream
 
 RECORD = "1,MUG,RED MUG,6,2024-01-15 10:00:00,2.55,11.0,Norvalia"
 LONG_EXPORT = "\r\n".join([HEADER_LINE, *[RECORD, '2,A,"X\nY",six', f"{RECORD},extra", ""] * 120, RECORD])
@@ -49,7 +51,7 @@ def test_scan_agrees_with_the_python_csv_reader(spark, exports):
 @pytest.mark.parametrize("cut_large_files", [False, True])
 def test_validation_agrees_with_counting_by_hand(spark, exports, monkeypatch, cut_large_files):
     if cut_large_files:
-        monkeypatch.setattr(csv_ranges, "RANGE_BYTES", 4000)
+        monkeypatch.setattr(csv_records, "BLOCK_BYTES", 4000)
     table, expected = brute_force.table(exports, "csv_exports"), []
     for file in table:
         header, *records = brute_force.csv_records(file["content"]) or [None]
@@ -98,9 +100,9 @@ def test_schema_of_the_generated_exports(spark, medium_data):
     assert rows(files.csv_infer_schema(spark, medium_data)) == expected
 
 
-def test_a_file_without_line_breaks_in_fields_is_split_over_tasks(spark, configure, tmp_path):
+def test_a_file_without_line_breaks_in_fields_is_split_over_tasks(spark, monkeypatch, tmp_path):
     (tmp_path / "big.csv").write_text("\r\n".join([HEADER_LINE, *(f"{n}{RECORD}" for n in range(500))]), newline="")
-    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    monkeypatch.setattr(csv_records, "BLOCK_BYTES", 4096)
     split = read_sales_csv(spark, str(tmp_path), multiline=False)
     assert split.rdd.getNumPartitions() > 4
     assert_same_rows(rows(split), rows(read_sales_csv(spark, str(tmp_path))))
@@ -115,7 +117,7 @@ def test_an_outsized_file_is_cut_between_records_only(spark, tmp_path, monkeypat
     csv.writer(content, lineterminator=line_end).writerows([[], HEADER, *records])
     (tmp_path / "big file.csv").write_text(content.getvalue().removesuffix(line_end) + ending, newline="")
     (tmp_path / "small.csv").write_text(f"{HEADER_LINE}\n{RECORD}")
-    monkeypatch.setattr(csv_ranges, "RANGE_BYTES", 150)
+    monkeypatch.setattr(csv_records, "BLOCK_BYTES", 150)
 
     found = read_sales_csv(spark, str(tmp_path), typed=False)
     assert found.rdd.getNumPartitions() > 20
@@ -123,8 +125,41 @@ def test_an_outsized_file_is_cut_between_records_only(spark, tmp_path, monkeypat
     assert_same_rows(rows(found), [*expected, ("small.csv", *RECORD.split(","))])
 
 
-def test_an_outsized_file_with_stray_quotes_is_read_whole(spark, tmp_path, monkeypatch):
+def test_an_outsized_file_with_stray_quotes_keeps_its_records(spark, tmp_path, monkeypatch):
     record = RECORD.replace("RED MUG", '7" FRAME')
     (tmp_path / "big.csv").write_text("\n".join([HEADER_LINE, *[record] * 10]))
-    monkeypatch.setattr(csv_ranges, "RANGE_BYTES", 150)
+    monkeypatch.setattr(csv_records, "BLOCK_BYTES", 150)
     assert rows(read_sales_csv(spark, str(tmp_path)).select("description")) == [('7" FRAME',)] * 10
+
+
+@pytest.mark.parametrize("way", ["one block", "many blocks", "mounted", "compressed", "stream"])
+def test_the_same_bytes_give_the_same_lines_however_they_are_read(spark, tmp_path, monkeypatch, way):
+    # Made up for the test: a CR that is text in three places, and a field that looks like records.
+    records = ['1,A,,1,,1,2,"Nor\r"', "\r2,B", "", '3,C,"x\r"', f'4,D,"{RECORD}\r\n\n""{RECORD}""\n",1', "5,E,y\rz"]
+    content = "".join(["\r\n" * 40, HEADER_LINE, *(end + record for end in ("\n", "\r\n") for record in records)])
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    name, encode = ("e.csv.gz", gzip.compress) if way == "compressed" else ("e.csv", bytes)
+    (folder / name).write_bytes(encode(content.encode()))
+    if way != "one block":
+        monkeypatch.setattr(csv_records, "BLOCK_BYTES", 50)
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{way}.link./exports", folder.as_uri())
+
+    if way == "stream":
+        writer = read_sales_stream(spark, str(folder)).writeStream.trigger(availableNow=True)
+        writer.start(str(tmp_path / "lines"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+        lines = spark.read.parquet(str(tmp_path / "lines"))
+    else:
+        lines = read_sales_csv(spark, "viewfs://mounted/exports" if way == "mounted" else str(folder))
+    expected = [("1", None, "Nor\r"), ("\r2", None, None), ("3", "x\r", None), ("5", "y\rz", None)]
+    expected.append(("4", f'{RECORD}\r\n\n"{RECORD}"\n', None))
+    assert_same_rows(rows(lines.select("invoice_no", "description", "country")), expected * 2)
+    assert lines.sparkSession is spark
+
+
+def test_files_of_one_name_in_different_folders_are_checked_apart(spark, tmp_path):
+    for day, records in {1: [RECORD], 2: [RECORD, RECORD, "ragged"], 3: None}.items():
+        (tmp_path / f"day={day}").mkdir()
+        (tmp_path / f"day={day}" / "e.csv").write_text("\n".join([HEADER_LINE, *records]) if records else "")
+    checked = validate_exports(spark, str(tmp_path))
+    assert sorted(rows(checked.select("n_records", "n_ragged"))) == [(0, 0), (1, 0), (3, 1)]

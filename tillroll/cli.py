@@ -173,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     analyse = add("analyse", _analyse, "exports", "target")
-    analyse.add_argument("--single-line", action="store_true", help="no field spans lines, so large files can be split")
+    analyse.add_argument("--single-line", action="store_true", help="no field spans lines, which saves a pass")
     add("convert", _convert, "workbooks", "csv")
     add("load-workbooks", _load_workbooks, "workbooks", "csv", "store")
     add("check-exports", _check_exports, "exports")

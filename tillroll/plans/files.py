@@ -28,7 +28,8 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with each export, and whether it only repeats another."""
-    return csv_files.mark_copies(with_packed_names(csv_files.validate_exports(spark, export_folder(spark, data_dir))))
+    checked = csv_files.validate_exports(spark, export_folder(spark, data_dir))
+    return csv_files.mark_copies(with_packed_names(checked.drop("uri")))
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,3 +25,12 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of the session with other ``settings``, so that the caller's stay as they are."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for key, value in [*(item for item in inherited if session.conf.isModifiable(item[0])), *settings.items()]:
+        session.conf.set(key, value)
+    return session

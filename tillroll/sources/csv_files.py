@@ -4,29 +4,23 @@ Records hold the eight raw columns as text; lines are typed. Empty and missing f
 and fields after the eighth are ignored.
 """
 
+import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.functions.once import fields_once
 from tillroll.functions.parsing import INTEGER, NUMERAL
 from tillroll.operators.cleaning import conform, typed_values
 from tillroll.operators.joins import join_on
 from tillroll.schema import HEADER, RAW_COLUMNS, RAW_NAMES, RAW_TYPES, ddl
-from tillroll.sources import filesystem
-from tillroll.sources.csv_ranges import OutsizedFiles, find_outsized
-from tillroll.sources.files import read_files, skipping, source_file_name
+from tillroll.sources.csv_records import content_digests, read_records
+from tillroll.sources.files import file_name, list_files
 from tillroll.workspace import materialize
 
 # A quote is escaped by another. Without the second option, NUL characters next to one are lost.
-_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-# Left to itself, Spark picks one line ending per file and rewrites it inside quotes too. Records
-# are split at LF instead. A line of just CR is skipped as a comment, and the CR that is left at
-# the end of a record is removed afterwards, even if it stood inside the last field's quotes.
-_READ_OPTIONS = {**_QUOTING, "lineSep": "\n", "comment": "\r", "mode": "PERMISSIVE"}
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 _WRITE_OPTIONS = {
     "header": True,
@@ -38,8 +32,6 @@ _WRITE_OPTIONS = {
     "maxRecordsPerFile": 1_000_000,
 }
 
-_HEADER_RECORD = r"\A\uFEFF?(\r?\n)*+" + ",".join(f'({name}|"{name}")' for name in HEADER) + r"(\r?\n|\z)"
-
 _NARROWEST_FIRST = ("int", "bigint", "double", "string")
 
 # The counts of untypable fields, each with its raw and its typed column.
@@ -54,21 +46,16 @@ _CHECKED_FIELDS = {
 def read_sales_csv(spark: SparkSession, path: str, multiline: bool = True, typed: bool = True) -> DataFrame:
     """Read exports as typed lines, or as text records if not ``typed``, each with its ``file_name``.
 
-    A file that is too large for one task costs an extra pass to find where its records start.
+    Files larger than one block cost an extra pass to find where their records start.
     Pass ``multiline=False`` to save that pass if no field has a line break.
     """
-    if multiline:
-        fields, _ = _read_fields(spark, path, HEADER)
-        records = fields.withColumnsRenamed(RAW_NAMES)
-    else:
-        records = load_records(spark.read, path, multiline=False)
+    records = text_records(read_records(spark, path, multiline))
     return conform(records) if typed else records
 
 
-def load_records(reader: DataFrameReader | DataStreamReader, path: str, multiline: bool = True) -> DataFrame:
-    """Load text records under the declared schema with Spark's own batch or stream reader."""
-    fields = _load_fields(reader, path, HEADER, multiLine=multiline)
-    return fields.select(source_file_name(), *_without_final_cr(HEADER)).withColumnsRenamed(RAW_NAMES)
+def text_records(records: DataFrame) -> DataFrame:
+    """Split the records after each header into the eight raw columns, beside their ``file_name``."""
+    return records.where("NOT is_header").select(file_name("uri"), fields_once(_fields(RAW_COLUMNS)))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -77,40 +64,38 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     A column gets the first of int, bigint, double and string that fits every value. Dates and
     columns without values are strings. This costs one more pass over the files.
     """
-    if not filesystem.bytes_to_scan(spark.read.text(path)):
+    records = read_records(spark, path)
+    if not (header := records.where("is_header").first()):
         return spark.range(0).select()
-    untyped = spark.read.options(**_READ_OPTIONS, multiLine=True).csv(path)
-    positions = untyped.columns
-    names = _distinct_names(untyped.select(*_without_final_cr(positions)).first())
-    fields, _ = _read_fields(spark, path, names)
-    records = fields.toDF("file_name", *positions)
-    widths = records.agg(*(F.max(_type_width(F.col(position))) for position in positions)).first()
+    names = _distinct_names(next(csv.reader([header.record])))
+    positions = [f"field_{position}" for position in range(len(names))]
+    fields = records.where("NOT is_header").select(fields_once(_fields(positions)))
+    widths = fields.agg(*(F.max(_type_width(F.col(position))) for position in positions)).first()
     kinds = ["string" if width is None else _NARROWEST_FIRST[width] for width in widths]
-    return records.select(*(F.col(position).try_cast(kind) for position, kind in zip(positions, kinds))).toDF(*names)
+    return fields.select(*(F.col(position).try_cast(kind) for position, kind in zip(positions, kinds))).toDF(*names)
 
 
 def validate_exports(spark: SparkSession, path: str) -> DataFrame:
     """Check each export before loading: its header, ragged records and untypable fields.
 
-    Files with the same ``digest`` have the same content; see :func:`mark_copies`.
+    Files are told apart by their ``uri``. Those with the same ``digest`` have the same content;
+    see :func:`mark_copies`.
     """
-    fields, outsized = _read_fields(spark, path, HEADER, flag_ragged=True)
-    records = fields.withColumnsRenamed(RAW_NAMES)
-    typed = typed_values(records)
-    counts = records.groupBy("file_name").agg(
-        F.count("*").alias("n_records"),
-        F.count("ragged").alias("n_ragged"),
+    parsed = _fields([*RAW_COLUMNS, "ragged"], columnNameOfCorruptRecord="ragged")
+    records = read_records(spark, path).select("uri", "is_header", fields_once(parsed))
+    typed, is_data, is_ragged = typed_values(records), ~F.col("is_header"), F.isnotnull("ragged")
+    counts = records.groupBy("uri").agg(
+        F.bool_or(~is_data & ~is_ragged & (F.array(*RAW_COLUMNS) == F.lit(list(HEADER)))).alias("header_ok"),
+        F.count_if(is_data).alias("n_records"),
+        F.count_if(is_data & is_ragged).alias("n_ragged"),
         *(
-            F.count_if(F.isnotnull(text) & F.isnull(typed[value])).alias(name)
+            F.count_if(is_data & F.isnotnull(text) & F.isnull(typed[value])).alias(name)
             for name, (text, value) in _CHECKED_FIELDS.items()
         ),
     )
-    whole = read_files(spark, path, skip=outsized.uris if outsized else ())
-    files = whole.selectExpr("file_name", "content AS opening", "sha2(content, 256) AS digest")
-    if outsized:
-        files = files.unionByName(outsized.fingerprints())
-    header_ok = F.col("opening").cast("string").rlike(_HEADER_RECORD).alias("header_ok")
-    return files.select("file_name", header_ok, "digest").join(counts, "file_name", "left").fillna(0)
+    files = list_files(spark.read.text(path)).select(file_name("uri"), "uri")
+    checked = files.join(counts, "uri", "left").join(content_digests(spark, path), "uri", "left")
+    return checked.fillna(0).fillna(False)
 
 
 def mark_copies(files: DataFrame) -> DataFrame:
@@ -126,54 +111,26 @@ def write_raw_csv(raw: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_raw_csv(spark: SparkSession, path: str, as_text: bool = False) -> DataFrame:
-    """Read an archive back as raw rows, or as text records. Empty text comes back as null."""
-    records = _load_fields(spark.read, path, HEADER, multiLine=True).withColumnsRenamed(RAW_NAMES)
+    """Read an archive back as raw rows, or as text records. Empty text comes back as null.
+
+    Its files have a bounded size and only LF after a record, so Spark's own reader serves.
+    """
+    reader = spark.read.schema(_all_text(HEADER)).options(**_DIALECT, header=True, multiLine=True)
+    records = reader.csv(path).withColumnsRenamed(RAW_NAMES)
     if as_text:
         return records
     return records.select(*(F.col(name).try_cast(kind).alias(name) for name, kind in RAW_TYPES.items()))
 
 
-def _read_fields(
-    spark: SparkSession, path: str, names: Sequence[str], flag_ragged: bool = False
-) -> tuple[DataFrame, OutsizedFiles | None]:
-    """Read ordinary files whole and outsized ones range by range, and tell which the latter were.
-
-    With ``flag_ragged``, a column ``ragged`` is set on records with too few or too many fields.
-    """
-    flags = ["ragged"] if flag_ragged else []
-    options = {"columnNameOfCorruptRecord": "ragged", "columnPruning": "false"} if flag_ragged else {}
-    scan = _load_fields(spark.read, path, [*names, *flags], multiLine=True, **options)
-    columns = [source_file_name(), *_without_final_cr(names), *flags]
-    if not (outsized := find_outsized(spark, path, filesystem.bytes_to_scan(scan))):
-        return scan.select(*columns), None
-    parsed = F.from_csv("record", _all_text([*names, *flags]), _QUOTING | options)
-    cut = outsized.records().select("file_name", fields_once(parsed))
-    return skipping(scan, outsized.uris).select(*columns).union(cut), outsized
-
-
-def _load_fields(reader: DataFrameReader | DataStreamReader, path: str, names: Sequence[str], **options) -> DataFrame:
-    return reader.schema(_all_text(names)).options(**_READ_OPTIONS, header=True, **options).csv(path)
+def _fields(names: Sequence[str], **options: str) -> Column:
+    return F.from_csv("record", _all_text(names), _DIALECT | options)
 
 
 def _all_text(names: Sequence[str]) -> str:
-    return ddl(dict.fromkeys(map(_quoted, names), "string"))
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _without_final_cr(names: Sequence[str]) -> list[Column]:
-    """The fields, with the CR taken off whichever is the last one present."""
-    quoted, fields = list(map(_quoted, names)), []
-    for position, name in enumerate(quoted):
-        is_last = " AND ".join(f"{later} IS NULL" for later in quoted[position + 1 :]) or "true"
-        stripped = f"nullif(left({name}, length({name}) - 1), '')"
-        fields.append(F.expr(f"IF(endswith({name}, chr(13)) AND {is_last}, {stripped}, {name}) AS {name}"))
-    return fields
+    return ddl(dict.fromkeys(names, "string"))
 
 
-def _distinct_names(header: Sequence[str | None]) -> list[str]:
+def _distinct_names(header: Sequence[str]) -> list[str]:
     """The header's own spellings. An empty or repeated one gets its position, as with Spark's reader."""
     names = []
     for position, name in enumerate(header):

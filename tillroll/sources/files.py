@@ -1,6 +1,5 @@
 """Whole files, as a folder or as a table with the columns ``file_name`` and ``content``."""
 
-from collections.abc import Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -11,24 +10,31 @@ from pyspark.sql import functions as F
 from tillroll.sources.filesystem import full_uri, open_in_task
 
 
-def source_file_name() -> Column:
-    """The name of the file that a row was read from."""
-    return _unescape(F.col("_metadata.file_name")).alias("file_name")
+def file_name(uri: str) -> Column:
+    """The name of the file that a column of URIs points to."""
+    return _unescape(F.substring_index(uri, "/", -1)).alias("file_name")
 
 
-def read_files(spark: SparkSession, path: str, pattern: str = "*", skip: Sequence[str] = ()) -> DataFrame:
-    """One row per file under ``path`` whose name matches the glob ``pattern``, but for the URIs in ``skip``."""
-    found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    # Spark lists empty files but reads no row from them, and a delivery check has to name them.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-    names = listing.select(_unescape(F.substring_index("uri", "/", -1)).alias("file_name"))
-    empty = names.join(found.select(source_file_name()), "file_name", "left_anti").withColumn("content", F.lit(b""))
-    return skipping(found, skip).select(source_file_name(), "content").unionByName(empty)
+def list_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file behind a freshly loaded DataFrame.
 
-
-def skipping(scan: DataFrame, uris: Sequence[str]) -> DataFrame:
-    """Keep one of Spark's file readers from opening some files."""
-    return scan.where(~F.col("_metadata.file_path").isin(*uris)) if uris else scan
+    Spark lists empty files but reads no row from them, and a delivery check has to name them.
+    This makes a table of the listing that Spark holds already, without passing it through Python.
+    """
+    spark = scan.sparkSession
+    scala, text = spark._jvm.scala, spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = DataFrame(spark._jsparkSession.createDataset(listing, text).toDF(), spark)
+    # Spark's readers spell a URI that has no host with a single slash.
+    return uris.select(F.regexp_replace("value", r"\A([^:/]+):///", "$1:/").alias("uri"))
+
+
+def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """One row per file under ``path`` whose name matches the glob ``pattern``, empty ones included."""
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+    found = scan.select(F.col("_metadata.file_path").alias("uri"), "content")
+    empty = list_files(scan).join(found, "uri", "left_anti").withColumn("content", F.lit(b""))
+    return found.union(empty).select(file_name("uri"), "content")
 
 
 def unpack_files(files: DataFrame, folder: str, suffix: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.operators.cleaning import conform
 from tillroll.schema import FEED_TYPES, MESSAGE_TYPES, ddl
-from tillroll.sources import csv_files
+from tillroll.sources import csv_files, csv_records
 
 # By default Spark silently skips a file that arrives with a date a week behind the newest one.
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -14,7 +14,7 @@ _ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 def read_sales_stream(spark: SparkSession, path: str, **options) -> DataFrame:
     """Typed lines from the CSV exports that arrive in a folder."""
-    return conform(csv_files.load_records(_reader(spark, options), path))
+    return conform(csv_files.text_records(csv_records.stream_records(spark, path, _ANY_FILE_AGE | options)))
 
 
 def read_feed_stream(spark: SparkSession, path: str, **options) -> DataFrame:
