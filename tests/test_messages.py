@@ -19,6 +19,8 @@ ODD_MESSAGES = [
     *[b'{"Quantity":6', b'{"Quantity":', b'{"Country":"cut', b'{"a":[1', b'{"Quantity":6,}', b'{"Quantity":06}'],
     *[b"{} trailing", b"{}{}", b"{},{}", b"{}]", b"{}}", b"{},", b"{'Quantity':6}", b"{Quantity:6}", b"{1:2}"],
     *[b'{"UnitPrice":NaN,"Quantity":1}', b'{"Country":"\\x","Quantity":1}', b'{"Country":"a\nb"}', b'{"a":tru}'],
+    *[b'{"InvoiceNo":"1"}],"closed":true} junk', b'{},{"seal":""}]} junk', b'{}],"bodies":[{},{}', b'{}],"other":[1'],
+    b'{"InvoiceNo":"1","seal":{"own":"field"}}',
 ]
 
 

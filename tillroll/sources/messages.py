@@ -7,10 +7,11 @@ from tillroll.functions.once import fields_once
 from tillroll.operators.cleaning import conform
 from tillroll.schema import HEADER, RAW_NAMES, ddl
 
-# Spark stops reading at the end of the first JSON value. Inside this envelope, whatever follows
-# that value either breaks the parse or shows up as a second element.
-_ENVELOPE_START, _ENVELOPE_END = '{"bodies":[', '],"closed":true}'
-_ENVELOPE_SCHEMA = f"bodies array<struct<{ddl(dict.fromkeys(HEADER, 'string'))}>>, closed boolean, broken string"
+# Spark stops reading at the end of the first JSON value. So a message is put into an array between
+# two seals that hold its own hash, which it cannot contain. Anything but a single value then breaks
+# the parse, adds an element or parts the seals.
+_ENVELOPE = '{"bodies":[{"seal":"%1$s"},%2$s,{"seal":"%1$s"}]}'
+_ENVELOPE_SCHEMA = f"bodies array<struct<{ddl(dict.fromkeys([*HEADER, 'seal'], 'string'))}>>, broken string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 # A field name and its number. Spark would pass the number through a double and lose its spelling.
@@ -24,12 +25,14 @@ def decode_sales_messages(messages: DataFrame, value_column: str = "msg_value")
     their text, so ``6`` and ``"6"`` agree. Works on a table and on a stream alike.
     """
     others = [name for name in messages.columns if name != value_column]
-    parsed = messages.select(*others, fields_once(_parse(F.col(value_column))))
-    is_whole = F.expr("closed AND broken IS NULL AND size(bodies) = 1")
-    bodies = parsed.withColumn("body", F.when(is_whole, F.get("bodies", 0)))
-    return conform(bodies.selectExpr(*others, "body IS NULL AS malformed", "body.*"), RAW_NAMES)
+    seal = F.sha2(value_column, 256)
+    parsed = messages.select(*others, seal.alias("seal"), fields_once(_parse(F.col(value_column), seal)))
+    is_sealed = F.expr("size(bodies) = 3 AND get(bodies, 0).seal = seal AND get(bodies, 2).seal = seal")
+    bodies = parsed.withColumn("body", F.when(F.isnull("broken") & is_sealed, F.get("bodies", 1)))
+    fields = [f"body.{name}" for name in HEADER]
+    return conform(bodies.selectExpr(*others, "body IS NULL AS malformed", *fields), RAW_NAMES)
 
 
-def _parse(value: Column) -> Column:
+def _parse(value: Column, seal: Column) -> Column:
     text = F.regexp_replace(F.try_validate_utf8(value.cast("string")), _NUMBER_FIELD, '$1"$2"')
-    return F.from_json(F.concat(F.lit(_ENVELOPE_START), text, F.lit(_ENVELOPE_END)), _ENVELOPE_SCHEMA, _STRICT_JSON)
+    return F.from_json(F.format_string(_ENVELOPE, seal, text), _ENVELOPE_SCHEMA, _STRICT_JSON)
