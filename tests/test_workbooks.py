@@ -1,5 +1,6 @@
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
@@ -72,6 +73,13 @@ def test_cells_become_the_text_of_an_export(spark, folder):
     assert_same_rows(rows(workbooks.read_sales_workbooks(spark, folder, typed=False)), RECORDS)
 
 
+@pytest.mark.parametrize(("sheet_end", "sizes"), [("</sheetData></worksheet>", [4096, 4096, 1808]), ("<row", [1])])
+def test_a_large_sheet_comes_in_bounded_batches_unless_it_breaks_off(sheet_end, sizes):
+    content = workbook({number: cells(number) for number in range(1, 10_001)}, sheet_end=sheet_end)
+    decoded = workbooks._decode(0, [pa.record_batch({"file_name": ["large.xlsx"], "content": [content]})])
+    assert [len(batch) for batch in decoded] == sizes
+
+
 def test_another_tab_can_be_chosen(spark, folder):
     drafts = workbooks.read_sales_workbooks(spark, f"{folder}/ledger.xlsx", sheet=1)
     assert rows(drafts.select("row_no", "invoice_no")) == [(2, "DRAFT")]

@@ -11,6 +11,7 @@ import sys
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 log = logging.getLogger(__name__)
 
 HEADER_ROW = 1
+ROWS_PER_BATCH = 4096
 
 _SHEET_ROW = pa.schema(
     [("file_name", pa.string()), ("sheet_name", pa.string()), ("row_no", pa.int32()), ("n_cells", pa.int32())]
@@ -89,20 +91,22 @@ def workbook_shapes(rows: DataFrame) -> DataFrame:
 
 
 def _decode(sheet: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A sheet may break off half-way, so its rows wait in compact Arrow batches until it has ended."""
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
             try:
                 rows = _workbook_rows(name, xlsx.open_sheet(content.as_py(), sheet))
+                decoded = [pa.RecordBatch.from_pylist(some, _SHEET_ROW) for some in batched(rows, ROWS_PER_BATCH)]
             except xlsx.UNREADABLE as error:
                 log.warning("Skipping unreadable workbook %s: %r", name, error)
-                rows = [{"file_name": name, "row_no": HEADER_ROW}]
-            yield pa.RecordBatch.from_pylist(rows, _SHEET_ROW)
+                decoded = [pa.RecordBatch.from_pylist([{"file_name": name, "row_no": HEADER_ROW}], _SHEET_ROW)]
+            yield from decoded
 
 
-def _workbook_rows(file_name: str, sheet: xlsx.Sheet) -> list[dict]:
-    """Read a sheet to its end before giving out any row, since it may break off half-way."""
+def _workbook_rows(file_name: str, sheet: xlsx.Sheet) -> Iterator[dict]:
+    """The rows that have a value, and last the header row, even if the sheet lacks it."""
     origin = {"file_name": file_name, "sheet_name": sheet.name}
-    header, rows = {**origin, "row_no": HEADER_ROW, "n_cells": 0}, []
+    header = {**origin, "row_no": HEADER_ROW, "n_cells": 0}
     for number, cells in sheet.rows:
         texts = {
             name: _cell_text(name, cells[column], sheet.dates_from_1904)
@@ -112,8 +116,8 @@ def _workbook_rows(file_name: str, sheet: xlsx.Sheet) -> list[dict]:
         if number == HEADER_ROW:
             header.update(texts, n_cells=len(cells))
         elif texts:
-            rows.append({**origin, "row_no": number, "n_cells": len(cells), **texts})
-    return [header, *rows]
+            yield {**origin, "row_no": number, "n_cells": len(cells), **texts}
+    yield header
 
 
 def _cell_text(column: str, value: str | float, dates_from_1904: bool) -> str:
