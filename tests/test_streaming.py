@@ -7,6 +7,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import brute_force, builders
 from tests.builders import line
@@ -14,6 +15,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows, run_sql
 from tillroll.plans import streams
 from tillroll.plans.inputs import as_doubles
 from tillroll.schema import HEADER, RAW_COLUMNS
+from tillroll.sources import store
 from tillroll.sources.tables import read_table
 from tillroll.streaming import ingest, replay, reports, sources, tables
 
@@ -88,8 +90,8 @@ def test_uneven_batches_and_a_repeated_batch_change_nothing(spark, configure, od
 
 
 def test_a_table_that_was_left_half_updated_is_repaired(spark, inbox, tmp_path, monkeypatch):
-    job = reports.order_totals(sources.read_feed_stream(spark, str(inbox)), str(tmp_path / "job"))
-    deliver(inbox, "invoice_feed", [feed_line(NOON, NOON), feed_line(NOON, NOON, invoice_no="2")])
+    job = reports.hourly_sales(sources.read_feed_stream(spark, str(inbox)), str(tmp_path / "job"))
+    deliver(inbox, "invoice_feed", [feed_line(NOON, NOON), feed_line(NOON, NOON, country="Drovenia")])
     job.catch_up()
     overwrite = tables._overwrite
 
@@ -99,12 +101,89 @@ def test_a_table_that_was_left_half_updated_is_repaired(spark, inbox, tmp_path,
             raise OSError("simulated outage")
         overwrite(df, path, *arguments)
 
-    deliver(inbox, "invoice_feed", [feed_line(NOON, NOON - SECOND, quantity=4)])
+    deliver(inbox, "invoice_feed", [feed_line(NOON, NOON + SECOND, quantity=4)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated outage"):
         patch.setattr(tables, "_overwrite", lose_rows_and_fail)
         job.catch_up()
     job.catch_up()
-    assert_same_rows(rows(job.read(spark)), [("1", NOON - SECOND, 2, 5, 5), ("2", NOON, 1, 1, 1)])
+    assert_same_rows(rows(job.read(spark)), [(NOON, "Norvalia", 2, 5, 5), (NOON, "Drovenia", 1, 1, 1)])
+
+
+@pytest.mark.parametrize("make_job", [reports.order_totals, reports.monthly_kpis, reports.lateness_report])
+def test_a_table_stays_readable_when_a_batch_fails(spark, inbox, tmp_path, monkeypatch, make_job):
+    job = make_job(sources.read_feed_stream(spark, str(inbox)), str(tmp_path / "job"))
+    deliver(inbox, "invoice_feed", [feed_line(NOON, NOON)])
+    job.catch_up()
+    (before,), overwrite = rows(job.read(spark)), tables._overwrite
+
+    def fail_while_writing(df, *arguments):
+        overwrite(df.where("assert_true(rand() > 2 + rand(), 'simulated outage') IS NULL"), *arguments)
+
+    deliver(inbox, "invoice_feed", [feed_line(NOON, NOON, quantity=4)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated outage"):
+        patch.setattr(tables, "_overwrite", fail_while_writing)
+        job.catch_up()
+    assert rows(job.read(spark)) == [before]
+    job.catch_up()
+    (after,) = rows(job.read(spark))
+    assert after != before
+
+
+def test_what_a_batch_reads_and_writes_does_not_follow_the_history(spark, tmp_path):
+    journal = tables.Journal(str(tmp_path), "day bigint, n bigint", tables.totalling(["day"], n=F.sum), F.col("day"))
+    rows_written, files_read = [], []
+    for batch_id in range(10):
+        before = set(tmp_path.rglob("*.parquet"))
+        files_read.append(len(journal.rows_before(spark, batch_id, parts=[0, batch_id]).inputFiles()))
+        for _ in range(1 + (batch_id == 3)):
+            journal.apply(spark.range(2, numPartitions=1).selectExpr(f"id * {batch_id} AS day", "1 AS n"), batch_id)
+        rows_written.append(sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before))
+    assert rows_written == [1, 2, 2, 4, 2, 2, 2, 5, 2, 2]
+    assert files_read == [0, 1, 2, 3, 1, 2, 3, 4, 2, 3]
+    assert sorted(rows(journal.read(spark))) == [(0, 11), *((day, 1) for day in range(1, 10))]
+
+
+def test_a_streamed_store_can_be_merged_into_compacted_and_resumed(spark, inbox, tmp_path):
+    job = ingest.message_ingest(sources.read_message_stream(spark, str(inbox)), str(tmp_path / "job"))
+    path, messages = str(tmp_path / "job" / "table"), [message(NOON, NOON, invoice_no=str(n)) for n in range(4)]
+    for number in range(2):
+        deliver(inbox, "invoice_messages", [messages[number]])
+        job.catch_up()
+    for _ in range(2):
+        store.merge(builders.clean(spark, [line(invoice_date=str(NOON), invoice_no="2")]), path)
+    assert store.compact(spark, path) == 1
+    forget_last_commit(tmp_path / "job")
+    deliver(inbox, "invoice_messages", messages)
+    job.catch_up()
+    assert sorted(rows(spark.read.parquet(path).select("invoice_no"))) == [("0",), ("1",), ("2",), ("3",)]
+
+
+def test_deliveries_are_counted_over_more_batches_than_spark_remembers(spark, configure, inbox, tmp_path, caplog):
+    configure({"spark.sql.streaming.numRecentProgressUpdates": "2"})
+    folder = tmp_path / "job"
+    job = ingest.message_ingest(sources.read_message_stream(spark, str(inbox), maxFilesPerTrigger=1), str(folder))
+    for _ in range(4):
+        deliver(inbox, "invoice_messages", [{"received_at": NOON}])
+    assert job.catch_up() == {"malformed": 4}
+    assert caplog.text.count("left out: {'malformed': 1}") == 4
+
+    forget_last_commit(folder)
+    deliver(inbox, "invoice_messages", [message(NOON, NOON - DAY)])
+    query = job.start()
+    query.processAllAvailable()
+    query.stop()
+    counts = ingest.read_set_aside(spark, str(folder)).groupBy("reason").count()
+    assert dict(rows(counts)) == {"malformed": 4, "untimely": 1}
+
+
+def test_sales_leave_the_state_while_no_return_arrives(spark, inbox, tmp_path):
+    job = ingest.quick_cancellations(sources.read_feed_stream(spark, str(inbox)), str(tmp_path / "job"))
+    sales = [feed_line(NOON + week * 7 * DAY, NOON + week * 7 * DAY) for week in range(40)]
+    deliver(inbox, "invoice_feed", [*sales, feed_line(NOON, NOON, quantity=-1)])
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [0, 1, 1]
+    assert rows(job.read(spark).select("sale_ts", "return_ts")) == [(NOON, NOON)]
 
 
 def test_lateness_is_judged_per_delivery_and_reported(spark, inbox, tmp_path):
@@ -175,6 +254,15 @@ def test_store_built_from_the_generated_messages(spark, small_data):
     assert_same_rows(rows(streams.stream_clean_sales(spark, small_data)), expected)
 
 
+def test_a_backfilled_store_equals_cleaning_all_messages(spark, medium_data):
+    log = brute_force.table(medium_data, "invoice_messages")
+    timely, months = set(timely_message_lines(medium_data)), defaultdict(Counter)
+    for row in brute_force.cleaned(filter(None, (brute_force.message_line(entry["msg_value"]) for entry in log))):
+        months[row[10], row[9]].update(timely=int(row in timely), other=int(row not in timely), n=row[3], sum=row[8])
+    expected = brute_force.as_floats((*month, *totals.values()) for month, totals in months.items())
+    assert_same_rows(rows(streams.stream_store_backfill(spark, medium_data)), expected)
+
+
 def test_country_revenue_from_the_generated_messages(spark, medium_data):
     amounts = defaultdict(list)
     for row in timely_message_lines(medium_data):

@@ -26,6 +26,14 @@ def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_messages(spark, data_dir, ingest.message_ingest)
 
 
+def stream_store_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months of a streamed store into which the untimely lines are merged at every stop."""
+    log = _message_log(spark, data_dir)
+    read_stream, make_job = sources.read_message_stream, ingest.message_ingest
+    stored = replay(log, "received_at", deliver_rows, read_stream, make_job, maintain=ingest.backfill)
+    return as_doubles(ingest.recovery_report(stored, log))
+
+
 def stream_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per country as kept current from the broker messages."""
     return _replay_messages(spark, data_dir, reports.country_revenue)
@@ -133,5 +141,9 @@ def _replay_feed(spark: SparkSession, data_dir: str, make_job: Callable[[DataFra
 
 
 def _replay_messages(spark: SparkSession, data_dir: str, make_job: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
-    log = read_table(spark, data_dir, "invoice_messages", spread_by=("msg_partition", "msg_offset"))
+    log = _message_log(spark, data_dir)
     return as_doubles(replay(log, "received_at", deliver_rows, sources.read_message_stream, make_job))
+
+
+def _message_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "invoice_messages", spread_by=("msg_partition", "msg_offset"))

@@ -26,6 +26,16 @@ def matches_any(spark: SparkSession, glob: str) -> bool:
     return bool(system.globStatus(pattern))
 
 
+def names_matching(spark: SparkSession, glob: str) -> list[str]:
+    system, pattern = locate(spark, glob)
+    return [status.getPath().getName() for status in system.globStatus(pattern) or ()]
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    system, path = locate(spark, location)
+    system.create(path).close()
+
+
 def bytes_to_scan(files: DataFrame) -> int:
     """The size of the files behind a freshly loaded DataFrame, which Spark has listed already."""
     return int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())

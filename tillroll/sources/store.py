@@ -1,12 +1,13 @@
 """The clean store: clean lines as Snappy Parquet, flat or in folders by year and month."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import month_number
+from tillroll.functions.calendar import month_number, sale_date
 from tillroll.operators.joins import missing_from
 from tillroll.schema import CLEAN_COLUMNS, CLEAN_TYPES, LINE_COLUMNS, MONTH, ddl
 from tillroll.sources import filesystem
@@ -62,39 +63,71 @@ def read_period(spark: SparkSession, path: str, first: YearMonth, last: YearMont
 
 
 def merge(clean: DataFrame, path: str) -> DataFrame:
-    """Add the clean lines that a store by month lacks. Returns all it then holds for their months.
+    """Add the clean lines that a store by month lacks. Returns all it then holds for their months."""
+    return current_lines_of(clean.sparkSession, path, add_missing(clean, path))
 
-    Only those months are read and no file is ever rewritten. Merging the same lines again, also
-    after a failure half-way, adds just what is still missing.
+
+def add_missing(clean: DataFrame, path: str) -> list[int]:
+    """Add the clean lines that a store by month lacks, and return the numbers of their months.
+
+    No file is ever rewritten, so merging the same lines again, also after a failure half-way,
+    adds just what is still missing. Of the store only the lines' own days are read: other months
+    are skipped by their folders, and other days by the time range that Parquet keeps of each page.
     """
     spark = clean.sparkSession
-    if filesystem.matches_any(spark, f"{path}/*.parquet"):
-        raise ValueError(f"{path} is a flat store; merging needs one in folders by year and month.")
-    with cached_with_parts(clean, _month_key()) as months:
-        in_their_months = _month_key().isin(months)
-        new = missing_from(clean, current_lines(spark, path).where(in_their_months), LINE_COLUMNS)
-        write_clean_parquet(new, path, mode="append", partition_by=MONTH)
-    return current_lines(spark, path).where(in_their_months)
+    _require_by_month(spark, path)
+    with cached_with_parts(clean, F.struct(sale_date())) as found:
+        days = [day for (day,) in found]
+        months = sorted({day.year * 12 + day.month if day else 0 for day in days})
+        if days:
+            stored = current_lines_of(spark, path, months).where(_is_on(days))
+            write_clean_parquet(missing_from(clean, stored, LINE_COLUMNS), path, mode="append", partition_by=MONTH)
+    return months
+
+
+def current_lines_of(spark: SparkSession, path: str, months: Sequence[int]) -> DataFrame:
+    """The lines of the months with these numbers, 0 standing for the undated lines."""
+    return current_lines(spark, path).where(_month_key().isin(months))
 
 
 def compact(spark: SparkSession, path: str) -> int:
-    """Rewrite the months that merges have left in many small files, and return their number.
+    """Rewrite the months that merges or a stream have left in many small files, and return their number.
 
     Their lines are first copied to a hidden folder of the store. Should a run stop while months
-    are being replaced, the next one begins by merging that copy back in.
+    are being replaced, the next one begins by merging that copy back in. A stream into the store
+    has to be stopped meanwhile, and can be resumed afterwards.
     """
+    _require_by_month(spark, path)
     copy = f"{path}/_compacting"
     if filesystem.matches_any(spark, f"{copy}/year=*"):
-        merge(current_lines(spark, copy), path)
+        add_missing(current_lines(spark, copy), path)
     if not (months := _fragmented_months(spark, path)):
         return 0
-    write_clean_parquet(current_lines(spark, path).where(_month_key().isin(months)), copy, partition_by=MONTH)
+    write_clean_parquet(current_lines_of(spark, path, months), copy, partition_by=MONTH)
     _write(current_lines(spark, copy), path, "overwrite", MONTH, scope="dynamic")
     # An empty copy marks the run as complete.
     write_clean_parquet(current_lines(spark, path).limit(0), copy, partition_by=MONTH)
     return len(months)
 
 
+def _require_by_month(spark: SparkSession, path: str) -> None:
+    if filesystem.matches_any(spark, f"{path}/*.parquet"):
+        raise ValueError(f"{path} is a flat store; this needs one in folders by year and month.")
+    if filesystem.exists(spark, f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} has the log of Spark's file sink, which would not see changes. Publish a copy.")
+
+
+def _is_on(days: Sequence[date | None]) -> Column:
+    """Whether a line is dated on one of the days, as ranges of time that Parquet can skip data by."""
+    dated = {day.toordinal() for day in days if day}
+    firsts, lasts = (sorted(date.fromordinal(day) for day in dated if day + step not in dated) for step in (-1, 1))
+    conditions = ["invoice_ts IS NULL"] * (None in days) + [
+        f"invoice_ts >= TIMESTAMP_NTZ '{first}' AND invoice_ts <= TIMESTAMP_NTZ '{last} 23:59:59.999999'"
+        for first, last in zip(firsts, lasts)
+    ]
+    return F.expr(" OR ".join(conditions))
+
+
 def _fragmented_months(spark: SparkSession, path: str) -> list[int]:
     if not filesystem.matches_any(spark, f"{path}/year=*"):
         return []
@@ -107,7 +140,7 @@ def _write(clean: DataFrame, path: str, mode: str, partition_by: Sequence[str],
     lines = clean.select(*CLEAN_COLUMNS)
     if partition_by:
         # Gathers a folder's lines into few files, but still splits a very large folder over tasks.
-        lines = lines.hint("rebalance", *map(F.col, partition_by))
+        lines = lines.hint("rebalance", *map(F.col, partition_by)).sortWithinPartitions(*partition_by, "invoice_ts")
     written = Observation()
     writer = lines.observe(written, F.count("*").alias("n_lines")).write.mode(mode).partitionBy(*partition_by)
     writer.options(compression="snappy", partitionOverwriteMode=scope).parquet(path)

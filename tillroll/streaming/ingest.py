@@ -4,34 +4,76 @@ Each takes a stream and a ``folder`` of its own, in which it keeps ``table`` and
 """
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.aggregates import revenue, units
+from tillroll.functions.once import value_once
 from tillroll.operators.cleaning import clean_sales, coded, has_customer, has_positive_price
-from tillroll.schema import CLEAN_COLUMNS, HOLDING, LINE_COLUMNS, MONTH
+from tillroll.operators.joins import join_on
+from tillroll.schema import HOLDING, LINE_COLUMNS, MESSAGE_TYPES, MONTH, ddl
 from tillroll.sources import store
 from tillroll.sources.messages import decode_sales_messages
 from tillroll.sources.tables import read_if_present
-from tillroll.streaming.lines import LATENESS, clean_sales_stream, is_timely, timely_distinct
+from tillroll.streaming.lines import LATENESS, is_timely, timely_lines
 from tillroll.streaming.running import StreamJob
 
 # Sales with the same customer, code, quantity and day are dealt out over this many state keys.
-SALTS = 16
+SALTS = 8
+REASONS = ("malformed", "untimely")
 
 
 def message_ingest(messages: DataFrame, folder: str, lateness: timedelta = LATENESS) -> StreamJob:
-    """Append each timely clean line among the messages to a store by month, once.
+    """Add each timely clean line among the messages to a store by month, once.
 
-    The numbers of ``malformed`` and ``untimely`` deliveries are reported with every batch's progress.
+    Repeats are recognised against the store, so it can be merged into and compacted like any
+    other while the job is stopped. Messages that are ``malformed`` or ``untimely`` are kept
+    unchanged, with that ``reason``; see :func:`read_set_aside`.
     """
-    malformed = F.col("malformed")
-    deliveries = decode_sales_messages(messages).observe(
-        "deliveries",
-        F.count_if(malformed).alias("malformed"),
-        F.count_if(~malformed & ~is_timely(lateness)).alias("untimely"),
+    path, counts = f"{folder}/table", {}
+    reason = F.when(F.col("malformed"), "malformed").when(~is_timely(lateness), "untimely")
+    judged = decode_sales_messages(messages.withColumn("copy", F.col("msg_value")), "copy").withColumn("reason", reason)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        batch.persist()
+        try:
+            aside = batch.where("reason IS NOT NULL").select(*MESSAGE_TYPES, "reason")
+            counted = aside.observe(seen, *(F.count_if(F.col("reason") == name).alias(name) for name in REASONS))
+            counted.write.parquet(f"{folder}/set_aside/batch={batch_id}", mode="overwrite")
+            store.add_missing(clean_sales(batch.where("reason IS NULL")), path)
+        finally:
+            batch.unpersist()
+        counts[batch_id] = seen.get
+
+    writer, read = judged.writeStream.foreachBatch(ingest), partial(store.current_lines, path=path)
+    return StreamJob(messages.sparkSession, writer, f"{folder}/checkpoint", read, counts)
+
+
+def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message that :func:`message_ingest` has ever left out, once, with its ``reason`` and ``batch``."""
+    return read_if_present(spark, f"{folder}/set_aside", f"{ddl(MESSAGE_TYPES)}, reason string, batch bigint")
+
+
+def backfill(spark: SparkSession, folder: str) -> None:
+    """Merge the clean lines that :func:`message_ingest` set aside into its store, and compact that.
+
+    Run it while the stream is stopped. Repeating it changes no row.
+    """
+    untimely = read_set_aside(spark, folder).where("reason = 'untimely'").select("msg_value")
+    store.add_missing(clean_sales(decode_sales_messages(untimely)), f"{folder}/table")
+    store.compact(spark, f"{folder}/table")
+
+
+def recovery_report(stored: DataFrame, messages: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+    """Per month of a store: its lines with a timely delivery among the messages, the others, units and revenue."""
+    timely = clean_sales(decode_sales_messages(messages).where(is_timely(lateness)))
+    marked = join_on(stored, timely.select(*LINE_COLUMNS, F.lit(True).alias("timely")), LINE_COLUMNS, "left")
+    return marked.groupBy(*MONTH).agg(
+        F.count("timely").alias("n_timely"), F.count_if(F.isnull("timely")).alias("n_recovered"), units(), revenue()
     )
-    return _appending(clean_sales_stream(deliveries, lateness).select(*CLEAN_COLUMNS), folder, MONTH)
 
 
 def csv_ingest(lines: DataFrame, folder: str) -> StreamJob:
@@ -42,10 +84,10 @@ def csv_ingest(lines: DataFrame, folder: str) -> StreamJob:
     path = f"{folder}/table"
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        store.merge(clean_sales(batch), path)
+        store.add_missing(clean_sales(batch), path)
 
     writer = lines.writeStream.foreachBatch(merge)
-    return StreamJob(writer, f"{folder}/checkpoint", lambda spark: store.current_lines(spark, path))
+    return StreamJob(lines.sparkSession, writer, f"{folder}/checkpoint", partial(store.current_lines, path=path))
 
 
 def quick_cancellations(
@@ -58,17 +100,22 @@ def quick_cancellations(
     far fewer, so it is they that are offered to every salt of their slot and the one before.
     """
     seconds = int(within.total_seconds())
-    lines = coded(feed).where(has_customer() & has_positive_price())
-    slot, units = F.floor(F.unix_seconds("event_ts") / seconds), F.abs(F.col("quantity").cast("bigint"))
+    # Both sides share one watermark, so that sales leave the state even while no return arrives.
+    # That holds only as long as Spark cannot move the split by sign ahead of it.
+    lines = timely_lines(coded(feed).where(has_customer() & has_positive_price()), lateness)
+    lines = lines.withColumn("sign", value_once(F.sign("quantity")))
+    slot, size = F.floor(F.unix_seconds("event_ts") / seconds), F.abs(F.col("quantity").cast("bigint"))
     keys = [*HOLDING, "units", "slot", "salt"]
     sales = (
-        timely_distinct(lines.where("quantity > 0"), lateness)
-        .withColumns({"units": units, "slot": slot, "salt": F.pmod(F.hash(*LINE_COLUMNS), F.lit(SALTS))})
+        lines.where("sign > 0")
+        .dropDuplicates()
+        .withColumns({"units": size, "slot": slot, "salt": F.pmod(F.hash(*LINE_COLUMNS), F.lit(SALTS))})
         .selectExpr(*keys, "quantity", "invoice_no AS sale_invoice_no", "invoice_ts AS sale_ts", "event_ts AS sold")
     )
     returns = (
-        timely_distinct(lines.where("quantity < 0"), lateness)
-        .withColumn("units", units)
+        lines.where("sign < 0")
+        .dropDuplicates()
+        .withColumn("units", size)
         .withColumn("slot", F.explode(F.array(slot - 1, slot)))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         .selectExpr(*keys, "invoice_no AS return_invoice_no", "invoice_ts AS return_ts", "event_ts AS returned")
@@ -81,12 +128,12 @@ def quick_cancellations(
     return _appending(pairs, folder)
 
 
-def _appending(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> StreamJob:
+def _appending(rows: DataFrame, folder: str) -> StreamJob:
     """Write through Spark's file sink, whose log hides the files of a batch that did not finish."""
     path = f"{folder}/table"
-    writer = rows.writeStream.format("parquet").options(path=path, compression="snappy").partitionBy(*partition_by)
+    writer = rows.writeStream.format("parquet").options(path=path, compression="snappy")
 
     def read(spark: SparkSession) -> DataFrame:
         return read_if_present(spark, path, rows.schema).select(*rows.columns)
 
-    return StreamJob(writer, f"{folder}/checkpoint", read)
+    return StreamJob(rows.sparkSession, writer, f"{folder}/checkpoint", read)

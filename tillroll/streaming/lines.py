@@ -28,8 +28,8 @@ def is_timely(lateness: timedelta = LATENESS) -> Column:
     return F.coalesce(F.abs(delay_seconds()) < int(lateness.total_seconds()), F.lit(False))
 
 
-def timely_distinct(lines: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """Each line that has a timely delivery, once, with its time as the watermarked ``event_ts``.
+def timely_lines(lines: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+    """The line of each timely delivery, with its time as the watermarked ``event_ts``.
 
     The newest line can be one lateness ahead of the clock while a timely one is as far behind it.
     A watermark of twice the lateness therefore never drops a timely line.
@@ -38,10 +38,9 @@ def timely_distinct(lines: DataFrame, lateness: timedelta = LATENESS) -> DataFra
         lines.where(is_timely(lateness))
         .select(*LINE_COLUMNS, as_instant(F.col("invoice_ts")).alias("event_ts"))
         .withWatermark("event_ts", f"{2 * int(lateness.total_seconds())} seconds")
-        .dropDuplicates()
     )
 
 
 def clean_sales_stream(lines: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """The clean lines among the timely deliveries, with ``event_ts`` for further stateful steps."""
-    return with_calendar(with_line_total(timely_distinct(valid_sales(lines), lateness)))
+    return with_calendar(with_line_total(timely_lines(valid_sales(lines), lateness).dropDuplicates()))

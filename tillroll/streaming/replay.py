@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import session_with
+from tillroll.sources import filesystem
 from tillroll.streaming.running import StreamJob
-from tillroll.workspace import SHUFFLE_PARTITIONS, scratch_folder
+from tillroll.workspace import SHUFFLE_PARTITIONS, scratch_folder, shuffle_partitions
 
 # A state partition is worth its files from this many rows on, and takes up to this many per batch.
 MIN_PARTITION_ROWS = 25_000
@@ -22,22 +23,26 @@ def replay(
     read_stream: Callable[[SparkSession, str], DataFrame],
     make_job: Callable[[DataFrame, str], StreamJob],
     min_periods: int = 2,
+    maintain: Callable[[SparkSession, str], None] | None = None,
 ) -> DataFrame:
     """Feed ``table`` to a job in the order of its ``clock`` column, and return the job's final table.
 
     The table is cut into periods of similar size, as many as it takes to keep the job's state
     small. ``deliver`` puts the rows of each into an inbox in full before the job resumes from its
-    checkpoint, so the order holds on any file system.
+    checkpoint, so the order holds on any file system. ``maintain`` is given the job's folder at
+    each stop.
     """
     spark, n_rows = table.sparkSession, table.count()
-    n_partitions = min(n_rows // MIN_PARTITION_ROWS + 1, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    n_partitions = min(n_rows // MIN_PARTITION_ROWS + 1, shuffle_partitions(spark))
     n_periods = max(min_periods, math.ceil(n_rows / n_partitions / MAX_PARTITION_ROWS))
 
-    inbox = scratch_folder(spark, "inbox")
-    job = make_job(read_stream(_stream_session(spark, n_partitions), inbox), scratch_folder(spark, "stream"))
+    inbox, folder = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
+    job = make_job(read_stream(_stream_session(spark, n_partitions), inbox), folder)
     for period in _periods(table, clock, n_periods):
         deliver(period, inbox)
         job.catch_up()
+        if maintain:
+            maintain(spark, folder)
     return job.read(spark)
 
 
@@ -47,21 +52,21 @@ def deliver_rows(rows: DataFrame, inbox: str) -> None:
 
 
 def _periods(table: DataFrame, clock: str, n_periods: int) -> Iterator[DataFrame]:
-    shares = [step / n_periods for step in range(1, n_periods + 1)]
-    quantiles, last = table.agg(F.percentile_approx(clock, shares), F.max(clock)).first()
-    if last is None:
+    """Lay the table out in a folder per period, so that each is read without scanning the others."""
+    ends = table.agg(F.percentile_approx(clock, [step / n_periods for step in range(1, n_periods + 1)])).first()[0]
+    if not ends:
         return
-    ends = [F.lit(str(end)).cast("timestamp_ntz") for end in sorted({*quantiles[:-1], last})]
-    yield table.where(F.col(clock) <= ends[0])
-    for start, end in pairwise(ends):
-        yield table.where((F.col(clock) > start) & (F.col(clock) <= end))
+    ends = F.lit([str(end) for end in sorted(set(ends[:-1]))]).cast("array<timestamp_ntz>")
+    spark, layout = table.sparkSession, scratch_folder(table.sparkSession, "periods")
+    numbered = table.withColumn("_period", F.size(F.filter(ends, lambda end: end < F.col(clock))))
+    numbered.write.parquet(layout, mode="append", partitionBy="_period")
+    for number in range(n_periods):
+        if filesystem.exists(spark, folder := f"{layout}/_period={number}"):
+            yield spark.read.schema(table.schema).parquet(folder)
 
 
 def _stream_session(spark: SparkSession, n_partitions: int) -> SparkSession:
-    """A copy of the session for the stream to run in, so that the caller's settings stay as they are."""
-    session = spark.newSession()
-    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
-    settings = {key: value for key, value in inherited if session.conf.isModifiable(key)} | {
+    settings = {
         # Spark never merges small state partitions by itself.
         SHUFFLE_PARTITIONS: n_partitions,
         # No job waits for the watermark before it emits.
@@ -69,6 +74,4 @@ def _stream_session(spark: SparkSession, n_partitions: int) -> SparkSession:
         # Otherwise each file of a batch is looked up by a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
     }
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    return session
+    return session_with(spark, settings)

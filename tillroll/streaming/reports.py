@@ -1,29 +1,38 @@
 """Streaming jobs that keep a report current.
 
 Each takes a stream and a ``folder`` of its own, where the report is the Parquet ``table``. Spark's
-state holds only what a watermark evicts or the calendar bounds. Totals per order or customer,
-which are never final, live in the report itself.
+state holds only what a watermark evicts or the calendar bounds. Totals per order or customer are
+never final and never few. They live in a journal of partial totals, which the job's ``read`` adds up.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import estimated_counts, n_lines, revenue, units
 from tillroll.functions.calendar import hour_start, week_start
 from tillroll.operators.cleaning import valid_sales, with_calendar, with_line_total
 from tillroll.operators.ordering import top_k_per_group
-from tillroll.schema import LINE_COLUMNS, MONTH, PRODUCT, REVENUE
+from tillroll.schema import LINE_COLUMNS, LINE_TYPES, MONTH, PRODUCT, REVENUE, ddl
 from tillroll.sources.messages import decode_sales_messages
 from tillroll.sources.tables import read_if_present
 from tillroll.streaming.lines import LATENESS, clean_sales_stream, delay_seconds
 from tillroll.streaming.running import StreamJob
-from tillroll.streaming.tables import Combine, KeyedTable, Ledger, accumulating, replacing
-
-# Tables by order or customer have at most this many parts. Numbers that differ only in their
-# last digits share a part, so a batch of recent invoices rewrites few of them.
+from tillroll.streaming.tables import (
+    Combine,
+    Journal,
+    KeyedTable,
+    accumulating,
+    first_seen,
+    replace_whole,
+    replacing,
+    totalling,
+)
+
+# The ledger of orders has at most this many parts. Numbers that differ only in their last digits
+# share a part, so a batch of recent invoices reads few of them.
 N_PARTS = 1024
 DIGITS_PER_PART = 4
 
@@ -80,41 +89,42 @@ def order_totals(feed: DataFrame, folder: str, lateness: timedelta = LATENESS) -
         "invoice_no", "invoice_ts AS order_ts", "1 AS n_lines", "quantity AS units", "line_total AS revenue"
     )
     schema = f"invoice_no string, order_ts timestamp_ntz, n_lines bigint, units bigint, revenue {REVENUE}"
-    combine = accumulating(["invoice_no"], order_ts=F.min, n_lines=F.sum, units=F.sum, revenue=F.sum)
-    return _updating(lines, folder, _table(folder, schema, _invoice_part(), combine))
+    fold = totalling(["invoice_no"], order_ts=F.min, n_lines=F.sum, units=F.sum, revenue=F.sum)
+    return _updating(lines, folder, Journal(f"{folder}/table", schema, fold))
 
 
 def monthly_revenue(feed: DataFrame, folder: str) -> StreamJob:
     """Revenue per month. No line is too late: it corrects the month of its own time."""
-    seen_lines = Ledger(f"{folder}/lines", _month_part("invoice_ts"))
+    seen_lines = _ledger_of_lines(folder)
     table = _table(folder, f"year int, month int, revenue {REVENUE}", F.lit(0), accumulating(MONTH, revenue=F.sum))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = with_calendar(with_line_total(seen_lines.first_seen(batch, batch_id)))
-        table.apply(new.groupBy(*MONTH).agg(revenue()), batch_id)
+        with first_seen(seen_lines, batch, batch_id) as new:
+            table.apply(with_calendar(with_line_total(new)).groupBy(*MONTH).agg(revenue()), batch_id)
 
     return _updating(valid_sales(feed).select(*LINE_COLUMNS), folder, table, apply)
 
 
 def customer_totals(feed: DataFrame, folder: str) -> StreamJob:
     """Each customer's exact number of orders, revenue and first and last purchase. No line is too late."""
-    seen_lines = Ledger(f"{folder}/lines", _month_part("invoice_ts"))
-    seen_orders = Ledger(f"{folder}/orders", _invoice_part())
-    table = _table(
-        folder,
+    seen_lines = _ledger_of_lines(folder)
+    seen_orders = Journal(f"{folder}/orders", "customer_id bigint, invoice_no string", part=_invoice_part())
+    table = Journal(
+        f"{folder}/table",
         f"customer_id bigint, n_orders bigint, revenue {REVENUE}, first_ts timestamp_ntz, last_ts timestamp_ntz",
-        F.expr(f"pmod(customer_id div {10**DIGITS_PER_PART}, {N_PARTS})"),
-        accumulating(["customer_id"], n_orders=F.sum, revenue=F.sum, first_ts=F.min, last_ts=F.max),
+        totalling(["customer_id"], n_orders=F.sum, revenue=F.sum, first_ts=F.min, last_ts=F.max),
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = with_line_total(seen_lines.first_seen(batch, batch_id))
-        orders = seen_orders.first_seen(lines.select("customer_id", "invoice_no"), batch_id)
-        spending = lines.selectExpr(
-            "customer_id", "line_total AS revenue", "invoice_ts AS first_ts", "invoice_ts AS last_ts"
-        )
-        changes = spending.unionByName(orders.selectExpr("customer_id", "1 AS n_orders"), allowMissingColumns=True)
-        table.apply(changes, batch_id)
+        with (
+            first_seen(seen_lines, batch, batch_id) as lines,
+            first_seen(seen_orders, lines.select("customer_id", "invoice_no"), batch_id) as orders,
+        ):
+            spending = with_line_total(lines).selectExpr(
+                "customer_id", "line_total AS revenue", "invoice_ts AS first_ts", "invoice_ts AS last_ts"
+            )
+            counted = orders.selectExpr("customer_id", "1 AS n_orders")
+            table.apply(spending.unionByName(counted, allowMissingColumns=True), batch_id)
 
     return _updating(valid_sales(feed).select(*LINE_COLUMNS), folder, table, apply)
 
@@ -147,21 +157,27 @@ def _table(folder: str, schema: str, part: Column, combine: Combine) -> KeyedTab
     return KeyedTable(f"{folder}/table", f"{folder}/staging", schema, part, combine)
 
 
-def _updating(changes: DataFrame, folder: str, table: KeyedTable, apply=None) -> StreamJob:
+def _updating(changes: DataFrame, folder: str, table: KeyedTable | Journal, apply=None) -> StreamJob:
     """Hand the rows that each batch changes to ``apply``, or straight to the table."""
     writer = changes.writeStream.outputMode("update").foreachBatch(apply or table.apply)
-    return StreamJob(writer, f"{folder}/checkpoint", table.read)
+    return StreamJob(changes.sparkSession, writer, f"{folder}/checkpoint", table.read)
 
 
 def _rewriting(report: DataFrame, folder: str) -> StreamJob:
     """Write the whole of a report with one row per day or month after each batch."""
     path = f"{folder}/table"
 
-    def rewrite(rows: DataFrame, _batch_id: int) -> None:
-        rows.write.parquet(path, mode="overwrite")
+    def read(spark: SparkSession) -> DataFrame:
+        return read_if_present(spark, path, report.schema).select(*report.columns)
+
+    writer = report.writeStream.outputMode("complete").foreachBatch(lambda rows, _: replace_whole(rows, path))
+    return StreamJob(report.sparkSession, writer, f"{folder}/checkpoint", read)
+
 
-    writer = report.writeStream.outputMode("complete").foreachBatch(rewrite)
-    return StreamJob(writer, f"{folder}/checkpoint", lambda spark: read_if_present(spark, path, report.schema))
+def _ledger_of_lines(folder: str) -> Journal:
+    """It is laid out by day, so that a late line has only its own day read."""
+    day = F.zeroifnull(F.unix_date(F.col("invoice_ts").cast("date")))
+    return Journal(f"{folder}/lines", ddl(LINE_TYPES), part=day)
 
 
 def _month_part(time: str) -> Column:

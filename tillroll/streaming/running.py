@@ -1,41 +1,76 @@
 """Starting a streaming job, or letting it catch up and stop."""
 
 import logging
+import threading
+import uuid
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 log = logging.getLogger(__name__)
 
+# How long to wait for the last progress reports of a query that has ended.
+REPORT_SECONDS = 60
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming query that has not been started, and a way to read the table that it maintains."""
+    """A streaming query that has not been started, and a way to read the table that it maintains.
+
+    A job that sets deliveries aside enters their numbers by reason in ``set_aside``, by batch id.
+    """
 
+    session: SparkSession
     writer: DataStreamWriter
     checkpoint_path: str
     read: Callable[[SparkSession], DataFrame]
+    set_aside: dict[int, dict[str, int]] = field(default_factory=dict)
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start or resume, for example with ``processingTime="1 minute"``."""
-        writer = self.writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
-        return writer.option("checkpointLocation", self.checkpoint_path).start()
+        """Start or resume, for example with ``processingTime="1 minute"``. Each batch logs what it left out."""
+        return self._start(_Tally(self), trigger or {"processingTime": "0 seconds"})
 
     def catch_up(self) -> Counter:
-        """Process all that has arrived since the last stop, then stop. Returns what was counted."""
-        query = self.start(availableNow=True)
+        """Process all that has arrived since the last stop, then stop. Returns what was left out, by reason."""
+        tally = _Tally(self)
+        query = self._start(tally, {"availableNow": True})
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        counts = Counter()
-        for progress in query.recentProgress:
-            counts["behind_watermark"] += sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-            for observed in progress.observedMetrics.values():
-                counts.update(observed.asDict())
-        if +counts:
-            log.warning("Deliveries left out: %s", dict(+counts))
-        return counts
+        if not tally.ended.wait(REPORT_SECONDS):
+            log.warning("Spark has not reported on all batches, so the counts may be short.")
+        return tally.counts
+
+    def _start(self, tally: "_Tally", trigger: dict) -> StreamingQuery:
+        writer = self.writer.trigger(**trigger).queryName(tally.query_name)
+        self.session.streams.addListener(tally)
+        return writer.option("checkpointLocation", self.checkpoint_path).start()
+
+
+class _Tally(StreamingQueryListener):
+    """Adds up what the batches of one run leave out. A query itself remembers only its last batches."""
+
+    def __init__(self, job: StreamJob):
+        self.job, self.query_name = job, f"tillroll_{uuid.uuid4().hex}"
+        self.run_id, self.counts, self.ended = None, Counter(), threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.query_name:
+            self.run_id = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        batch = event.progress
+        if batch.runId == self.run_id:
+            dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if counts := +Counter(self.job.set_aside.pop(batch.batchId, {}), behind_watermark=dropped):
+                log.warning("Batch %d left out: %s", batch.batchId, dict(counts))
+            self.counts += counts
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run_id:
+            self.job.session.streams.removeListener(self)
+            self.ended.set()

@@ -1,44 +1,50 @@
 """Plain Parquet tables that micro-batches can update exactly once.
 
-Spark repeats a batch that failed, with the same id and the same rows. Both kinds of table here
-end up the same whether a batch is applied once or twice. Each is laid out in folders by a
-``part`` expression with a modest number of values, and a batch touches only its own parts.
+Spark repeats a batch that failed, with the same id and the same rows. Every kind of table here
+ends up the same whether a batch is applied once or twice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import join_on, missing_from
-from tillroll.schema import ddl
 from tillroll.sources import filesystem
 from tillroll.sources.tables import read_if_present
-from tillroll.workspace import cached_with_parts
+from tillroll.workspace import cached_with_parts, materialize, release
 
 # Makes the new content of some parts from their stored rows and a batch of changes.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# A journal folds this many segments of one level into a single one of the next.
+FAN_IN = 4
+
 
 def replacing(keys: Sequence[str]) -> Combine:
     """A change takes the place of the stored row with the same keys."""
     return lambda stored, changes: join_on(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)
 
 
-def accumulating(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Combine:
-    """Changes are folded into the stored row with the same keys, by one aggregate per column."""
+def totalling(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
+    """Rows with the same keys are folded into one, by one aggregate per column."""
+    return lambda rows: rows.groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in aggregates.items()))
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        folded = [fold(name).alias(name) for name, fold in aggregates.items()]
-        return stored.unionByName(changes, allowMissingColumns=True).groupBy(*keys).agg(*folded)
 
-    return combine
+def accumulating(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Combine:
+    """Changes are folded into the stored row with the same keys, as by :func:`totalling`."""
+    return lambda stored, changes: stored.unionByName(changes).transform(totalling(keys, **aggregates))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, whose parts are rewritten as their rows change."""
+    """A table with one row per key, in folders by a ``part`` that are rewritten as their rows change.
+
+    It suits reports whose parts the calendar or a short list of keys keeps small.
+    """
 
     path: str
     staging_path: str
@@ -65,7 +71,7 @@ class KeyedTable:
                 stored = self._read_parts(spark).where(F.col("part").isin(parts)).drop("part")
                 self._stage(self.combine(stored, changes), stored.dtypes, batch_id)
         rows = spark.read.schema(self.schema).parquet(staged).withColumn("part", self.part)
-        _overwrite(rows.repartition("part"), self.path, "dynamic", "part")
+        _overwrite(rows.hint("rebalance", F.col("part")), self.path, "dynamic", "part")
 
     def _read_parts(self, spark: SparkSession) -> DataFrame:
         return read_if_present(spark, self.path, f"{self.schema}, part bigint")
@@ -76,32 +82,79 @@ class KeyedTable:
 
 
 @dataclass(frozen=True)
-class Ledger:
-    """Every distinct row seen so far, filed under the batch that first brought it.
+class Journal:
+    """A table that grows without end, to which a batch adds only its own rows.
+
+    Segments are kept like the digits of a counter of batches. Most batches write one small
+    segment; on a carry, ``fold`` merges the segments below into one of the next level. A row is so
+    rewritten a logarithmic number of times, and as few segments are read. A batch writes only to
+    a folder that is out of use, so the table stays whole while it runs or if it fails.
 
-    It removes repeats however late they come, where a state store would have to grow forever.
+    With a ``part``, each segment is laid out in folders by it, which can be read on their own.
     """
 
     path: str
-    part: Column
+    schema: str
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    part: Column | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The fold of all batches that are complete."""
+        marks = filesystem.names_matching(spark, f"{self.path}/segment-*/_batches-*")
+        n_batches = max((int(mark.removeprefix("_batches-")) for mark in marks), default=0)
+        return self._folded(self.rows_before(spark, n_batches))
+
+    def rows_before(self, spark: SparkSession, batch_id: int, parts: Sequence[int] | None = None) -> DataFrame:
+        """The stored rows of the earlier batches, in all or some parts. Other parts are not even listed."""
+        return self._read_segments(spark, self._segments(batch_id), parts)
 
-    def first_seen(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Record and return the distinct ``rows`` that no earlier batch had."""
-        arrivals = rows.distinct()
-        with cached_with_parts(arrivals, self.part) as parts:
-            earlier = self._read_parts(rows, parts).where(F.col("batch") < batch_id)
-            new = missing_from(arrivals, earlier, rows.columns)
-            filed = new.withColumns({"part": self.part, "batch": F.lit(batch_id)})
-            _overwrite(filed.hint("rebalance", F.col("part")), self.path, "dynamic", "part", "batch")
-        return self._read_parts(rows, parts).where(F.col("batch") == batch_id).select(*rows.columns)
-
-    def _read_parts(self, like: DataFrame, parts: Sequence[int]) -> DataFrame:
-        """Name the folders outright, so that the rest of a growing ledger is not even listed."""
-        spark = like.sparkSession
-        folders = [folder for part in parts if filesystem.exists(spark, folder := f"{self.path}/part={part}")]
-        schema = ddl({**dict(like.dtypes), "part": "bigint", "batch": "bigint"})
-        options = {"basePath": self.path} if folders else {}
-        return spark.read.schema(schema).options(**options).parquet(*folders)
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        before, after = self._segments(batch_id), self._segments(batch_id + 1)
+        (target,) = after - before
+        rows = self._folded(self._read_segments(spark, before - after).unionByName(changes, allowMissingColumns=True))
+        if self.part is None:
+            _overwrite(rows, target, "static")
+        else:
+            _overwrite(rows.withColumn("part", self.part).hint("rebalance", F.col("part")), target, "static", "part")
+        filesystem.touch(spark, f"{target}/_batches-{batch_id + 1}")
+
+    def _segments(self, n_batches: int) -> set[str]:
+        digits = ((level, n_batches // FAN_IN**level % FAN_IN) for level in range(n_batches.bit_length()))
+        return {f"{self.path}/segment-{level}-{slot}" for level, digit in digits for slot in range(digit)}
+
+    def _read_segments(self, spark: SparkSession, segments: set[str], parts: Sequence[int] | None = None) -> DataFrame:
+        folders = sorted(segments)
+        if parts is not None:
+            patterns = (f"{segment}/part={{{','.join(map(str, parts))}}}" for segment in folders)
+            folders = [pattern for pattern in patterns if filesystem.matches_any(spark, pattern)]
+        return spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        return self.fold(rows).select(*(F.col(field.name).cast(field.dataType) for field in fields))
+
+
+@contextmanager
+def first_seen(ledger: Journal, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+    """Record the distinct ``rows`` that no earlier batch had, and keep them at hand for the length of a block.
+
+    This removes repeats however late they come, where a state store would have to grow forever.
+    Only the ledger's parts that the rows fall in are read.
+    """
+    arrivals = rows.distinct()
+    with cached_with_parts(arrivals, ledger.part) as parts:
+        new = materialize(missing_from(arrivals, ledger.rows_before(rows.sparkSession, batch_id, parts), rows.columns))
+    try:
+        ledger.apply(new, batch_id)
+        yield new
+    finally:
+        release(new)
+
+
+def replace_whole(rows: DataFrame, path: str) -> None:
+    """Replace a small table only once its new rows are written, so that it is readable until then."""
+    _overwrite(rows.withColumn("part", F.lit(0)), path, "dynamic", "part")
 
 
 def _overwrite(rows: DataFrame, path: str, scope: str, *folders: str) -> None:
