@@ -2,63 +2,46 @@
 
 Words belong together if they describe products that sell together more often than chance has it.
 That sets words such as "ladle" and "whisk" apart from colours and sizes, which go with anything.
-Spectral clustering groups the words, and each product joins the category that its own words and
-those of its companions vote for. Spark does all counting and voting; the one local step works on
-a matrix of the vocabulary, whose size is fixed.
+The communities of that word graph are the categories, and each product joins the one that its own
+words and those of its companions vote for. Every word takes part, and all of it runs in Spark.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import n_lines, revenue, units
 from tillroll.functions.money import percentage
+from tillroll.models.communities import PLACES, find_communities
 from tillroll.operators.baskets import Baskets, product_links
 from tillroll.operators.cleaning import coded
 from tillroll.operators.joins import join_on
-from tillroll.operators.ordering import top_k
+from tillroll.operators.ordering import top_k_per_group
 from tillroll.operators.products import main_labels
 from tillroll.schema import PRODUCT
 from tillroll.workspace import materialize
 
 WORD = r"[\p{L}\p{M}]{3,}"
-VOCABULARY_SIZE = 1000
-MAX_CATEGORIES = 40
 LABEL_WORDS = 4
 # Products are companions if they share this many baskets, and this part of the baskets of either.
 MIN_BASKETS = 2
 MIN_OVERLAP = 0.05
-# Two words count as related only for what they meet beyond this multiple of chance.
-CHANCE_MARGIN = 1.5
-# Added to every word's degree, as a part of the mean degree, so that rare words form no category.
-REGULARISATION = 0.2
 
 
-def categorise_products(clean: DataFrame, n_categories: int | None = None) -> DataFrame:
+def categorise_products(clean: DataFrame) -> DataFrame:
     """Every stock code with its main description, ``category``, units and revenue.
 
-    A category is named after its most telling words. Their number is learned too, unless given.
-    The category is null for a code with neither telling words nor companions that have some.
+    A category is named after its most telling words, and their number is learned too. The
+    category is null for a code with neither telling words nor companions that have some.
     """
     sold = materialize(clean.groupBy(*PRODUCT).agg(n_lines(), units(), revenue()))
     labels = main_labels(coded(sold)).select("stock_code", "main_description")
-    words = materialize(_common_words(labels))
+    words = materialize(_shared_words(labels))
     context = materialize(_companions_words(clean, words))
-
-    # At most one row for each two words of the vocabulary.
-    meetings = (
-        join_on(words, context.withColumnRenamed("word", "companion_word"), ["stock_code"])
-        .groupBy("word", "companion_word")
-        .agg(F.sum("weight"))
-    )
-    meanings = clean.sparkSession.createDataFrame(
-        _cluster_words(meetings.collect(), n_categories), "word string, category string, strength double"
-    )
+    meanings = materialize(_meanings(words, context))
     choices = (
-        context.unionByName(words.withColumn("weight", F.lit(1.0)))
-        .join(F.broadcast(meanings), "word")
+        join_on(context.unionByName(words.withColumn("weight", F.lit(1.0))), meanings, ["word"])
         .groupBy("stock_code", "category")
-        .agg(F.expr("round(sum(weight * strength), 9) AS votes"))
+        .agg(F.expr(f"round(sum(weight * loyalty), {PLACES}) AS votes"))
         .groupBy("stock_code")
         .agg(F.expr("max(struct(votes, category)).category AS category"))
     )
@@ -79,12 +62,11 @@ def revenue_by_category(products: DataFrame) -> DataFrame:
     return with_total.withColumn("share_pct", percentage(F.col("revenue"), F.col("total"))).drop("total")
 
 
-def _common_words(labels: DataFrame) -> DataFrame:
-    """The words of each code's main description that are in the vocabulary."""
+def _shared_words(labels: DataFrame) -> DataFrame:
+    """The words of each code's main description that another code has too."""
     found = F.regexp_extract_all(F.lower("main_description"), F.lit(WORD), 0)
     words = labels.select("stock_code", F.explode(F.array_distinct(found)).alias("word"))
-    vocabulary = top_k(words.groupBy("word").count().where("count > 1"), "count", ["word"], VOCABULARY_SIZE)
-    return words.join(F.broadcast(vocabulary), "word", "left_semi")
+    return join_on(words, words.groupBy("word").count().where("count > 1"), ["word"], "left_semi")
 
 
 def _companions_words(clean: DataFrame, words: DataFrame) -> DataFrame:
@@ -101,54 +83,20 @@ def _companions_words(clean: DataFrame, words: DataFrame) -> DataFrame:
     )
 
 
-def _cluster_words(meetings: list[tuple[str, str, float]], n_categories: int | None) -> list[tuple[str, str, float]]:
-    """Each telling word with its category and how strongly it stands for it."""
-    vocabulary = sorted({word for meeting in meetings for word in meeting[:2]})
-    if not vocabulary:
-        return []
-    position = {word: index for index, word in enumerate(vocabulary)}
-    affinity = np.zeros((len(vocabulary), len(vocabulary)))
-    for word, other, weight in meetings:
-        affinity[position[word], position[other]] = weight
-
-    affinity = affinity + affinity.T
-    loadings = _align_with_axes(_embed(affinity, n_categories))
-    strengths, axes = loadings.max(axis=1).round(9), loadings.argmax(axis=1)
-    meanings = []
-    for axis in range(loadings.shape[1]):
-        members = np.flatnonzero((axes == axis) & (strengths > 0))
-        name = " / ".join(vocabulary[index] for index in _most_telling(members, affinity))
-        meanings += [(vocabulary[index], name, float(strengths[index])) for index in members]
-    return meanings
-
-
-def _most_telling(members: np.ndarray, affinity: np.ndarray) -> np.ndarray:
-    """The words of a cluster that are common in it and, above all, rare outside it."""
-    inside, overall = affinity[np.ix_(members, members)].sum(axis=1), affinity[members].sum(axis=1)
-    merit = inside * (inside / overall) ** 2
-    return members[np.argsort(-merit.round(6), kind="stable")[:LABEL_WORDS]]
-
-
-def _embed(affinity: np.ndarray, n_categories: int | None) -> np.ndarray:
-    """The leading eigenvectors of the affinity beyond chance; by default, those before the widest gap."""
-    totals = affinity.sum(axis=1)
-    excess = np.maximum(affinity - CHANCE_MARGIN * np.outer(totals, totals) / totals.sum(), 0)
-    if not excess.any():
-        return totals[:, None] / np.linalg.norm(totals)
-    degrees = excess.sum(axis=1) + REGULARISATION * excess.sum(axis=1).mean()
-    values, vectors = np.linalg.eigh(excess / np.sqrt(np.outer(degrees, degrees)))
-    values, vectors = np.maximum(values[::-1], 0), vectors[:, ::-1]
-    if n_categories is None:
-        n_categories = 1 + int(np.argmax(-np.diff(values, append=0)[:MAX_CATEGORIES]))
-    return vectors[:, :n_categories]
-
-
-def _align_with_axes(embedding: np.ndarray) -> np.ndarray:
-    """Rotate so that each cluster lies along one axis (Damle, Minden and Ying, 2019); no random start."""
-    residual, anchors = embedding.copy(), []
-    for _ in range(embedding.shape[1]):
-        anchors.append(int(np.linalg.norm(residual, axis=1).argmax()))
-        direction = residual[anchors[-1]] / np.linalg.norm(residual[anchors[-1]])
-        residual -= np.outer(residual @ direction, direction)
-    left, _, right = np.linalg.svd(embedding[anchors].T)
-    return embedding @ left @ right
+def _meanings(words: DataFrame, context: DataFrame) -> DataFrame:
+    """Each telling ``word`` with its ``category`` and its ``loyalty`` to it. The graph knows words by their hashes."""
+    meetings = join_on(words, context.withColumnRenamed("word", "other"), ["stock_code"]).selectExpr(
+        "xxhash64(word) AS word", "xxhash64(other) AS other", "weight"
+    )
+    both_ways = meetings.selectExpr("stack(2, word, other, other, word) AS (a, b)", "weight")
+    members = find_communities(materialize(both_ways.groupBy("a", "b").agg(F.sum("weight").alias("weight"))))
+    spelled = materialize(members.join(words.selectExpr("word", "xxhash64(word) AS node").distinct(), "node"))
+
+    # The most telling words of a category are common in it and, above all, rare outside it.
+    rated = spelled.withColumn("merit", F.expr("round(mass * pow(loyalty, 3), 6)"))
+    names = (
+        top_k_per_group(rated, ["community"], "merit", ["word"], LABEL_WORDS)
+        .groupBy("community")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(rank, word))).word, ' / ') AS category"))
+    )
+    return join_on(spelled, names, ["community"]).select("word", "category", "loyalty")
