@@ -1,6 +1,7 @@
 """The models beat simple baselines on sales that they have not seen."""
 
 import random
+import string
 from collections import Counter
 from datetime import date, timedelta
 
@@ -11,7 +12,7 @@ import pytest
 from tests import brute_force, builders
 from tests.builders import line
 from tests.comparing import assert_same_rows, rows
-from tillroll.models import anomalies, categories, forecasts
+from tillroll.models import anomalies, categories, customer_outlook, forecasts
 from tillroll.plans import named_queries, predictions
 
 CUTOFF = pd.Timestamp(predictions.CUTOFF)
@@ -158,6 +159,28 @@ def test_one_giant_order_is_not_expected_back(spark):
     assert [row.forecast_revenue for row in forecast.collect()] == pytest.approx([7] * 13, rel=0.1)
 
 
+def test_a_yearly_sale_day_is_expected_back_in_full(spark):
+    monday = date(2024, 9, 2)
+    daily = [line(invoice_date=f"{monday - timedelta(days=back)} 09:00:00") for back in range(1, 701)]
+    days = ["2022-10-19 10:00:00", "2023-10-18 10:00:00"]
+    sale = [line(invoice_date=day, stock_code=str(number)) for day in days for number in range(350)]
+    forecast = forecasts.revenue_forecast(builders.clean(spark, daily + sale), monday)
+    assert sum(row.forecast_revenue for row in forecast.collect()) == pytest.approx(13 * 7 + 350, rel=0.01)
+
+
+def test_a_few_examples_are_enough_to_learn_from(spark):
+    cutoff = predictions.CUTOFF
+    purchases = {1: range(5, 170, 20), 2: range(9, 170, 30), 3: range(2, 170, 15), 4: [150], 5: [160, 170], 6: [120]}
+    lines = [
+        line(customer_id=float(customer), invoice_date=f"{cutoff - timedelta(days=back)} 09:00:00")
+        for customer, days in purchases.items()
+        for back in days
+    ]
+    outlook = customer_outlook.repeat_purchase_model(builders.clean(spark, lines), cutoff)
+    chances = [probability for _, probability, _ in sorted(rows(outlook))]
+    assert min(chances[:3]) > max(chances[3:])
+
+
 def test_an_order_is_judged_against_its_own_customer(spark):
     chance = random.Random(3)
     lines = [
@@ -193,3 +216,20 @@ def test_categories_follow_what_sells_together_and_ignore_colours(spark):
     assert (category["NEW"], category[None]) == (category["RED LADLE"], None)
     report = categories.revenue_by_category(products).collect()
     assert (len(report), sum(row.revenue for row in report)) == (4, len({tuple(record.values()) for record in lines}))
+
+
+def test_a_broad_catalogue_keeps_all_its_families(spark):
+    chance = random.Random(5)
+    vocabularies = [["".join(chance.choices(string.ascii_uppercase, k=9)) for _ in range(36)] for _ in range(60)]
+    families = [
+        [f"{chance.choice(['RED', 'TEAL', 'SAND'])} {words[place - 1]} {word}" for place, word in enumerate(words)]
+        for words in vocabularies
+    ]
+    lines = [
+        line(invoice_no=str(order), stock_code=name, description=name)
+        for order in range(3000)
+        for name in [*chance.sample(families[order % 60], 9), chance.choice(chance.choice(families))]
+    ]
+    category = dict(rows(categories.categorise_products(builders.clean(spark, lines)).select("stock_code", "category")))
+    assert [len({category[name] for name in family}) for family in families] == [1] * 60
+    assert len(set(category.values()) - {None}) == 60

@@ -7,14 +7,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import kpis, rankings, trends
-from tillroll.operators.cleaning import clean_sales, conform, typed_values, valid_sales
+from tillroll.operators.cleaning import clean_sales, conform, typed_values
 from tillroll.operators.ordering import best_first
 from tillroll.schema import MONTH, PRODUCT
 from tillroll.sources import csv_files, filesystem, store
+from tillroll.workspace import materialize
 
 PREVIEW_ROWS = 5
-# Enough to leave a full preview once repeats are gone, without cleaning everything again.
-PREVIEW_SOURCE_ROWS = 100
 
 
 def run_sales_analysis(
@@ -24,8 +23,8 @@ def run_sales_analysis(
 
     ``target`` gets three folders, each replacing earlier output: ``raw`` archives every record as
     CSV, ``clean`` is the clean store, and ``report`` holds the figures. Both locations may be on
-    any file system that Spark can reach. The exports are read twice and deduplicated once; every
-    report then reads just its own columns of the store.
+    any file system that Spark can reach. The exports are read once, and their archive is cleaned;
+    every report then reads just its own columns of the store.
     """
     raw_path, store_path, report_path = (f"{target}/{name}" for name in ("raw", "clean", "report"))
     for path in (raw_path, store_path, report_path):
@@ -33,11 +32,12 @@ def run_sales_analysis(
 
     records = csv_files.read_sales_csv(spark, source, multiline, typed=False)
     n_raw, nulls = _archive_and_profile(records, raw_path)
-    stored, n_clean = store.publish(clean_sales(conform(records)), store_path)
+    lines = conform(csv_files.read_raw_csv(spark, raw_path, as_text=True))
+    stored, n_clean = store.publish(clean_sales(lines), store_path)
     if preview:
-        lines = conform(csv_files.read_raw_csv(spark, raw_path, as_text=True))
         _show("Raw lines", lines)
-        _show("Clean lines", clean_sales(valid_sales(lines).limit(PREVIEW_SOURCE_ROWS)))
+        # The result of cleaning under its declared schema, and then under the one that its files carry.
+        _show("Clean lines", store.current_lines(spark, store_path))
         _show("Stored lines", stored)
 
     sections = [
@@ -53,7 +53,9 @@ def run_sales_analysis(
 
 def sales_report(clean: DataFrame) -> DataFrame:
     """The KPIs, the four rankings and the monthly revenue as rows of one table of figures."""
-    by_units, by_revenue = rankings.top_products_by_quantity(clean), rankings.top_products_by_revenue(clean)
+    sums = [F.sum(measure).alias(measure) for measure in ("quantity", "line_total")]
+    products = materialize(clean.groupBy(*PRODUCT).agg(*sums))
+    by_units, by_revenue = rankings.top_products_by_quantity(products), rankings.top_products_by_revenue(products)
     month = F.when(F.isnotnull("year"), F.format_string("%04d-%02d", *MONTH))
     sections = [
         _row_section("kpi", kpis.kpi_summary(clean)),

@@ -23,8 +23,8 @@ RECENT_DAYS = 180
 SETTLING_DAYS = 30
 # A customer's spending per purchase day starts out as this many days at everyone's mean.
 PRIOR_DAYS = 2
-# With fewer examples than this, their mean outcome is a safer prediction than a regression.
-MIN_EXAMPLES = 30
+# The penalty on a regression's weights. To it comes one that fades with the number of examples.
+RIDGE = 1e-3
 # Hides the noise that the order of floating-point sums leaves in a fit.
 PLACES = 6
 
@@ -87,6 +87,7 @@ def _predict_share(snapshots: DataFrame, outcome: Column) -> DataFrame:
     examples = snapshots.withColumn("features", array_to_vector(features))
     training, present = examples.where("days_back > 0").withColumn("label", outcome), examples.where("days_back = 0")
     n_examples, mean, spread = training.agg(F.count("*"), F.avg("label"), F.max("label") - F.min("label")).first()
-    if n_examples < MIN_EXAMPLES or not spread:
+    if not spread:
         return present.withColumn("prediction", F.lit(mean) if n_examples else F.expr("n_days / tenure"))
-    return GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(training).transform(present)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE + 1 / n_examples, tol=1e-4)
+    return regression.fit(training).transform(present)

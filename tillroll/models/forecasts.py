@@ -7,11 +7,13 @@ season of the whole business. A series is forecast to get
 
 lines, each of its usual size. Periods are numbered from the cutoff: 0 is the first to forecast
 and -1 the last to learn from. Each series is one aggregate over at most a calendar of periods.
+
+No value is clipped. Mistyped quantities and freak orders are tamed by the estimators instead: the
+usual size of a line is a geometric mean, and growth and the season are medians.
 """
 
 import math
 import statistics
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -27,10 +29,6 @@ from tillroll.workspace import materialize
 
 # A series needs about this many lines in a season before its own lean outweighs the common one.
 PRIOR_LINES = 10
-# A period's mean line size counts as at most this multiple of the series' median.
-SIZE_LIMIT = 4
-# A day with more than this multiple of the median day's lines is not expected to recur in full.
-DAY_LIMIT = 10
 
 
 @dataclass(frozen=True)
@@ -60,14 +58,15 @@ def revenue_forecast(clean: DataFrame, cutoff: date, weeks: int = 13) -> DataFra
     )
 
 
-def product_demand_forecast(clean: DataFrame, cutoff: date, months: int = 3) -> DataFrame:
+def product_demand_forecast(clean: DataFrame, cutoff: date, months: int = 3, median: bool = True) -> DataFrame:
     """Typical and actual units in the months from that of the cutoff on, per code sold before it.
 
     The forecast is a median rather than a mean, so a code that will most likely not sell gets 0.
-    A Poisson count has a median of 0 up to a mean of ln 2, which is therefore taken off.
+    A Poisson count has a median of 0 up to a mean of ln 2, which is therefore taken off. For the
+    expected units, which add up over codes and suit the planning of stock, pass ``median=False``.
     """
     month = month_number() - (cutoff.year * 12 + cutoff.month)
-    typical_lines = F.greatest(F.col("expected_lines") - math.log(2), F.lit(0.0))
+    typical_lines = F.greatest(F.col("expected_lines") - median * math.log(2), F.lit(0.0))
     return _forecast(coded(dated(clean)), "stock_code", month, "quantity", months, MONTHLY).select(
         "stock_code",
         F.add_months(F.lit(cutoff.replace(day=1)), "period").alias("month_start"),
@@ -78,14 +77,12 @@ def product_demand_forecast(clean: DataFrame, cutoff: date, months: int = 3) ->
 
 def _forecast(lines: DataFrame, key: str, period: Column, measure: str, horizon: int, rhythm: Rhythm) -> DataFrame:
     """One row per series and coming period, with ``expected_lines``, ``line_size`` and ``actual``."""
-    days = materialize(
-        lines.withColumn("period", period.cast("int"))
-        .groupBy(key, "period", sale_date())
-        .agg(n_lines(), F.sum(measure).alias("amount"))
+    series = materialize(
+        lines.groupBy(key, period.cast("int").alias("period")).agg(n_lines(), F.sum(measure).alias("amount"))
     )
-    series = days.groupBy(key, "period").agg(F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount"))
-    volume, recurring = _business_volume(days.where("period < 0"))
-    outlook = [_expected_volume(recurring, coming, rhythm) for coming in range(horizon)]
+    # One row per period of the calendar.
+    volume = dict(series.where("period < 0").groupBy("period").agg(F.sum("n_lines")).collect())
+    outlook = [_expected_volume(volume, coming, rhythm) for coming in range(horizon)]
     forecasts = (
         _fit_series(series.where("period < 0"), key, volume, horizon, rhythm)
         .select("*", F.posexplode(F.lit(outlook)).alias("period", "volume"))
@@ -95,32 +92,17 @@ def _forecast(lines: DataFrame, key: str, period: Column, measure: str, horizon:
     return compared.withColumn("actual", F.zeroifnull("amount"))
 
 
-def _business_volume(days: DataFrame) -> tuple[Counter, Counter]:
-    """All lines per period: as they were, and with freak days cut down. Fetches one row per calendar day."""
-    calendar = days.groupBy("period", "sale_date").agg(F.sum("n_lines")).collect()
-    limit = DAY_LIMIT * statistics.median_high([count for _, _, count in calendar] or [0])
-    volume, recurring = Counter(), Counter()
-    for period, _, count in calendar:
-        volume[period] += count
-        recurring[period] += min(count, limit)
-    return volume, recurring
-
-
 def _fit_series(past: DataFrame, key: str, volume: Mapping[int, int], horizon: int, rhythm: Rhythm) -> DataFrame:
     """Each series' ``share``, ``lean`` and ``line_size``, measured from its first sale on."""
     period, lines = F.col("period"), F.col("n_lines")
     in_season = F.pmod(period, rhythm.periods_per_year) < horizon
-    size_limit = SIZE_LIMIT * F.median(F.col("amount").cast("double") / lines).over(Window.partitionBy(key))
-    totals = (
-        past.withColumn("amount", F.least(F.col("amount").cast("double"), size_limit * lines))
-        .groupBy(key)
-        .agg(
-            F.min(period).alias("first_period"),
-            F.sum(lines).alias("own"),
-            F.sum(lines * rhythm.weight(period)).alias("own_recent"),
-            F.sum(lines * in_season.cast("int")).alias("own_in_season"),
-            (F.sum("amount") / F.sum(lines)).alias("line_size"),
-        )
+    log_size = F.log1p(F.col("amount").cast("double") / lines)
+    totals = past.groupBy(key).agg(
+        F.min(period).alias("first_period"),
+        F.sum(lines).alias("own"),
+        F.sum(lines * rhythm.weight(period)).alias("own_recent"),
+        F.sum(lines * in_season.cast("int")).alias("own_in_season"),
+        F.expm1(F.sum(lines * log_size) / F.sum(lines)).alias("line_size"),
     )
     business = past.sparkSession.createDataFrame(
         _volume_since(volume, horizon, rhythm),
@@ -146,24 +128,26 @@ def _volume_since(volume: Mapping[int, int], horizon: int, rhythm: Rhythm) -> li
 
 
 def _expected_volume(volume: Mapping[int, int], coming: int, rhythm: Rhythm) -> float:
-    """The lines of the business a year before ``coming``, smoothed and grown; else their recent mean."""
+    """The lines of the business at this time of earlier years, smoothed and grown; else their recent mean."""
     year = rhythm.periods_per_year
-    first = min(volume, default=-1)
-    centre = coming % year - year
-    nearby = {
-        period: weight
-        for period, weight in enumerate(rhythm.smoothing, start=centre - len(rhythm.smoothing) // 2)
-        if first <= period < 0
-    }
-    if centre < first or not any(period in volume for period in nearby):
-        last_year = [period for period in volume if period >= -year]
-        return sum(volume[period] for period in last_year) / -min(last_year, default=-1)
-    smoothed = sum(volume.get(period, 0) * weight for period, weight in nearby.items()) / sum(nearby.values())
-    return smoothed * _growth(volume, year)
+    first, growth, seasons = min(volume, default=-1), _growth(volume, year), []
+    for age, centre in enumerate(range(coming % year - year, first - 1, -year), start=1):
+        nearby = {
+            period: weight
+            for period, weight in enumerate(rhythm.smoothing, start=centre - len(rhythm.smoothing) // 2)
+            if first <= period < 0
+        }
+        if any(period in volume for period in nearby):
+            smoothed = sum(volume.get(period, 0) * weight for period, weight in nearby.items()) / sum(nearby.values())
+            seasons.append(smoothed * growth**age)
+    if seasons:
+        return statistics.median(seasons)
+    last_year = [period for period in volume if period >= -year]
+    return sum(volume[period] for period in last_year) / -min(last_year, default=-1)
 
 
 def _growth(volume: Mapping[int, int], year: int) -> float:
-    """The last half year against the same periods a year earlier, as far as both had sales."""
+    """The median ratio of a period in the last half year to the same a year earlier, where both had sales."""
     periods = [period for period in range(-year // 2, 0) if period in volume and period - year in volume]
-    now, then = (sum(volume[period - shift] for period in periods) + PRIOR_LINES for shift in (0, year))
-    return now / then
+    ratios = [(volume[period] + PRIOR_LINES) / (volume[period - year] + PRIOR_LINES) for period in periods]
+    return statistics.median(ratios or [1.0])

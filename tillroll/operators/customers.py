@@ -15,7 +15,7 @@ from tillroll.functions.money import fraction, percentage
 from tillroll.operators.cleaning import dated
 from tillroll.operators.ordering import best_first, exact_quantiles, rank_all, top_k
 from tillroll.schema import MONTH
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize_measured
 
 RFM_GRADES = 5
 
@@ -50,12 +50,13 @@ def customer_revenue_deciles(clean: DataFrame) -> DataFrame:
 
 def customer_activity(clean: DataFrame) -> DataFrame:
     """Each customer's orders, revenue and days from their last purchase to anyone's last."""
-    customers = materialize(
+    customers, latest = materialize_measured(
         dated(clean)
         .groupBy("customer_id")
-        .agg(F.max(sale_date()).alias("last_day"), distinct_values("invoice_no").alias("n_orders"), revenue())
+        .agg(F.max(sale_date()).alias("last_day"), distinct_values("invoice_no").alias("n_orders"), revenue()),
+        day=F.max(F.unix_date("last_day")),
     )
-    today = customers.agg(F.max("last_day")).scalar()
+    today = F.date_from_unix_date(F.lit(latest["day"]))
     return customers.select("customer_id", F.datediff(today, "last_day").alias("recency_days"), "n_orders", "revenue")
 
 

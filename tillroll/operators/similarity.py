@@ -14,8 +14,6 @@ from tillroll.workspace import materialize, materialize_measured, spread
 # The chance of missing a pair right at the threshold; more similar pairs are missed less often.
 MISS_RATE = 0.005
 MIN_BAND_LENGTH = 3
-# A pair with at most this many codes is cheap to check after one meeting; others have to meet twice.
-SHORT_PAIR = 64
 # Few enough for one aggregate to stay within Spark's generated code.
 HASHES_PER_ROW = 48
 # About the most codes of one customer that are held in one array.
@@ -27,7 +25,7 @@ def similar_customers(
 ) -> DataFrame:
     """Pairs of customers whose ranges have a Jaccard similarity of at least ``threshold``.
 
-    Ranges that agree in some MinHash bands are candidates. Each candidate is checked against the
+    Ranges that agree in two MinHash bands are candidates. Each candidate is checked against the
     full ranges, so every reported value is exact. Identical ranges are searched for as one.
     Codes are handled by their 64-bit hashes throughout.
     """
@@ -108,14 +106,14 @@ def _buckets(codes: DataFrame, n_bands: int, band_length: int) -> DataFrame:
 
 
 def _candidates(buckets: DataFrame, ranges: DataFrame, threshold: float) -> DataFrame:
-    """The pairs worth checking, with their sizes. Most buckets hold one range and are dropped first."""
+    """The pairs that meet twice, with their sizes. Most buckets hold one range and are dropped first."""
     crowded = materialize(groups_larger_than(buckets, 1))
     members = join_on(buckets, crowded, ["group"], "left_semi")
-    pairs = shared_group_counts(members, crowded.where(F.col("group_size") > TILE_SIZE))
+    pairs = shared_group_counts(members, crowded.where(F.col("group_size") > TILE_SIZE)).where("shared > 1")
     for side in ("a", "b"):
         pairs = join_on(pairs, ranges.selectExpr(f"range_id AS {side}", f"n_codes AS size_{side}"), [side])
     sizes_allow = F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold
-    return pairs.where(sizes_allow).where(f"shared > 1 OR size_a + size_b <= {SHORT_PAIR}")
+    return pairs.where(sizes_allow)
 
 
 def _compare(candidates: DataFrame, codes: DataFrame) -> DataFrame:
