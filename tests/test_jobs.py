@@ -1,4 +1,5 @@
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,11 +8,11 @@ import pytest
 from tests import brute_force, builders
 from tests.builders import line
 from tests.comparing import assert_same_rows, rows
-from tillroll.jobs import monthly_report, publishing
+from tillroll.jobs import erasure, monthly_report, publishing, star_schema
 from tillroll.jobs.analysis import run_sales_analysis
 from tillroll.plans.files import sales_analysis_run
 from tillroll.schema import CLEAN_TYPES, MONTH
-from tillroll.sources import store
+from tillroll.sources import csv_files, store
 from tillroll.sources.csv_files import read_sales_csv
 
 JANUARY = line(invoice_date="2024-01-15 10:00:00", description=None)
@@ -158,6 +159,16 @@ def test_merging_refuses_a_flat_store(spark, tmp_path):
         store.merge(builders.clean(spark, [FEBRUARY]), str(tmp_path))
 
 
+def test_a_folder_of_the_file_sink_is_refused_untouched(spark, fragmented_store):
+    path, _ = fragmented_store
+    Path(path, "_spark_metadata").mkdir()
+    before = data_files(path)
+    for change in (lambda: store.merge(builders.clean(spark, [line()]), path), lambda: store.compact(spark, path)):
+        with pytest.raises(ValueError, match="file sink"):
+            change()
+    assert data_files(path) == before
+
+
 def test_report_catches_up_after_a_stop_between_store_and_report(spark, tmp_path):
     paths = str(tmp_path / "store"), str(tmp_path / "report")
     monthly_report.create_report(builders.typed(spark, [JANUARY, FEBRUARY]), *paths)
@@ -178,3 +189,51 @@ def test_quarantine_replaces_earlier_rejects(spark, tmp_path):
     publishing.quarantine(builders.raw(spark, [line(quantity=0)]), str(tmp_path))
     rejected = publishing.quarantine(builders.raw(spark, [line(unit_price=0.00004), line()]), str(tmp_path))
     assert rows(rejected.select("unit_price", "reason")) == [(0.00004, "bad_price")]
+
+
+def test_a_customer_gets_a_version_for_each_move_and_the_same_keys_in_each_run(spark, tmp_path):
+    countries = {1: [None], 2: ["B", "A"], 3: [None], 4: ["B", "B", "A"], 5: ["A"]}
+    lines = [
+        line(invoice_date=f"2024-01-0{day} 10:00:0{second}", country=country)
+        for day, seen in countries.items()
+        for second, country in enumerate(seen)
+    ]
+    clean = builders.clean(spark, [*lines, line(invoice_date=None, stock_code=None)])
+    facts = rows(star_schema.publish_star_schema(clean, str(tmp_path)).facts)
+    schema = star_schema.publish_star_schema(clean.repartition(3), str(tmp_path))
+    assert_same_rows(rows(schema.facts), facts)
+    second, fourth, fifth = (date(2024, 1, day) for day in (2, 4, 5))
+    assert sorted(rows(star_schema.sales_by_customer_version(schema))) == [
+        (7, 0, None, None, None, 2, 2, 2),
+        (7, 1, "A", second, fourth, 3, 1, 3),
+        (7, 2, "B", fourth, fifth, 3, 1, 3),
+        (7, 3, "A", fifth, None, 1, 1, 1),
+    ]
+    with pytest.raises(store.StoreCheckError, match="customer_key"):
+        star_schema.check_links(schema._replace(customers=schema.customers.union(schema.customers)), len(facts))
+
+
+@pytest.mark.parametrize(
+    ("module", "writer", "copy"), [(store, "publish", "store"), (csv_files, "write_raw_csv", "raw")]
+)
+def test_an_erasure_that_stopped_is_finished_and_leaves_no_trace(spark, tmp_path, monkeypatch, module, writer, copy):
+    lapsed = [line(customer_id=987654.7), line(customer_id=987654.0, invoice_date=None)]
+    staying = [JANUARY, {**FEBRUARY, "quantity": -1}, line(customer_id=8.0, invoice_date=None)]
+    paths, write = (str(tmp_path / "raw"), str(tmp_path / "store")), getattr(module, writer)
+    csv_files.write_raw_csv(builders.raw(spark, lapsed + staying), paths[0])
+    store.publish(builders.clean(spark, lapsed + staying), paths[1], MONTH)
+
+    def lose_rows_and_fail(df, path, *layout):
+        if not path.endswith(copy):
+            return write(df, path, *layout)
+        write(df.limit(1), path, *layout)
+        raise OSError("simulated outage")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated outage"):
+        patch.setattr(module, writer, lose_rows_and_fail)
+        erasure.erase_lapsed_customers(spark, *paths, date(2024, 2, 15))
+    report = erasure.erase_lapsed_customers(spark, *paths, date(2024, 2, 15))
+    assert_same_rows(rows(report.select("month", "n_archived", "n_kept")), [(1, 2, 1), (2, 1, 0), (None, 2, 1)])
+    assert (tmp_path / "store" / "year=2024").exists()
+    assert not any("987654" in file.read_text() for file in tmp_path.rglob("*.csv"))
+    assert not any("987654" in str(pq.ParquetFile(file).read().to_pylist()) for file in data_files(tmp_path))

@@ -3,11 +3,11 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs import analysis, conversion, publishing
+from tillroll.jobs import analysis, conversion, erasure, publishing, star_schema
 from tillroll.models import anomalies, categories, segments
 from tillroll.operators import baskets, customers, itemsets, kpis, products, quality, rankings, similarity, trends
 from tillroll.plans import named_queries
@@ -121,6 +121,24 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return publishing.control_totals(store.read_clean_parquet(spark, arguments.store)).orderBy("year", "month")
 
 
+def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Merge what the stopped clean-sales stream set aside into its store, and count all that it ever did."""
+    ingest.backfill(spark, arguments.folder)
+    return ingest.read_set_aside(spark, arguments.folder).groupBy("reason").count()
+
+
+def _star_schema(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Publish a clean store as facts with customer, product and day dimensions."""
+    schema = star_schema.publish_star_schema(store.read_clean_parquet(spark, arguments.store), arguments.target)
+    return star_schema.sales_by_customer_version(schema).orderBy(*star_schema.VERSION)
+
+
+def _erase(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Erase, for good, the customers without a row since a day from an archive and a store."""
+    changes = erasure.erase_lapsed_customers(spark, arguments.archive, arguments.store, arguments.inactive_since)
+    return changes.orderBy("year", "month")
+
+
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a report on a clean store: by default the KPIs, rankings and months."""
     if arguments.months:
@@ -180,6 +198,10 @@ def _parser() -> argparse.ArgumentParser:
     add("check-workbooks", _check_workbooks, "workbooks")
     add("merge", _merge, "exports", "store")
     add("compact", _compact, "store")
+    add("backfill", _backfill, "folder")
+    add("star-schema", _star_schema, "store", "target")
+    erase = add("erase", _erase, "archive", "store")
+    erase.add_argument("--inactive-since", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
     report = add("report", _report, "store")
     report.add_argument("--name", choices=sorted(REPORTS), default="sales_report", metavar="NAME", help="%(choices)s")
     report.add_argument("--months", nargs=2, type=_year_month, metavar="YYYY-MM", help="first and last month to read")

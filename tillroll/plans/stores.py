@@ -1,8 +1,10 @@
 """Named queries that write the history to a scratch folder and answer from what they read back."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs import monthly_report, publishing
+from tillroll.jobs import erasure, monthly_report, publishing, star_schema
 from tillroll.operators import kpis
 from tillroll.operators.cleaning import clean_sales
 from tillroll.plans.inputs import (
@@ -22,6 +24,7 @@ from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize, scratch_folder
 
 PEAK_SEASON = ((2024, 9), (2024, 11))
+LAPSED_BEFORE = date(2023, 12, 1)
 
 _HISTORY_AND_FEED = f"""{HISTORY},
 feed AS ({typed_sql("invoice_feed")}),
@@ -114,6 +117,53 @@ SELECT year, month, country, count(*) AS n_lines, sum(line_total)::DOUBLE AS rev
 FROM merged GROUP BY year, month, country"""
 
 
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's history of countries with the sales under it, read from a published star schema."""
+    schema = star_schema.publish_star_schema(clean_history(spark, data_dir), scratch_folder(spark, "star"))
+    return as_doubles(star_schema.sales_by_customer_version(schema))
+
+
+SALES_STAR_SCHEMA_SQL = f"""{HISTORY},
+homes AS (
+    SELECT customer_id, sale_date, country FROM dated WHERE country IS NOT NULL GROUP BY customer_id, sale_date, country
+    QUALIFY row_number() OVER (PARTITION BY customer_id, sale_date ORDER BY count(*) DESC, country) = 1),
+moves AS (
+    SELECT * FROM homes
+    QUALIFY country IS DISTINCT FROM lag(country) OVER (PARTITION BY customer_id ORDER BY sale_date)),
+versions AS (
+    SELECT customer_id, row_number() OVER own AS version, country, sale_date AS valid_from,
+           lead(sale_date) OVER own AS valid_to
+    FROM moves WINDOW own AS (PARTITION BY customer_id ORDER BY sale_date))
+SELECT clean.customer_id, coalesce(version, 0)::INT AS version, versions.country, valid_from, valid_to,
+       count(*) AS n_lines, count(DISTINCT [stock_code]) AS n_products, sum(line_total)::DOUBLE AS revenue
+FROM clean LEFT JOIN versions ON clean.customer_id = versions.customer_id
+    AND invoice_ts >= valid_from AND (valid_to IS NULL OR invoice_ts < valid_to)
+GROUP BY ALL"""
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What erasing the customers who lapsed before December 2023 changes in a fresh archive and store."""
+    folder = scratch_folder(spark, "erasure")
+    archive_path, store_path = f"{folder}/archive", f"{folder}/store"
+    csv_files.write_raw_csv(read_table(spark, data_dir, "invoice_lines", spread_by=RAW_COLUMNS), archive_path)
+    store.publish(clean_history(spark, data_dir), store_path)
+    return as_doubles(erasure.erase_lapsed_customers(spark, archive_path, store_path, LAPSED_BEFORE))
+
+
+CUSTOMER_ERASURE_SQL = f"""{HISTORY},
+lapsed AS (
+    SELECT customer_id, true AS has_lapsed FROM typed GROUP BY ALL HAVING max(invoice_ts) < DATE '{LAPSED_BEFORE}'),
+both_copies AS (
+    SELECT true AS archived, customer_id, invoice_ts, NULL AS line_total FROM typed
+    UNION ALL
+    SELECT false, customer_id, invoice_ts, line_total FROM clean)
+SELECT year(invoice_ts)::INT AS year, month(invoice_ts)::INT AS month, count(*) FILTER (archived) AS n_archived,
+       count(has_lapsed) FILTER (archived) AS n_blanked, count(has_lapsed) FILTER (NOT archived) AS n_deleted,
+       count(line_total) FILTER (has_lapsed IS NULL) AS n_kept,
+       coalesce(sum(line_total) FILTER (has_lapsed IS NULL), 0)::DOUBLE AS revenue_kept
+FROM both_copies LEFT JOIN lapsed USING (customer_id) GROUP BY ALL"""
+
+
 def _published(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, _ = store.publish(clean_history(spark, data_dir), scratch_folder(spark, "store"))
     return stored
