@@ -161,7 +161,7 @@ def test_one_giant_order_is_not_expected_back(spark):
 
 def test_a_yearly_sale_day_is_expected_back_in_full(spark):
     monday = date(2024, 9, 2)
-    daily = [line(invoice_date=f"{monday - timedelta(days=back)} 09:00:00") for back in range(1, 701)]
+    daily = [line(invoice_date=f"{monday - timedelta(days=back)} 09:00:00") for back in range(1, 743)]
     days = ["2022-10-19 10:00:00", "2023-10-18 10:00:00"]
     sale = [line(invoice_date=day, stock_code=str(number)) for day in days for number in range(350)]
     forecast = forecasts.revenue_forecast(builders.clean(spark, daily + sale), monday)
