@@ -37,7 +37,7 @@ def test_rates_are_the_least_change_that_meets_the_targets(docs, classifier):
     mixture = mixing.fit_mixture(docs, classifier, {"north": 2, "south": 1, "west": 1, "east": 7})
     found = mixture.rates.collect()
     assert classifier.domains == tuple(LETTERS)
-    assert all(max(row.posteriors, key=row.posteriors.get) == DOMAINS[row.doc_id % 10] for row in found[200:400])
+    assert all(row.posteriors[DOMAINS[row.doc_id % 10]] == max(row.posteriors) for row in found[200:400])
 
     posteriors = np.array([[row.posteriors[domain] for domain in LETTERS] for row in found])
     tokens, rates = np.array([(row.n_tokens, row.rate) for row in found]).T

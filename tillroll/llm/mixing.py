@@ -183,10 +183,11 @@ def fit_mixture(
     shares = np.array([weights.get(domain, 0.0) for domain in classifier.domains], np.float64)
     rule, targets, expected = _descend(members.select("membership.*"), shares, RateRule(size, max_rate))
 
+    posteriors = [F.col("membership.posteriors")[place].alias(name) for place, name in enumerate(classifier.domains)]
     rates = members.withColumn("rate", rule.rate("membership")).select(
         F.col("id").alias(id_col),
         "membership.n_tokens",
-        F.map_from_arrays(F.lit(list(classifier.domains)), "membership.posteriors").alias("posteriors"),
+        F.struct(*posteriors).alias("posteriors"),
         "rate",
         _n_copies(F.col("rate"), F.col("id"), seed).alias("n_copies"),
     )
