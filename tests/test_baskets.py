@@ -147,5 +147,5 @@ def test_bands_grow_longer_where_strangers_share_products(spark, catalogue, leng
 @pytest.mark.parametrize("band_length", [3, 5, 8])
 def test_the_miss_rate_holds_at_any_band_length(band_length):
     n_bands = bands_needed(band_length, 0.4)
-    meetings = np.random.default_rng(0).binomial(n_bands, 0.4**band_length, size=1_000_000)
-    assert (meetings < 2).mean() == pytest.approx(MISS_RATE, rel=0.1)
+    meetings = np.random.default_rng(0).binomial(n_bands, 0.4**band_length, size=10_000_000)
+    assert (meetings == 0).mean() == pytest.approx(MISS_RATE, rel=0.1)

@@ -12,7 +12,7 @@ from tillroll.operators.pairs import TILE_SIZE, groups_larger_than, shared_group
 from tillroll.workspace import materialize, materialize_measured, spread
 
 # The chance of missing a pair right at the threshold; more similar pairs are missed less often.
-MISS_RATE = 0.005
+MISS_RATE = 0.0005
 MIN_BAND_LENGTH = 3
 # Few enough for one aggregate to stay within Spark's generated code.
 HASHES_PER_ROW = 48
@@ -25,7 +25,7 @@ def similar_customers(
 ) -> DataFrame:
     """Pairs of customers whose ranges have a Jaccard similarity of at least ``threshold``.
 
-    Ranges that agree in two MinHash bands are candidates. Each candidate is checked against the
+    Ranges that agree in any MinHash band are candidates. Each candidate is checked against the
     full ranges, so every reported value is exact. Identical ranges are searched for as one.
     Codes are handled by their 64-bit hashes throughout.
     """
@@ -49,9 +49,8 @@ def similar_customers(
 
 
 def bands_needed(band_length: int, threshold: float) -> int:
-    """How many bands it takes for a pair at the threshold to meet twice, but for ``MISS_RATE``."""
-    hit = threshold**band_length
-    return next(n for n in itertools.count(2) if (1 - hit) ** n + n * hit * (1 - hit) ** (n - 1) <= MISS_RATE)
+    """How many bands it takes for a pair at the threshold to meet, but for ``MISS_RATE``."""
+    return next(n for n in itertools.count(1) if (1 - threshold**band_length) ** n <= MISS_RATE)
 
 
 def choose_band_length(codes: DataFrame, n_ranges: int, threshold: float) -> int:
@@ -106,10 +105,10 @@ def _buckets(codes: DataFrame, n_bands: int, band_length: int) -> DataFrame:
 
 
 def _candidates(buckets: DataFrame, ranges: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that meet twice, with their sizes. Most buckets hold one range and are dropped first."""
+    """The pairs that meet at all, with their sizes. Most buckets hold one range and are dropped first."""
     crowded = materialize(groups_larger_than(buckets, 1))
     members = join_on(buckets, crowded, ["group"], "left_semi")
-    pairs = shared_group_counts(members, crowded.where(F.col("group_size") > TILE_SIZE)).where("shared > 1")
+    pairs = shared_group_counts(members, crowded.where(F.col("group_size") > TILE_SIZE))
     for side in ("a", "b"):
         pairs = join_on(pairs, ranges.selectExpr(f"range_id AS {side}", f"n_codes AS size_{side}"), [side])
     sizes_allow = F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold
