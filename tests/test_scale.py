@@ -1,6 +1,7 @@
 """What has to hold for the plans to work on far more data, checked on small input."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -120,6 +121,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(root in path for path in workspace.materialize(spark.range(5)).inputFiles())
 
 
+def test_a_scope_frees_its_own_tables_and_no_others(spark):
+    earlier, root = workspace.materialize(spark.range(5)), Path(workspace.scratch_root(spark))
+    before = set(root.iterdir())
+    with workspace.scratch_scope(spark):
+        assert workspace.materialize(earlier).count() == 5
+    assert set(root.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_DIR):

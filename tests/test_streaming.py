@@ -139,6 +139,7 @@ def test_what_a_batch_reads_and_writes_does_not_follow_the_history(spark, tmp_pa
             journal.apply(spark.range(2, numPartitions=1).selectExpr(f"id * {batch_id} AS day", "1 AS n"), batch_id)
         rows_written.append(sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before))
     assert rows_written == [1, 2, 2, 4, 2, 2, 2, 5, 2, 2]
+    assert rows(journal.rows_before(spark, 10, parts=[])) == []
     assert files_read == [0, 1, 2, 3, 1, 2, 3, 4, 2, 3]
     assert sorted(rows(journal.read(spark))) == [(0, 11), *((day, 1) for day in range(1, 10))]
 

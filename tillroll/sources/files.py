@@ -2,7 +2,6 @@
 
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -14,7 +14,7 @@ from tillroll.functions.once import value_once
 from tillroll.operators.cleaning import clean_sales, coded, has_customer, has_positive_price
 from tillroll.operators.joins import join_on
 from tillroll.schema import HOLDING, LINE_COLUMNS, MESSAGE_TYPES, MONTH, ddl
-from tillroll.sources import store
+from tillroll.sources import filesystem, store
 from tillroll.sources.messages import decode_sales_messages
 from tillroll.sources.tables import read_if_present
 from tillroll.streaming.lines import LATENESS, is_timely, timely_lines
@@ -60,10 +60,14 @@ def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
 def backfill(spark: SparkSession, folder: str) -> None:
     """Merge the clean lines that :func:`message_ingest` set aside into its store, and compact that.
 
-    Run it while the stream is stopped. Repeating it changes no row.
+    Run it while the stream is stopped. It goes on from the batch that it last saw, and repeating
+    it changes no row.
     """
-    untimely = read_set_aside(spark, folder).where("reason = 'untimely'").select("msg_value")
+    batches, marks = (filesystem.names_matching(spark, f"{folder}/set_aside/{name}=*") for name in ("batch", ".merged"))
+    newest, merged = (max((int(name.partition("=")[2]) for name in names), default=0) for names in (batches, marks))
+    untimely = read_set_aside(spark, folder).where(f"batch >= {merged} AND reason = 'untimely'").select("msg_value")
     store.add_missing(clean_sales(decode_sales_messages(untimely)), f"{folder}/table")
+    filesystem.touch(spark, f"{folder}/set_aside/.merged={newest}")
     store.compact(spark, f"{folder}/table")
 
 

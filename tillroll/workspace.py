@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +18,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # The folder that each application has made for itself, and the one behind each scratch table.
 _ROOTS: dict[tuple[str, str | None], str] = {}
 _TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_MADE_IN_SCOPE: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -43,9 +45,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     folder = f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
     system, path = filesystem.locate(spark, folder)
     system.mkdirs(path)
+    _MADE_IN_SCOPE.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, at the end of a block, all scratch space that was taken in it. Save its results before then."""
+    made = []
+    token = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(token)
+        for folder in made:
+            _remove(spark, folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 
@@ -63,8 +79,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def release(*tables: DataFrame) -> None:
     """Free the disk space of tables that :func:`materialize` returned and that nothing will read again."""
     for table in tables:
-        system, path = filesystem.locate(table.sparkSession, _TABLE_FOLDERS.pop(table))
-        system.delete(path, True)
+        _remove(table.sparkSession, _TABLE_FOLDERS.pop(table))
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -97,3 +112,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     Spark sizes tasks by their input bytes, and would leave such a step to very few of them.
     """
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, path = filesystem.locate(spark, own_folder)
+    system.delete(path, True)
