@@ -104,7 +104,7 @@ def test_odd_rows_and_invalid_candidates(spark, pseudonyms):
 
 def test_only_the_chosen_kinds_are_replaced(spark):
     docs = documents(spark, [(1, "ann@example.com 192.0.2.17 25/12/1990")])
-    assert rows(pii.pseudonymise(docs, KEY, kinds=["ip_address", "date"]).select("kinds")) == [(["ip_address", "date"],)]
+    assert pii.pseudonymise(docs, KEY, kinds=["ip_address", "date"]).first().kinds == ["ip_address", "date"]
 
 
 def test_empty_table(spark):

@@ -1,11 +1,19 @@
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.comparing import assert_same_rows, rows
+from tests.llm.corpus import prose, table
 from tests.llm.test_simhash import by_comparing_all
 from tillroll.llm import queries
+from tillroll.workspace import materialize
 
 
-def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_data, monkeypatch):
+def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_data, tmp_path, monkeypatch):
     docs, inputs = queries.read_table(spark, medium_data, "documents"), []
+    edited = {"doc_id": F.expr("doc_id + 1000000"), "text": F.expr("text || ' more'")}
+    docs.union(docs.where("n_chars > 9000").withColumns(edited)).write.parquet(str(tmp_path / "documents.parquet"))
+    queries.read_table(spark, medium_data, "labels").write.parquet(str(tmp_path / "labels.parquet"))
 
     def watched(stage):
         def run(spark, given, data_dir):
@@ -16,7 +24,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_data
         return run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
-    encoded = corpus_pipeline.run(spark, medium_data)
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
     everything, harmless, distinct, unlike, mixed = inputs
 
     toxic = dict(rows(queries.read_table(spark, medium_data, "labels").select("doc_id", "toxic")))
@@ -32,3 +40,19 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_data
     assert set(mixed) < set(unlike)
     assert len(set(mixed)) < len(mixed)
     assert_same_rows(rows(encoded.select("doc_id", "round_trip")), [(doc_id, True) for doc_id, _ in mixed])
+
+
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_every_stage_takes_odd_rows_and_empty_tables(spark, small_data, is_empty):
+    long, short = prose(1, 50_000), prose(2, 30)
+    texts = [(1, None), (2, ""), (3, " "), (4, long), (5, long + " end"), (6, short), (6, short), (None, prose(3, 30))]
+    records = [] if is_empty else [(*row, None, None, None) for row in texts]
+    docs = table(spark, records, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    columns, ids = docs.dtypes, []
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.dtypes == columns
+        docs = materialize(stage(spark, docs, small_data))
+        ids.append(sorted(doc_id or 0 for (doc_id,) in rows(docs.select("doc_id"))))
+    assert ids[:3] == ([[]] * 3 if is_empty else [[0, 1, 2, 3, 4, 5, 6, 6], [0, 2, 3, 4, 5, 6], [0, 2, 4, 6]])
+    assert set(ids[3]) <= set(ids[2])
+    assert ids[4] == ids[3]
