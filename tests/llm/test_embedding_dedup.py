@@ -5,7 +5,9 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows
 from tests.llm.corpus import smallest_linked, table
-from tillroll.llm.embedding_dedup import RECALL, HashTables, near_duplicate_vectors
+from tillroll.llm import embedding_dedup
+from tillroll.llm.embedding_dedup import RECALL, near_duplicate_vectors
+from tillroll.llm.projections import HashTables
 
 
 def vectors(spark, records, kind="float"):
@@ -30,7 +32,8 @@ def by_comparing_all(points):
     return [(one, int(linked[one].sum()), smallest[one], smallest[one] == one) for one in range(len(points))]
 
 
-def test_chains_copies_and_a_hot_group_match_comparing_all_pairs(spark, configure):
+def test_chains_copies_and_a_hot_group_match_comparing_all_pairs(spark, configure, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_SIZES", (32, 32))
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "200"})
     chance = np.random.default_rng(0)
     lone = unit(chance.standard_normal((200, 64)))
@@ -40,10 +43,17 @@ def test_chains_copies_and_a_hot_group_match_comparing_all_pairs(spark, configur
     hot = [at_cosine(np.repeat(lone[20:21], 60, axis=0), cosine, chance) for cosine in (0.999, 0.995, 0.985)]
     copies = np.repeat(np.vstack([lone[30:32], hot[0][:1]]), 20, axis=0)
     points = np.vstack([lone, *chain[1:], *hot, copies, at_cosine(lone[40:80], 0.9499, chance)]).astype(np.float32)
-    found = near_duplicate_vectors(vectors(spark, list(enumerate(points.tolist()))), tile_size=32)
+    found = near_duplicate_vectors(vectors(spark, list(enumerate(points.tolist()))))
     assert_same_rows(rows(found), by_comparing_all(points))
 
 
+def test_a_giant_group_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    # Comparing 100,000 vectors in pairs would take five billion cosines in each table.
+    noisy = "transform(sequence(1, 16), place -> 1 + pmod(xxhash64(id, place), 1000) / 4000)"
+    found = near_duplicate_vectors(spark.range(100_000).selectExpr("id AS vec_id", f"{noisy} AS embedding"))
+    assert rows(found.groupBy("n_links", "component_id").count()) == [(99_999, 0, 100_000)]
+
+
 def test_recall_just_above_the_threshold(spark):
     chance = np.random.default_rng(1)
     points = unit(chance.standard_normal((1500, 64)))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.graph import connected_components
@@ -26,29 +26,48 @@ class Cells(NamedTuple):
     stops: np.ndarray
 
 
-def deal_into_cells(members: DataFrame, bucket: Sequence[str], member: str, tile_size: int) -> DataFrame:
+def deal_into_cells(
+    members: DataFrame, bucket: Sequence[str], member: str, tile_size: int, clique: Column | None = None
+) -> DataFrame:
     """The ``members`` with their ``cell`` and whether they are in its ``second`` tile, sorted by cell.
 
-    Cells of two tiles have positive numbers.
+    Cells of two tiles have positive numbers. Members with the same ``clique``, unless it is null,
+    need not meet. The largest clique of a bucket gets tiles of its own that meet only the others.
     """
-    sizes = members.groupBy(*bucket).agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    oversized = materialize(sizes.where("n_tiles > 1"))
+    marked = members.withColumn("own_clique", F.lit(None).cast("bigint") if clique is None else clique)
+    sizes = members.groupBy(*bucket).agg(F.count("*").alias("size")).where(F.col("size") > tile_size)
+    cliques = marked.dropna(subset="own_clique").groupBy(*bucket, "own_clique").agg(F.count("*").alias("size"))
+    largest = cliques.groupBy(*bucket).agg(F.max(F.struct("size", "own_clique")).alias("largest"))
+    oversized = sizes.join(largest, list(bucket), "left").select(
+        *bucket,
+        F.expr("largest.own_clique AS set_apart"),
+        F.expr(f"ceil((size - zeroifnull(largest.size)) / {tile_size}) AS n_open"),
+        F.expr(f"ceil(zeroifnull(largest.size) / {tile_size}) AS n_apart"),
+    )
+    draw = f"xxhash64({member})"
     placed = (
-        join_on(members, oversized, bucket, "left")
-        .withColumn("n_tiles", F.coalesce("n_tiles", F.lit(1)))
-        .withColumn("tile", F.pmod(F.xxhash64(member), "n_tiles"))
-        .withColumn("other", F.expr("explode(sequence(0L, n_tiles - 1))"))
+        join_on(marked, materialize(oversized), bucket, "left")
+        .fillna({"n_open": 1, "n_apart": 0})
+        .where("n_open > 0")
+        .withColumn("n_tiles", F.col("n_open") + F.col("n_apart"))
+        .withColumn("tile", F.expr(f"IF(own_clique = set_apart, n_open + pmod({draw}, n_apart), pmod({draw}, n_open))"))
+        .withColumn("other", F.expr("explode(sequence(0L, IF(tile < n_open, n_tiles, n_open) - 1))"))
         .select(
             *members.columns,
             F.expr("IF(tile = other, -tile, least(tile, other) * n_tiles + greatest(tile, other)) AS cell"),
             F.expr("tile > other AS second"),
         )
     )
+    return gather_cells(placed, bucket)
+
+
+def gather_cells(placed: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    """Bring the rows of each cell together in one task, first tile first."""
     return spread(placed, *bucket, "cell").sortWithinPartitions(*bucket, "cell", "second")
 
 
 def whole_cells(batches: Iterable[pa.RecordBatch], bucket: Sequence[str]) -> Iterator[Cells]:
-    """Regroup the batches of :func:`deal_into_cells` so that no cell is cut."""
+    """Regroup the batches of :func:`gather_cells` so that no cell is cut."""
     unfinished = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*unfinished, batch])

@@ -1,13 +1,18 @@
-"""Near-duplicate embeddings by Euclidean p-stable hashing (Datar, Immorlica, Indyk and Mirrokni 2004).
+"""Near-duplicate embeddings by Euclidean p-stable hashing and exact cosine checks.
 
 On unit vectors a cosine threshold is a distance. Each hash table quantises several Gaussian
 projections, so close vectors are likely to share a bucket in at least one table, where their
 cosine is computed exactly. Pairs never leave their task: it hands on only counts and a forest.
+
+The tables hold just the signs of 128 projections of each vector. The vector itself is fetched
+only to those buckets in which the signs show a partner that could be close enough.
+
+Vectors within half the linking angle of one centre are all linked, by the triangle inequality.
+A large group of near copies is therefore counted as such a *clique*, and not compared in pairs.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -15,23 +20,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.buckets import deal_into_cells, whole_cells, with_smallest_linked_id
+from tillroll.functions.once import value_once
+from tillroll.llm.buckets import deal_into_cells, gather_cells, whole_cells, with_smallest_linked_id
+from tillroll.llm.projections import N_SIGNS, HashTables
 from tillroll.llm.tasks import ROWS_PER_SLICE, matrix
 from tillroll.operators.graph import star_links
 from tillroll.operators.joins import join_on
-from tillroll.workspace import materialize, materialize_measured, release
+from tillroll.workspace import materialize, materialize_measured, release, shuffle_partitions
 
 MIN_COSINE = 0.95
 RECALL = 0.999
-TILE_SIZE = 1_024
-# The width of a quantisation step in linking distances, near which hashes separate best.
-RELATIVE_WIDTH = 6.0
-# The unrelated vectors that a bucket may expect. Comparing with so many costs about as much as moving a row.
-STRANGERS_PER_BUCKET = 256
-# Projections are taken on a grid of this many steps per unit, where sums of products are exact.
-# A vector then gets the same buckets on every machine and in every batch.
-GRID = 1 << 20
+# A tile of a hot bucket is half of what a task gets on average, within these bounds.
+TILE_SIZES = (128, 1_024)
+# Centres are sought among at most so many vectors, where this many are linked. They only save work.
+CENTRE_SAMPLE = 2_048
+MIN_CROWD = 8
 BUCKET = ("table", "n_dims", "bucket")
+SIGN_WORDS = [f"signs_{number}" for number in range(N_SIGNS // 64)]
 
 
 def near_duplicate_vectors(
@@ -40,7 +45,6 @@ def near_duplicate_vectors(
     vector_col: str = "embedding",
     min_cosine: float = MIN_COSINE,
     recall: float = RECALL,
-    tile_size: int = TILE_SIZE,
     seed: int = 0,
 ) -> DataFrame:
     """Link vectors with a cosine of at least ``min_cosine``, in double precision, and group them.
@@ -48,76 +52,39 @@ def near_duplicate_vectors(
     Returns one row per input row: the id, ``n_links`` to other rows, the ``component_id``, which is
     the smallest id that links lead to, and ``kept`` for the vector that has that id. No pair below
     the threshold is linked. A pair at the threshold is found with the probability ``recall`` at any
-    size of table, and closer pairs more surely.
+    size of table, and closer pairs more surely. Identical vectors, known by a 128-bit digest, are
+    searched for as one.
 
     Vectors that are null, empty or zero, or hold a null, NaN or infinite value, link with nothing;
     nor do vectors of different lengths. Repeated rows are linked like any other copies, and a null
     id never names a group that has another. Other columns are ignored, and an empty table gives
     no rows.
     """
-    rows = vectors.select(F.col(id_col).alias("id"), _if_usable(F.col(vector_col)).alias("vector"))
-    copies = rows.dropna(subset="vector").groupBy("vector").agg(F.count("*").alias("n_copies"))
-    distinct, size = materialize_measured(copies.withColumn("node", F.monotonically_increasing_id()), n=F.count("*"))
+    rows = vectors.select(F.col(id_col).alias("id"), value_once(_if_usable(F.col(vector_col))).alias("vector"))
+    rows = rows.selectExpr("*", "nvl2(vector, struct(xxhash64(vector), xxhash64(1, reverse(vector))), NULL) AS digest")
+    copies = rows.dropna(subset="vector").groupBy("digest").agg(F.first("vector"), F.count("*"))
+    distinct, size = materialize_measured(
+        copies.toDF("digest", "vector", "n_copies").withColumn("node", F.monotonically_increasing_id()), n=F.count("*")
+    )
     tables = HashTables.sized_for(size["n"], min_cosine, recall, seed)
-    found = materialize(_compare_within_buckets(distinct, tables, min_cosine, tile_size))
+    hashed = materialize(_hashed(distinct, tables, _centres(distinct, size["n"], min_cosine), min_cosine))
+    half_a_task = size["n"] * tables.n_tables // (2 * shuffle_partitions(vectors.sparkSession))
+    suspects = _suspects(hashed, tables.max_flips, int(np.clip(half_a_task, *TILE_SIZES)))
+    found = materialize(_compare(suspects.join(distinct.drop("digest"), "node"), tables, min_cosine))
 
+    cliques = hashed.groupBy("clique").agg(F.sum("n_copies").alias("clique_size"))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    nodes = distinct.join(degrees, "node", "left").selectExpr(
-        "vector", "node", "n_copies - 1 + zeroifnull(n_links) AS n_links"
+    nodes = join_on(hashed, cliques, ["clique"]).join(degrees, "node", "left")
+    placed = join_on(rows, nodes, ["digest"], "left").selectExpr(
+        "id", "clique AS node", "zeroifnull(clique_size - 1) + zeroifnull(n_links) AS n_links"
     )
-    placed = join_on(rows, nodes, ["vector"], "left").selectExpr("id", "node", "zeroifnull(n_links) AS n_links")
-    edges = found.where("node != root").selectExpr("node AS a", "root AS b").distinct()
+    edges = found.where("clique != root").selectExpr("clique AS a", "root AS b").distinct()
     grouped = with_smallest_linked_id(placed, edges)
-    release(distinct, found)
+    release(distinct, hashed, found)
     kept = F.equal_null("id", "component_id").alias("kept")
     return grouped.select(F.col("id").alias(id_col), "n_links", "component_id", kept)
 
 
-def collision_probability(distance: float, width: float) -> float:
-    """The chance that one quantised Gaussian projection is the same for two points so far apart."""
-    ratio = width / distance
-    return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) / ratio * math.expm1(-ratio * ratio / 2)
-
-
-@dataclass
-class HashTables:
-    """``n_tables`` hash functions, each made of ``n_projections`` projections in steps of ``width``."""
-
-    n_tables: int
-    n_projections: int
-    width: float
-    seed: int
-    _drawn: dict = field(default_factory=dict, repr=False)
-
-    @classmethod
-    def sized_for(cls, n_vectors: int, min_cosine: float, recall: float, seed: int = 0) -> "HashTables":
-        """Enough projections to keep buckets small, and enough tables to make up for them in recall."""
-        if not (0 < min_cosine < 1 and 0 < recall < 1):
-            raise ValueError("The cosine and the recall must lie between 0 and 1.")
-        reach = math.sqrt(2 - 2 * min_cosine)
-        width = RELATIVE_WIDTH * reach
-        thinning = STRANGERS_PER_BUCKET / max(n_vectors, 1)
-        n_projections = max(2, math.ceil(math.log(thinning, collision_probability(math.sqrt(2), width))))
-        missed_in_one = 1 - collision_probability(reach, width) ** n_projections
-        return cls(math.ceil(math.log(1 - recall, missed_in_one)), n_projections, width, seed)
-
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """The bucket of each unit vector in each table."""
-        directions, offsets, mixers = self._draw(units.shape[1])
-        steps = np.floor((np.rint(units * GRID) @ directions / GRID**2 + offsets) / self.width).astype(np.int64)
-        return (steps * mixers).reshape(len(units), self.n_tables, -1).sum(axis=2)
-
-    def _draw(self, n_dims: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if n_dims not in self._drawn:
-            chance, size = np.random.default_rng([self.seed, n_dims]), self.n_tables * self.n_projections
-            self._drawn[n_dims] = (
-                np.rint(chance.standard_normal((n_dims, size)) * GRID),
-                chance.uniform(0, self.width, size),
-                chance.integers(1 << 63, size=size) | 1,
-            )
-        return self._drawn[n_dims]
-
-
 def _if_usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return F.when(finite & F.exists(vector, lambda value: value != 0), vector)
@@ -130,18 +97,77 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
 
 
-def _compare_within_buckets(distinct: DataFrame, tables: HashTables, min_cosine: float, tile_size: int) -> DataFrame:
-    """For each ``node`` that has links in a cell: their number, and the ``root`` of its group there."""
+def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers and unit vectors of equally long vectors, a bounded number at a time."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        for rows in np.array_split(alike, math.ceil(len(alike) / ROWS_PER_SLICE)):
+            yield rows, _units(vectors.take(rows))
+
+
+def _centres(distinct: DataFrame, n_vectors: int, min_cosine: float) -> list[np.ndarray]:
+    """The mean directions of the groups that are large enough to show in a sample."""
+    sample = distinct.sample(min(CENTRE_SAMPLE / max(n_vectors, 1), 1.0), seed=0).limit(CENTRE_SAMPLE)
+    centres = []
+    for _, units in _by_length(sample.select("vector").toArrow()[0].combine_chunks()):
+        linked = units @ units.T >= min_cosine
+        for row in np.argsort(-linked.sum(axis=1)):
+            if len(crowd := np.flatnonzero(linked[row])) >= MIN_CROWD:
+                mean = units[crowd].mean(axis=0)
+                centres.append(mean / np.linalg.norm(mean))
+                linked[:, crowd] = False
+    return centres
+
+
+def _hashed(distinct: DataFrame, tables: HashTables, centres: list[np.ndarray], min_cosine: float) -> DataFrame:
+    """Replace each vector by its signs, ``buckets`` and ``clique``: negative near a centre, else its own node."""
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-12
 
     @F.arrow_udf("array<bigint>")
-    def buckets(vectors: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(vectors).to_numpy()
-        result = np.empty((len(vectors), tables.n_tables), np.int64)
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
-            for rows in np.array_split(alike, math.ceil(len(alike) / ROWS_PER_SLICE)):
-                result[rows] = tables.buckets(_units(vectors.take(rows)))
-        return pa.FixedSizeListArray.from_arrays(result.ravel(), tables.n_tables).cast(pa.list_(pa.int64()))
+    def hashes(vectors: pa.Array) -> pa.Array:
+        result = np.zeros((len(vectors), 1 + len(SIGN_WORDS) + tables.n_tables), np.int64)
+        for rows, units in _by_length(vectors):
+            result[rows, 1:] = np.hstack([tables.signs(units), tables.buckets(units)])
+            for number, centre in reversed(list(enumerate(centres, start=1))):
+                if len(centre) == units.shape[1]:
+                    result[rows[units @ centre >= half_angle_cosine], 0] = -number
+        return pa.FixedSizeListArray.from_arrays(result.ravel(), result.shape[1]).cast(pa.list_(pa.int64()))
+
+    return distinct.withColumn("hashes", hashes("vector")).selectExpr(
+        "node",
+        "digest",
+        "n_copies",
+        "size(vector) AS n_dims",
+        "IF(hashes[0] < 0, hashes[0], node) AS clique",
+        *(f"hashes[{place}] AS {word}" for place, word in enumerate(SIGN_WORDS, start=1)),
+        f"slice(hashes, {-tables.n_tables}, {tables.n_tables}) AS buckets",
+    )
+
+
+def _suspects(hashed: DataFrame, max_flips: int, tile_size: int) -> DataFrame:
+    """Each ``node`` with the cells of the tables in which one of another clique has nearly the same signs."""
+    place = ["node", "clique", *BUCKET, "cell", "second"]
+
+    def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in whole_cells(batches, BUCKET):
+            cliques, *words = (cells.rows[column].to_numpy().view(np.uint64) for column in ("clique", *SIGN_WORDS))
+            suspected = np.zeros(len(cells.rows), bool)
+            for start, middle, stop in zip(cells.starts, cells.middles, cells.stops):
+                left, right = slice(start, middle), slice(middle if middle < stop else start, stop)
+                flips = sum(np.bitwise_count(word[left, None] ^ word[right]) for word in words)
+                alike = (flips <= max_flips) & (cliques[left, None] != cliques[right])
+                suspected[left] |= alike.any(axis=1)
+                suspected[right] |= alike.any(axis=0)
+            yield cells.rows.select(place).filter(suspected)
+
+    members = hashed.select("node", "clique", "n_dims", *SIGN_WORDS, F.posexplode("buckets").alias("table", "bucket"))
+    cells = deal_into_cells(members, BUCKET, "node", tile_size, clique=F.expr("IF(clique < 0, clique, NULL)"))
+    return cells.mapInArrow(screen, cells.select(place).schema)
+
+
+def _compare(suspects: DataFrame, tables: HashTables, min_cosine: float) -> DataFrame:
+    """For each ``node`` that has links in a cell: their number, and the clique at the ``root`` of its group."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells in whole_cells(batches, BUCKET):
@@ -152,15 +178,11 @@ def _compare_within_buckets(distinct: DataFrame, tables: HashTables, min_cosine:
             if linked := [result for result in results if result is not None]:
                 yield pa.concat_batches(linked)
 
-    members = distinct.withColumn("buckets", buckets("vector")).selectExpr(
-        "node", "n_copies", "vector", "size(vector) AS n_dims", "posexplode_outer(buckets) AS (`table`, bucket)"
-    )
-    cells = deal_into_cells(members, BUCKET, "node", tile_size)
-    return cells.mapInArrow(compare, "node bigint, n_links bigint, root bigint")
+    return gather_cells(suspects, BUCKET).mapInArrow(compare, "node bigint, n_links bigint, clique bigint, root bigint")
 
 
 def _links_in_cell(cell: pa.RecordBatch, middle: int, tables: HashTables, min_cosine: float) -> pa.RecordBatch | None:
-    """Compare a cell's vectors. A pair counts only in the first table in which it shares a bucket."""
+    """Compare a cell's vectors. A pair counts only across cliques, and only in the first table in which it meets."""
     units = _units(cell["vector"])
     second = middle if middle < len(cell) else 0
     left, right = np.nonzero(units[:middle] @ units[second:].T >= min_cosine)
@@ -168,16 +190,15 @@ def _links_in_cell(cell: pa.RecordBatch, middle: int, tables: HashTables, min_co
     left, right = left[left < right], right[left < right]
     if not len(left):
         return None
-    for earlier in tables.buckets(units).T[: cell["table"][0].as_py()]:
-        first_meeting = earlier[left] != earlier[right]
-        left, right = left[first_meeting], right[first_meeting]
+    nodes, cliques, copies = (cell[column].to_numpy() for column in ("node", "clique", "n_copies"))
+    for counted_with in [cliques, *tables.buckets(units).T[: cell["table"][0].as_py()]]:
+        is_new = counted_with[left] != counted_with[right]
+        left, right = left[is_new], right[is_new]
 
-    nodes, copies = cell["node"].to_numpy(), cell["n_copies"].to_numpy()
-    n_links = np.zeros(len(cell), np.int64)
+    n_links, roots = np.zeros(len(cell), np.int64), np.arange(len(cell))
     np.add.at(n_links, left, copies[right])
     np.add.at(n_links, right, copies[left])
-    roots = np.arange(len(cell))
     moved, smallest = star_links(left, right)
     roots[moved] = smallest
-    linked = n_links > 0
-    return pa.record_batch({"node": nodes[linked], "n_links": n_links[linked], "root": nodes[roots[linked]]})
+    links = pa.record_batch({"node": nodes, "n_links": n_links, "clique": cliques, "root": cliques[roots]})
+    return links.filter(n_links > 0)
