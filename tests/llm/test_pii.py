@@ -23,7 +23,7 @@ VALUES = {
 }
 HARMLESS = (
     "4111111111111112 9111111111111111 GB83WEST12345698765432 000-12-3456 666-12-3456 123-00-4567 256.1.1.1 "
-    "1.2.3.4.5 01.2.3.4 2001-02-29 1899-12-31 x4111111111111111 version 4.0, 12345 and a@b @ +12"
+    "1.2.3.4.5 01.2.3.4 2001-02-29 1899-12-31 x4111111111111111 version 4.0, 12345 and a@b @ +12 é@example.com"
 )
 
 

@@ -44,7 +44,7 @@ def test_the_longest_rule_decides(spark):
     hosts += ["example.com:8080", "example.com.evil.test", "net"]
     paths = ["", "/", "/en", "/en/", "/en/a/b", "/EN/", "/es/1", "/e", "?x=/en/", "#/en/", "/en/\n"]
     texts = [f"{chance.choice(['http', ''])}://{host}{path}" for host in hosts for path in paths]
-    texts += [None, "", "example.com/en/", "a?to=http://example.com/en/", "http://example.com/en/" + "x/" * 5_000]
+    texts += [None, "", "example.com/en/", "a?to=http://example.com/en/", "http://example.com/en/" + "x/" * 300_000]
     pages = [*enumerate(texts), (0, texts[0]), (None, texts[4])]
     result = judge(spark, pages, [*RULES, *RULES[:2], (None, "/", "block"), ("test", "/", None)])
     found = rows(result.select("page_id", "host", "path", "rule", "verdict"))

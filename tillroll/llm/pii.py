@@ -192,10 +192,11 @@ def _phone(value: Column, cipher: Feistel) -> Column:
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    """Keeps the domain, the punctuation and any letters beyond ASCII."""
+    """Keeps the domain, the punctuation and letters beyond ASCII, so a name of nothing else is not valid."""
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     tweak = F.concat(F.lit("email"), F.lower(domain))
-    return F.concat(_respell(name, lambda symbols: _scramble(symbols, cipher, tweak)), F.lit("@"), domain)
+    scrambled = _respell(name, lambda symbols: F.when(symbols != "", _scramble(symbols, cipher, tweak)))
+    return F.concat(scrambled, F.lit("@"), domain)
 
 
 def _ip_address(value: Column, cipher: Feistel) -> Column:

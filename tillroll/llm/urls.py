@@ -92,12 +92,13 @@ def canonical_url(url: Column) -> Column:
 
     def step(segments: Column, segment: Column) -> Column:
         parent = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
-        deeper = F.array_append(segments, segment)
-        return F.when(segment == "..", parent).when(segment.isin("", "."), segments).otherwise(deeper)
+        return F.when(segment == "..", parent).otherwise(F.array_append(segments, segment))
 
     def spell(url: Column) -> Column:
         site = F.regexp_replace(host(url), r"(?s)^(.*@)?(www\.)?|\.?(:80|:443)?\z", "")
-        segments = F.aggregate(F.split(path(url), "/"), F.array().cast("array<string>"), step)
+        named = F.array_remove(F.array_remove(F.split(path(url), "/"), ""), ".")
+        resolved = F.aggregate(named, F.array().cast("array<string>"), step)
+        segments = F.when(url.contains("/.."), resolved).otherwise(named)
         parameters = F.split(F.regexp_extract(url, URL_PARTS, 3), "&")
         meaningful = F.filter(parameters, lambda parameter: (parameter != "") & ~parameter.rlike(TRACKING_PARAMETER))
         query = F.nullif(F.array_join(F.sort_array(meaningful), "&"), F.lit(""))
