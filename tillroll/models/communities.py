@@ -17,7 +17,7 @@ from tillroll.workspace import materialize, materialize_measured, release
 CHANCE_MARGIN = 1.5
 # A node goes with anything, and joins no community, if the related part of its weight is less
 # than this fraction of the whole graph's.
-MIN_SELECTIVITY = 0.5
+MIN_SELECTIVITY = 0.75
 # A group joins another only if their lift over chance is this fraction of that among its own nodes.
 MIN_COHESION = 0.3
 # Hides the noise that the order of floating-point sums leaves, so that ties break alike in every run.

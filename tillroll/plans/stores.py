@@ -154,7 +154,7 @@ CUSTOMER_ERASURE_SQL = f"""{HISTORY},
 lapsed AS (
     SELECT customer_id, true AS has_lapsed FROM typed GROUP BY ALL HAVING max(invoice_ts) < DATE '{LAPSED_BEFORE}'),
 both_copies AS (
-    SELECT true AS archived, customer_id, invoice_ts, NULL AS line_total FROM typed
+    SELECT true AS archived, customer_id, invoice_ts, NULL::DECIMAL(22, 2) AS line_total FROM typed
     UNION ALL
     SELECT false, customer_id, invoice_ts, line_total FROM clean)
 SELECT year(invoice_ts)::INT AS year, month(invoice_ts)::INT AS month, count(*) FILTER (archived) AS n_archived,
