@@ -37,7 +37,7 @@ def test_adjacent_turns_of_a_role_are_merged_and_only_answers_are_trained(spark)
 
 def test_formatting_is_native_and_shuffles_once(spark):
     result = chat.format_conversations(turns(spark, [(1, 0, "user", "Hi")]))
-    assert plan(result).count("Exchange") == 1
+    assert plan(result).count("Exchange hashpartitioning") == 1
     assert not runs_python(chat.audit_transcripts(result))
 
 
@@ -62,10 +62,10 @@ def test_hostile_texts_and_roles_are_read_back_exactly(spark):
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "word</s> " * 200_000
     records = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "assistant", None)]
-    records += [(1, -4, None, "first"), (1, 3, "assistant", "x"), (1, 3, "assistant", "x"), (None, 0, "assistant", long)]
-    first = [("", "first"), ("assistant", ""), ("user", "a"), ("user", "b"), *[("assistant", "x")] * 2, ("user", "last")]
+    records += [(1, -4, None, "first"), *[(1, 3, "assistant", "x")] * 2, (None, 0, "assistant", long)]
+    said = [("", "first"), ("assistant", ""), ("user", "a"), ("user", "b"), *[("assistant", "x")] * 2, ("user", "last")]
     audit = chat.audit_transcripts(chat.format_conversations(turns(spark, records))).drop("formatted_chars")
-    assert_same_rows(rows(audit), [digests(1, first), digests(None, [("assistant", long)])])
+    assert_same_rows(rows(audit), [digests(1, said), digests(None, [("assistant", long)])])
 
 
 @pytest.mark.parametrize("numbered", [True, False])

@@ -15,8 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.once import fields_once, value_once
+from tillroll.functions.once import fields_once
 from tillroll.llm.documents import let, split_at, whole_text
+from tillroll.operators.joins import join_on
+from tillroll.workspace import materialize
 
 TURNS_PER_PART = 512
 # Turns without a number come after all others.
@@ -65,11 +67,11 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as transcripts with a loss mask.
 
     Adjacent turns of one role are merged under one header, with a marker between them so that
-    they can be told apart again. The result has ``conv_id``, ``part``, ``text`` and ``loss_spans``:
-    the ``start`` and ``end``, in code points, of each text of the ``trained_roles``.
+    they can be told apart again. The result has ``conv_id``, ``part``, ``is_split``, ``text`` and
+    ``loss_spans``: the ``start`` and ``end``, in code points, of each text of the ``trained_roles``.
 
     No row holds more than ``turns_per_part`` turns. A conversation that is numbered beyond that
-    comes as several complete transcripts, in the order of ``part``, built by different tasks.
+    is split into several complete transcripts, in the order of ``part``, built by different tasks.
 
     Null texts and roles are empty, and texts are never cut. Turns without a number come last, ties
     are ordered by role and text, and a repeated row is a repeated turn. Rows without a ``conv_id``
@@ -88,7 +90,14 @@ def format_conversations(
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
     segments = _segments(_merge_roles(F.col("turns")), template, trained_roles)
-    return parts.select("conv_id", F.struct("stretch", "overflow").alias("part"), fields_once(let(segments, _render)))
+    is_split = F.expr(f"min(stretch) < max(stretch) OR count(*) > {turns_per_part} AS is_split")
+    split = materialize(numbered.groupBy("conv_id").agg(is_split).where("is_split"))
+    return join_on(parts, split, ["conv_id"], "left").select(
+        "conv_id",
+        F.struct("stretch", "overflow").alias("part"),
+        F.isnotnull("is_split").alias("is_split"),
+        fields_once(let(segments, _render)),
+    )
 
 
 def read_turns(transcript: Column, template: Template = Template()) -> Column:
@@ -116,26 +125,26 @@ def audit_transcripts(transcripts: DataFrame, template: Template = Template()) -
     """Read transcripts back into counts and digests per conversation, to compare with their source.
 
     ``turns_sha256`` covers role, newline, text and newline of every turn, and ``loss_sha256`` the
-    text under the loss mask. SHA-256 cannot be computed in pieces, so this step, unlike the
-    formatting, needs a conversation's text in one value.
+    text under the loss mask. SHA-256 cannot be computed in pieces, so the text of a split
+    conversation, and of no other, is shuffled and put into one value.
     """
-    read = transcripts.withColumn("turns", value_once(read_turns(F.col("text"), template)))
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    lines = F.transform(read_turns(F.col("text"), template), lambda t: F.concat_ws("\n", t.role, t.text, F.lit("")))
     loss = read_loss_text(F.col("text"), F.col("loss_spans"), template)
-    piece = F.struct("part", F.array_join(lines, "").alias("turns"), loss.alias("loss"))
-    gathered = read.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
+    read = transcripts.select("*", fields_once(F.struct(lines.alias("lines"), loss.alias("loss"))))
+
+    def digest(text: str) -> Column:
+        piece = f"struct(part, IF(is_split, {text}, sha2({text}, 256)) AS piece)"
+        joined = f"array_join(sort_array(collect_list({piece})).piece, '')"
+        return F.expr(f"IF(is_split, sha2({joined}, 256), {joined})")
+
+    audit = read.groupBy("conv_id", "is_split").agg(
+        F.sum(F.size("lines")).alias("n_turns"),
+        digest("array_join(lines, '')").alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
         F.sum(F.length("text")).alias("formatted_chars"),
-        F.sort_array(F.collect_list(piece)).alias("pieces"),
-    )
-    return gathered.selectExpr(
-        "conv_id",
-        "n_turns",
-        "sha2(array_join(pieces.turns, ''), 256) AS turns_sha256",
-        "bigint(length(array_join(pieces.loss, ''))) AS loss_chars",
-        "sha2(array_join(pieces.loss, ''), 256) AS loss_sha256",
-        "formatted_chars",
     )
+    return audit.drop("is_split")
 
 
 def _merge_roles(turns: Column) -> Column:
