@@ -32,7 +32,7 @@ def configure(spark):
 
     def apply(settings):
         for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key))
+            earlier.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield apply

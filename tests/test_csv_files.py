@@ -133,7 +133,7 @@ def test_an_outsized_file_with_stray_quotes_keeps_its_records(spark, tmp_path, m
 
 
 @pytest.mark.parametrize("way", ["one block", "many blocks", "mounted", "compressed", "stream"])
-def test_the_same_bytes_give_the_same_lines_however_they_are_read(spark, tmp_path, monkeypatch, way):
+def test_the_same_bytes_give_the_same_lines_however_they_are_read(spark, configure, tmp_path, monkeypatch, way):
     # Made up for the test: a CR that is text in three places, and a field that looks like records.
     records = ['1,A,,1,,1,2,"Nor\r"', "\r2,B", "", '3,C,"x\r"', f'4,D,"{RECORD}\r\n\n""{RECORD}""\n",1', "5,E,y\rz"]
     content = "".join(["\r\n" * 40, HEADER_LINE, *(end + record for end in ("\n", "\r\n") for record in records)])
@@ -143,7 +143,7 @@ def test_the_same_bytes_give_the_same_lines_however_they_are_read(spark, tmp_pat
     (folder / name).write_bytes(encode(content.encode()))
     if way != "one block":
         monkeypatch.setattr(csv_records, "BLOCK_BYTES", 50)
-    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{way}.link./exports", folder.as_uri())
+    configure({"fs.viewfs.mounttable.mounted.link./exports": folder.as_uri()})
 
     if way == "stream":
         writer = read_sales_stream(spark, str(folder)).writeStream.trigger(availableNow=True)

@@ -30,7 +30,9 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A copy of the session with other ``settings``, so that the caller's stay as they are."""
     session = spark.newSession()
-    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
-    for key, value in [*(item for item in inherited if session.conf.isModifiable(item[0])), *settings.items()]:
-        session.conf.set(key, value)
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    # Unlike conf.set, this also takes what a builder has put into the session and cannot be set later.
+    conf = session._jsparkSession.sessionState().conf()
+    for key, value in (inherited | dict(settings)).items():
+        conf.setConfString(key, str(value))
     return session

@@ -13,7 +13,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def locate(spark: SparkSession, location: str):
     """Return the Hadoop file system and path behind a local path or a URI."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
