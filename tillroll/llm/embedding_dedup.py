@@ -8,7 +8,8 @@ The tables hold just the signs of 128 projections of each vector. The vector its
 only to those buckets in which the signs show a partner that could be close enough.
 
 Vectors within half the linking angle of one centre are all linked, by the triangle inequality.
-A large group of near copies is therefore counted as such a *clique*, and not compared in pairs.
+A group of near copies too large for one task is therefore counted as such a *clique*. Its members
+are hashed and compared like all others, only not with each other.
 """
 
 import math
@@ -32,7 +33,7 @@ MIN_COSINE = 0.95
 RECALL = 0.999
 # A tile of a hot bucket is half of what a task gets on average, within these bounds.
 TILE_SIZES = (128, 1_024)
-# Centres are sought among at most so many vectors, where this many are linked. They only save work.
+# Centres are sought among at most so many vectors, where at least this many are linked. They only save work.
 CENTRE_SAMPLE = 2_048
 MIN_CROWD = 8
 BUCKET = ("table", "n_dims", "bucket")
@@ -67,9 +68,10 @@ def near_duplicate_vectors(
         copies.toDF("digest", "vector", "n_copies").withColumn("node", F.monotonically_increasing_id()), n=F.count("*")
     )
     tables = HashTables.sized_for(size["n"], min_cosine, recall, seed)
-    hashed = materialize(_hashed(distinct, tables, _centres(distinct, size["n"], min_cosine), min_cosine))
     half_a_task = size["n"] * tables.n_tables // (2 * shuffle_partitions(vectors.sparkSession))
-    suspects = _suspects(hashed, tables.max_flips, int(np.clip(half_a_task, *TILE_SIZES)))
+    tile_size = int(np.clip(half_a_task, *TILE_SIZES))
+    hashed = materialize(_hashed(distinct, tables, _centres(distinct, size["n"], tile_size, min_cosine), min_cosine))
+    suspects = _suspects(hashed, tables.max_flips, tile_size)
     found = materialize(_compare(suspects.join(distinct.drop("digest"), "node"), tables, min_cosine))
 
     cliques = hashed.groupBy("clique").agg(F.sum("n_copies").alias("clique_size"))
@@ -106,14 +108,14 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield rows, _units(vectors.take(rows))
 
 
-def _centres(distinct: DataFrame, n_vectors: int, min_cosine: float) -> list[np.ndarray]:
-    """The mean directions of the groups that are large enough to show in a sample."""
-    sample = distinct.sample(min(CENTRE_SAMPLE / max(n_vectors, 1), 1.0), seed=0).limit(CENTRE_SAMPLE)
-    centres = []
+def _centres(distinct: DataFrame, n_vectors: int, tile_size: int, min_cosine: float) -> list[np.ndarray]:
+    """The mean directions of the groups that a sample shows to be larger than a tile."""
+    fraction = min(CENTRE_SAMPLE / max(n_vectors, 1), 2 * MIN_CROWD / tile_size)
+    sample, centres = distinct.sample(fraction, seed=0).limit(CENTRE_SAMPLE), []
     for _, units in _by_length(sample.select("vector").toArrow()[0].combine_chunks()):
         linked = units @ units.T >= min_cosine
         for row in np.argsort(-linked.sum(axis=1)):
-            if len(crowd := np.flatnonzero(linked[row])) >= MIN_CROWD:
+            if len(crowd := np.flatnonzero(linked[row])) >= max(MIN_CROWD, fraction * tile_size):
                 mean = units[crowd].mean(axis=0)
                 centres.append(mean / np.linalg.norm(mean))
                 linked[:, crowd] = False
