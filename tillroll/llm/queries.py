@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import embedding_dedup, exact_dedup, mixing, pieces, pii, quality, simhash, toxicity
 from tillroll.llm.piece_model import PieceTransducer
+from tillroll.llm.tasks import use_small_batches
 
 # The share of the tokens that prose in each language and text of low quality should have.
 DOMAIN_WEIGHTS = {"en": 0.45, "de": 0.18, "fr": 0.18, "es": 0.14, "low_quality": 0.05}
@@ -35,7 +36,7 @@ WINDOW copies AS (PARTITION BY text)
 
 def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's domain posteriors, and the rate and copies that give the domains their weights."""
-    return fit_mixture(spark, data_dir, read_table(spark, data_dir, "documents")).rates
+    return fit_mixture(spark, data_dir, _texts_for_python(spark, data_dir)).rates
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = EXAMPLE_KEY) -> DataFrame:
@@ -45,7 +46,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = EXAMP
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every text as SentencePiece ids, and whether they decode to it again."""
-    return pieces.encode(read_table(spark, data_dir, "documents"), load_piece_model(model_path))
+    return pieces.encode(_texts_for_python(spark, data_dir), load_piece_model(model_path))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +58,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, learned without the labels of the third that is ``held_out``."""
     held_out = _fold(3) == 1
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    scores = quality.score_quality(read_table(spark, data_dir, "documents"), labels)
+    scores = quality.score_quality(_texts_for_python(spark, data_dir), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint of 3-word shingles, and its group at up to 3 differing bits."""
-    return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return simhash.near_duplicates(_texts_for_python(spark, data_dir))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity and toxic passages, learned without the fifth that is ``held_out``."""
-    scores = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), fit_toxicity(spark, data_dir))
+    scores = toxicity.score_toxicity(_texts_for_python(spark, data_dir), fit_toxicity(spark, data_dir))
     return scores.select("doc_id", _held_out_of_toxicity().alias("held_out"), "score", "predicted", "passages")
 
 
@@ -107,6 +108,11 @@ def load_piece_model(model_path: str | None = None) -> PieceTransducer:
     return pieces.compile_model(path.read_bytes())
 
 
+def _texts_for_python(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 

@@ -6,13 +6,23 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 ROWS_PER_SLICE = 2_048
 BYTES_PER_SLICE = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark pass texts to Python a megabyte at a time, unless the session says otherwise.
+
+    With its default of 64 MB, every Python worker and its buffers keep some 100 MB more.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "1m")
 
 
 def per_value(function: Callable, kind: str) -> Callable[..., Column]:
