@@ -1,17 +1,25 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents``
-and ``labels`` that the models learn from. All but the last return the columns of ``docs``.
+and ``labels`` that the models learn from. All but the last return the columns of ``docs``, whatever
+they are called, and only ``doc_id`` and ``text`` are looked at.
+
+A null text counts as empty: it is not toxic, all empty and blank texts are copies of each other,
+and it has no tokens. Texts of any length are read whole. A null id counts as the smallest. Of
+repeated rows one passes deduplication; mixing may then repeat a row, id included, on purpose. An
+empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import exact_dedup, pieces, queries, simhash, toxicity
+from tillroll.llm.tasks import use_small_batches
 from tillroll.workspace import materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that the toxicity model rejects."""
+    use_small_batches(spark)
     return toxicity.drop_toxic(docs, queries.fit_toxicity(spark, sf_dir))
 
 
@@ -22,16 +30,19 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of close SimHash fingerprints."""
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat documents, so that each domain has its target share of the tokens."""
+    use_small_batches(spark)
     return queries.fit_mixture(spark, sf_dir, docs).sample(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every text into SentencePiece ids, and check that they decode to it."""
+    use_small_batches(spark)
     return pieces.encode(docs, queries.load_piece_model())
 
 
