@@ -63,26 +63,30 @@ def read_period(spark: SparkSession, path: str, first: YearMonth, last: YearMont
 
 
 def merge(clean: DataFrame, path: str) -> DataFrame:
-    """Add the clean lines that a store by month lacks. Returns all it then holds for their months."""
-    return current_lines_of(clean.sparkSession, path, add_missing(clean, path))
+    """Add the clean lines that a store by month lacks. Returns all it then holds for their months.
 
+    No file is ever rewritten, so merging the same lines again, also after a failure half-way,
+    adds just what is still missing.
+    """
+    with cached_with_parts(clean, F.struct(sale_date())) as found:
+        days = [day for (day,) in found]
+        add_missing(clean, path, days)
+    return current_lines_of(clean.sparkSession, path, _months_of(days))
 
-def add_missing(clean: DataFrame, path: str) -> list[int]:
-    """Add the clean lines that a store by month lacks, and return the numbers of their months.
 
-    No file is ever rewritten, so merging the same lines again, also after a failure half-way,
-    adds just what is still missing. Of the store only the lines' own days are read: other months
-    are skipped by their folders, and other days by the time range that Parquet keeps of each page.
+def add_missing(clean: DataFrame, path: str, days: Sequence[date | None]) -> None:
+    """Like :func:`merge`, for lines that are known to lie on these ``days``, None standing for undated ones.
+
+    Of the store only those days are read: other months are skipped by their folders, and other
+    days by the time range that Parquet keeps of each page.
     """
     spark = clean.sparkSession
     _require_by_month(spark, path)
-    with cached_with_parts(clean, F.struct(sale_date())) as found:
-        days = [day for (day,) in found]
-        months = sorted({day.year * 12 + day.month if day else 0 for day in days})
-        if days:
-            stored = current_lines_of(spark, path, months).where(_is_on(days))
-            write_clean_parquet(missing_from(clean, stored, LINE_COLUMNS), path, mode="append", partition_by=MONTH)
-    return months
+    if not days:
+        return
+    if filesystem.exists(spark, path):
+        clean = missing_from(clean, current_lines_of(spark, path, _months_of(days)).where(_is_on(days)), LINE_COLUMNS)
+    write_clean_parquet(clean, path, mode="append", partition_by=MONTH)
 
 
 def current_lines_of(spark: SparkSession, path: str, months: Sequence[int]) -> DataFrame:
@@ -100,7 +104,7 @@ def compact(spark: SparkSession, path: str) -> int:
     _require_by_month(spark, path)
     copy = f"{path}/_compacting"
     if filesystem.matches_any(spark, f"{copy}/year=*"):
-        add_missing(current_lines(spark, copy), path)
+        merge(current_lines(spark, copy), path)
     if not (months := _fragmented_months(spark, path)):
         return 0
     write_clean_parquet(current_lines_of(spark, path, months), copy, partition_by=MONTH)
@@ -117,6 +121,10 @@ def _require_by_month(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} has the log of Spark's file sink, which would not see changes. Publish a copy.")
 
 
+def _months_of(days: Sequence[date | None]) -> list[int]:
+    return sorted({day.year * 12 + day.month if day else 0 for day in days})
+
+
 def _is_on(days: Sequence[date | None]) -> Column:
     """Whether a line is dated on one of the days, as ranges of time that Parquet can skip data by."""
     dated = {day.toordinal() for day in days if day}

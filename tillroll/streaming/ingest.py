@@ -6,10 +6,11 @@ Each takes a stream and a ``folder`` of its own, in which it keeps ``table`` and
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import revenue, units
+from tillroll.functions.calendar import sale_date
 from tillroll.functions.once import value_once
 from tillroll.operators.cleaning import clean_sales, coded, has_customer, has_positive_price
 from tillroll.operators.joins import join_on
@@ -35,18 +36,20 @@ def message_ingest(messages: DataFrame, folder: str, lateness: timedelta = LATEN
     path, counts = f"{folder}/table", {}
     reason = F.when(F.col("malformed"), "malformed").when(~is_timely(lateness), "untimely")
     judged = decode_sales_messages(messages.withColumn("copy", F.col("msg_value")), "copy").withColumn("reason", reason)
+    tallies = [F.count_if(F.col("reason") == name).alias(name) for name in REASONS]
+    timely_days = F.collect_set(F.when(F.isnull("reason"), sale_date())).alias("days")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        seen = Observation()
         batch.persist()
         try:
-            aside = batch.where("reason IS NOT NULL").select(*MESSAGE_TYPES, "reason")
-            counted = aside.observe(seen, *(F.count_if(F.col("reason") == name).alias(name) for name in REASONS))
-            counted.write.parquet(f"{folder}/set_aside/batch={batch_id}", mode="overwrite")
-            store.add_missing(clean_sales(batch.where("reason IS NULL")), path)
+            *numbers, days = batch.agg(*tallies, timely_days).first()
+            if any(numbers):
+                aside = batch.where("reason IS NOT NULL").select(*MESSAGE_TYPES, "reason").hint("rebalance")
+                aside.write.parquet(f"{folder}/set_aside/batch={batch_id}", mode="overwrite")
+            store.add_missing(clean_sales(batch.where("reason IS NULL")), path, days)
         finally:
             batch.unpersist()
-        counts[batch_id] = seen.get
+        counts[batch_id] = dict(zip(REASONS, numbers))
 
     writer, read = judged.writeStream.foreachBatch(ingest), partial(store.current_lines, path=path)
     return StreamJob(messages.sparkSession, writer, f"{folder}/checkpoint", read, counts)
@@ -66,7 +69,7 @@ def backfill(spark: SparkSession, folder: str) -> None:
     batches, marks = (filesystem.names_matching(spark, f"{folder}/set_aside/{name}=*") for name in ("batch", ".merged"))
     newest, merged = (max((int(name.partition("=")[2]) for name in names), default=0) for names in (batches, marks))
     untimely = read_set_aside(spark, folder).where(f"batch >= {merged} AND reason = 'untimely'").select("msg_value")
-    store.add_missing(clean_sales(decode_sales_messages(untimely)), f"{folder}/table")
+    store.merge(clean_sales(decode_sales_messages(untimely)), f"{folder}/table")
     filesystem.touch(spark, f"{folder}/set_aside/.merged={newest}")
     store.compact(spark, f"{folder}/table")
 
@@ -88,7 +91,7 @@ def csv_ingest(lines: DataFrame, folder: str) -> StreamJob:
     path = f"{folder}/table"
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        store.add_missing(clean_sales(batch), path)
+        store.merge(clean_sales(batch), path)
 
     writer = lines.writeStream.foreachBatch(merge)
     return StreamJob(lines.sparkSession, writer, f"{folder}/checkpoint", partial(store.current_lines, path=path))

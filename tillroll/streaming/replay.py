@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import session_with
-from tillroll.sources import filesystem
 from tillroll.streaming.running import StreamJob
 from tillroll.workspace import SHUFFLE_PARTITIONS, scratch_folder, shuffle_partitions
 
@@ -52,17 +51,17 @@ def deliver_rows(rows: DataFrame, inbox: str) -> None:
 
 
 def _periods(table: DataFrame, clock: str, n_periods: int) -> Iterator[DataFrame]:
-    """Lay the table out in a folder per period, so that each is read without scanning the others."""
-    ends = table.agg(F.percentile_approx(clock, [step / n_periods for step in range(1, n_periods + 1)])).first()[0]
-    if not ends:
-        return
-    ends = F.lit([str(end) for end in sorted(set(ends[:-1]))]).cast("array<timestamp_ntz>")
-    spark, layout = table.sparkSession, scratch_folder(table.sparkSession, "periods")
-    numbered = table.withColumn("_period", F.size(F.filter(ends, lambda end: end < F.col(clock))))
-    numbered.write.parquet(layout, mode="append", partitionBy="_period")
-    for number in range(n_periods):
-        if filesystem.exists(spark, folder := f"{layout}/_period={number}"):
-            yield spark.read.schema(table.schema).parquet(folder)
+    """Beyond two periods, one pass that lays the table out by period costs less than a scan for each."""
+    shares = [step / n_periods for step in range(1, n_periods + 1)]
+    ends = sorted(set(table.agg(F.percentile_approx(clock, shares)).first()[0] or ()))
+    borders = F.lit([str(end) for end in ends[:-1]]).cast("array<timestamp_ntz>")
+    numbered = table.withColumn("period_number", F.size(F.filter(borders, lambda border: border < F.col(clock))))
+    if len(ends) > 2:
+        layout = scratch_folder(table.sparkSession, "periods")
+        numbered.write.parquet(layout, mode="append", partitionBy="period_number")
+        numbered = table.sparkSession.read.schema(numbered.schema).parquet(layout)
+    for number in range(len(ends)):
+        yield numbered.where(F.col("period_number") == number).drop("period_number")
 
 
 def _stream_session(spark: SparkSession, n_partitions: int) -> SparkSession:
