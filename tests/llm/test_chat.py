@@ -68,13 +68,39 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert_same_rows(rows(audit), [digests(1, said), digests(None, [("assistant", long)])])
 
 
-@pytest.mark.parametrize("numbered", [True, False])
-def test_a_giant_conversation_is_built_in_bounded_parts(spark, numbered):
-    said = [("assistant" if number < 40 else "user", f"{number:03}") for number in range(100)]
-    records = [(1, number if numbered else None, *turn) for number, turn in enumerate(said)]
-    transcripts = chat.format_conversations(turns(spark, records), turns_per_part=16)
-    assert sorted(rows(transcripts.select(F.size(chat.read_turns(F.col("text")))))) == [(4,)] + [(16,)] * 6
-    assert rows(chat.audit_transcripts(transcripts).drop("formatted_chars")) == [digests(1, said)]
+def test_giant_conversations_are_built_in_the_same_bounded_parts_however_they_are_numbered(spark):
+    said = [("assistant" if place < 40 else "user", f"{place:03}") for place in range(100)]
+    numberings = {
+        1: range(-7, 93),
+        2: range(0, 100_000, 1_000),
+        3: [None] * 100,
+        4: [0, 0, *range(2, 100)],
+        None: [-(1 << 63), *[5] * 98, None],
+    }
+    records = [(conv_id, n, *turn) for conv_id, numbers in numberings.items() for n, turn in zip(numbers, said)]
+    transcripts = chat.format_conversations(turns(spark, records[::-1]), turns_per_part=16)
+    found = rows(transcripts.select("conv_id", "part", chat.read_turns(F.col("text"))))
+    assert {(conv_id, part): read for conv_id, part, read in found} == {
+        (conv_id, part): said[16 * part : 16 * part + 16] for conv_id in numberings for part in range(7)
+    }
+    audit = chat.audit_transcripts(transcripts).drop("formatted_chars")
+    assert_same_rows(rows(audit), [digests(conv_id, said) for conv_id in numberings])
+
+
+def test_a_short_conversation_stays_whole_whatever_its_numbers(spark):
+    records = [(1, 511, "user", "a"), (1, 512, "user", "b"), (1, 1_700_000_000, "user", "c"), (1, None, "user", "d")]
+    (found,) = chat.format_conversations(turns(spark, records)).collect()
+    assert (found.part, found.is_split) == (0, False)
+    assert found.text == "<s><|role|>user<|text|>a<|more|>b<|more|>c<|more|>d</s>"
+
+
+def test_copies_of_one_turn_are_ranked_in_many_ranges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = spark.range(4_000, numPartitions=8).selectExpr("1 AS conv_id", "0 AS turn", "'user' AS role", "'x' AS text")
+    transcripts = chat.format_conversations(copies, turns_per_part=100)
+    sizes = transcripts.select("part", F.size(chat.read_turns(F.col("text"))))
+    assert sorted(rows(sizes)) == [(part, 100) for part in range(40)]
+    assert max(spark.read.parquet(file).count() for file in transcripts.inputFiles()) <= 1_000
 
 
 @pytest.mark.parametrize("markers", [{"end": "<<end>"}, {"more": "<s>x"}, {"begin": ""}, {"end": "<\\end>"}])

@@ -12,13 +12,14 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.once import fields_once
 from tillroll.llm.documents import let, split_at, whole_text
 from tillroll.operators.joins import join_on
-from tillroll.workspace import materialize
+from tillroll.operators.ordering import rank_all
+from tillroll.workspace import materialize, materialize_measured, release
 
 TURNS_PER_PART = 512
 # Turns without a number come after all others.
@@ -70,8 +71,9 @@ def format_conversations(
     they can be told apart again. The result has ``conv_id``, ``part``, ``is_split``, ``text`` and
     ``loss_spans``: the ``start`` and ``end``, in code points, of each text of the ``trained_roles``.
 
-    No row holds more than ``turns_per_part`` turns. A conversation that is numbered beyond that
-    is split into several complete transcripts, in the order of ``part``, built by different tasks.
+    No row holds more than ``turns_per_part`` turns. A conversation that has more is split into
+    several complete transcripts, counted from 0 in ``part`` and built by different tasks. Turn
+    numbers only give the order, so they may have gaps or be times.
 
     Null texts and roles are empty, and texts are never cut. Turns without a number come last, ties
     are ordered by role and text, and a repeated row is a repeated turn. Rows without a ``conv_id``
@@ -79,25 +81,14 @@ def format_conversations(
     """
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(UNNUMBERED))
     entry = F.struct(number.alias("number"), whole_text("role").alias("role"), whole_text("text").alias("text"))
-    numbered = turns.select("conv_id", entry.alias("turn")).withColumn(
-        "stretch", F.expr(f"turn.number div {turns_per_part}")
-    )
-    # Only turns that share their numbers can overfill a stretch.
-    place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("turn")) - 1
     parts = (
-        numbered.withColumn("overflow", F.floor(place / turns_per_part))
-        .groupBy("conv_id", "stretch", "overflow")
+        _with_places(turns.select("conv_id", entry.alias("turn")), turns_per_part)
+        .selectExpr("*", f"zeroifnull(place) div {turns_per_part} AS part", "place IS NOT NULL AS is_split")
+        .groupBy("conv_id", "part", "is_split")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
     segments = _segments(_merge_roles(F.col("turns")), template, trained_roles)
-    is_split = F.expr(f"min(stretch) < max(stretch) OR count(*) > {turns_per_part} AS is_split")
-    split = materialize(numbered.groupBy("conv_id").agg(is_split).where("is_split"))
-    return join_on(parts, split, ["conv_id"], "left").select(
-        "conv_id",
-        F.struct("stretch", "overflow").alias("part"),
-        F.isnotnull("is_split").alias("is_split"),
-        fields_once(let(segments, _render)),
-    )
+    return parts.select("conv_id", "part", "is_split", fields_once(let(segments, _render)))
 
 
 def read_turns(transcript: Column, template: Template = Template()) -> Column:
@@ -147,6 +138,37 @@ def audit_transcripts(transcripts: DataFrame, template: Template = Template()) -
     return audit.drop("is_split")
 
 
+def _with_places(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Add each turn's ``place`` in its conversation, from 0, if that has over ``max_turns``; else null.
+
+    Consecutive numbers tell the places at once. Turns with gaps or ties between them are ranked.
+    """
+    long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > max_turns))
+    no_gaps = "try_subtract(max(number), min(number)) <=> count(*) - 1"
+    numbers = join_on(turns.select("conv_id", "turn.number"), long, ["conv_id"], "left_semi")
+    outlines, found = materialize_measured(
+        numbers.groupBy("conv_id").agg(
+            F.count("*").alias("n_turns"),
+            F.min("number").alias("lowest"),
+            F.expr(f"{no_gaps} AND count(DISTINCT number) = count(*) AS consecutive"),
+        ),
+        n_irregular=F.count_if(~F.col("consecutive")),
+    )
+    release(long)
+    regular = join_on(turns, outlines, ["conv_id"], "left").where("consecutive IS NOT FALSE")
+    placed = regular.selectExpr("conv_id", "turn", "turn.number - lowest AS place")
+    return placed.union(_ranked(turns, outlines.where("NOT consecutive"))) if found["n_irregular"] else placed
+
+
+def _ranked(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The turns of ``conversations`` with their ``place``, from one sort whose ranges go to many tasks."""
+    starts = rank_all(conversations, ["conv_id"], ["n_turns"])
+    starts = starts.selectExpr("conv_id", "running_n_turns - n_turns + 1 AS first_rank")
+    # Copies of one row are told apart by where they were read, so that they too can fill several ranges.
+    chosen = join_on(turns.withColumn("origin", F.spark_partition_id()), starts, ["conv_id"])
+    return rank_all(chosen, ["conv_id", "turn", "origin"]).selectExpr("conv_id", "turn", "rank - first_rank AS place")
+
+
 def _merge_roles(turns: Column) -> Column:
     """Fold sorted turns into runs, each a ``role`` and the ``texts`` that it says in a row."""
 
