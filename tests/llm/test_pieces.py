@@ -62,10 +62,33 @@ def test_a_unigram_model_with_a_normaliser(byte_fallback, add_prefix):
     assert found == SentencePieceProcessor(model_proto=model_file).encode(texts)
 
 
+@pytest.mark.parametrize("is_bpe", [True, False])
+def test_user_defined_symbols(is_bpe):
+    made = ModelProto.FromString(MODEL_FILE if is_bpe else unigram_model_file(byte_fallback=True, add_prefix=True))
+    # Made-up symbols that nest, overlap, hold a word mark, or would be changed by the normaliser.
+    for symbol in ["<tool>", "<tool>>", "l><t", "\n", "\n\n", "\n\n\n", "bcab", "▁<tool>", "ａ", "ﬁx", "cxa"]:
+        made.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
+    parts = ["<tool>", "<to", "ol>", ">", "<", "\n", "a", "b", "c", "abc", " ", "the", "ﬁ", "ａ", "x", "\u0307", "梦"]
+    model_file, chance = made.SerializeToString(), random.Random(2)
+    texts = ["".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(2_000)] + ["\n" * 300]
+    model, library = pieces.compile_model(model_file), SentencePieceProcessor(model_proto=model_file)
+    found = model.encode(pa.array(texts))
+    assert found.to_pylist() == library.encode(texts)
+    assert model.decode(found).to_pylist() == [library.decode(ids) for ids in found.to_pylist()]
+
+
+def test_a_unigram_model_never_puts_out_an_unused_piece():
+    made = ModelProto.FromString(unigram_model_file(byte_fallback=True, add_prefix=True))
+    made.pieces.add(piece="abcabc", score=-0.5, type=ModelProto.SentencePiece.UNUSED)
+    (found,) = pieces.compile_model(made.SerializeToString()).encode(pa.array(["abcabc"])).to_pylist()
+    assert found == SentencePieceProcessor(model_proto=made.SerializeToString()).encode("abcabc")
+    assert len(made.pieces) - 1 not in found
+
+
 def test_models_that_cannot_be_compiled_are_refused():
     made = ModelProto.FromString(MODEL_FILE)
-    made.pieces.add(piece="<tool>", type=ModelProto.SentencePiece.USER_DEFINED)
-    with pytest.raises(ValueError, match="user-defined"):
+    made.pieces.add(piece="<tool>", type=ModelProto.SentencePiece.UNUSED)
+    with pytest.raises(ValueError, match="unused"):
         pieces.compile_model(made.SerializeToString())
 
 

@@ -8,7 +8,7 @@ has finite weight, and it is the BPE encoding (Berglund and van der Merwe 2023).
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pandas as pd
@@ -71,7 +71,7 @@ class PieceTransducer:
 
     ``pieces`` maps the ids that a text can be cut into to their strings. ``weights`` and ``surfaces``
     give every id's weight and its decoded bytes, and ``fallback`` the id for each byte of a
-    character that is no piece.
+    character that is no piece. No piece reaches across the edge of one that is ``frozen``.
     """
 
     def __init__(
@@ -84,12 +84,14 @@ class PieceTransducer:
         unknown: int,
         surfaces: list[bytes],
         strips_prefix: bool,
+        frozen: Collection[int] = (),
     ):
         self.normaliser, self.weights, self.merges = normaliser, weights, merges
         self.fallback, self.unknown, self.strips_prefix = fallback, unknown, strips_prefix
         self.surfaces = pa.array(surfaces, pa.large_binary())
         self.trie = Trie({piece.encode(): number for number, piece in pieces.items()})
         self.characters = Trie({piece.encode(): number for number, piece in pieces.items() if len(piece) == 1})
+        self.frozen = Trie({pieces[number].encode(): number for number in frozen}) if frozen else None
         # Every path breaks between two characters whose meeting bytes are adjacent in no piece.
         self.breaks = np.ones((256, 256), bool)
         self.breaks[:, 0x80:0xC0] = False
@@ -105,6 +107,9 @@ class PieceTransducer:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self.breaks.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[offsets] = True
+        if self.frozen is not None:
+            for start, end, _ in self.frozen.scan(normalised):
+                is_cut[start] = is_cut[end] = True
         cuts = np.flatnonzero(is_cut)
         chunks = Strings(data, cuts).to_arrow().dictionary_encode()
         paths = _Lattice(self, Strings.of(chunks.dictionary)).shortest_paths().take(chunks.indices)

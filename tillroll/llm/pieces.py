@@ -23,26 +23,36 @@ from tillroll.llm.transducers import Rewriter, Spacer
 WORD_MARK = "▁"
 # What an unknown character scores below the rarest piece of a unigram model.
 UNKNOWN_PENALTY = 10.0
+# What a user-defined symbol scores in a unigram model for each byte after its first.
+SYMBOL_BONUS = 0.1
 
 
 def compile_model(model_file: bytes) -> PieceTransducer:
-    """Compile the normaliser, pieces and byte fallback of a BPE or unigram model without user-defined pieces."""
+    """Compile the normaliser, pieces and byte fallback of a BPE or unigram model.
+
+    User-defined symbols pass the normaliser unchanged. BPE keeps the leftmost and longest of them
+    whole and never merges them; a unigram model gives them a score above all other pieces.
+    """
     model, kinds = ModelProto.FromString(model_file), ModelProto.SentencePiece
     spec, is_bpe = model.normalizer_spec, model.trainer_spec.model_type == TrainerSpec.BPE
     if model.trainer_spec.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM):
         raise ValueError("Only BPE and unigram models can be compiled.")
-    if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces):
-        raise ValueError("Models with user-defined or unused pieces cannot be compiled.")
+    if is_bpe and any(piece.type == kinds.UNUSED for piece in model.pieces):
+        raise ValueError("BPE models with unused pieces cannot be compiled.")
     if model.trainer_spec.treat_whitespace_as_suffix or not spec.escape_whitespaces:
         raise ValueError("Only models that mark the starts of words can be compiled.")
 
     unknown = next(number for number, piece in enumerate(model.pieces) if piece.type == kinds.UNKNOWN)
-    pieces, fallback, surfaces = {}, np.full(256, unknown), [b""] * len(model.pieces)
+    pieces, symbols, fallback, surfaces = {}, {}, np.full(256, unknown), [b""] * len(model.pieces)
     surfaces[unknown] = model.trainer_spec.unk_surface.encode()
     for number, piece in enumerate(model.pieces):
+        spelled = piece.piece.replace(WORD_MARK, " ")
+        if piece.type in (kinds.NORMAL, kinds.USER_DEFINED, kinds.UNUSED):
+            surfaces[number] = spelled.encode()
         if piece.type == kinds.NORMAL:
-            pieces[number] = piece.piece.replace(WORD_MARK, " ")
-            surfaces[number] = pieces[number].encode()
+            pieces[number] = spelled
+        elif piece.type == kinds.USER_DEFINED:
+            symbols[number] = spelled
         elif piece.type == kinds.BYTE:
             surfaces[number] = bytes.fromhex(piece.piece[3:5])
             fallback[ord(surfaces[number])] = number
@@ -54,17 +64,20 @@ def compile_model(model_file: bytes) -> PieceTransducer:
         alone = MergeFilter(pieces, scores)
         pieces = {number: piece for number, piece in pieces.items() if alone.history(piece)[-1][0] == piece}
         merges = MergeFilter(pieces, scores)
+        # The square makes a symbol lighter than any row of shorter ones that spells it.
+        weights[list(symbols)] = [-(len(symbol) ** 2) for symbol in symbols.values()]
     else:
         weights[:] = UNKNOWN_PENALTY - min(scores.values())
         weights[list(pieces)] = [-scores[piece] for piece in pieces.values()]
+        weights[list(symbols)] = [-SYMBOL_BONUS * (len(symbol.encode()) - 1) for symbol in symbols.values()]
 
-    rules = {WORD_MARK: " "}
-    if spec.precompiled_charsmap:
-        listed = sentencepiece.SentencePieceNormalizer(model_proto=model_file).decompile()
-        rules |= {source: target.replace(WORD_MARK, " ") for source, target in listed}
-    normaliser = Rewriter(rules), Spacer(spec.add_dummy_prefix, spec.remove_extra_whitespaces)
+    rewriter = Rewriter(_rewrite_rules(model, tuple(symbols.values())))
+    normaliser = rewriter, Spacer(spec.add_dummy_prefix, spec.remove_extra_whitespaces)
     strips_prefix = spec.add_dummy_prefix or spec.remove_extra_whitespaces
-    return PieceTransducer(normaliser, pieces, weights, merges, fallback, unknown, surfaces, strips_prefix)
+    frozen = symbols if is_bpe else ()
+    return PieceTransducer(
+        normaliser, pieces | symbols, weights, merges, fallback, unknown, surfaces, strips_prefix, frozen
+    )
 
 
 def encode(docs: DataFrame, model: PieceTransducer, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -106,5 +119,15 @@ def decode(encoded: DataFrame, model: PieceTransducer, id_col: str = "doc_id", i
     return ids.mapInArrow(decode_batches, _after_id(encoded, id_col, "text string"))
 
 
+def _rewrite_rules(model: ModelProto, symbols: tuple[str, ...]) -> dict[str, str]:
+    """What the normaliser replaces. A symbol stands for itself, and overrules whatever begins with it."""
+    rules = {WORD_MARK: " "}
+    if model.normalizer_spec.precompiled_charsmap:
+        listed = sentencepiece.SentencePieceNormalizer(model_proto=model.SerializeToString()).decompile()
+        rules |= {source: target.replace(WORD_MARK, " ") for source, target in listed if not source.startswith(symbols)}
+        rules |= {symbol: symbol for symbol in symbols if " " not in symbol}
+    return rules
+
+
 def _after_id(rows: DataFrame, id_col: str, columns: str) -> StructType:
     return StructType([*rows.select(id_col).schema, *StructType.fromDDL(columns)])

@@ -59,6 +59,16 @@ class Trie:
             alive = np.flatnonzero((states > 0) & (ends < limits))
             states, starts, ends, limits = states[alive], starts[alive], ends[alive], limits[alive]
 
+    def scan(self, texts: Strings) -> Iterator[tuple[int, int, int]]:
+        """From left to right, the start, end and label of the longest match after the one before."""
+        starts = np.flatnonzero(self.first_bytes[texts.data])
+        found = in_reading_order(self.matches(texts.data, starts, texts.limits(starts)))
+        reached = 0
+        for start, end, label in zip(*found[:, np.diff(found[0], append=-1) != 0].tolist()):
+            if start >= reached:
+                reached = end
+                yield start, end, label
+
 
 def in_reading_order(matches: Iterator[np.ndarray]) -> np.ndarray:
     """All matches as one array, by start and then by length."""
@@ -74,15 +84,11 @@ class Rewriter:
         self.outputs = [target.encode() for target in rules.values()]
 
     def __call__(self, texts: Strings) -> Strings:
-        starts = np.flatnonzero(self.trie.first_bytes[texts.data])
-        found = in_reading_order(self.trie.matches(texts.data, starts, texts.limits(starts)))
-        longest = found[:, np.diff(found[0], append=-1) != 0]
         data, parts, ends, growth = texts.data.tobytes(), [], [0], [0]
-        for start, end, rule in zip(*longest.tolist()):
-            if start >= ends[-1]:
-                parts += data[ends[-1] : start], self.outputs[rule]
-                ends.append(end)
-                growth.append(growth[-1] + len(parts[-1]) - (end - start))
+        for start, end, rule in self.trie.scan(texts):
+            parts += data[ends[-1] : start], self.outputs[rule]
+            ends.append(end)
+            growth.append(growth[-1] + len(parts[-1]) - (end - start))
         offsets = texts.offsets + np.array(growth)[np.searchsorted(ends, texts.offsets, side="right") - 1]
         return Strings(np.frombuffer(b"".join([*parts, data[ends[-1] :]]), np.uint8), offsets)
 
