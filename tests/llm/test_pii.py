@@ -18,7 +18,7 @@ VALUES = {
     "ssn": ["078-05-1120", "665-01-0001", "667-99-9999", "899-12-3456"],
     "ip_address": ["192.0.2.17", "10.200.30.255"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "(202) 555-0143", "+12025550143", "+44 20 7946 0958"],
-    "email": ["ann.lee42@mail.example.com", "ANN.LEE42@MAIL.EXAMPLE.COM", "renée_x+tag-@example.org"],
+    "email": ["ann.lee42@mail.example.com", "ANN.LEE42@MAIL.EXAMPLE.COM", "renée_x+tag-@example.org", "ann@bär.test"],
     "date": ["2000-02-29", "29.02.2000", "02/29/2000", "29 February 2000", "February 29, 2000", "2099/12/31"],
 }
 HARMLESS = (
@@ -102,6 +102,31 @@ def test_odd_rows_and_invalid_candidates(spark, pseudonyms):
     assert "Exchange" not in plan(result)
 
 
+def test_neighbours_do_not_hide_a_value(spark, pseudonyms):
+    card, other_card = VALUES["card"][1], VALUES["card"][3]
+    settings = ["in 2024 {0} was used", "AB12 {0}", "{0} 123", "2024 5001 {0} {0} 0042", "{0} {1}", "{0} " * 40]
+    ibans = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332"]
+    texts = [setting.format(card, other_card) for setting in settings] + [f"{card} 2099/12/31"]
+    texts += [iban + neighbour for iban in ibans for neighbour in ("", " EUR", " 1000 euros")]
+    found = pii.pseudonymise(documents(spark, list(enumerate(texts))), KEY, kinds=["card", "iban", "date"]).collect()
+
+    new_card, new_other_card = pseudonyms["card"][1], pseudonyms["card"][3]
+    expected = [(setting.format(new_card, new_other_card), ["card"] * setting.count("{")) for setting in settings]
+    expected += [(f"{new_card} {pseudonyms['date'][-1]}", ["card", "date"])]
+    alone = [row.text for row in found[len(expected) :: 3]]
+    expected += [(iban + neighbour, ["iban"]) for iban in alone for neighbour in ("", " EUR", " 1000 euros")]
+    assert [(row.text, row.kinds) for row in found] == expected
+    assert not set(alone) & set(ibans)
+
+
+def test_brief_spellings_of_a_date_stay_linked(spark, pseudonyms):
+    spellings = {"2/29/2000": "%m/%d/%Y", "29/2/2000": "%d/%m/%Y", "29.2.2000": "%d.%m.%Y"}
+    spellings |= {"29 Feb 2000": "%d %b %Y", "Feb 29, 2000": "%b %d, %Y"}
+    found = pii.pseudonymise(documents(spark, list(enumerate(spellings))), KEY, kinds=["date"]).collect()
+    days = {datetime.strptime(row.text, spelling).date() for row, spelling in zip(found, spellings.values())}
+    assert days == {date.fromisoformat(pseudonyms["date"][0])}
+
+
 def test_only_the_chosen_kinds_are_replaced(spark):
     docs = documents(spark, [(1, "ann@example.com 192.0.2.17 25/12/1990")])
     assert pii.pseudonymise(docs, KEY, kinds=["ip_address", "date"]).first().kinds == ["ip_address", "date"]

@@ -21,9 +21,41 @@ from tillroll.llm.feistel import Feistel
 NUMBER_START = r"(?=[0-9A-Z(+])(?<![A-Za-z0-9])(?<![0-9][.-])"
 NUMBER_END = r"(?![A-SU-Za-z0-9]|T(?![0-9])|[.-][0-9])"
 EMAIL_START = r"(?<![\p{L}0-9._%+-])"
-EMAIL = r"[\p{L}0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+EMAIL = r"[\p{L}0-9._%+-]{1,64}+@(?:[\p{L}0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+
+GROUPED_CARD = r"[2-6]\d{3}(?:[ -]\d{4}){3}"
+# More groups of four digits than one card has, up to sixteen cards at a time. The last group must
+# not be the start of a date or of a card that is grouped in another way.
+ROW_OF_GROUPS = rf"{GROUPED_CARD}(?:[ -]\d{{4}}){{1,60}}(?!/\d| \d{{6}}[ -]\d{{4}})"
+
+# The countries whose IBANs have each length, which tells where one that is printed in groups ends.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+GROUPED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
 
 MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 # How dates are spelled. Of two readings of one spelling the first that gives a date counts.
 DATE_FORMATS = (
     (r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
@@ -31,8 +63,13 @@ DATE_FORMATS = (
     (r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
     (r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
     (r"\d\d/\d\d/\d{4}", "dd/MM/yyyy"),
+    (r"\d\d?\.\d\d?\.\d{4}", "d.M.yyyy"),
+    (r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
+    (r"\d\d?/\d\d?/\d{4}", "d/M/yyyy"),
     (rf"[1-9]\d? {MONTH} \d{{4}}", "d MMMM yyyy"),
     (rf"{MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy"),
+    (rf"[1-9]\d? {SHORT_MONTH} \d{{4}}", "d MMM yyyy"),
+    (rf"{SHORT_MONTH} [1-9]\d?, \d{{4}}", "MMM d, yyyy"),
 )
 # The years 1900 to 2099 have 17 * 4297 days.
 FIRST_DAY = datetime.date(1900, 1, 1)
@@ -65,34 +102,65 @@ def pseudonymise(
 
 
 def restore(text: Column, key: str, kinds: Sequence[str] | None = None) -> Column:
-    """Undo :func:`pseudonymise`. Only a date with slashes and its day first can come back wrong."""
+    """Undo :func:`pseudonymise`, as far as a pseudonym can be read in only one way.
+
+    A date with slashes and its day first, or a card right after another group of four digits, can
+    come back wrong. A date that was spelled briefly can come back as the same day spelled in full.
+    """
     return _rewrite(text, Feistel(key, inverse=True), kinds or list(KINDS))["text"]
 
 
 def _rewrite(text: Column, cipher: Feistel, names: Sequence[str]) -> Column:
     """A struct of the new ``text`` and the ``kinds`` of the values replaced."""
-    numbers = "|".join(KINDS[name].pattern for name in names if name != "email")
+    rows = [ROW_OF_GROUPS] if "card" in names else []
+    numbers = "|".join([*rows, *(KINDS[name].pattern for name in names if name != "email")])
     alternatives = [EMAIL_START + EMAIL] if "email" in names else []
     alternatives += [f"{NUMBER_START}(?:{numbers}){NUMBER_END}"] if numbers else []
     pattern = "|".join(alternatives)
 
     def replace(value: Column) -> Column:
+        def hit(name: str | None, pseudonym: Column) -> Column:
+            return F.struct(F.lit(name).alias("kind"), value.alias("value"), pseudonym.alias("pseudonym"))
+
         def choice(name: str) -> Column:
-            pseudonym = KINDS[name].pseudonym(value, cipher).alias("pseudonym")
-            found = F.struct(F.lit(name).alias("kind"), value.alias("value"), pseudonym)
-            return F.when(value.rlike(f"^(?:{KINDS[name].pattern})$"), found)
+            return F.when(value.rlike(f"^(?:{KINDS[name].pattern})$"), hit(name, KINDS[name].pseudonym(value, cipher)))
 
-        return F.coalesce(*map(choice, names))
+        return F.coalesce(*map(choice, names), hit(None, F.lit(None)))
+
+    def spell(hits: Column) -> Column:
+        return F.transform(hits, lambda hit: F.coalesce(hit.pseudonym, hit.value))
 
     def assemble(found: Column) -> Column:
         gaps = F.when(F.size(found) > 0, F.split(text, pattern)).otherwise(F.array(text))
-        parts = F.zip_with(gaps, found, lambda gap, hit: F.concat(gap, F.coalesce(hit.pseudonym, hit.value, F.lit(""))))
-        kinds = F.filter(found, lambda hit: hit.pseudonym.isNotNull())["kind"]
+        parts = F.zip_with(gaps, found, lambda gap, hits: F.concat_ws("", gap, spell(hits)))
+        kinds = F.filter(F.flatten(found), lambda hit: hit.pseudonym.isNotNull())["kind"]
         return F.struct(F.array_join(parts, "").alias("text"), kinds.alias("kinds"))
 
     candidates = F.regexp_extract_all(text, F.lit(pattern), 0)
+    found = F.transform(candidates, lambda candidate: F.transform(_take_apart(candidate), replace))
     unchanged = F.struct(text.alias("text"), F.array().cast("array<string>").alias("kinds"))
-    return F.when(text.rlike("[0-9@]"), let(F.transform(candidates, replace), assemble)).otherwise(unchanged)
+    return F.when(text.rlike("[0-9@]"), let(found, assemble)).otherwise(unchanged)
+
+
+def _take_apart(candidate: Column) -> Column:
+    """Cut a row of groups into its valid cards and the rest, so that no number before a card hides it.
+
+    Any other candidate is one piece.
+    """
+
+    def cut(pieces: Column, _: Column) -> Column:
+        rest = F.element_at(pieces, -1)
+        card = F.regexp_extract(rest, f"^{GROUPED_CARD}", 0)
+        is_valid = let(_symbols(card), lambda digits: _with_luhn_digit(F.left(digits, F.lit(15))) == digits)
+
+        def after(size: Column) -> Column:
+            return F.array(F.left(rest, size), F.substring(rest, size + 1, 1), F.substr(rest, size + 2))
+
+        done = F.slice(pieces, 1, F.size(pieces) - 1)
+        return F.concat(done, let(F.when(is_valid, F.length(card)).otherwise(4), after))
+
+    pieces = F.array_remove(F.aggregate(F.split(candidate, "[ -]"), F.array(candidate), cut), "")
+    return F.when(candidate.rlike(f"^{ROW_OF_GROUPS}$"), pieces).otherwise(F.array(candidate))
 
 
 def _permute_within(values: Column, classes: Sequence[range], cipher: Feistel, tweak: Column) -> Column:
@@ -142,20 +210,21 @@ def _respell(value: Column, rewrite: Callable[[Column], Column]) -> Column:
     return let(let(_symbols(value), rewrite), spell)
 
 
+def _with_luhn_digit(body: Column) -> Column:
+    terms = F.transform(
+        _values(F.reverse(body)),
+        lambda digit, place: F.when(place % 2 == 1, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9),
+    )
+    return F.concat(body, F.pmod(-F.aggregate(terms, F.lit(0), lambda a, b: a + b), F.lit(10)).cast("string"))
+
+
 def _card(value: Column, cipher: Feistel) -> Column:
     """Keeps the first digit, which tells the network, and gets a new Luhn check digit."""
 
-    def checked(body: Column) -> Column:
-        terms = F.transform(
-            _values(F.reverse(body)),
-            lambda digit, place: F.when(place % 2 == 1, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9),
-        )
-        return F.concat(body, F.pmod(-F.aggregate(terms, F.lit(0), lambda a, b: a + b), F.lit(10)).cast("string"))
-
     def rewrite(digits: Column) -> Column:
         network, account = F.substring(digits, 1, 1), F.substring(digits, 2, F.length(digits) - 2)
         body = F.concat(network, _scramble(account, cipher, F.concat(F.lit("card"), network)))
-        return F.when(checked(F.concat(network, account)) == digits, let(body, checked))
+        return F.when(_with_luhn_digit(F.concat(network, account)) == digits, let(body, _with_luhn_digit))
 
     return _respell(value, rewrite)
 
@@ -238,8 +307,8 @@ def _date(value: Column, cipher: Feistel) -> Column:
 
 KINDS = {
     "email": Kind(EMAIL, _email),
-    "card": Kind(r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
-    "iban": Kind(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)", _iban),
+    "card": Kind(rf"[2-6]\d{{12,18}}|{GROUPED_CARD}|3\d{{3}}[ -]\d{{6}}[ -]\d{{4,5}}", _card),
+    "iban": Kind(rf"(?=[A-Z]{{2}}\d\d)(?:{GROUPED_IBAN}|[A-Z0-9]{{15,34}})", _iban),
     "ssn": Kind(r"\d{3}-\d\d-\d{4}", _social_security_number),
     "ip_address": Kind(r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})", _ip_address),
     "date": Kind("|".join(dict(DATE_FORMATS)), _date),
