@@ -96,7 +96,8 @@ def test_a_short_conversation_stays_whole_whatever_its_numbers(spark):
 
 def test_copies_of_one_turn_are_ranked_in_many_ranges(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    copies = spark.range(4_000, numPartitions=8).selectExpr("1 AS conv_id", "0 AS turn", "'user' AS role", "'x' AS text")
+    turn = ["1 AS conv_id", "0 AS turn", "'user' AS role", "'x' AS text"]
+    copies = spark.range(4_000, numPartitions=8).selectExpr(*turn)
     transcripts = chat.format_conversations(copies, turns_per_part=100)
     sizes = transcripts.select("part", F.size(chat.read_turns(F.col("text"))))
     assert sorted(rows(sizes)) == [(part, 100) for part in range(40)]
