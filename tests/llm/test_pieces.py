@@ -12,7 +12,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tests.comparing import rows
 from tests.llm.corpus import documents, plan, prose, table
-from tillroll.llm import pieces, queries
+from tillroll.llm import piece_model, pieces, queries
 
 MODEL_FILE = Path(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL_FILE).read_bytes()
 LIBRARY = SentencePieceProcessor(model_proto=MODEL_FILE)
@@ -48,6 +48,15 @@ def test_the_shortest_path_is_the_bpe_encoding(model, texts):
     assert model.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
 
 
+def test_solved_chunks_are_kept_in_bounded_memory_and_change_no_id(model, monkeypatch):
+    monkeypatch.setattr(piece_model, "MAX_SOLVED_BYTES", 5_000)
+    sizes = []
+    for text in (prose(seed, 40) for seed in range(30)):
+        assert model.encode(pa.array([text])).to_pylist() == [LIBRARY.encode(text)]
+        sizes.append(model.solved.nbytes + model.paths.nbytes)
+    assert 2_500 < max(sizes) <= 5_000
+
+
 def test_long_stretches_without_a_break(model):
     texts = ["a" * 70_001, " " * 40_003, "".join(random.Random(0).choices("etaoinsr", k=80_000))]
     assert model.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)

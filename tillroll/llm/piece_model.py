@@ -21,6 +21,8 @@ from tillroll.llm.transducers import NO_LABEL, Rewriter, Spacer, Strings, Trie,
 SHORT_CHUNK = 48
 WINDOW = 1 << 15
 MAX_CACHED_PAIRS = 400_000
+# A task forgets the chunks that it has solved once they and their paths take this much memory.
+MAX_SOLVED_BYTES = 8 << 20
 
 
 class MergeFilter(dict):
@@ -97,6 +99,7 @@ class PieceTransducer:
         self.breaks[:, 0x80:0xC0] = False
         for word in map(str.encode, pieces.values()):
             self.breaks[list(word[:-1]), list(word[1:])] = False
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids along the shortest path of each text. Equal stretches between breaks are solved once."""
@@ -112,7 +115,7 @@ class PieceTransducer:
                 is_cut[start] = is_cut[end] = True
         cuts = np.flatnonzero(is_cut)
         chunks = Strings(data, cuts).to_arrow().dictionary_encode()
-        paths = _Lattice(self, Strings.of(chunks.dictionary)).shortest_paths().take(chunks.indices)
+        paths = self._shortest_paths(chunks.dictionary).take(chunks.indices)
         ids, bounds = paths.values.to_numpy(), paths.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
         # Without byte fallback, a run of unknown characters is one piece.
@@ -130,6 +133,21 @@ class PieceTransducer:
         prefix = b" " * self.strips_prefix
         return pa.array([text.removeprefix(prefix).decode(errors="replace") for text in texts], pa.string())
 
+    def _shortest_paths(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each of some distinct chunks. Those that earlier batches had are not searched again."""
+        places = pc.index_in(chunks, self.solved).fill_null(-1).to_numpy().copy()
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self.solved) + np.arange(len(new))
+        self.paths = pa.concat_arrays([self.paths, _Lattice(self, Strings.of(new)).shortest_paths()])
+        self.solved = pa.concat_arrays([self.solved, new])
+        found = self.paths.take(places)
+        if self.solved.nbytes + self.paths.nbytes > MAX_SOLVED_BYTES:
+            self._forget()
+        return found
+
+    def _forget(self) -> None:
+        self.solved, self.paths = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+
 
 class _Lattice:
     """The composition of a transducer with chunks of text, expanded only as the search reaches it.
