@@ -12,7 +12,7 @@ from tests import brute_force, builders
 from tests.builders import line
 from tests.comparing import assert_same_rows, rows
 from tillroll import workspace
-from tillroll.operators import graph
+from tillroll.operators import graph, similarity
 from tillroll.operators.baskets import Baskets, co_purchases
 from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.similarity import MISS_RATE, bands_needed, choose_band_length, similar_customers
@@ -149,3 +149,19 @@ def test_the_miss_rate_holds_at_any_band_length(band_length):
     n_bands = bands_needed(band_length, 0.4)
     meetings = np.random.default_rng(0).binomial(n_bands, 0.4**band_length, size=10_000_000)
     assert (meetings == 0).mean() == pytest.approx(MISS_RATE, rel=0.1)
+
+
+def test_strangers_who_share_best_sellers_are_screened_out(spark, monkeypatch):
+    sets = [{"A", "B", "C", *(f"{number}-{own}" for own in range(7))} for number in range(200)]
+    sets += [set(map(str, codes)) for codes in (range(400), range(1000), range(300, 1300))]
+    compare, n_candidates = similarity._compare, []
+
+    def count_and_compare(candidates, *rest):
+        n_candidates.append(candidates.count())
+        return compare(candidates, *rest)
+
+    monkeypatch.setattr(similarity, "_compare", count_and_compare)
+    monkeypatch.setattr(similarity, "BUCKET_TILE_SIZE", 16)
+    found = similar_customers(sales_of(spark, sets), shard_size=500)
+    assert_same_rows(rows(found), similar_by_comparing(dict(enumerate(sets))))
+    assert 2 <= sum(n_candidates) < 500

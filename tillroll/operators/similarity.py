@@ -2,22 +2,40 @@
 
 import itertools
 import math
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.cells import in_cells, meetings, whole_cells
 from tillroll.operators.cleaning import coded
 from tillroll.operators.joins import join_on
-from tillroll.operators.pairs import TILE_SIZE, groups_larger_than, shared_group_counts
-from tillroll.workspace import materialize, materialize_measured, spread
+from tillroll.operators.pairs import TILE_SIZE, groups_larger_than
+from tillroll.workspace import materialize, materialize_measured, release, spread
+
+# The screen travels with its tasks, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The chance of missing a pair right at the threshold; more similar pairs are missed less often.
 MISS_RATE = 0.0005
 MIN_BAND_LENGTH = 3
 # Few enough for one aggregate to stay within Spark's generated code.
 HASHES_PER_ROW = 48
-# About the most codes of one customer that are held in one array.
+# The most codes of one customer that are held in one array.
 SHARD_SIZE = 20_000
+# The number of a bucket's ranges that a task screens against as many others in one go.
+BUCKET_TILE_SIZE = 2048
+# The screen compares bitmaps with at least this many bits per code of the smaller range, within these limits.
+BITS_PER_CODE = 8
+MIN_BITS = 256
+MAX_BITS = 32_768
+# The work of screening one meeting, beside that of putting a range into one bucket.
+SCREEN_COST = 0.01
 
 
 def similar_customers(
@@ -25,23 +43,29 @@ def similar_customers(
 ) -> DataFrame:
     """Pairs of customers whose ranges have a Jaccard similarity of at least ``threshold``.
 
-    Ranges that agree in any MinHash band are candidates. Each candidate is checked against the
-    full ranges, so every reported value is exact. Identical ranges are searched for as one.
-    Codes are handled by their 64-bit hashes throughout.
+    Ranges that agree in any MinHash band meet, and are candidates unless their bitmaps prove on
+    the spot that they share too little. Each candidate is checked against the full ranges, so every
+    reported value is exact. Identical ranges are searched for as one. Codes are handled by their
+    64-bit hashes throughout.
     """
     items = materialize(coded(sales).selectExpr("customer_id", "xxhash64(stock_code) AS code").distinct())
     owners, found = materialize_measured(
         _range_owners(items, min_codes), n_ranges=F.expr("count_if(customer_id = range_id)"), largest=F.max("n_codes")
     )
     ranges = owners.where("customer_id = range_id").drop("customer_id")
-    n_shards = math.ceil((found["largest"] or 1) / shard_size)
-    codes = items.selectExpr("customer_id AS range_id", f"pmod(code, {n_shards}) AS shard", "code")
-    codes = spread(join_on(codes, ranges, ["range_id"], "left_semi"), "range_id", "shard")
-
-    band_length = choose_band_length(codes, found["n_ranges"], threshold)
-    buckets = materialize(_buckets(codes, bands_needed(band_length, threshold), band_length))
-    candidates = _candidates(buckets, ranges, threshold)
-    alike = _compare(spread(candidates, "a", "b"), codes).where(F.col("similarity") >= threshold)
+    codes = materialize(join_on(items.toDF("range_id", "code"), ranges.drop("n_owners"), ["range_id"]))
+    # An ordinary range is summed up within one task; only a longer one is cut into shards.
+    parts = [spread(codes.where(F.col("n_codes") <= shard_size), "range_id")]
+    if (found["largest"] or 0) > shard_size:
+        shard = F.expr(f"pmod(code, ceil(n_codes / {shard_size}))")
+        parts.append(spread(codes.where(F.col("n_codes") > shard_size).withColumn("shard", shard), "range_id", "shard"))
+
+    band_length = choose_band_length(parts[0], found["n_ranges"], threshold, SCREEN_COST)
+    buckets_of = partial(_buckets, n_bands=bands_needed(band_length, threshold), band_length=band_length)
+    buckets, marks = (materialize(reduce(DataFrame.union, map(sum_up, parts))) for sum_up in (buckets_of, _marks))
+    candidates = _candidates(buckets, marks, threshold)
+    release(items, buckets, marks)
+    alike = _compare(candidates, codes, shard_size).where(F.col("similarity") >= threshold)
     identical = ranges.where("n_owners > 1").selectExpr(
         "range_id AS a", "range_id AS b", "n_codes AS n_shared", "1D AS similarity"
     )
@@ -53,12 +77,12 @@ def bands_needed(band_length: int, threshold: float) -> int:
     return next(n for n in itertools.count(1) if (1 - threshold**band_length) ** n <= MISS_RATE)
 
 
-def choose_band_length(codes: DataFrame, n_ranges: int, threshold: float) -> int:
+def choose_band_length(codes: DataFrame, n_ranges: int, threshold: float, meeting_cost: float = 1) -> int:
     """The number of hashes per band that makes the least work on this data.
 
     Short bands put strangers in one bucket whenever they share best sellers; long ones need more
     bands. The bucket sizes of a few trial bands tell how many meetings a length would cause,
-    without forming a single pair.
+    without forming a single pair. A meeting counts as ``meeting_cost`` entries in buckets.
     """
     least_work = math.inf
     for length in itertools.count(MIN_BAND_LENGTH):
@@ -67,8 +91,8 @@ def choose_band_length(codes: DataFrame, n_ranges: int, threshold: float) -> int
             break
         n_trials = max(HASHES_PER_ROW // length, 1)
         sizes = _buckets(codes, n_trials, length).groupBy("group").count()
-        meetings = sizes.agg(F.expr("zeroifnull(sum(count * ((count - 1) / 2)))")).first()[0]
-        if (work := n_bands * (n_ranges + meetings / n_trials)) >= least_work:
+        n_meetings = sizes.agg(F.expr("zeroifnull(sum(count * ((count - 1) / 2)))")).first()[0]
+        if (work := n_bands * (n_ranges + meeting_cost * n_meetings / n_trials)) >= least_work:
             break
         least_work = work
     return length - 1
@@ -104,25 +128,68 @@ def _buckets(codes: DataFrame, n_bands: int, band_length: int) -> DataFrame:
     )
 
 
-def _candidates(buckets: DataFrame, ranges: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that meet at all, with their sizes. Most buckets hold one range and are dropped first."""
+def _marks(codes: DataFrame) -> DataFrame:
+    """Each range as a ``member`` with its ``size`` and the ``marks`` that it sets in the widest bitmap."""
+    ranges = codes.groupBy(F.col("range_id").alias("member"), F.col("n_codes").alias("size"))
+    return ranges.agg(F.expr(f"collect_set(smallint(pmod(code, {MAX_BITS}))) AS marks"))
+
+
+def _candidates(buckets: DataFrame, marks: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that meet and pass the screen, with their sizes. Most buckets hold one range and are dropped first."""
     crowded = materialize(groups_larger_than(buckets, 1))
-    members = join_on(buckets, crowded, ["group"], "left_semi")
-    pairs = shared_group_counts(members, crowded.where(F.col("group_size") > TILE_SIZE))
-    for side in ("a", "b"):
-        pairs = join_on(pairs, ranges.selectExpr(f"range_id AS {side}", f"n_codes AS size_{side}"), [side])
-    sizes_allow = F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold
-    return pairs.where(sizes_allow)
+    members = join_on(join_on(buckets, crowded, ["group"], "left_semi"), marks, ["member"])
+    cells = in_cells(members, crowded.where(F.col("group_size") > BUCKET_TILE_SIZE), BUCKET_TILE_SIZE)
+    passed = cells.mapInArrow(partial(_screen, threshold), "a bigint, b bigint, size_a bigint, size_b bigint")
+    candidates = materialize(passed.distinct())
+    release(crowded)
+    return candidates
 
 
-def _compare(candidates: DataFrame, codes: DataFrame) -> DataFrame:
-    """Count the codes that each candidate pair shares, one hash shard of their ranges at a time."""
-    shards = codes.groupBy("range_id", "shard").agg(F.collect_list("code"))
-    halves = join_on(candidates, shards.toDF("a", "shard", "codes_a"), ["a"])
+def _screen(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The meetings that may reach the threshold, with the smaller range as ``a``.
+
+    A bit that only one of two ranges sets stands for a code that the other lacks. That bounds the
+    number of shared codes from above, so no similar pair is lost here.
+    """
+    for chunk, reach in whole_cells(batches, threshold):
+        all_sizes = chunk["size"].to_numpy()
+        widths = np.clip(2 ** np.ceil(np.log2(all_sizes * BITS_PER_CODE)), MIN_BITS, MAX_BITS).astype(int)
+        for width in np.unique(widths[reach > 0]):
+            own = widths == width
+            involved = (widths >= width) & (all_sizes <= all_sizes[own].max() / threshold + 1)
+            ranges = chunk.filter(involved)
+            members, sizes = ranges["member"].to_numpy().astype(np.int64), all_sizes[involved]
+            words = _bitmaps(ranges["marks"].combine_chunks(), width)
+            hidden = sizes - np.bitwise_count(words).sum(axis=0, dtype=np.int64)
+            for left, right in meetings(ranges, (reach * own)[involved]):
+                most = np.minimum(hidden[left], hidden[right])
+                for word in words:
+                    most += np.bitwise_count(word[left] & word[right])
+                passes = most / (sizes[left] + sizes[right] - most) >= threshold
+                a, b = left[passes], right[passes]
+                yield pa.record_batch({"a": members[a], "b": members[b], "size_a": sizes[a], "size_b": sizes[b]})
+
+
+def _bitmaps(marks: pa.ListArray, width: int) -> np.ndarray:
+    """Bitmaps of ``width`` bits, as a row for each 64-bit word and a column for each range."""
+    bits = np.zeros((len(marks), width), bool)
+    bits[marks.value_parent_indices().to_numpy(), marks.flatten().to_numpy() % np.int32(width)] = True
+    return np.ascontiguousarray(np.packbits(bits, axis=1).view(np.uint64).T)
+
+
+def _compare(candidates: DataFrame, codes: DataFrame, shard_size: int) -> DataFrame:
+    """Count the codes that each candidate pair shares: in two arrays, or row by row if a range is too long for one."""
+    lists = codes.where(F.col("n_codes") <= shard_size).groupBy("range_id").agg(F.collect_list("code"))
+    short, long = candidates.where(F.col("size_b") <= shard_size), candidates.where(F.col("size_b") > shard_size)
+    for side in ("a", "b"):
+        short = join_on(short, lists.toDF(side, f"codes_{side}"), [side])
+    probes = join_on(long, codes.selectExpr("range_id AS a", "code"), ["a"])
+    long_codes = codes.where(F.col("n_codes") > shard_size).selectExpr("range_id AS b", "code")
     return (
-        join_on(halves, shards.toDF("b", "shard", "codes_b"), ["b", "shard"])
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.expr("sum(size(array_intersect(codes_a, codes_b))) AS n_shared"))
+        join_on(probes, long_codes, ["b", "code"], "left_semi")
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("n_shared"))
+        .union(short.selectExpr(*candidates.columns, "size(array_intersect(codes_a, codes_b))"))
         .selectExpr("a", "b", "n_shared", "n_shared / (size_a + size_b - n_shared) AS similarity")
     )
 
