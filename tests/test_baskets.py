@@ -12,7 +12,7 @@ from tests import brute_force, builders
 from tests.builders import line
 from tests.comparing import assert_same_rows, rows
 from tillroll import workspace
-from tillroll.operators import graph, similarity
+from tillroll.operators import graph, pairs, similarity
 from tillroll.operators.baskets import Baskets, co_purchases
 from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.similarity import MISS_RATE, bands_needed, choose_band_length, similar_customers
@@ -165,3 +165,20 @@ def test_strangers_who_share_best_sellers_are_screened_out(spark, monkeypatch):
     found = similar_customers(sales_of(spark, sets), shard_size=500)
     assert_same_rows(rows(found), similar_by_comparing(dict(enumerate(sets))))
     assert 2 <= sum(n_candidates) < 500
+
+
+def test_rare_pairs_never_leave_the_task_that_counts_them(spark):
+    counts = co_purchases(Baskets.of(sales_of(spark, ["abcdefgh", "ab", *"cdefgh"])), 2)
+    assert rows(counts.select("shared")) == [(2,)]
+    assert spark.read.parquet(*counts.inputFiles()).count() == 1
+
+
+def test_pair_counts_stay_exact_across_lanes_and_batches(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    monkeypatch.setattr(pairs, "GROUPS_PER_LANE", 12)
+    chance = random.Random(3)
+    sets = [["x", "y", *chance.sample("abcdefghijklmno", 3)] for _ in range(60)]
+    baskets = Baskets.of(sales_of(spark, sets))
+    names = dict(rows(baskets.products.select("product", "stock_code")))
+    found = [(*sorted((names[a], names[b])), n) for a, b, n in rows(co_purchases(baskets, 3))]
+    assert_same_rows(found, [(*pair, n) for pair, n in pair_counts(sets).items() if n >= 3])

@@ -12,7 +12,7 @@ import pytest
 from tests import brute_force, builders
 from tests.builders import line
 from tests.comparing import assert_same_rows, rows
-from tillroll.models import anomalies, categories, customer_outlook, forecasts
+from tillroll.models import anomalies, categories, customer_outlook, forecasts, recommendations
 from tillroll.plans import named_queries, predictions
 
 CUTOFF = pd.Timestamp(predictions.CUTOFF)
@@ -233,3 +233,23 @@ def test_a_broad_catalogue_keeps_all_its_families(spark):
     category = dict(rows(categories.categorise_products(builders.clean(spark, lines)).select("stock_code", "category")))
     assert [len({category[name] for name in family}) for family in families] == [1] * 60
     assert len(set(category.values()) - {None}) == 60
+
+
+def test_votes_agree_wherever_they_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "CODES_PER_TASK", 2)
+    monkeypatch.setattr(recommendations, "MAX_BROADCAST_RULES", 8)
+    holdings = [(customer, code, 1) for customer, codes in {1: "A", 2: "AB", 3: "ABC"}.items() for code in codes]
+    owned = spark.createDataFrame(holdings, "customer_id long, stock_code string, n_lines long")
+    links = [("A", "B", 4, 2), ("A", "D", 4, 1), ("A", "C", 4, 1), ("B", "D", 2, 1)]
+    rules = spark.createDataFrame(links, "stock_code string, partner string, n_baskets long, shared long")
+    best = recommendations._best_by_rules(owned.union(spark.createDataFrame([(4, "D", 1)], owned.schema)), rules, 2)
+    assert_same_rows(
+        rows(best),
+        [
+            (1, 1, "B", 0.346574),
+            (1, 2, "C", 0.173287),
+            (2, 1, "D", 0.519861),
+            (2, 2, "C", 0.173287),
+            (3, 1, "D", 0.519861),
+        ],
+    )

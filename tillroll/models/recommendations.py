@@ -12,12 +12,16 @@ from tillroll.operators.cleaning import coded
 from tillroll.operators.joins import join_on
 from tillroll.operators.ordering import best_first, rank_all, top_k_per_group
 from tillroll.schema import HOLDING
-from tillroll.workspace import materialize, spread
+from tillroll.workspace import materialize, materialize_measured, spread
 
 # Evidence is added up in whole millionths, so that the order of the additions cannot break a tie.
 SCORE_UNIT = 10**6
 # The list of best sellers is walked in pages of this length, which different tasks take.
 PAGE_LENGTH = 1000
+# The votes of a customer with more codes than this are counted in many tasks.
+CODES_PER_TASK = 10_000
+# The rules of the codes with most buyers are sent to every executor, but no more than this many.
+MAX_BROADCAST_RULES = 100_000
 
 
 def product_recommendations(
@@ -33,17 +37,8 @@ def product_recommendations(
     """
     bought = materialize(coded(sales).where(sale_date() < F.lit(cutoff)).select("invoice_no", *HOLDING).distinct())
     owned = materialize(bought.groupBy(*HOLDING).agg(n_lines()))
-    rules = (
-        product_links(Baskets.of(bought), min_baskets)
-        .selectExpr("stock_code", "partner", "shared / n_baskets AS confidence")
-        .where(F.col("confidence") >= min_confidence)
-    )
-    votes = (
-        join_on(spread(owned, *HOLDING), materialize(rules), ["stock_code"])
-        .groupBy("customer_id", F.col("partner").alias("stock_code"))
-        .agg(F.expr(f"sum(ceil(log1p(n_lines) * confidence * {SCORE_UNIT})) / {SCORE_UNIT} AS score"))
-    )
-    by_rules = materialize(_best(join_on(votes, owned, HOLDING, "left_anti"), k))
+    rules = product_links(Baskets.of(bought), min_baskets).where(F.expr("shared / n_baskets") >= min_confidence)
+    by_rules = materialize(_best_by_rules(owned, rules, k))
     by_popularity = join_on(_popular_stand_ins(owned, by_rules, k), by_rules.select(*HOLDING), HOLDING, "left_anti")
     return _best(by_rules.drop("rank").unionByName(by_popularity), k)
 
@@ -53,6 +48,57 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
     return ranked.select("customer_id", "rank", "stock_code", "score")
 
 
+def _best_by_rules(owned: DataFrame, rules: DataFrame, k: int) -> DataFrame:
+    """The ``k`` new codes with the most votes for each customer.
+
+    A purchase takes the rules of its code along to its customer as one row, or finds them there if
+    the code is popular. The votes are cast, added up and ranked on the spot, and are shuffled only
+    for the few customers who own a great many codes. Rules name codes by their number in code
+    order, which is shorter and breaks ties alike.
+    """
+    ranked = rank_all(owned.groupBy("stock_code").agg(F.count("*").alias("buyers")), ["stock_code"])
+    codes = materialize(ranked.selectExpr("stock_code", "buyers", "int(rank) AS number"))
+    ballots, found = materialize_measured(
+        _ballots(codes, rules), n_votes=F.expr("zeroifnull(sum(buyers * size(ballot.number)))")
+    )
+    is_popular = F.col("buyers") > found["n_votes"] / MAX_BROADCAST_RULES
+    popular = F.broadcast(ballots.where(is_popular).selectExpr("stock_code", "ballot AS at_hand"))
+    wholesalers = materialize(owned.groupBy("customer_id").count().where(F.col("count") > CODES_PER_TASK).drop("count"))
+    few, many = (join_on(owned, wholesalers, ["customer_id"], how) for how in ("left_anti", "left_semi"))
+    carried = spread(join_on(few, ballots.where(~is_popular), ["stock_code"], "left"), "customer_id")
+    together = join_on(carried, popular, ["stock_code"], "left").withColumn("ballot", F.coalesce("ballot", "at_hand"))
+    apart = join_on(spread(many, *HOLDING), ballots, ["stock_code"])
+    best = [top_k_per_group(_votes(part), ["customer_id"], "score", ["number"], k) for part in (together, apart)]
+    return join_on(best[0].union(best[1]), codes, ["number"]).select("customer_id", "rank", "stock_code", "score")
+
+
+def _ballots(codes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each code's ``buyers``, and its rules as a ``ballot``. That names the code itself with no baskets shared."""
+    return (
+        join_on(rules, codes.selectExpr("stock_code AS partner", "number"), ["partner"])
+        .unionByName(codes.withColumn("shared", F.lit(0)), allowMissingColumns=True)
+        .groupBy("stock_code")
+        .agg(F.max("buyers"), F.max("n_baskets"), F.expr("sort_array(collect_list(struct(shared, number)))"))
+        .toDF("stock_code", "buyers", "n_baskets", "rules")
+        .selectExpr("stock_code", "buyers", "struct(n_baskets, rules.number, rules.shared) AS ballot")
+    )
+
+
+def _votes(purchases: DataFrame) -> DataFrame:
+    """The ``score`` of each code ``number`` that a customer's ballots name and that they do not own."""
+    return (
+        purchases.select("customer_id", "n_lines", "ballot.*")
+        .selectExpr("*", "posexplode_outer(number) AS (place, partner)")
+        .selectExpr("customer_id", "partner AS number", "n_lines", "n_baskets", "shared[place] AS shared")
+        .groupBy("customer_id", "number")
+        .agg(
+            F.expr(f"sum(ceil(log1p(n_lines) * (shared / n_baskets) * {SCORE_UNIT})) / {SCORE_UNIT} AS score"),
+            F.expr("bool_or(shared = 0) AS is_owned"),
+        )
+        .where("NOT is_owned")
+    )
+
+
 def _popular_stand_ins(owned: DataFrame, by_rules: DataFrame, k: int) -> DataFrame:
     """Popular new codes for customers whom the rules leave short.
 

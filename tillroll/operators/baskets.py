@@ -43,9 +43,10 @@ class Baskets:
         return cls(items, numbered, materialize(counted.where(is_oversized)), tile_size, **seen.get)
 
     def members(self, min_baskets: int) -> DataFrame:
-        """Baskets as ``group`` and product numbers as ``member``, for products that common."""
+        """Baskets as ``group`` and product numbers as ``member``, for products that common; ``size`` is how common."""
         common = self.products.where(F.col("n_baskets") >= min_baskets)
-        return join_on(self.items, common, ["stock_code"]).selectExpr("invoice_no AS group", "product AS member")
+        found = join_on(self.items, common, ["stock_code"])
+        return found.selectExpr("invoice_no AS group", "product AS member", "n_baskets AS size")
 
 
 def co_purchases(baskets: Baskets, min_baskets: int) -> DataFrame:
@@ -58,13 +59,13 @@ def co_purchases(baskets: Baskets, min_baskets: int) -> DataFrame:
     """
     members, oversized, tile_size = baskets.members(min_baskets), baskets.oversized, baskets.tile_size
     if baskets.oversized_share <= MAX_OVERSIZED_SHARE or min_baskets == 1:
-        return shared_group_counts(members, oversized, tile_size).where(F.col("shared") >= min_baskets)
+        return shared_group_counts(members, oversized, tile_size, min_baskets)
 
     in_oversized = materialize(join_on(members, oversized, ["group"]))
     largest = top_k_per_group(in_oversized, ["member"], "group_size", ["group"], min_baskets - 1)
     set_aside = materialize(largest.select("group", "member"))
     rest = join_on(members, set_aside, ["group", "member"], "left_anti")
-    candidates = materialize(shared_group_counts(rest, materialize(groups_larger_than(rest, tile_size)), tile_size))
+    candidates = shared_group_counts(rest, materialize(groups_larger_than(rest, tile_size)), tile_size)
     return (
         candidates.unionByName(_meetings_set_aside(candidates, set_aside, in_oversized, min_baskets))
         .groupBy("a", "b")

@@ -1,13 +1,25 @@
 """Neighbours within a group, found without ever holding a large group in one task."""
 
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_on
-from tillroll.workspace import spread
+from tillroll.operators.cells import in_cells, in_runs, meetings, whole_cells, whole_runs
+from tillroll.workspace import materialize
+
+# These helpers travel with their tasks, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The number of members that a task pairs with as many others in one go.
 TILE_SIZE = 512
+# A member's groups are dealt over as many lanes as it takes to keep each lane at about this size.
+GROUPS_PER_LANE = 20_000
 
 
 def groups_larger_than(members: DataFrame, size: int) -> DataFrame:
@@ -15,48 +27,52 @@ def groups_larger_than(members: DataFrame, size: int) -> DataFrame:
     return members.groupBy("group").agg(F.count("*").alias("group_size")).where(F.col("group_size") > size)
 
 
-def shared_group_counts(members: DataFrame, oversized: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """For members ``a < b`` that meet in some group, the number of groups that they share.
+def shared_group_counts(
+    members: DataFrame, oversized: DataFrame, tile_size: int = TILE_SIZE, min_shared: int = 1
+) -> DataFrame:
+    """For members ``a < b`` that meet in at least ``min_shared`` groups, the number of groups that they share.
 
-    ``members`` has distinct rows of ``group`` and ``member``. A group is not shuffled as its pairs:
-    each member takes one list of partners away from it. A member's lists are brought together and
-    counted on the spot, in several tasks if the member is hot. Callers prune first, so that the
-    groups left are those that can add to their result.
+    ``members`` has distinct rows of ``group`` and ``member``, with the member's number of groups as
+    ``size``. A group is not shuffled as its pairs: each member takes away one list of the partners
+    that are more common than itself. A member's lists are brought together, so its counts are final
+    on the spot and rare pairs go no further. Only a hot member is counted in several lanes, and its
+    partners are the few that are hotter still.
     """
-    return (
-        _partner_lists(_cells(members, oversized, tile_size))
-        .hint("rebalance", F.col("member"))
-        .selectExpr("member", "explode(partners) AS partner")
-        .groupBy(F.least("member", "partner").alias("a"), F.greatest("member", "partner").alias("b"))
-        .agg(F.count("*").alias("shared"))
+    lists = in_cells(members, oversized, tile_size).mapInArrow(
+        partial(_partner_lists, min_shared), "member bigint, lane bigint, needed bigint, partners array<bigint>"
     )
+    counted = in_runs(lists, "member", "lane").mapInArrow(_count, "a bigint, b bigint, shared bigint, is_final boolean")
+    counts = materialize(counted)
+    summed = counts.where("NOT is_final").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    return counts.where("is_final").drop("is_final").union(summed.where(F.col("shared") >= min_shared))
 
 
-def _cells(members: DataFrame, oversized: DataFrame, tile_size: int) -> DataFrame:
-    """Units of work of bounded size, with the members of a ``low`` and a ``high`` tile of a group.
-
-    An ordinary group is one tile and one cell. The ``oversized`` ones are hashed into tiles and
-    get a cell for every two of them, so a hot group is spread over the cluster.
-    """
-    cell = ["group", "low", "high"]
-    placed = (
-        join_on(members, oversized, ["group"], "left")
-        .withColumn("n_tiles", F.expr(f"ceil(coalesce(group_size, 1) / {tile_size})"))
-        .selectExpr("*", "pmod(xxhash64(member), n_tiles) AS tile", "explode(sequence(0, n_tiles - 1)) AS other")
-        .selectExpr("group", "member", "tile", "least(tile, other) AS low", "greatest(tile, other) AS high")
-    )
-    return (
-        spread(placed, *cell)
-        .groupBy(*cell)
-        .agg(
-            F.expr("sort_array(collect_list(member) FILTER (WHERE tile = low)) AS lows"),
-            F.expr("collect_list(member) FILTER (WHERE tile > low) AS highs"),
-        )
-    )
+def _partner_lists(min_shared: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``member`` of a cell with its ``partners`` and the count ``needed`` of them, which is 0 if it has lanes."""
+    for chunk, reach in whole_cells(batches):
+        members, sizes, runs = (chunk[name].to_numpy() for name in ("member", "size", "run"))
+        n_lanes = (sizes - 1) // GROUPS_PER_LANE + 1
+        needed = np.where(n_lanes > 1, 0, max(min_shared, 1))
+        for left, right in meetings(chunk, reach):
+            starts = np.flatnonzero(np.diff(left, prepend=-1))
+            rows, partners = left[starts], pa.ListArray.from_arrays(np.r_[starts, len(left)], members[right])
+            about = {"member": members[rows], "lane": runs[rows] % n_lanes[rows], "needed": needed[rows]}
+            yield pa.record_batch(about | {"partners": partners})
 
 
-def _partner_lists(cells: DataFrame) -> DataFrame:
-    """Each ``member`` of a low tile with its ``partners``: the high tile, or those after it in its own."""
-    return cells.selectExpr("*", "posexplode(lows) AS (place, member)").selectExpr(
-        "member", "IF(low < high, highs, slice(lows, place + 2, size(lows))) AS partners"
-    )
+def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each partner is in a member's lists, if as often as needed."""
+    for chunk in whole_runs(batches):
+        members, firsts, owners = np.unique(chunk["member"].to_numpy(), return_index=True, return_inverse=True)
+        lists = chunk["partners"].combine_chunks()
+        listed = lists.flatten().dictionary_encode()
+        partners = listed.dictionary.to_numpy()
+        pairs = np.repeat(owners * len(partners), lists.value_lengths().to_numpy()) + listed.indices.to_numpy()
+        pairs, shared = np.unique(pairs, return_counts=True)
+        owner, partner = np.divmod(pairs, len(partners))
+        needed = chunk["needed"].to_numpy()[firsts][owner]
+        kept = shared >= needed
+        ends = members[owner[kept]], partners[partner[kept]]
+        yield pa.record_batch(
+            {"a": np.minimum(*ends), "b": np.maximum(*ends), "shared": shared[kept], "is_final": needed[kept] > 0}
+        )
