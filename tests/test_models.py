@@ -12,7 +12,7 @@ import pytest
 from tests import brute_force, builders
 from tests.builders import line
 from tests.comparing import assert_same_rows, rows
-from tillroll.models import anomalies, categories, customer_outlook, forecasts, recommendations
+from tillroll.models import anomalies, categories, communities, customer_outlook, forecasts, recommendations
 from tillroll.plans import named_queries, predictions
 
 CUTOFF = pd.Timestamp(predictions.CUTOFF)
@@ -253,3 +253,17 @@ def test_votes_agree_wherever_they_are_counted(spark, monkeypatch):
             (3, 1, "D", 0.519861),
         ],
     )
+
+
+def test_the_word_graph_shrinks_with_its_communities(spark, monkeypatch):
+    cliques = [(a, b, 1.0) for a in range(48) for b in range(48) if a != b and a // 8 == b // 8]
+    find_bonds, sizes = communities._strongest_bonds, []
+
+    def count_and_find(graph, *rest):
+        sizes.append(graph.count())
+        return find_bonds(graph, *rest)
+
+    monkeypatch.setattr(communities, "_strongest_bonds", count_and_find)
+    found = communities.find_communities(spark.createDataFrame(cliques, "a long, b long, weight double"))
+    assert_same_rows(rows(found.select("node", "community")), [(node, node // 8 * 8) for node in range(48)])
+    assert sizes == [336, 6]

@@ -2,8 +2,8 @@
 
 In every pass each group joins the neighbour that it is most clearly drawn to, as in the affinity
 clustering of Bateni et al. (2017), unless that bond is much weaker than those inside it. Groups
-that can merge at least halve with each pass. The graph stays a sparse table throughout, and
-neither its size nor the number of communities is limited.
+that can merge at least halve with each pass, and the graph is contracted along with them. It stays
+a sparse table throughout, and neither its size nor the number of communities is limited.
 """
 
 from pyspark.sql import DataFrame
@@ -34,15 +34,16 @@ def find_communities(affinity: DataFrame) -> DataFrame:
     )
     total = whole["mass"] or 1.0
     members = materialize(_selective(affinity, masses, total).withColumn("community", F.col("node")))
+    between = materialize(_summed(_with_communities(affinity.where("a != b"), members)))
     while True:
-        bonds, found = materialize_measured(_strongest_bonds(affinity, members, total), n_bonds=F.count("*"))
+        bonds, found = materialize_measured(_strongest_bonds(between, members, total), n_bonds=F.count("*"))
         if not found["n_bonds"]:
             break
-        merged = connected_components(bonds).toDF("community", "merged")
-        moved = join_on(members, merged, ["community"], "left")
-        spent, members = members, materialize(moved.selectExpr("node", "mass", "nvl(merged, community) AS community"))
-        release(spent, bonds)
-    release(masses, bonds)
+        merged, spent = connected_components(bonds), (members, between, bonds)
+        members = materialize(_renamed(members, merged, "community"))
+        between = materialize(_summed(_renamed(between, merged, "a", "b")))
+        release(*spent)
+    release(masses, between, bonds)
 
     inside = _with_communities(affinity, members).where("of_a = of_b").groupBy("a").agg(F.sum("weight"))
     return members.join(inside.toDF("node", "inside"), "node").selectExpr(
@@ -58,13 +59,20 @@ def _selective(affinity: DataFrame, masses: DataFrame, total: float) -> DataFram
     return nodes.where(F.expr("related / mass") > MIN_SELECTIVITY * usual).select("node", "mass")
 
 
-def _strongest_bonds(affinity: DataFrame, members: DataFrame, total: float) -> DataFrame:
+def _renamed(rows: DataFrame, merged: DataFrame, *columns: str) -> DataFrame:
+    """Replace the groups in ``columns`` by those that they have been merged into."""
+    for column in columns:
+        moved = join_on(rows, merged.toDF(column, "merged"), [column], "left")
+        rows = moved.withColumn(column, F.coalesce("merged", column)).drop("merged")
+    return rows
+
+
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+
+
+def _strongest_bonds(between: DataFrame, members: DataFrame, total: float) -> DataFrame:
     """For each group ``a`` that is drawn to another strongly enough, that group ``b``."""
-    between = (
-        _with_communities(affinity.where("a != b"), members)
-        .groupBy(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
-        .agg(F.sum("weight").alias("weight"))
-    )
     groups = members.groupBy(F.col("community").alias("node")).agg(
         F.sum("mass").alias("mass"), (F.expr("pow(sum(mass), 2) - sum(mass * mass)") / total).alias("chance_inside")
     )
