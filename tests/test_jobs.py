@@ -237,3 +237,22 @@ def test_an_erasure_that_stopped_is_finished_and_leaves_no_trace(spark, tmp_path
     assert (tmp_path / "store" / "year=2024").exists()
     assert not any("987654" in file.read_text() for file in tmp_path.rglob("*.csv"))
     assert not any("987654" in str(pq.ParquetFile(file).read().to_pylist()) for file in data_files(tmp_path))
+
+
+def test_an_erasure_writes_csv_once_and_keeps_an_archive_gzipped(spark, tmp_path, monkeypatch):
+    lines = [line(customer_id=987654.0), FEBRUARY]
+    paths, write, written = (str(tmp_path / "raw"), str(tmp_path / "store")), csv_files.write_raw_csv, []
+    write(builders.raw(spark, lines), paths[0], gzip=True)
+    store.publish(builders.clean(spark, lines), paths[1])
+
+    def note_and_write(df, path, *options):
+        written.append(path)
+        write(df, path, *options)
+
+    monkeypatch.setattr(csv_files, "write_raw_csv", note_and_write)
+    report = erasure.erase_lapsed_customers(spark, *paths, date(2024, 2, 15))
+    assert_same_rows(rows(report), [(2024, 1, 1, 1, 1, 0, 0), (2024, 2, 1, 0, 0, 1, 1)])
+    assert_same_rows(rows(csv_files.read_raw_csv(spark, paths[0]).select("customer_id")), [(None,), (7.0,)])
+    assert written == [paths[0]]
+    assert {file.suffix for file in (tmp_path / "raw").glob("part-*")} == {".gz"}
+    assert not any("987654" in str(pq.ParquetFile(file).read().to_pylist()) for file in data_files(tmp_path))

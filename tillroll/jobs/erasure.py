@@ -4,19 +4,23 @@ The archive alone tells who has lapsed, so it is changed last, and a run that st
 repeated. The list of those customers is never written to a table.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import typed_values
 from tillroll.operators.joins import join_on
-from tillroll.schema import MONTH
+from tillroll.schema import MONTH, RAW_COLUMNS
 from tillroll.sources import csv_files, filesystem, store
-from tillroll.workspace import materialize_measured
+from tillroll.workspace import materialize, materialize_measured
+
+# Up to this many lapsed customers are sent to every executor, so that neither copy has to be shuffled.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def erase_lapsed_customers(spark: SparkSession, archive_path: str, store_path: str, cutoff: date) -> DataFrame:
@@ -24,23 +28,24 @@ def erase_lapsed_customers(spark: SparkSession, archive_path: str, store_path: s
 
     Their archive rows stay without the customer id, and their lines leave the store. Beside each
     copy a folder ``<name>.erasing`` holds its new rows while it is replaced, and is then emptied.
+    A store by month stays one, and so does a gzipped archive.
     """
     read_records = partial(csv_files.read_raw_csv, as_text=True)
-    archive = _Copy(archive_path, read_records, lambda rows, path, _: csv_files.write_raw_csv(rows, path))
-    clean = _Copy(store_path, store.current_lines, lambda rows, path, layout: store.publish(rows, path, layout))
+    archive = _Copy(archive_path, read_records, _write_archive, _stage_records)
+    clean = _Copy(store_path, store.current_lines, _write_store, store.publish)
     for copy in (clean, archive):
         copy.finish_replacing(spark)
 
-    lapsed = _lapsed(archive.rows(spark), cutoff).persist()
-    try:
+    with _cached(_activity(archive.rows(spark))) as activity, _cached(_lapsed(activity, cutoff)) as found:
+        lapsed = F.broadcast(found) if found.count() <= MAX_BROADCAST_IDS else found
         deleted = _delete_lines(clean, lapsed)
-        blanked = _blank_rows(archive, lapsed)
-    finally:
-        lapsed.unpersist()
-    _require_none(_lapsed(archive.rows(spark), cutoff), archive)
+        blanked = _blank_rows(archive, activity, lapsed)
+    with _cached(_activity(archive.rows(spark))) as activity:
+        _require_none(_lapsed(activity, cutoff), archive)
+        archived = materialize(activity.groupBy(*MONTH).agg(F.sum("n_rows").alias("n_archived")))
 
     figures = [
-        _by_month(archive.rows(spark)).agg(F.count("*").alias("n_archived")),
+        archived,
         blanked,
         deleted,
         clean.rows(spark).groupBy(*MONTH).agg(F.count("*").alias("n_kept"), F.sum("line_total").alias("revenue_kept")),
@@ -55,7 +60,9 @@ class _Copy:
 
     path: str
     read: Callable[[SparkSession, str], DataFrame]
-    write: Callable[[DataFrame, str, tuple[str, ...]], object]
+    write: Callable[[DataFrame, str, str], None]
+    # Writes the new rows as Parquet, which takes a fraction of the space of CSV.
+    stage: Callable[[DataFrame, str], object]
 
     @property
     def staging(self) -> str:
@@ -66,18 +73,39 @@ class _Copy:
 
     def replace(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
-        layout = "by-month" if filesystem.matches_any(spark, f"{self.path}/year=*") else "flat"
-        self.write(rows, f"{self.staging}/rows", ())
+        signs = {"by-month": "year=*", "gzip": "*.gz"}
+        layout = next((name for name in signs if filesystem.matches_any(spark, f"{self.path}/{signs[name]}")), "flat")
+        self.stage(rows, f"{self.staging}/rows")
         filesystem.touch(spark, f"{self.staging}/state/ready-{layout}")
         self.finish_replacing(spark)
 
     def finish_replacing(self, spark: SparkSession) -> None:
         if marks := filesystem.names_matching(spark, f"{self.staging}/state/ready-*"):
-            self.write(self.read(spark, f"{self.staging}/rows"), self.path, MONTH if "ready-by-month" in marks else ())
+            self.write(spark.read.parquet(f"{self.staging}/rows"), self.path, marks[0].removeprefix("ready-"))
             for folder in ("state", "rows"):
                 spark.range(0).write.parquet(f"{self.staging}/{folder}", mode="overwrite")
 
 
+def _write_archive(rows: DataFrame, path: str, layout: str) -> None:
+    csv_files.write_raw_csv(rows, path, "overwrite", layout == "gzip")
+
+
+def _write_store(rows: DataFrame, path: str, layout: str) -> None:
+    store.publish(rows, path, MONTH if layout == "by-month" else ())
+
+
+def _stage_records(rows: DataFrame, path: str) -> None:
+    rows.select(*RAW_COLUMNS).write.parquet(path, mode="overwrite", compression="zstd")
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _delete_lines(clean: _Copy, lapsed: DataFrame) -> DataFrame:
     def lines(how: str) -> DataFrame:
         return join_on(clean.rows(lapsed.sparkSession), lapsed.toDF("customer_id"), ["customer_id"], how)
@@ -90,20 +118,27 @@ def _delete_lines(clean: _Copy, lapsed: DataFrame) -> DataFrame:
     return deleted
 
 
-def _blank_rows(archive: _Copy, lapsed: DataFrame) -> DataFrame:
+def _blank_rows(archive: _Copy, activity: DataFrame, lapsed: DataFrame) -> DataFrame:
     raw = archive.rows(lapsed.sparkSession)
     flags = lapsed.withColumn("has_lapsed", F.lit(True))
     marked = join_on(raw.select("*", _customer(raw)), flags, ["customer"], "left")
-    per_month = _by_month(marked.where("has_lapsed")).agg(F.count("*").alias("n_blanked"))
+    theirs = join_on(activity, lapsed, ["customer"], "left_semi")
+    per_month = theirs.groupBy(*MONTH).agg(F.sum("n_rows").alias("n_blanked"))
     blanked, found = materialize_measured(per_month, n_months=F.count("*"))
     if found["n_months"]:
         archive.replace(marked.withColumn("customer_id", F.expr("IF(has_lapsed, NULL, customer_id)")))
     return blanked
 
 
-def _lapsed(raw: DataFrame, cutoff: date) -> DataFrame:
-    last_day = F.max(typed_values(raw)["invoice_ts"]).cast("date").alias("last_day")
-    customers = raw.groupBy(_customer(raw)).agg(last_day)
+def _activity(raw: DataFrame) -> DataFrame:
+    """The ``n_rows`` and ``last_day`` of each customer and month, so that one reading of the archive answers all."""
+    days = raw.select(_customer(raw), typed_values(raw)["invoice_ts"].cast("date").alias("day"))
+    months = days.groupBy("customer", F.year("day").alias("year"), F.month("day").alias("month"))
+    return months.agg(F.count("*").alias("n_rows"), F.max("day").alias("last_day"))
+
+
+def _lapsed(activity: DataFrame, cutoff: date) -> DataFrame:
+    customers = activity.groupBy("customer").agg(F.max("last_day").alias("last_day"))
     return customers.where(F.isnotnull("customer") & (F.col("last_day") < cutoff)).select("customer")
 
 
@@ -111,11 +146,6 @@ def _customer(raw: DataFrame) -> Column:
     return typed_values(raw)["customer_id"].alias("customer")
 
 
-def _by_month(raw: DataFrame) -> GroupedData:
-    time = typed_values(raw)["invoice_ts"]
-    return raw.groupBy(F.year(time).alias("year"), F.month(time).alias("month"))
-
-
 def _require_none(remaining: DataFrame, copy: _Copy) -> None:
     if not remaining.isEmpty():
         raise store.StoreCheckError(f"{copy.path} still holds a lapsed customer.")

@@ -145,7 +145,8 @@ def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """What erasing the customers who lapsed before December 2023 changes in a fresh archive and store."""
     folder = scratch_folder(spark, "erasure")
     archive_path, store_path = f"{folder}/archive", f"{folder}/store"
-    csv_files.write_raw_csv(read_table(spark, data_dir, "invoice_lines", spread_by=RAW_COLUMNS), archive_path)
+    raw = read_table(spark, data_dir, "invoice_lines", spread_by=RAW_COLUMNS)
+    csv_files.write_raw_csv(raw, archive_path, gzip=True)
     store.publish(clean_history(spark, data_dir), store_path)
     return as_doubles(erasure.erase_lapsed_customers(spark, archive_path, store_path, LAPSED_BEFORE))
 

@@ -105,9 +105,10 @@ def mark_copies(files: DataFrame) -> DataFrame:
     return join_on(files, originals, ["digest"]).withColumn("copy_of", F.nullif("copy_of", "file_name")).drop("digest")
 
 
-def write_raw_csv(raw: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Archive raw rows or text records unchanged, in the dialect of the exports."""
-    raw.select(*RAW_COLUMNS).toDF(*HEADER).write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+def write_raw_csv(raw: DataFrame, path: str, mode: str = "overwrite", gzip: bool = False) -> None:
+    """Archive raw rows or text records unchanged, in the dialect of the exports, in plain or gzipped files."""
+    writer = raw.select(*RAW_COLUMNS).toDF(*HEADER).write.mode(mode).options(**_WRITE_OPTIONS)
+    writer.csv(path, compression="gzip" if gzip else None)
 
 
 def read_raw_csv(spark: SparkSession, path: str, as_text: bool = False) -> DataFrame:
