@@ -304,3 +304,27 @@ def test_live_kpis_are_exact_or_close(spark, odd_data):
     _, exact = run_sql(odd_data, streams.EXACT_MONTHLY_KPIS_SQL)
     found = {row[:4]: row[4:] for row in rows(streams.stream_kpis(spark, odd_data))}
     assert found == {row[:4]: pytest.approx(row[4:], rel=0.05, abs=2) for row in exact}
+
+
+@pytest.fixture
+def replay_on_many_partitions(spark, configure, monkeypatch):
+    """Replay rows that would each be worth a state partition, and check that there is one per core."""
+    n_cores = spark.sparkContext.defaultParallelism
+
+    def run(name, records, read_stream, make_job):
+        configure({"spark.sql.shuffle.partitions": str(4 * n_cores)})
+        monkeypatch.setattr(replay, "MIN_PARTITION_ROWS", 1)
+
+        def check_state(_spark, folder):
+            assert sum(part.isdigit() for part in os.listdir(f"{folder}/checkpoint/state/0")) == n_cores
+
+        table = spark.createDataFrame(builders.arrow_table(name, records))
+        return replay.replay(table, "received_at", replay.deliver_rows, read_stream, make_job, maintain=check_state)
+
+    return run
+
+
+def test_replayed_cancellations_keep_one_state_partition_per_core(replay_on_many_partitions):
+    feed = [feed_line(NOON, NOON, quantity=quantity) for quantity in (*range(1, 500), -3)]
+    found = replay_on_many_partitions("invoice_feed", feed, sources.read_feed_stream, ingest.quick_cancellations)
+    assert rows(found.select("quantity")) == [(3,)]

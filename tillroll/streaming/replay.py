@@ -32,7 +32,10 @@ def replay(
     each stop.
     """
     spark, n_rows = table.sparkSession, table.count()
-    n_partitions = min(n_rows // MIN_PARTITION_ROWS + 1, shuffle_partitions(spark))
+    # Each stateful task reports to the driver on every state partition, which costs the square of their
+    # number. So they stay within the cluster's cores, and a longer table takes more periods instead.
+    most = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    n_partitions = min(n_rows // MIN_PARTITION_ROWS + 1, most)
     n_periods = max(min_periods, math.ceil(n_rows / n_partitions / MAX_PARTITION_ROWS))
 
     inbox, folder = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
