@@ -182,3 +182,8 @@ def test_pair_counts_stay_exact_across_lanes_and_batches(spark, configure, monke
     names = dict(rows(baskets.products.select("product", "stock_code")))
     found = [(*sorted((names[a], names[b])), n) for a, b, n in rows(co_purchases(baskets, 3))]
     assert_same_rows(found, [(*pair, n) for pair, n in pair_counts(sets).items() if n >= 3])
+
+
+def test_pairs_too_unequal_to_overlap_are_not_counted(spark):
+    sets = [["HOT", "RARE"]] * 2 + [["HOT", "EDGE"]] * 5 + [["HOT"]] * 93
+    assert rows(co_purchases(Baskets.of(sales_of(spark, sets)), 2, min_overlap=0.05).select("shared")) == [(5,)]

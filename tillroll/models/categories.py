@@ -71,8 +71,8 @@ def _shared_words(labels: DataFrame) -> DataFrame:
 
 def _companions_words(clean: DataFrame, words: DataFrame) -> DataFrame:
     """For each code and word, the part of the code's companions, by overlap, that has the word."""
-    links = product_links(Baskets.of(clean), MIN_BASKETS)
-    companions = materialize(links.where(links.overlap >= MIN_OVERLAP).select("stock_code", "partner", "overlap"))
+    links = product_links(Baskets.of(clean), MIN_BASKETS, MIN_OVERLAP)
+    companions = materialize(links.select("stock_code", "partner", "overlap"))
     totals = companions.groupBy("stock_code").agg(F.sum("overlap").alias("total"))
     return (
         join_on(companions, words.withColumnRenamed("stock_code", "partner"), ["partner"])
@@ -88,8 +88,14 @@ def _meanings(words: DataFrame, context: DataFrame) -> DataFrame:
     meetings = join_on(words, context.withColumnRenamed("word", "other"), ["stock_code"]).selectExpr(
         "xxhash64(word) AS word", "xxhash64(other) AS other", "weight"
     )
-    both_ways = meetings.selectExpr("stack(2, word, other, other, word) AS (a, b)", "weight")
-    members = find_communities(materialize(both_ways.groupBy("a", "b").agg(F.sum("weight").alias("weight"))))
+    # Pairs are added up in one direction and mirrored afterwards. A word meets itself from both sides.
+    both_ways = (
+        meetings.groupBy(F.least("word", "other").alias("low"), F.greatest("word", "other").alias("high"))
+        .agg(F.sum("weight").alias("weight"))
+        .selectExpr("*", "explode(IF(low = high, array(low), array(low, high))) AS a")
+        .selectExpr("a", "IF(a = low, high, low) AS b", "IF(low = high, 2, 1) * weight AS weight")
+    )
+    members = find_communities(materialize(both_ways))
     spelled = materialize(members.join(words.selectExpr("word", "xxhash64(word) AS node").distinct(), "node"))
 
     # The most telling words of a category are common in it and, above all, rare outside it.

@@ -49,17 +49,19 @@ class Baskets:
         return found.selectExpr("invoice_no AS group", "product AS member", "n_baskets AS size")
 
 
-def co_purchases(baskets: Baskets, min_baskets: int) -> DataFrame:
+def co_purchases(baskets: Baskets, min_baskets: int, min_overlap: float = 0) -> DataFrame:
     """The exact number of baskets ``shared`` by products ``a < b``, where it is at least ``min_baskets``.
 
     A giant basket is not expanded into its pairs. Each product sets aside up to ``min_baskets - 1``
     of its largest oversized baskets. A pair that reaches the minimum still meets in some basket
     that neither has set aside, so it is found there, and the baskets set aside are then looked up
     for the pairs found. This is prefix filtering, with baskets ordered by size.
+
+    Pairs that share less than ``min_overlap`` of the baskets that hold either may be left out.
     """
     members, oversized, tile_size = baskets.members(min_baskets), baskets.oversized, baskets.tile_size
     if baskets.oversized_share <= MAX_OVERSIZED_SHARE or min_baskets == 1:
-        return shared_group_counts(members, oversized, tile_size, min_baskets)
+        return shared_group_counts(members, oversized, tile_size, min_baskets, min_overlap)
 
     in_oversized = materialize(join_on(members, oversized, ["group"]))
     largest = top_k_per_group(in_oversized, ["member"], "group_size", ["group"], min_baskets - 1)
@@ -74,13 +76,14 @@ def co_purchases(baskets: Baskets, min_baskets: int) -> DataFrame:
     )
 
 
-def product_links(baskets: Baskets, min_baskets: int) -> DataFrame:
+def product_links(baskets: Baskets, min_baskets: int, min_overlap: float = 0) -> DataFrame:
     """The pairs that share enough baskets, once from each side: ``stock_code`` and ``partner``.
 
     ``n_baskets`` hold the code, ``shared`` hold both, and ``overlap`` is the shared part of the
-    baskets that hold either.
+    baskets that hold either, which is at least ``min_overlap``.
     """
-    pairs = _with_both_products(co_purchases(baskets, min_baskets), baskets)
+    counted = co_purchases(baskets, min_baskets, min_overlap)
+    pairs = _with_both_products(counted, baskets).where(F.col("overlap") >= min_overlap)
     sides = pairs.selectExpr("stack(2, about_a, about_b, about_b, about_a) AS (own, other)", "shared", "overlap")
     return sides.selectExpr("own.stock_code", "other.stock_code AS partner", "own.n_baskets", "shared", "overlap")
 

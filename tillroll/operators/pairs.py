@@ -28,7 +28,7 @@ def groups_larger_than(members: DataFrame, size: int) -> DataFrame:
 
 
 def shared_group_counts(
-    members: DataFrame, oversized: DataFrame, tile_size: int = TILE_SIZE, min_shared: int = 1
+    members: DataFrame, oversized: DataFrame, tile_size: int = TILE_SIZE, min_shared: int = 1, min_overlap: float = 0
 ) -> DataFrame:
     """For members ``a < b`` that meet in at least ``min_shared`` groups, the number of groups that they share.
 
@@ -37,9 +37,12 @@ def shared_group_counts(
     that are more common than itself. A member's lists are brought together, so its counts are final
     on the spot and rare pairs go no further. Only a hot member is counted in several lanes, and its
     partners are the few that are hotter still.
+
+    Pairs that share less than ``min_overlap`` of the groups of either member may be left out.
     """
     lists = in_cells(members, oversized, tile_size).mapInArrow(
-        partial(_partner_lists, min_shared), "member bigint, lane bigint, needed bigint, partners array<bigint>"
+        partial(_partner_lists, min_shared, min_overlap),
+        "member bigint, lane bigint, needed bigint, partners array<bigint>",
     )
     counted = in_runs(lists, "member", "lane").mapInArrow(_count, "a bigint, b bigint, shared bigint, is_final boolean")
     counts = materialize(counted)
@@ -47,12 +50,12 @@ def shared_group_counts(
     return counts.where("is_final").drop("is_final").union(summed.where(F.col("shared") >= min_shared))
 
 
-def _partner_lists(min_shared: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partner_lists(min_shared: int, min_overlap: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each ``member`` of a cell with its ``partners`` and the count ``needed`` of them, which is 0 if it has lanes."""
-    for chunk, reach in whole_cells(batches):
+    for chunk, reach in whole_cells(batches, min_overlap):
         members, sizes, runs = (chunk[name].to_numpy() for name in ("member", "size", "run"))
         n_lanes = (sizes - 1) // GROUPS_PER_LANE + 1
-        needed = np.where(n_lanes > 1, 0, max(min_shared, 1))
+        needed = np.where(n_lanes > 1, 0, np.maximum((sizes * min_overlap).astype(np.int64), max(min_shared, 1)))
         for left, right in meetings(chunk, reach):
             starts = np.flatnonzero(np.diff(left, prepend=-1))
             rows, partners = left[starts], pa.ListArray.from_arrays(np.r_[starts, len(left)], members[right])
