@@ -15,7 +15,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows, run_sql
 from tillroll.plans import streams
 from tillroll.plans.inputs import as_doubles
 from tillroll.schema import HEADER, RAW_COLUMNS
-from tillroll.sources import store
+from tillroll.sources import csv_records, store
 from tillroll.sources.tables import read_table
 from tillroll.streaming import ingest, replay, reports, sources, tables
 
@@ -328,3 +328,30 @@ def test_replayed_cancellations_keep_one_state_partition_per_core(replay_on_many
     feed = [feed_line(NOON, NOON, quantity=quantity) for quantity in (*range(1, 500), -3)]
     found = replay_on_many_partitions("invoice_feed", feed, sources.read_feed_stream, ingest.quick_cancellations)
     assert rows(found.select("quantity")) == [(3,)]
+
+
+def export_of(invoices):
+    return "\n".join([builders.HEADER_LINE, *(f"{number},MUG,RED MUG,1,{NOON},1,7.0,Norvalia" for number in invoices)])
+
+
+def test_a_few_large_exports_are_replayed_in_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "STREAM_TASK_BYTES", 1000)
+    exports = builders.file_records({f"{day}.csv": export_of(range(20 * day, 20 * day + 30)) for day in range(4)})
+    clean, widths = ingest.clean_sales, []
+
+    def note_and_clean(batch):
+        widths.append((batch.rdd.getNumPartitions(), int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        return clean(batch)
+
+    monkeypatch.setattr(ingest, "clean_sales", note_and_clean)
+    totals = streams.stream_csv_ingest(spark, builders.write_tables(tmp_path, csv_exports=exports))
+    assert rows(totals) == [(2025, 3, 90, 90, 90.0)]
+    assert widths == [(2, 7), (2, 7)]
+
+
+def test_an_export_beyond_the_declared_size_stops_the_stream(spark, inbox, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "STREAM_TASK_BYTES", 1000)
+    (inbox / "large.csv").write_text(export_of(range(30)))
+    job = ingest.csv_ingest(sources.read_sales_stream(spark, str(inbox), max_file_bytes=100), str(tmp_path / "job"))
+    with pytest.raises(StreamingQueryException, match="max_file_bytes"):
+        job.catch_up()

@@ -1,16 +1,14 @@
 """Named queries that replay a stored table through a streaming job and return its final result."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.publishing import control_totals
 from tillroll.plans.inputs import LINE, TOTALS, as_doubles, clean_sql, typed_sql
-from tillroll.sources.files import unpack_files
 from tillroll.sources.tables import read_table
 from tillroll.streaming import ingest, reports, sources
-from tillroll.streaming.replay import deliver_rows, replay
+from tillroll.streaming.replay import deliver_rows, replay, replay_exports
 from tillroll.streaming.running import StreamJob
 
 _IS_TIMELY = "abs(epoch_us(received_at) - epoch_us(invoice_ts)) < 86400000000"
@@ -41,9 +39,7 @@ def stream_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly control totals of a store that takes in the exports as they arrive."""
-    exports = read_table(spark, data_dir, "csv_exports")
-    deliver = partial(unpack_files, suffix=".csv")
-    stored = replay(exports, "modified_at", deliver, sources.read_sales_stream, ingest.csv_ingest)
+    stored = replay_exports(read_table(spark, data_dir, "csv_exports"), ingest.csv_ingest)
     return as_doubles(control_totals(stored))
 
 

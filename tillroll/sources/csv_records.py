@@ -31,6 +31,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_BYTES = 32 * 1024 * 1024
 # A stream cannot take an extra pass, so its blocks are larger than any file.
 WHOLE_FILE = 1 << 42
+# Where the largest file is known, a task of a stream takes about this much, and opening a file counts as that.
+STREAM_TASK_BYTES = 16 * 1024 * 1024
+OPEN_COST_BYTES = 16 * 1024
 
 # A line that starts a record ends inside quotes if whole fields are followed by an unclosed one.
 # A quote counts only at the start of a field; elsewhere it is an ordinary character.
@@ -62,10 +65,24 @@ def read_records(spark: SparkSession, path: str, multiline: bool = True) -> Data
     return spark.createDataFrame([], records.schema).limit(0).union(records).transform(_as_text)
 
 
-def stream_records(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
-    """Like :func:`read_records`, for the files that arrive in a folder."""
-    scan = _reader(spark, WHOLE_FILE, shuffle_partitions(spark)).readStream.options(**options).text(path, lineSep="\n")
-    return _as_text(_lines(scan).mapInArrow(partial(_pieces, {}, True), _PIECES))
+def stream_records(
+    spark: SparkSession, path: str, options: Mapping[str, str], max_file_bytes: int | None = None
+) -> DataFrame:
+    """Like :func:`read_records`, for the files that arrive in a folder.
+
+    Tasks take equal numbers of files. Given ``max_file_bytes``, they take equal numbers of bytes
+    instead, and a file so far beyond it that it would be cut stops the stream.
+    """
+    if max_file_bytes is None:
+        session = _reader(spark, WHOLE_FILE, shuffle_partitions(spark))
+    else:
+        task_bytes = max(max_file_bytes, STREAM_TASK_BYTES)
+        settings = {"maxPartitionBytes": task_bytes, "openCostInBytes": OPEN_COST_BYTES, "minPartitionNum": 1}
+        session = session_with(spark, {f"spark.sql.files.{key}": value for key, value in settings.items()})
+    scan = session.readStream.options(**options).text(path, lineSep="\n")
+    refusal = F.raise_error(F.concat("uri", F.lit(" is larger than max_file_bytes.")))
+    lines = _lines(scan).withColumn("block", F.when(F.col("block") > 0, refusal).otherwise(F.col("block")))
+    return _as_text(lines.mapInArrow(partial(_pieces, {}, True), _PIECES))
 
 
 def content_digests(spark: SparkSession, path: str) -> DataFrame:

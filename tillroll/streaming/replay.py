@@ -2,12 +2,16 @@
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import session_with
+from tillroll.sources import csv_records
+from tillroll.sources.files import unpack_files
 from tillroll.streaming.running import StreamJob
+from tillroll.streaming.sources import read_sales_stream
 from tillroll.workspace import SHUFFLE_PARTITIONS, scratch_folder, shuffle_partitions
 
 # A state partition is worth its files from this many rows on, and takes up to this many per batch.
@@ -23,19 +27,20 @@ def replay(
     make_job: Callable[[DataFrame, str], StreamJob],
     min_periods: int = 2,
     maintain: Callable[[SparkSession, str], None] | None = None,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Feed ``table`` to a job in the order of its ``clock`` column, and return the job's final table.
 
     The table is cut into periods of similar size, as many as it takes to keep the job's state
     small. ``deliver`` puts the rows of each into an inbox in full before the job resumes from its
     checkpoint, so the order holds on any file system. ``maintain`` is given the job's folder at
-    each stop.
+    each stop. The job shuffles into ``n_partitions``, by default as many as suit that many lines.
     """
     spark, n_rows = table.sparkSession, table.count()
     # Each stateful task reports to the driver on every state partition, which costs the square of their
     # number. So they stay within the cluster's cores, and a longer table takes more periods instead.
     most = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    n_partitions = min(n_rows // MIN_PARTITION_ROWS + 1, most)
+    n_partitions = n_partitions or min(n_rows // MIN_PARTITION_ROWS + 1, most)
     n_periods = max(min_periods, math.ceil(n_rows / n_partitions / MAX_PARTITION_ROWS))
 
     inbox, folder = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
@@ -48,6 +53,18 @@ def replay(
     return job.read(spark)
 
 
+def replay_exports(exports: DataFrame, make_job: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
+    """Like :func:`replay`, for a table of CSV files and a job that keeps no state in Spark.
+
+    A row is a whole file of any size here, so the tasks follow the bytes and not the rows.
+    """
+    size = F.octet_length("content")
+    n_bytes, largest = exports.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
+    deliver, read_stream = partial(unpack_files, suffix=".csv"), partial(read_sales_stream, max_file_bytes=largest)
+    n_partitions = n_bytes // csv_records.STREAM_TASK_BYTES + 1
+    return replay(exports, "modified_at", deliver, read_stream, make_job, n_partitions=n_partitions)
+
+
 def deliver_rows(rows: DataFrame, inbox: str) -> None:
     """Put rows into an inbox as Parquet files."""
     rows.write.parquet(inbox, mode="append")

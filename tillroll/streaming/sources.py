@@ -12,9 +12,13 @@ from tillroll.sources import csv_files, csv_records
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
-def read_sales_stream(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Typed lines from the CSV exports that arrive in a folder."""
-    return conform(csv_files.text_records(csv_records.stream_records(spark, path, _ANY_FILE_AGE | options)))
+def read_sales_stream(spark: SparkSession, path: str, max_file_bytes: int | None = None, **options) -> DataFrame:
+    """Typed lines from the CSV exports that arrive in a folder.
+
+    Give ``max_file_bytes`` if it is known: only then can a backlog be dealt out to tasks by size.
+    """
+    records = csv_records.stream_records(spark, path, _ANY_FILE_AGE | options, max_file_bytes)
+    return conform(csv_files.text_records(records))
 
 
 def read_feed_stream(spark: SparkSession, path: str, **options) -> DataFrame:
