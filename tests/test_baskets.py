@@ -187,3 +187,17 @@ def test_pair_counts_stay_exact_across_lanes_and_batches(spark, configure, monke
 def test_pairs_too_unequal_to_overlap_are_not_counted(spark):
     sets = [["HOT", "RARE"]] * 2 + [["HOT", "EDGE"]] * 5 + [["HOT"]] * 93
     assert rows(co_purchases(Baskets.of(sales_of(spark, sets)), 2, min_overlap=0.05).select("shared")) == [(5,)]
+
+
+def test_a_pagerank_pass_moves_values_of_nodes_and_not_of_arcs(spark, monkeypatch):
+    edges = spark.createDataFrame([(*pair, 1) for pair in combinations(range(30), 2)], "a long, b long, weight long")
+    respond, moved = graph._with_response, []
+
+    def count_and_respond(state, inflows, damping):
+        moved.append(inflows.count())
+        return respond(state, inflows, damping)
+
+    monkeypatch.setattr(graph, "_with_response", count_and_respond)
+    scores = graph.pagerank(edges, arcs_per_lane=300)
+    assert_same_rows(rows(scores), [(node, 29, 1 / 30) for node in range(30)], tolerance=1e-8)
+    assert set(moved) == {2 * 30}

@@ -1,6 +1,6 @@
 """Iterative algorithms on an undirected graph, given as edges between numbered nodes ``a`` and ``b``.
 
-Every pass is an aggregate and a join, never a list of a node's neighbours, so hubs do no harm.
+No pass gathers all the neighbours of a node in one place, so hubs do no harm.
 Each pass is written to the shared scratch folder, from where it survives the loss of executors,
 and is removed as soon as the next one stands.
 """
@@ -17,16 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_on
-from tillroll.workspace import materialize, materialize_measured, release, spread
+from tillroll.workspace import materialize, materialize_measured, release, shuffle_partitions
 
-# star_links travels with its tasks, so executors need no installed copy of this package.
+# The helpers travel with their tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_PASSES = 200
 # The number of edges that a task holds in memory and merges on the spot.
 EDGES_PER_CHUNK = 500_000
-# A node's arcs are dealt over as many lanes as it takes to keep each lane at about this size.
-ARCS_PER_LANE = 50_000
+# The arcs of the graph are dealt over as many lanes as it takes to keep each lane at about this size.
+ARCS_PER_LANE = 1_000_000
 
 
 class NotConvergedError(RuntimeError):
@@ -78,21 +78,24 @@ def pagerank(
     iteration; the form of Chronopoulos and Gear (1989) takes one query per pass. The stopping
     rule bounds the relative error of every single score by ``tolerance``.
 
-    The arcs are partitioned once, and a pass shuffles only values of nodes.
+    The nodes are hashed into blocks, and the arcs from one block to another make a lane. Lanes are
+    packed and partitioned once. A pass shuffles one value to and from a lane for each node in it.
     """
-    arcs = materialize(edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight"))
+    given, size = materialize_measured(edges.select("a", "b", "weight"), n_edges=F.count("*"))
+    n_blocks = max(1, math.ceil(math.sqrt(2 * size["n_edges"] / arcs_per_lane)))
+    arcs = given.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
+    # One bit for each block that a node has neighbours in. Beyond 64 blocks they share bits.
+    reach = F.expr(f"bit_or(shiftleft(1L, {_block('neighbour', n_blocks)} % 64)) AS reach")
     nodes = materialize(
-        arcs.groupBy("node")
-        .agg(F.count("*").alias("n_links"), F.sum("weight").alias("strength"))
-        .withColumn("n_lanes", F.ceil(F.col("n_links") / arcs_per_lane))
+        arcs.groupBy("node").agg(F.count("*").alias("n_links"), F.sum("weight").alias("strength"), reach)
     )
     # Solved for a right-hand side of 1 and scaled at the end.
     state = nodes.selectExpr("*", "0D AS solution", "1D AS residual", "0D AS direction", "0D AS effect")
     step, previous_size, spent = 1.0, float("inf"), []
-    with _kept_in_lanes(arcs, nodes) as lanes:
+    with _kept_in_lanes(arcs, n_blocks) as lanes:
         for _ in range(MAX_PASSES):
             stored, sums = materialize_measured(
-                _with_response(state, lanes, damping),
+                _with_response(state, _inflows(state, lanes, n_blocks), damping),
                 n_nodes=F.count("*"),
                 worst=F.expr("zeroifnull(max(abs(residual)))"),
                 size=F.expr("sum(residual * residual / strength)"),
@@ -100,7 +103,7 @@ def pagerank(
             )
             release(*spent)
             if sums["worst"] <= tolerance:
-                release(arcs, nodes)
+                release(given, nodes)
                 scale = (1 - damping) / max(sums["n_nodes"], 1)
                 return stored.select("node", "n_links", (F.expr("solution * strength") * scale).alias("score"))
             momentum, previous_size = sums["size"] / previous_size, sums["size"]
@@ -109,13 +112,21 @@ def pagerank(
     raise NotConvergedError(f"Scores were still moving after {MAX_PASSES} passes.")
 
 
+def _block(node: str, n_blocks: int) -> str:
+    return f"int(pmod(xxhash64(bigint({node})), {n_blocks}))"
+
+
+def _by_lane(rows: DataFrame, n_blocks: int) -> DataFrame:
+    return rows.repartition(min(n_blocks**2, shuffle_partitions(rows.sparkSession)), "lane")
+
+
 @contextmanager
-def _kept_in_lanes(arcs: DataFrame, nodes: DataFrame) -> Iterator[DataFrame]:
-    """The arcs, cached in order of ``neighbour`` and ``lane``. Lost blocks are rebuilt from the tables."""
-    lanes = join_on(arcs, nodes.selectExpr("node AS neighbour", "n_lanes"), ["neighbour"]).selectExpr(
-        "node", "neighbour", "weight", "pmod(xxhash64(node), n_lanes) AS lane"
-    )
-    lanes = spread(lanes, "neighbour", "lane").sortWithinPartitions("neighbour", "lane")
+def _kept_in_lanes(arcs: DataFrame, n_blocks: int) -> Iterator[DataFrame]:
+    """The arcs, cached as one row per ``lane``. Rows that are lost are rebuilt from the table."""
+    lane = f"{_block('neighbour', n_blocks)} * {n_blocks} + {_block('node', n_blocks)} AS lane"
+    dealt = _by_lane(arcs.selectExpr(lane, "bigint(node)", "bigint(neighbour)", "double(weight)"), n_blocks)
+    schema = "lane int, neighbours binary, sources binary, nodes binary, targets binary, weights binary"
+    lanes = _by_lane(dealt.groupBy("lane").applyInArrow(_pack, schema), n_blocks).sortWithinPartitions("lane")
     lanes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield lanes
@@ -123,12 +134,47 @@ def _kept_in_lanes(arcs: DataFrame, nodes: DataFrame) -> Iterator[DataFrame]:
         lanes.unpersist()
 
 
-def _with_response(state: DataFrame, lanes: DataFrame, damping: float) -> DataFrame:
-    """Add ``response``: the system's matrix applied to the residual divided by strength."""
-    pushes = state.selectExpr(
-        "node AS neighbour", "residual / strength AS push", "explode(sequence(0L, n_lanes - 1)) AS lane"
+def _pack(arcs: pa.Table) -> pa.Table:
+    """A lane as a sparse matrix: its neighbours and nodes, and each arc's places among them and weight."""
+    neighbours, sources = np.unique(arcs["neighbour"].to_numpy(), return_inverse=True)
+    nodes, targets = np.unique(arcs["node"].to_numpy(), return_inverse=True)
+    arrays = {
+        "neighbours": neighbours,
+        "sources": sources.astype(np.int32),
+        "nodes": nodes,
+        "targets": targets.astype(np.int32),
+        "weights": arcs["weight"].to_numpy(),
+    }
+    return pa.table({"lane": arcs["lane"][:1]} | {name: [array.tobytes()] for name, array in arrays.items()})
+
+
+def _multiply(lane: pa.Table, pushes: pa.Table) -> pa.Table:
+    """What flows into each node of a packed lane when its neighbours push."""
+
+    def unpack(name, kind):
+        return np.frombuffer(lane[name][0].as_buffer() if len(lane) else b"", kind)
+
+    pushes = pushes.sort_by("neighbour")
+    places = np.searchsorted(pushes["neighbour"].to_numpy(), unpack("neighbours", np.int64))
+    flows = pushes["push"].to_numpy()[places][unpack("sources", np.int32)] * unpack("weights", np.float64)
+    inflows = np.bincount(unpack("targets", np.int32), flows).astype(np.float64)
+    return pa.table({"node": unpack("nodes", np.int64), "inflow": inflows})
+
+
+def _inflows(state: DataFrame, lanes: DataFrame, n_blocks: int) -> DataFrame:
+    """The ``inflow`` of each ``node`` from each of its lanes, when nodes push their residual divided by strength."""
+    lane = f"{_block('node', n_blocks)} * {n_blocks} + block AS lane"
+    pushes = (
+        state.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
+        .where("getbit(reach, block % 64) = 1")
+        .selectExpr(lane, "bigint(node) AS neighbour", "residual / strength AS push")
     )
-    inflows = lanes.join(pushes.hint("merge"), ["neighbour", "lane"]).selectExpr("node", "weight * push AS inflow")
+    both = lanes.groupBy("lane").cogroup(_by_lane(pushes, n_blocks).groupBy("lane"))
+    return both.applyInArrow(_multiply, "node bigint, inflow double")
+
+
+def _with_response(state: DataFrame, inflows: DataFrame, damping: float) -> DataFrame:
+    """Add ``response``: the system's matrix applied to the residual divided by strength."""
     # A node's own row rides along with its inflows, which saves a join.
     own = [F.max(column).alias(column) for column in state.columns if column != "node"]
     response = F.expr(f"max(residual) - {damping}D * sum(inflow) AS response")
@@ -142,7 +188,7 @@ def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
         "node",
         "n_links",
         "strength",
-        "n_lanes",
+        "reach",
         f"solution + {step}D * {direction} AS solution",
         f"residual - {step}D * {effect} AS residual",
         f"{direction} AS direction",
