@@ -355,3 +355,9 @@ def test_an_export_beyond_the_declared_size_stops_the_stream(spark, inbox, tmp_p
     job = ingest.csv_ingest(sources.read_sales_stream(spark, str(inbox), max_file_bytes=100), str(tmp_path / "job"))
     with pytest.raises(StreamingQueryException, match="max_file_bytes"):
         job.catch_up()
+
+
+def test_replayed_country_revenue_keeps_one_state_partition_per_core(replay_on_many_partitions):
+    log = [message(NOON, NOON, invoice_no=str(number)) for number in range(500)]
+    found = replay_on_many_partitions("invoice_messages", log, sources.read_message_stream, reports.country_revenue)
+    assert rows(found) == [("Norvalia", 500, 500)]
