@@ -4,12 +4,14 @@ import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests import builders
 from tests.comparing import assert_matches_sql, rows, sql_of
 from tillroll import workspace
-from tillroll.operators import kpis, ordering
+from tillroll.operators import kpis, ordering, quality
 from tillroll.operators.joins import join_on
 from tillroll.plans import named_queries
 from tillroll.plans.inputs import clean_history
@@ -133,3 +135,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_DIR):
         workspace.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "table")
+
+
+def test_whole_lines_are_grouped_in_small_splits(spark, tmp_path, monkeypatch):
+    history = builders.arrow_table("invoice_lines", [builders.line(invoice_no=str(n % 1500)) for n in range(2000)])
+    pq.write_table(history, tmp_path / "invoice_lines.parquet", row_group_size=100)
+    funnel, loads = quality.cleaning_funnel, []
+
+    def note_and_count(lines):
+        loads.extend(count for _, count in rows(lines.groupBy(F.spark_partition_id()).count()))
+        return funnel(lines)
+
+    monkeypatch.setattr(tables, "SMALL_SPLIT_BYTES", 2048)
+    monkeypatch.setattr(quality, "cleaning_funnel", note_and_count)
+    assert rows(QUERIES["cleaning_funnel"](spark, str(tmp_path))) == [(2000, 0, 0, 0, 500, 1500)]
+    assert max(loads) <= 400

@@ -62,7 +62,7 @@ CLEAN_SALES_SQL = f"{HISTORY} SELECT {CLEAN_AS_DOUBLES} FROM clean"
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each cleaning rule drops, and how many remain."""
-    return quality.cleaning_funnel(typed_history(spark, data_dir))
+    return quality.cleaning_funnel(typed_history(spark, data_dir, small_splits=True))
 
 
 CLEANING_FUNNEL_SQL = f"""{HISTORY}

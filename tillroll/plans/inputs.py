@@ -12,14 +12,14 @@ def raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
 
 
-def typed_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform(raw_history(spark, data_dir))
+def typed_history(spark: SparkSession, data_dir: str, small_splits: bool = False) -> DataFrame:
+    return conform(read_table(spark, data_dir, "invoice_lines", small_splits=small_splits))
 
 
 def lines_to_clean(spark: SparkSession, data_dir: str, table: str = "invoice_lines") -> DataFrame:
     """Typed lines for a step that groups whole lines. A small table is dealt out to suit that step."""
     unchanged_by_typing = ("invoice_no", "stock_code", "description", "quantity")
-    return conform(read_table(spark, data_dir, table, spread_by=unchanged_by_typing))
+    return conform(read_table(spark, data_dir, table, spread_by=unchanged_by_typing, small_splits=True))
 
 
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:

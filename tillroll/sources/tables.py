@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.schema import FEED_TYPES, MESSAGE_TYPES, RAW_TYPES, ddl
+from tillroll.session import session_with
 from tillroll.sources import filesystem
 
 _FILE_TYPES = {"file_name": "string", "modified_at": "timestamp_ntz"}
@@ -18,17 +19,29 @@ TABLE_TYPES = {
 
 # The usual size of a Parquet row group, which is the least that one task can read.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+# A line takes some 25 times as much space in an aggregate's hash table as it does in Parquet.
+SMALL_SPLIT_BYTES = 16 * 1024 * 1024
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: tuple[str, ...] = ()) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, spread_by: tuple[str, ...] = (), small_splits: bool = False
+) -> DataFrame:
     """Read one table under its declared schema.
 
     A table of a single row group would be processed by a single core. Such a table, and no
     larger one, is dealt out to all cores by the columns in ``spread_by``. A later grouping that
     includes those columns then needs no shuffle of its own.
+
+    Ask for ``small_splits`` ahead of a grouping of whole rows, whose tasks hold nearly all that they read.
     """
-    table = spark.read.schema(ddl(TABLE_TYPES[name])).parquet(f"{data_dir}/{name}.parquet")
-    if spread_by and filesystem.bytes_to_scan(table) <= ROW_GROUP_BYTES:
+    schema, path = ddl(TABLE_TYPES[name]), f"{data_dir}/{name}.parquet"
+    table = spark.read.schema(schema).parquet(path)
+    n_bytes = filesystem.bytes_to_scan(table)
+    if small_splits and min(n_bytes, _split_bytes(spark)) > SMALL_SPLIT_BYTES:
+        reader = session_with(spark, {"spark.sql.files.maxPartitionBytes": SMALL_SPLIT_BYTES}).read
+        # The union hands the plan back to the caller's session.
+        table = table.limit(0).union(reader.schema(schema).parquet(path))
+    if spread_by and n_bytes <= ROW_GROUP_BYTES:
         return table.repartition(spark.sparkContext.defaultParallelism, *spread_by)
     return table
 
@@ -37,3 +50,7 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
     """Read a table that counts as empty until something has been written to it."""
     paths = [path] if filesystem.exists(spark, path) else []
     return spark.read.schema(schema).parquet(*paths)
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
