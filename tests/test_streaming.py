@@ -18,6 +18,7 @@ from tillroll.schema import HEADER, RAW_COLUMNS
 from tillroll.sources import csv_records, store
 from tillroll.sources.tables import read_table
 from tillroll.streaming import ingest, replay, reports, sources, tables
+from tillroll.workspace import scratch_root
 
 NOON = datetime(2025, 3, 8, 12)
 DAY, SECOND = timedelta(days=1), timedelta(seconds=1)
@@ -361,3 +362,36 @@ def test_replayed_country_revenue_keeps_one_state_partition_per_core(replay_on_m
     log = [message(NOON, NOON, invoice_no=str(number)) for number in range(500)]
     found = replay_on_many_partitions("invoice_messages", log, sources.read_message_stream, reports.country_revenue)
     assert rows(found) == [("Norvalia", 500, 500)]
+
+
+def test_four_times_the_messages_take_twice_the_state_partitions_on_a_wide_cluster(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 200)
+    monkeypatch.setattr(replay, "MIN_PARTITION_ROWS", 1)
+    steps, widths = (replay.deliver_rows, sources.read_message_stream, reports.country_revenue), []
+
+    def note_width(_spark, folder):
+        widths.append(sum(part.isdigit() for part in os.listdir(f"{folder}/checkpoint/state/0")))
+
+    for count in (16, 64):
+        log = [message(NOON, NOON, invoice_no=str(number)) for number in range(count)]
+        table = spark.createDataFrame(builders.arrow_table("invoice_messages", log))
+        assert rows(replay.replay(table, "received_at", *steps, maintain=note_width)) == [("Norvalia", count, count)]
+    assert widths == [16, 32]
+
+
+def test_a_table_is_updated_by_tasks_that_carry_no_state(spark, inbox, tmp_path, monkeypatch):
+    job = reports.country_revenue(sources.read_message_stream(spark, str(inbox)), str(tmp_path / "job"))
+    overwrite, stateful, scratch = tables._overwrite, set(), set(os.listdir(scratch_root(spark)))
+
+    def note_and_overwrite(df, *arguments):
+        stateful.add(b"StateStoreRDD" in df.rdd.toDebugString())
+        overwrite(df, *arguments)
+
+    monkeypatch.setattr(tables, "_overwrite", note_and_overwrite)
+    for country in ("Drovenia", None):
+        deliver(inbox, "invoice_messages", [message(NOON, NOON), message(NOON, NOON, country=country)])
+        job.catch_up()
+    assert_same_rows(rows(job.read(spark)), [("Norvalia", 1, 1), ("Drovenia", 1, 1), (None, 1, 1)])
+    assert stateful == {False}
+    assert set(os.listdir(scratch_root(spark))) == scratch

@@ -17,6 +17,8 @@ from tillroll.workspace import SHUFFLE_PARTITIONS, scratch_folder, shuffle_parti
 # A state partition is worth its files from this many rows on, and takes up to this many per batch.
 MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 250_000
+# Up to this many state partitions, their number follows the rows in proportion.
+FEW_PARTITIONS = 16
 
 
 def replay(
@@ -37,10 +39,7 @@ def replay(
     each stop. The job shuffles into ``n_partitions``, by default as many as suit that many lines.
     """
     spark, n_rows = table.sparkSession, table.count()
-    # Each stateful task reports to the driver on every state partition, which costs the square of their
-    # number. So they stay within the cluster's cores, and a longer table takes more periods instead.
-    most = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    n_partitions = n_partitions or min(n_rows // MIN_PARTITION_ROWS + 1, most)
+    n_partitions = n_partitions or _state_partitions(spark, n_rows)
     n_periods = max(min_periods, math.ceil(n_rows / n_partitions / MAX_PARTITION_ROWS))
 
     inbox, folder = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
@@ -70,6 +69,17 @@ def deliver_rows(rows: DataFrame, inbox: str) -> None:
     rows.write.parquet(inbox, mode="append")
 
 
+def _state_partitions(spark: SparkSession, n_rows: int) -> int:
+    """Each stateful task reports to the driver on every state partition, which costs the square of their number.
+
+    So beyond a few they follow the square root of the rows, and they stay within the cluster's
+    cores. A table that is too long for them takes more periods instead.
+    """
+    worthwhile = n_rows // MIN_PARTITION_ROWS + 1
+    affordable = math.isqrt(FEW_PARTITIONS * worthwhile)
+    return min(worthwhile, affordable, shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def _periods(table: DataFrame, clock: str, n_periods: int) -> Iterator[DataFrame]:
     """Beyond two periods, one pass that lays the table out by period costs less than a scan for each."""
     shares = [step / n_periods for step in range(1, n_periods + 1)]

@@ -60,16 +60,23 @@ class KeyedTable:
 
         The new parts are staged in full before the table is touched. A repeated batch finds them
         and only publishes them again, so it never builds on a half-updated table.
+
+        The batch is read from a scratch table. A cached one would keep its stateful steps in the
+        lineage, and every task that read it would report to the driver on all their partitions.
         """
         spark = changes.sparkSession
         staged = f"{self.staging_path}/batch={batch_id}"
         # Even a repeated batch has to be computed, because that is what commits Spark's state.
-        with cached_with_parts(changes, self.part) as parts:
+        changes = materialize(changes)
+        try:
+            parts = changes.agg(F.collect_set(self.part)).first()[0]
             if not parts:
                 return
             if not (filesystem.exists(spark, staged) and filesystem.exists(spark, f"{self.staging_path}/_SUCCESS")):
                 stored = self._read_parts(spark).where(F.col("part").isin(parts)).drop("part")
                 self._stage(self.combine(stored, changes), stored.dtypes, batch_id)
+        finally:
+            release(changes)
         rows = spark.read.schema(self.schema).parquet(staged).withColumn("part", self.part)
         _overwrite(rows.hint("rebalance", F.col("part")), self.path, "dynamic", "part")
 
